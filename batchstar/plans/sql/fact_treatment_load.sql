@@ -1,0 +1,13 @@
+WITH untouched AS (
+    SELECT * EXCLUDE (inserted_at) FROM fact_treatment ANTI JOIN patient_clean USING (batch_date)
+)
+FROM untouched
+UNION ALL BY NAME
+SELECT * EXCLUDE (is_resolved),
+    greatest(
+        0,
+        (SELECT max(treatment_fact_id) FROM untouched),
+        (SELECT (max(batch_date) - DATE '1970-01-01') * 100000000000 FROM patient_clean)
+    ) + row_number() OVER (ORDER BY batch_date, patient_id) AS treatment_fact_id
+FROM ({{looked_up_silver}})
+WHERE is_resolved
