@@ -23,10 +23,9 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def sum_if(condition: Column, weight: Column | str) -> Column:
+def sum_if(condition: Column, weight: str) -> Column:
     """`count_if` for rows that were counted beforehand and each stand for `weight` rows."""
-    weight = F.col(weight) if isinstance(weight, str) else weight
-    return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
 
 
 def grouping_level(names: dict[int, str]) -> Column:

@@ -14,8 +14,15 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchstar.operators.skew import join_summary
-from batchstar.runtime import materialise
+from batchstar.operators.skew import join_summary, salted_join
+from batchstar.reports.population import PLAUSIBLE_AGES
+from batchstar.runtime import materialise, materialise_counted
+
+# The rules, from the one that relies most on the name to the one that does without it.
+EVIDENCE = ("name_and_admission", "name_word_age_and_stay", "age_gender_and_billed_stay")
+
+_ADMISSION = ("hospital_sk", "admission_date_sk")
+_WHOLE_STAY = (*_ADMISSION, "discharge_date_sk", "disease_sk")
 
 # Accented Latin letters, with the plain letters that they decompose into.
 _UNACCENTED = {
@@ -29,7 +36,7 @@ _ANNOTATION = r'(?s)"[^"]*"|[(\n].*'
 
 def name_words(name: Column) -> Column:
     """The sorted words of a name, without case, accents, nicknames and pasted notes."""
-    core = F.regexp_replace(F.lower(name), _ANNOTATION, " ")
+    core = F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), _ANNOTATION, " ")
     plain = F.translate(core, "".join(_UNACCENTED) + "'", "".join(_UNACCENTED.values()))
     return F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0))
 
@@ -47,75 +54,95 @@ def probable_matches(
     by its master id, so every pair returned is news. `duplicate_rate` is the prior chance that a
     stay is also listed under a second id. `matched_patient_id` is the smaller id of a pair.
     """
-    records = materialise(_records(facts, patients, known))
-    signatures = materialise(_signatures(records))
-    population = records.agg(F.count_distinct("patient_id")).scalar()
-
-    def sharers(half: str) -> DataFrame:
-        return signatures.groupBy(half).agg(F.count_distinct("patient_id").alias(f"same_{half}"))
+    signatures = _signatures(materialise(_listings(facts, patients)))
+    candidates, size = materialise_counted(_candidates(signatures, known))
+    frequencies = materialise(_half_frequencies(signatures, candidates))
+    population = facts.agg(F.approx_count_distinct("patient_id")).scalar()
 
     # How many other people would share both halves by chance, if the halves were independent.
     by_chance = (F.col("same_stay") - 1) / population * (F.col("same_person") - 1)
     likely = (
-        signatures.groupBy("person", "stay")
-        .agg(F.min("patient_id").alias("matched_patient_id"), F.count("*").alias("ids"))
-        .where(F.col("ids") > 1)
-        .join(sharers("person"), "person")
-        .join(sharers("stay"), "stay")
+        candidates.groupBy("person", "stay")
+        .agg(F.min("patient_id").alias("matched_patient_id"))
+        .join(frequencies.toDF("person", "same_person"), "person")
+        .join(frequencies.toDF("stay", "same_stay"), "stay")
         .withColumn("match_probability", duplicate_rate / (duplicate_rate + by_chance))
         .where(F.col("match_probability") >= min_probability)
     )
+    best = F.max(F.struct("match_probability", "rule"))
     return (
-        join_summary(signatures, likely, ["person", "stay"])
+        salted_join(candidates, likely, ["person", "stay"], max_rows=size)
         .where(F.col("patient_id") != F.col("matched_patient_id"))
         .groupBy("patient_id", "matched_patient_id")
-        .agg(F.max(F.struct("match_probability", "evidence")).alias("best"))
-        .select("patient_id", "matched_patient_id", "best.*")
+        .agg(
+            best["match_probability"].alias("match_probability"),
+            F.lit(list(EVIDENCE))[best["rule"]].alias("evidence"),
+        )
     )
 
 
-def _records(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFrame:
+def _listings(facts: DataFrame, patients: DataFrame) -> DataFrame:
     """Each distinct listing of a stay, with the person it was filed under."""
     people = patients.select(
         "patient_sk",
         name_words(F.col("patient_name")).alias("words"),
-        F.when(F.col("age").between(0, 120), F.col("age")).alias("age"),
+        F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")).alias("age"),
         "gender",
     )
-    return (
-        facts.drop("treatment_fact_id", "batch_date", "inserted_at", "stay_days")
-        .distinct()
-        .join(people, "patient_sk")
-        .join(known.select("patient_id", "master_patient_id"), "patient_id", "left")
-        .withColumn("patient_id", F.coalesce("master_patient_id", "patient_id"))
-        .drop("master_patient_id", "patient_sk")
-    )
+    stays = facts.select("patient_id", "patient_sk", *_WHOLE_STAY, "treatment_cost").distinct()
+    return salted_join(stays, people, ["patient_sk"], drawn_from=facts).drop("patient_sk")
 
 
-def _signatures(records: DataFrame) -> DataFrame:
-    """One row per id and signature, with digests of its `person` half and its `stay` half."""
-    admission = ["hospital_sk", "admission_date_sk"]
-    whole_stay = [*admission, "discharge_date_sk", "disease_sk"]
+def _signatures(listings: DataFrame) -> DataFrame:
+    """Every signature of every listing: its `rule`, and hashes of its `person` and `stay` half."""
 
-    def rule(evidence: str, rows: DataFrame, person: list[str], stay: list[str]) -> DataFrame:
-        def digest(columns: list[str]) -> Column:
-            return F.unhex(F.md5(F.to_json(F.struct(F.lit(evidence), *columns))))
-
-        return rows.dropna(subset=[*person, *stay]).select(
-            "patient_id",
-            F.lit(evidence).alias("evidence"),
-            digest(person).alias("person"),
-            digest(stay).alias("stay"),
+    def signature(rule: int, person: list[Column | str], stay: tuple[str, ...]) -> Column:
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.xxhash64(F.lit(rule), *person).alias("person"),
+            F.xxhash64(*stay).alias("stay"),
         )
 
-    named = records.where(F.size("words") > 0)
-    # Filing an age under itself and the next lets ages agree that are one birthday apart.
-    aged = records.withColumn("age", F.explode(F.array("age", F.col("age") + 1)))
-    worded = aged.withColumn("word", F.explode("words"))
-    billed = aged.where(F.col("treatment_cost") > 0)
+    # Two ages that are one birthday apart fall into the same band of one of these two grids.
+    age_bands = [F.struct(F.lit(shift), F.shiftright(F.col("age") + shift, 1)) for shift in (0, 1)]
+    by_name = F.array(signature(0, ["words"], _ADMISSION))
+    by_word = F.transform(
+        "words", lambda word: F.array(*[signature(1, [word, b], _WHOLE_STAY) for b in age_bands])
+    )
+    by_bill = F.array(
+        *[signature(2, [band, "gender", "treatment_cost"], _WHOLE_STAY) for band in age_bands]
+    )
+    applicable = F.array(
+        F.when(F.size("words") > 0, by_name),
+        F.when(F.isnotnull("age"), F.flatten(by_word)),
+        F.when(F.isnotnull("age") & (F.col("treatment_cost") > 0), by_bill),
+    )
+    per_rule = listings.select("patient_id", F.explode(applicable).alias("signatures"))
+    return per_rule.select("patient_id", F.inline("signatures"))
+
+
+def _candidates(signatures: DataFrame, known: DataFrame) -> DataFrame:
+    """The signatures that several ids share, with those ids replaced by their known masters."""
+    shared = (
+        signatures.groupBy("person", "stay")
+        .agg((F.min("patient_id") < F.max("patient_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    master = F.coalesce("master_patient_id", "patient_id").alias("patient_id")
     return (
-        rule("name_and_admission", named, ["words"], admission)
-        .unionByName(rule("name_word_age_and_stay", worded, ["word", "age"], whole_stay))
-        .unionByName(rule("age_gender_and_billed_stay", billed, ["age", "gender", "treatment_cost"], whole_stay))
+        join_summary(signatures, shared, ["person", "stay"])
+        .join(known, "patient_id", "left")
+        .select(master, "rule", "person", "stay")
         .distinct()
     )
+
+
+def _half_frequencies(signatures: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each half of a candidate signature, the number of ids that have it anywhere."""
+    halves = F.explode(F.array("person", "stay")).alias("half")
+    wanted = candidates.select(halves).distinct()
+    return (
+        join_summary(signatures.select("patient_id", halves), wanted, ["half"])
+        .groupBy("half")
+        .agg(F.count_distinct("patient_id"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.components import connected_components, link_sharing
+from batchstar.operators.skew import salted_join
 
 _BLANKS = " \t\u00a0"
 
@@ -22,7 +23,8 @@ def exact_clusters(facts: DataFrame, patients: DataFrame) -> DataFrame:
     names = patients.select("patient_sk", name.alias("name")).where(F.col("name") != "")
     admission = ["hospital_sk", "admission_date_sk"]
     admissions = facts.select("patient_id", "patient_sk", *admission).distinct()
-    links = link_sharing(admissions.join(names, "patient_sk"), "patient_id", ["name", *admission])
+    named = salted_join(admissions, names, ["patient_sk"], drawn_from=facts)
+    links = link_sharing(named, "patient_id", ["name", *admission])
     return connected_components(links).select(
         F.col("node").alias("patient_id"),
         F.col("smallest").alias("master_patient_id"),

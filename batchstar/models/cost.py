@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from batchstar.functions.labels import first_label
 from batchstar.operators.batches import newest_date
 from batchstar.reports.stays import latest_stays
-from batchstar.runtime import materialise
+from batchstar.runtime import materialise, materialise_measured
 
 # Longer stays are nearly always a mistyped year, and cost what an ordinary stay does.
 _LONGEST_CREDIBLE_STAY = 180
 # An effect is shrunk as if this many more stays of its hospital or disease had shown none.
 _PRIOR_STAYS = 0.5
-_HASHED_FEATURES = 2**16
+
+_KEYS = ["hospital_sk", "disease_sk"]
+_LENGTHS = ["log_days", "mistyped_length"]
 
 
 def predict_costs(facts: DataFrame, test_days: int = 56) -> DataFrame:
@@ -24,49 +27,55 @@ def predict_costs(facts: DataFrame, test_days: int = 56) -> DataFrame:
 
     Log cost is a ridge regression on hospital, disease and length of stay. It is learned from the
     billed stays last listed at least `test_days` before the newest batch (split 'train'). Newer
-    billed stays are held out as 'test', and stays without a cost are 'unbilled'.
+    billed stays are held out as 'test', and stays without a cost are 'unbilled'. Predictions stay
+    within the range of what was learned; with nothing to learn from they are 1.
 
     Stays with equal features are averaged first. That changes no coefficient, and leaves the
-    optimiser a table that does not grow with the number of stays.
+    solver a table that does not grow with the number of stays.
     """
-    cost = F.col("treatment_cost")
+    cost, days = F.col("treatment_cost"), F.col("stay_days")
     is_recent = F.date_diff(newest_date(facts), "batch_date") < test_days
-    split = first_label({"unbilled": cost.isNull(), "test": is_recent}, "train")
-    inputs = ["hospital_sk", "disease_sk", "stay_days"]
+    credible = days <= _LONGEST_CREDIBLE_STAY
+    reported = ["treatment_fact_id", "split", "treatment_cost"]
     stays = materialise(
         latest_stays(facts)
-        .where((F.col("stay_days") >= 0) & (cost.isNull() | (cost > 0)))
-        .select("treatment_fact_id", split.alias("split"), cost, *inputs)
+        .where((days >= 0) & (cost.isNull() | (cost > 0)))
+        .withColumns(
+            {
+                "split": first_label({"unbilled": cost.isNull(), "test": is_recent}, "train"),
+                "log_days": F.when(credible, F.log1p(days)).otherwise(0.0),
+                "mistyped_length": ~credible,
+            }
+        )
+        .select(*reported, *_KEYS, *_LENGTHS)
     )
-    cells = materialise(
+    cells, learned = materialise_measured(
         stays.where(F.col("split") == "train")
-        .groupBy(*inputs)
-        .agg(F.avg(F.log(cost)).alias("label"), F.count("*").alias("stays"))
+        .groupBy(*_KEYS, *_LENGTHS)
+        .agg(F.avg(F.log(cost)).alias("label"), F.count("*").alias("stays")),
+        stays=F.sum("stays"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
-    trained_on, lowest, highest = cells.agg(F.sum("stays"), F.min("label"), F.max("label")).first()
-    if not trained_on:
-        return stays.drop(*inputs).withColumn("predicted_cost", F.lit(1.0))
+    if not learned["stays"]:
+        return stays.select(*reported, F.lit(1.0).alias("predicted_cost"))
 
-    regression = LinearRegression(
-        weightCol="stays", regParam=_PRIOR_STAYS / trained_on, standardization=False, maxIter=25
-    )
-    predicted = regression.fit(_with_features(cells)).transform(_with_features(stays))
-    log_cost = F.greatest(F.lit(lowest), F.least("prediction", F.lit(highest)))
-    return predicted.select("treatment_fact_id", "split", cost, F.exp(log_cost).alias("predicted_cost"))
+    predicted = _regression(learned["stays"]).fit(cells).transform(stays)
+    lowest, highest = F.lit(learned["lowest"]), F.lit(learned["highest"])
+    log_cost = F.greatest(lowest, F.least("prediction", highest))
+    return predicted.select(*reported, F.exp(log_cost).alias("predicted_cost"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hashing needs no list of keys, and gives a key that was never seen no effect."""
-    credible = F.col("stay_days") <= _LONGEST_CREDIBLE_STAY
-    lengths = {
-        "log_days": F.when(credible, F.log1p("stay_days")).otherwise(0.0),
-        "mistyped_length": (~credible).cast("double"),
-    }
-    keys = ["hospital_sk", "disease_sk"]
-    hasher = FeatureHasher(
-        inputCols=[*keys, *lengths],
-        categoricalCols=keys,
-        numFeatures=_HASHED_FEATURES,
-        outputCol="features",
+def _regression(train_stays: int) -> Pipeline:
+    """A key that was never seen gets the last index, which is encoded as having no effect."""
+    indexes = [f"{key}_index" for key in _KEYS]
+    indicators = [f"{key}_indicator" for key in _KEYS]
+    penalty = _PRIOR_STAYS / train_stays
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=_KEYS, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators),
+            VectorAssembler(inputCols=[*indicators, *_LENGTHS], outputCol="features"),
+            LinearRegression(weightCol="stays", regParam=penalty, standardization=False),
+        ]
     )
-    return hasher.transform(rows.withColumns(lengths))

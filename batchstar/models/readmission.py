@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.functions.labels import first_label
+from batchstar.functions.measures import sum_if
 from batchstar.operators.batches import newest_date
-from batchstar.reports.journeys import with_admission_counts, with_readmission
+from batchstar.operators.skew import join_summary, salted_join
+from batchstar.reports.journeys import READMISSION, Span, with_admission_counts
 from batchstar.reports.population import PLAUSIBLE_AGES
 from batchstar.reports.stays import dated_stays
-from batchstar.runtime import materialise
+from batchstar.runtime import materialise, materialise_measured
 
-# The patient's earlier admissions are counted over these spans of days before the stay's own.
-_HISTORY = {"last_month": (-30, -1), "last_quarter": (-91, -1), "last_year": (-365, -1)}
-# The precision of the normal prior on each coefficient, which keeps rare diseases near the mean.
-_PRIOR_PRECISION = 5.0
-_HASHED_FEATURES = 2**16
+_HISTORY = {
+    "last_month": Span("admission_date", -30, -1),
+    "last_quarter": Span("admission_date", -91, -1),
+    "last_year": Span("admission_date", -365, -1),
+}
+# More earlier admissions than this say nothing new, and mostly come from placeholder ids.
+_MANY_ADMISSIONS = 8
+# A disease with this many stays trusts its own readmission rate as much as the overall one.
+_CREDIBLE_STAYS = 100
+# The precision of the normal prior on each standardised coefficient.
+_PRIOR_PRECISION = 1.0
+
+_FEATURES = ["decade", "is_male", "length_class", *_HISTORY]
 
 
 def predict_readmissions(
@@ -35,49 +44,69 @@ def predict_readmissions(
     batch (split 'train'). Those discharged over `test_after_days` before it are held out as 'test'.
     For the rest ('recent') a return may not have happened or been reported yet. Features come from
     the stay, its patient version and earlier admissions; never from later ones.
+
+    Every feature takes few values, so the regression iterates over counts of like stays, a table
+    that stops growing long before the stays do.
     """
     days_ago = F.date_diff(newest_date(facts), "discharge_date")
-    split = first_label({"train": days_ago > train_after_days, "test": days_ago > test_after_days}, "recent")
-    stays = materialise(
-        dated_stays(facts, dates)
-        .join(patients.select("patient_sk", "age", "gender"), "patient_sk", "left")
-        .select(
-            "treatment_fact_id",
-            "patient_id",
-            "admission_date",
-            "discharge_date",
-            "disease_sk",
-            "age",
-            "gender",
-            split.alias("split"),
-        )
-    )
+    splits = {"train": days_ago > train_after_days, "test": days_ago > test_after_days}
+    reported = ["treatment_fact_id", "split", "readmitted"]
     examples = materialise(
-        _with_features(with_admission_counts(with_readmission(stays), "admission_date", _HISTORY))
-        .select("treatment_fact_id", "split", "readmitted", "features")
+        _examples(facts, dates, patients)
+        .withColumn("split", first_label(splits, "recent"))
+        .select(*reported, "disease_sk", *_FEATURES)
     )
-    train = examples.where(F.col("split") == "train").withColumn("label", F.col("readmitted").cast("int"))
-    size, returned = train.agg(F.count("*"), F.count_if("readmitted")).first()
-    if returned in (0, size):
-        return examples.drop("features").withColumn("risk", F.lit((returned + 1) / (size + 2)))
-
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=20)
-    scored = regression.fit(train).transform(examples)
-    risk = vector_to_array("probability")[1].alias("risk")
-    return scored.select("treatment_fact_id", "split", "readmitted", risk)
-
-
-def _with_features(stays: DataFrame) -> DataFrame:
-    age = F.col("age")
-    numbers = {
-        "decades_over_50": F.when(age.between(*PLAUSIBLE_AGES), (age - 50) / 10).otherwise(0.0),
-        "log_days": F.log1p(F.date_diff("discharge_date", "admission_date")),
-        **{span: F.log1p(span) for span in _HISTORY},
-    }
-    hasher = FeatureHasher(
-        inputCols=["disease_sk", "gender", *numbers],
-        categoricalCols=["disease_sk"],
-        numFeatures=_HASHED_FEATURES,
-        outputCol="features",
+    stays, returns = F.coalesce(F.sum("count"), F.lit(0)), sum_if(F.col("readmitted"), "count")
+    train = examples.where(F.col("split") == "train")
+    cells, overall = materialise_measured(
+        train.groupBy("readmitted", "disease_sk", *_FEATURES).count(), stays=stays, returns=returns
+    )
+    usual_rate = (overall["returns"] + 1) / (overall["stays"] + 2)
+    if overall["returns"] in (0, overall["stays"]):
+        return examples.select(*reported, F.lit(usual_rate).alias("risk"))
+
+    smoothed = (returns + _CREDIBLE_STAYS * usual_rate) / (stays + _CREDIBLE_STAYS)
+    disease_rates = cells.groupBy("disease_sk").agg(smoothed.alias("disease_rate"))
+
+    def with_disease_odds(rows: DataFrame) -> DataFrame:
+        rate = F.coalesce("disease_rate", F.lit(usual_rate))
+        rated = join_summary(rows, disease_rates, ["disease_sk"], "left")
+        return rated.withColumn("disease_log_odds", F.log(rate / (1 - rate)))
+
+    risk = _fit(with_disease_odds(cells), ["disease_log_odds", *_FEATURES], overall["stays"])
+    return with_disease_odds(examples).select(*reported, risk.alias("risk"))
+
+
+def _examples(facts: DataFrame, dates: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every dated stay with its features and whether it was `readmitted`."""
+    stays = with_admission_counts(dated_stays(facts, dates), {"returns": READMISSION, **_HISTORY})
+    people = patients.select("patient_sk", "age", "gender")
+    age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")).otherwise(50)
+    return salted_join(stays, people, ["patient_sk"], "left", drawn_from=facts).withColumns(
+        {
+            "readmitted": F.col("returns") > 0,
+            "decade": F.floor(age / 10),
+            "is_male": F.col("gender").eqNullSafe("M"),
+            "length_class": F.floor(F.log2(F.date_diff("discharge_date", "admission_date") + 1)),
+            **{span: F.least(span, F.lit(_MANY_ADMISSIONS)) for span in _HISTORY},
+        }
+    )
+
+
+def _fit(cells: DataFrame, features: list[str], train_stays: int) -> Column:
+    """Fit the regression, and return it as an expression that needs no model on the executors."""
+    values = [F.col(name).cast("double") for name in features]
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PRIOR_PRECISION / train_stays, tol=1e-3
+    )
+    model = regression.fit(
+        materialise(
+            cells.select(
+                F.col("readmitted").cast("double").alias("label"),
+                array_to_vector(F.array(*values)).alias("features"),
+                "count",
+            )
+        )
     )
-    return hasher.transform(stays.withColumns(numbers))
+    terms = [float(weight) * value for weight, value in zip(model.coefficients, values)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -25,9 +25,9 @@ def date_rows(spark: SparkSession, dates: Iterable[date], column: str) -> DataFr
     return spark.range(1, numPartitions=1).select(F.explode(days).alias(column))
 
 
-def cluster_for_write(rows: DataFrame, *partition_columns: str | None) -> DataFrame:
+def cluster_for_write(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Shuffle rows so that a partitioned write gives few, well-sized files.
 
     Unlike `repartition`, a rebalance lets Spark split a large partition over many tasks.
     """
-    return rows.hint("rebalance", *filter(None, partition_columns))
+    return rows.hint("rebalance", *partition_columns)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchstar.runtime import Counted, materialise
+from batchstar.runtime import Counted, materialise_measured
+
+# The number of interleaved id sequences, which is the most tasks that can share the work.
+_ID_LANES = 2**16
 
 
 def number_rows(
@@ -23,18 +26,24 @@ def number_rows(
     keys must not change when a task is run again.
     """
     full_order = [*order, "_source"]
-    ranges = materialise(
+    extent = {"first_id": F.min("_id"), "size": F.count("*")}
+    ranges, whole = materialise_measured(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*full_order)
         .sortWithinPartitions(*full_order)
         .drop("_source")
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        last_range=F.max("_range"),
+        **extent,
     )
-    sizes = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+    if whole["last_range"]:
+        extents = sorted(ranges.groupBy("_range").agg(*extent.values()).collect())
+    else:
+        extents = [(0, whole["first_id"] or 0, whole["size"])]
 
-    shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 1)
+    shifts = [0] * (extents[-1][0] + 1)
     numbered = 0
-    for index, first_id, size in sizes:
+    for index, first_id, size in extents:
         shifts[index] = numbered + 1 - first_id
         numbered += size
 
@@ -43,6 +52,21 @@ def number_rows(
     return Counted(ranges.withColumn(name, number).drop("_range", "_id"), numbered)
 
 
+def assign_ids(rows: DataFrame, identity: Sequence[str], name: str, after: int) -> DataFrame:
+    """Give rows that differ in `identity` unique ids above `after`, with gaps and in no order.
+
+    Where ids need not be consecutive this is far cheaper than `number_rows`: one even shuffle and
+    no checkpoint. Rows are hashed into lanes, and each lane counts in steps of the number of
+    lanes. The ids depend on the rows alone, so retries and reruns give the same ones.
+    """
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint") - 1
+    return (
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(_ID_LANES)))
+        .withColumn(name, turn * _ID_LANES + F.col("_lane") + 1 + after)
+        .drop("_lane")
+    )
+
+
 def greatest_key(rows: DataFrame, key: str, default: int = 0) -> int:
     """The greatest value of `key`, or `default` if there is none."""
     return rows.agg(F.coalesce(F.max(key), F.lit(default))).first()[0]

@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchstar.operators.dedup import first_per_key
 from batchstar.operators.numbering import number_rows
-from batchstar.operators.skew import salted_join
-from batchstar.runtime import Counted, materialise
+from batchstar.operators.skew import broadcast_if_small, salted_join
+from batchstar.runtime import materialise, materialise_measured
 
 OPEN_END = date(9999, 12, 31)
 
@@ -38,6 +39,7 @@ class Versioning:
     def columns(self) -> list[str]:
         return [self.key, self.entity, *self.tracked, "valid_from", "valid_to", "is_current"]
 
+    @cached_property
     def state(self) -> Column:
         """The tracked columns as one value; two rows differ exactly if their states do."""
         return F.struct(
@@ -57,6 +59,8 @@ class Changes:
     """The snapshot rows, each with the key of the version that was current after its date."""
     opened: int
     """The number of new versions."""
+    ended: int
+    """The number of versions that were current before and no longer are."""
 
 
 def apply_snapshots(
@@ -68,25 +72,37 @@ def apply_snapshots(
     current version that differs from its entity's row is closed, and an entity left without a
     current version gets a new one. New keys follow `last_key` by date, then entity. Entities
     absent from a snapshot are left alone.
+
+    The dimension meets the snapshots in a single join; all later steps work on what they touch.
     """
-    candidates = current.groupBy(spec.entity, spec.state().alias("_first_state")).agg(
-        F.max(spec.key).alias("_kept_key")
+    runs = _state_runs(snapshots, spec, as_of)
+    is_current = F.col("is_current")
+    touched, measured = materialise_measured(
+        _confront(current, runs.where("_first"), spec), ended=F.count_if(~is_current)
     )
-    runs = (
-        _state_runs(snapshots, spec, as_of)
-        .withColumn("_first_state", F.when(F.col("_first"), spec.state()))
-        .join(candidates, [spec.entity, "_first_state"], "left")
-        .drop("_first_state")
+    continued = (
+        touched.where("_matches")
+        .groupBy(spec.entity)
+        .agg(*[F.max(name).alias(name) for name in (spec.key, "_from", "_until")])
     )
-    keyed, opened = _assign_keys(runs, spec, last_key)
-    versions = _close_outdated(current, keyed.where("_first"), spec).unionByName(
-        _as_versions(keyed.where(F.isnull("_kept_key")), spec)
+    openings = (
+        runs.join(continued.select(spec.entity, spec.key), spec.entity, "left")
+        .where(F.isnull(spec.key) | ~F.col("_first"))
+        .drop(spec.key, "_first")
     )
+    new, opened = number_rows(openings, ["valid_from", spec.entity], spec.key, last_key)
+
+    identity = [spec.key, spec.entity]
+    ended = touched.where(~is_current).select(*spec.columns)
+    ended_keys = broadcast_if_small(ended.select(*identity), measured["ended"])
+    versions = _as_versions(new, spec)
+    spans = new.withColumnRenamed("valid_from", "_from").select(*continued.columns).union(continued)
     return Changes(
-        closed=versions.where(~F.col("is_current")),
-        current=versions.where("is_current"),
-        keyed_snapshots=_with_run_key(snapshots, keyed, spec, as_of),
+        closed=ended.unionByName(versions.where(~is_current)),
+        current=current.join(ended_keys, identity, "anti").unionByName(versions.where(is_current)),
+        keyed_snapshots=_with_run_key(snapshots, spans, spec, as_of),
         opened=opened,
+        ended=measured["ended"],
     )
 
 
@@ -97,9 +113,11 @@ def revise_history(
 
     A version that starts on the same day as before keeps its key, so that facts stay bound to it.
     """
-    keys = versions.groupBy(spec.entity, "valid_from").agg(F.max(spec.key).alias("_kept_key"))
-    runs = _state_runs(snapshots, spec, as_of).join(keys, [spec.entity, "valid_from"], "left")
-    return _as_versions(_assign_keys(runs, spec, last_key).rows, spec)
+    start = ["valid_from", spec.entity]
+    keys = versions.groupBy(*start).agg(F.max(spec.key).alias(spec.key))
+    runs = materialise(_state_runs(snapshots, spec, as_of).join(keys, start, "left"))
+    new = number_rows(runs.where(F.isnull(spec.key)), start, spec.key, last_key).rows
+    return _as_versions(runs.where(F.isnotnull(spec.key)).unionByName(new), spec)
 
 
 def rebuild_history(snapshots: DataFrame, spec: Versioning, as_of: str) -> DataFrame:
@@ -117,8 +135,8 @@ def _state_runs(snapshots: DataFrame, spec: Versioning, as_of: str) -> DataFrame
     timeline = Window.partitionBy(spec.entity).orderBy("valid_from")
     return (
         snapshots.select(spec.entity, *spec.tracked, F.col(as_of).alias("valid_from"))
-        .withColumn("_before", F.lag(spec.state()).over(timeline))
-        .where(~spec.state().eqNullSafe(F.col("_before")))
+        .withColumn("_before", F.lag(spec.state).over(timeline))
+        .where(~spec.state.eqNullSafe(F.col("_before")))
         .withColumns({"_first": F.isnull("_before"), "_until": F.lead("valid_from").over(timeline)})
         .drop("_before")
     )
@@ -131,35 +149,29 @@ def _as_versions(keyed_runs: DataFrame, spec: Versioning) -> DataFrame:
     ).select(*spec.columns)
 
 
-def _assign_keys(runs: DataFrame, spec: Versioning, last_key: int) -> Counted:
-    """Give each run its `_kept_key` or else a new key; return all runs and the new keys' number."""
-    runs = materialise(runs)
-    is_new = F.isnull("_kept_key")
-    new, size = number_rows(runs.where(is_new), ["valid_from", spec.entity], spec.key, last_key)
-    kept = runs.where(~is_new).withColumn(spec.key, F.col("_kept_key"))
-    return Counted(new.unionByName(kept), size)
-
+def _confront(current: DataFrame, first_runs: DataFrame, spec: Versioning) -> DataFrame:
+    """The current versions of the entities that have a run, ended where they must be.
 
-def _close_outdated(current: DataFrame, first_runs: DataFrame, spec: Versioning) -> DataFrame:
-    """End each version when its entity's first run starts or, if it matches that run, ends."""
+    A version ends when its entity's first run starts or, if it `_matches` that run, when it ends.
+    Nothing downstream relies on this join's partitioning, so Spark is free to split a skewed one.
+    """
     incoming = first_runs.select(
-        spec.entity, spec.state().alias("_state"), F.col("valid_from").alias("_from"), "_until"
-    )
-    closed_on = F.when(spec.state() == F.col("_state"), F.col("_until")).otherwise(F.col("_from"))
-    return (
-        current.join(incoming, spec.entity, "left")
-        .withColumns(
-            {"valid_to": F.coalesce(closed_on, "valid_to"), "is_current": closed_on.isNull()}
-        )
-        .select(*spec.columns)
+        spec.entity, spec.state.alias("_state"), F.col("valid_from").alias("_from"), "_until"
     )
+    matches = spec.state == F.col("_state")
+    closed_on = F.when(matches, F.col("_until")).otherwise(F.col("_from"))
+    updates = {
+        "valid_to": F.coalesce(closed_on, "valid_to"),
+        "is_current": closed_on.isNull(),
+        "_matches": matches,
+    }
+    return current.join(incoming, spec.entity).withColumns(updates).drop("_state")
 
 
-def _with_run_key(snapshots: DataFrame, runs: DataFrame, spec: Versioning, as_of: str) -> DataFrame:
-    spans = runs.select(spec.entity, spec.key, F.col("valid_from").alias("_from"), "_until")
+def _with_run_key(rows: DataFrame, spans: DataFrame, spec: Versioning, as_of: str) -> DataFrame:
     day = F.col(as_of)
     within = (F.col("_from") <= day) & (F.isnull("_until") | (day < F.col("_until")))
-    return snapshots.join(spans, spec.entity).where(within).drop("_from", "_until")
+    return rows.join(spans, spec.entity).where(within).drop("_from", "_until")
 
 
 def valid_periods(dimension: DataFrame, spec: Versioning, carry: Sequence[str] = ()) -> DataFrame:
@@ -198,22 +210,23 @@ def repair_history(dimension: DataFrame, spec: Versioning) -> tuple[DataFrame, D
     `surviving_key` that now covers its start.
     """
     timeline = Window.partitionBy(spec.entity).orderBy("valid_from")
-    is_change = ~spec.state().eqNullSafe(F.lag(spec.state()).over(timeline))
+    is_change = ~spec.state.eqNullSafe(F.lag(spec.state).over(timeline))
     daily = materialise(
         first_per_key(dimension, [spec.entity, "valid_from"], [F.desc(spec.key)])
         .withColumn("_change_key", F.when(is_change, F.col(spec.key)))
         .withColumn("surviving_key", F.last("_change_key", ignorenulls=True).over(timeline))
     )
-    survivors = daily.where(F.isnotnull("_change_key"))
-    repaired = _as_versions(survivors.withColumn("_until", F.lead("valid_from").over(timeline)), spec)
+    until = F.lead("valid_from").over(timeline)
+    survivors = daily.where(F.isnotnull("_change_key")).withColumn("_until", until)
 
     start = [spec.entity, "valid_from"]
+    successors = daily.select(*start, "surviving_key")
     key_map = (
-        salted_join(dimension.select(*start, spec.key), daily.select(*start, "surviving_key"), start)
+        salted_join(dimension.select(*start, spec.key), successors, start)
         .where(F.col(spec.key) != F.col("surviving_key"))
         .select(F.col(spec.key).alias("removed_key"), "surviving_key")
     )
-    return repaired, key_map
+    return _as_versions(survivors, spec), key_map
 
 
 def undo_dates(dimension: DataFrame, dates: Sequence[date]) -> DataFrame:

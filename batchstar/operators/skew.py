@@ -15,11 +15,18 @@ from batchstar.operators.numbering import number_rows
 from batchstar.runtime import materialise_counted
 
 # A key with more rows than this is split into pieces of about this size.
-HOT_KEY_ROWS = 250_000
+HOT_KEY_ROWS = 100_000
 # A narrow table is broadcast only after it has been counted and found no longer than this.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 
-_PROBES_PER_PIECE = 200
+_PROBES_PER_PIECE = 50
+# More pieces than any shuffle has tasks would only copy the other side of a join more often.
+_MAX_PIECES = 100_000
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark a narrow table of `size` counted rows for broadcast, unless that is too many."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -29,16 +36,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     next to no shuffle. Returns None if no key is hot.
     """
     fraction = min(1.0, _PROBES_PER_PIECE / HOT_KEY_ROWS)
+    pieces = F.least(F.ceil(F.count("*") / (fraction * HOT_KEY_ROWS)), F.lit(_MAX_PIECES))
     hot, size = materialise_counted(
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * HOT_KEY_ROWS)).alias("_pieces"))
+        .agg(pieces.alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
-    if size == 0:
-        return None
-    return F.broadcast(hot) if size <= MAX_BROADCAST_ROWS else hot
+    return broadcast_if_small(hot, size) if size else None
 
 
 def salted_join(
@@ -47,16 +53,20 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    *,
     max_rows: int | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on `keys`, and optionally `condition`, where `rows` may be skewed.
 
     The rows of a hot key are dealt out over several tasks by their hash, and the few matching
     rows of `other` are copied to each. Apart from `keys`, the two sides share no column names.
-    A caller that knows `rows` to have at most `max_rows` rows may spare the search for hot keys.
+
+    Looking for hot keys computes `rows` an extra time. That is spared if they are known to number
+    at most a small `max_rows`, or are `drawn_from` a table that can be searched instead.
     """
     is_small = max_rows is not None and max_rows <= HOT_KEY_ROWS
-    hot = None if is_small else hot_keys(rows, keys)
+    hot = None if is_small else hot_keys(rows if drawn_from is None else drawn_from, keys)
     if hot is None:
         return _join(rows, other, keys, how, condition)
 
@@ -70,7 +80,11 @@ def salted_join(
 
 
 def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Like a join on column names, but with a further condition and without moving the keys."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -24,7 +24,7 @@ def backfill(warehouse: Warehouse, on_step: StepListener = log_step) -> None:
     def empty(table: Table) -> None:
         stored = warehouse.read(table)
         if not stored.isEmpty():
-            warehouse.replace(table, stored.limit(0))
+            warehouse.rewrite(table, stored.limit(0))
 
     derived = (PATIENT_CLEAN, *GOLD_TABLES)
     concurrently(warehouse.spark, *[partial(empty, table) for table in derived])

@@ -42,10 +42,11 @@ def backfill_keys(
     """
     stored = warehouse.read(table)
     needs_key = F.isnull(table.key) if only is None else F.isnull(table.key) & only
-    last, missing = stored.agg(F.coalesce(F.max(table.key), F.lit(0)), F.count_if(needs_key)).first()
+    greatest = F.coalesce(F.max(table.key), F.lit(0))
+    last, missing = stored.agg(greatest, F.count_if(needs_key)).first()
     if missing:
         keyed = number_rows(stored.where(needs_key), order, table.key, after=last).rows
-        warehouse.replace(table, stored.where(~needs_key).unionByName(keyed))
+        warehouse.rewrite(table, stored.where(~needs_key).unionByName(keyed))
     return range(last + 1, last + missing + 1)
 
 
@@ -59,7 +60,8 @@ def new_members(dimension: Dimension, stored: DataFrame, silver: DataFrame, afte
     member = dimension.member
     unseen = unseen_members(silver, dimension.sources, stored, member, "batch_date")
     described = unseen.withColumns(dimension.attributes(F.col(member)))
-    return number_rows(described, ["added_on", F.asc_nulls_last(member)], dimension.table.key, after)
+    order = ["added_on", F.asc_nulls_last(member)]
+    return number_rows(described, order, dimension.table.key, after)
 
 
 def merge_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> Counted:

@@ -10,14 +10,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchstar.operators.batches import cluster_for_write, dates_of
 from batchstar.operators.dimensions import look_up_key
-from batchstar.operators.numbering import greatest_key, number_rows
+from batchstar.operators.numbering import assign_ids, greatest_key
 from batchstar.operators.scd2 import valid_periods
-from batchstar.operators.skew import salted_join
+from batchstar.operators.skew import broadcast_if_small, join_summary, salted_join
 from batchstar.plans.dimensions import DIMENSIONS
 from batchstar.plans.patients import PATIENT_VERSIONS
-from batchstar.runtime import materialise
+from batchstar.plans.summary import upsert_summary
+from batchstar.runtime import materialise_measured
 from batchstar.schemas import DIM_PATIENT, DIMENSION_TABLES, FACT_TREATMENT, Table
 from batchstar.sources.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def is_resolved() -> Column:
 
 
 def with_fact_ids(rows: DataFrame, other_facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Number new facts by date and patient, above the ids of all `other_facts`.
+    """Give new facts ids above those of all `other_facts`.
 
     Ids start from a floor that rises with the run date. Earlier loads lie below it, so Parquet
     statistics rule their files out and the largest table is not scanned for its greatest id.
@@ -61,7 +61,7 @@ def with_fact_ids(rows: DataFrame, other_facts: DataFrame, run_dates: Sequence[d
     floor = (max([epoch, *run_dates]) - epoch).days * _IDS_PER_DAY
     key = FACT_TREATMENT.key
     last = greatest_key(other_facts.where(F.col(key) > floor), key, default=floor)
-    return number_rows(rows, ["batch_date", "patient_id"], key, after=last).rows
+    return assign_ids(rows, ["batch_date", "patient_id"], key, after=last)
 
 
 def fact_rows(looked_up: DataFrame) -> DataFrame:
@@ -115,14 +115,53 @@ def rebind_facts(warehouse: Warehouse) -> DataFrame:
     Only the dates that have something to correct are rewritten.
     """
     warehouse.ensure(DIM_PATIENT, FACT_TREATMENT)
-    misbound = materialise(
-        misbound_facts(warehouse.read(FACT_TREATMENT), warehouse.read(DIM_PATIENT))
+    can_be_fixed = F.isnotnull("new_patient_sk")
+    misbound, fixable = materialise_measured(
+        misbound_facts(warehouse.read(FACT_TREATMENT), warehouse.read(DIM_PATIENT)),
+        size=F.count_if(can_be_fixed),
+        dates=F.collect_set(F.when(can_be_fixed, F.col("batch_date"))),
     )
-    corrections = misbound.where(F.isnotnull("new_patient_sk"))
+    corrections = misbound.where(can_be_fixed).select("treatment_fact_id", "new_patient_sk")
     corrected = (
-        warehouse.read_partitions(FACT_TREATMENT, dates_of(corrections))
-        .join(corrections.select("treatment_fact_id", "new_patient_sk"), "treatment_fact_id", "left")
+        warehouse.read_partitions(FACT_TREATMENT, fixable["dates"])
+        .join(broadcast_if_small(corrections, fixable["size"]), "treatment_fact_id", "left")
         .withColumn("patient_sk", F.coalesce("new_patient_sk", "patient_sk"))
     )
-    warehouse.replace_partitions(FACT_TREATMENT, cluster_for_write(corrected, "batch_date"))
+    warehouse.replace_partitions(FACT_TREATMENT, corrected, clear=fixable["dates"])
     return misbound
+
+
+def surplus_facts(facts: DataFrame) -> DataFrame:
+    """The facts that repeat a patient within a batch, each with the `kept_fact_id`.
+
+    Silver has one row per patient and batch, so a second fact is left over from a lookup that
+    matched twice. The one with the greatest patient key, then id, is what a load gives today.
+    """
+    grain = ["patient_id", "batch_date"]
+    listings = facts.select(*grain, "patient_sk", "treatment_fact_id", "treatment_cost")
+    repeated = listings.groupBy(*grain).count().where(F.col("count") > 1).drop("count")
+    rivals = join_summary(listings, repeated, grain)
+    best = F.max(F.struct("patient_sk", "treatment_fact_id"))["treatment_fact_id"]
+    return (
+        join_summary(rivals, rivals.groupBy(*grain).agg(best.alias("kept_fact_id")), grain)
+        .where(F.col("treatment_fact_id") != F.col("kept_fact_id"))
+        .select("treatment_fact_id", *grain, "treatment_cost", "kept_fact_id")
+    )
+
+
+def remove_surplus_facts(warehouse: Warehouse) -> DataFrame:
+    """Delete the `surplus_facts`, correct the summary of their dates, and return them.
+
+    The summary goes first, because once the facts are gone a retry would find no date to correct.
+    """
+    warehouse.ensure(FACT_TREATMENT)
+    surplus, found = materialise_measured(
+        surplus_facts(warehouse.read(FACT_TREATMENT)),
+        size=F.count("*"),
+        dates=F.collect_set("batch_date"),
+    )
+    ids = broadcast_if_small(surplus.select("treatment_fact_id"), found["size"])
+    kept = warehouse.read_partitions(FACT_TREATMENT, found["dates"]).join(ids, ids.columns, "anti")
+    upsert_summary(warehouse, kept, *found["dates"])
+    warehouse.replace_partitions(FACT_TREATMENT, kept, clear=found["dates"])
+    return surplus

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ PATIENT_VERSIONS = scd2.Versioning(
 )
 
 PATIENT_KEY_MAP = Table(
-    "gold", "patient_key_map", {"removed_key": "bigint", "surviving_key": "bigint"}, key="removed_key"
+    "gold", "patient_key_map", {"removed_key": "bigint", "surviving_key": "bigint"}
 )
 
 
@@ -36,30 +37,54 @@ def backfill_patient_keys(warehouse: Warehouse, table: Table = DIM_PATIENT) -> r
 def version_patients(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> scd2.Changes:
     """Apply the run dates' silver rows to the stored dimension.
 
-    Closed versions are appended first, skipping any that an interrupted attempt already stored.
-    Replacing the current versions then completes the step, so it can be retried from any point.
+    Closed versions are appended first, and replacing the current versions completes the step. No
+    version is missing at any moment in between, so the step can be retried from any point.
     """
     warehouse.ensure(DIM_PATIENT)
+    _take_back_unfinished_closings(warehouse, run_dates)
     next_key = backfill_patient_keys(warehouse).stop
-    stored = warehouse.read(DIM_PATIENT)
     changes = scd2.apply_snapshots(
-        stored.where("is_current"),
+        warehouse.read_partitions(DIM_PATIENT, [True]),
         silver.where(F.col("batch_date").isin(*run_dates)),
         PATIENT_VERSIONS,
         as_of="batch_date",
         last_key=next_key - 1,
     )
-    already_closed = stored.where(~F.col("is_current") & F.col("valid_to").isin(*run_dates))
-    warehouse.append(DIM_PATIENT, changes.closed.join(already_closed, "patient_sk", "anti"))
-    warehouse.replace_partitions(DIM_PATIENT, changes.current)
+    if changes.opened or changes.ended:
+        warehouse.append(DIM_PATIENT, changes.closed)
+        warehouse.replace_partitions(DIM_PATIENT, changes.current)
     return changes
 
 
+def undo_patient_changes(warehouse: Warehouse, *run_dates: date) -> None:
+    """Remove the versions that the run dates opened and reopen those that they closed."""
+    warehouse.ensure(DIM_PATIENT)
+    _take_back_unfinished_closings(warehouse, run_dates)
+    warehouse.rewrite(DIM_PATIENT, scd2.undo_dates(warehouse.read(DIM_PATIENT), run_dates))
+
+
+def _take_back_unfinished_closings(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+    """Remove the closed copies of still current versions that an interrupted attempt left behind.
+
+    On a date's first run, Parquet statistics rule out all closed versions without reading them.
+    """
+    stored = warehouse.read(DIM_PATIENT)
+    closed = stored.where(~F.col("is_current"))
+    recent = closed.where(F.col("valid_to").isin(*run_dates))
+    if recent.isEmpty():
+        return
+    version = ["patient_sk", "patient_id", "valid_from"]
+    copies = recent.join(stored.where("is_current"), version, "semi")
+    if not copies.isEmpty():
+        kept = closed.join(copies, version, "anti")
+        warehouse.replace_partitions(DIM_PATIENT, kept, clear=[False])
+
+
 def rebuild_patients(warehouse: Warehouse, silver: DataFrame) -> int:
     """Replace the dimension with the one that loading all of `silver` in date order gives."""
     warehouse.ensure(DIM_PATIENT)
     history = scd2.rebuild_history(silver, PATIENT_VERSIONS, as_of="batch_date")
-    return warehouse.replace(DIM_PATIENT, history)
+    return warehouse.rewrite(DIM_PATIENT, history)
 
 
 def repair_patients(warehouse: Warehouse) -> int:
@@ -71,4 +96,4 @@ def repair_patients(warehouse: Warehouse) -> int:
     repaired, key_map = scd2.repair_history(warehouse.read(DIM_PATIENT), PATIENT_VERSIONS)
     unrecorded = key_map.join(warehouse.read(PATIENT_KEY_MAP), key_map.columns, "anti")
     warehouse.append(PATIENT_KEY_MAP, unrecorded)
-    return warehouse.replace(DIM_PATIENT, repaired)
+    return warehouse.rewrite(DIM_PATIENT, repaired)

@@ -43,6 +43,7 @@ from batchstar.schemas import (
 )
 from batchstar.sources.feed import land_deliveries, latest_deliveries, write_feed
 from batchstar.sources.folder import read_table
+from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
 
 
@@ -50,7 +51,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest delivery of every waiting date through all layers; return the summary."""
     warehouse, feeds = concurrently(
         spark,
-        lambda: Warehouse.scratch_copy(spark, data_dir, *WAREHOUSE_TABLES),
+        lambda: ScratchWarehouse.of(spark, data_dir, copy=WAREHOUSE_TABLES),
         lambda: _land_latest_deliveries(spark, data_dir),
     )
     DailyLoad(warehouse, allow_late=True).catch_up(feeds)
@@ -59,7 +60,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off the last date's load twice; count what each date has stored."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     set_up(warehouse)
     feeds = _land_latest_deliveries(spark, data_dir)
     stops = {"patient_versions", "facts"}
@@ -78,7 +79,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load for every delivery in order of arrival; return the patient history."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     set_up(warehouse)
     load = DailyLoad(warehouse, allow_late=True)
     feed = read_table(spark, data_dir, PATIENT_FEED)
@@ -89,7 +90,7 @@ def redelivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the silver dates with a header-only feed; count what each date has stored."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, *WAREHOUSE_TABLES)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=WAREHOUSE_TABLES)
     waiting = warehouse.read(PATIENT_CLEAN)
     header_only = scratch_folder(spark, "landing")
     write_feed(waiting.limit(0), header_only)
@@ -100,7 +101,7 @@ def empty_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a warehouse up from the existing tables, twice; describe every stored column."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     set_up(warehouse, data_dir)
     set_up(warehouse, data_dir)
     return inventory(warehouse)
@@ -108,7 +109,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all uploaded CSV files; return their typed records."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     uploads = read_table(spark, data_dir, FEED_FILES)
     bronze.extract_uploads(warehouse, uploads, *dates_of(uploads))
     return warehouse.read(bronze.EXTRACTED_RECORDS)
@@ -116,7 +117,7 @@ def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest delivery of every date into bronze; return the bronze table."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, PATIENT_RAW)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[PATIENT_RAW])
     feed = read_table(spark, data_dir, PATIENT_FEED)
     records = latest_deliveries(feed).withColumns(parse_columns(FEED_FIELDS))
     gold.log_step("bronze", bronze.load_bronze(warehouse, records, *dates_of(feed)))
@@ -125,24 +126,25 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every bronze batch; return the silver table."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, PATIENT_RAW, PATIENT_CLEAN)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[PATIENT_CLEAN], borrow=[PATIENT_RAW])
     gold.log_step("silver", silver.build_silver(warehouse, *dates_of(warehouse.read(PATIENT_RAW))))
     return warehouse.read(PATIENT_CLEAN)
 
 
 def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that do not reach silver; return them with their reasons."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     silver.quarantine_rejects(warehouse, read_table(spark, data_dir, PATIENT_RAW))
     return warehouse.read(silver.QUARANTINE)
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every silver batch into the star; return the new facts, read through their keys."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, PATIENT_CLEAN, *GOLD_TABLES)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=GOLD_TABLES, borrow=[PATIENT_CLEAN])
     dates = dates_of(warehouse.read(PATIENT_CLEAN))
     gold.build_gold(warehouse, *dates, allow_late=True)
-    return exports.flatten_star(warehouse.read_partitions(FACT_TREATMENT, dates), warehouse.read).select(
+    loaded = warehouse.read_partitions(FACT_TREATMENT, dates)
+    return exports.flatten_star(loaded, warehouse.read).select(
         "patient_id",
         "batch_date",
         "patient_sk",
@@ -158,7 +160,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from bronze; return all facts, read through their keys."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, PATIENT_RAW)
+    warehouse = ScratchWarehouse.of(spark, data_dir, borrow=[PATIENT_RAW])
     backfill(warehouse)
     return exports.flatten_star(warehouse.read(FACT_TREATMENT), warehouse.read).select(
         "patient_id",
@@ -174,7 +176,7 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_dimensions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add silver's unseen hospitals and diseases; return both dimensions, new rows dated."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, DIM_HOSPITAL, DIM_DISEASE)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[DIM_HOSPITAL, DIM_DISEASE])
     waiting = read_table(spark, data_dir, PATIENT_CLEAN)
 
     def merged(label: str, dimension: dimensions.Dimension) -> DataFrame:
@@ -198,7 +200,7 @@ def name_dimensions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add silver's unseen admission and discharge dates; return the dimension, new rows marked."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, DIM_DATE)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[DIM_DATE])
     waiting = read_table(spark, data_dir, PATIENT_CLEAN)
     added = dimensions.merge_dimension(warehouse, dimensions.DATES, waiting).rows
     days = warehouse.read(DIM_DATE).join(added.select("date_sk", "added_on"), "date_sk", "left")
@@ -207,7 +209,7 @@ def date_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every silver batch to the patient dimension; return the dimension."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, DIM_PATIENT)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[DIM_PATIENT])
     waiting = read_table(spark, data_dir, PATIENT_CLEAN)
     patients.version_patients(warehouse, waiting, *dates_of(waiting))
     return warehouse.read(DIM_PATIENT)
@@ -215,21 +217,21 @@ def patient_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the patient dimension from silver alone; return it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     patients.rebuild_patients(warehouse, read_table(spark, data_dir, PATIENT_CLEAN))
     return warehouse.read(DIM_PATIENT)
 
 
 def patient_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the patient dimension into one gapless timeline per patient; return it."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, DIM_PATIENT)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[DIM_PATIENT])
     patients.repair_patients(warehouse)
     return warehouse.read(DIM_PATIENT)
 
 
 def fact_treatment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every silver batch against the dimensions as they stand; return the fact table."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, FACT_TREATMENT, *DIMENSION_TABLES)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[FACT_TREATMENT], borrow=DIMENSION_TABLES)
     waiting = read_table(spark, data_dir, PATIENT_CLEAN)
     facts.load_facts(warehouse, waiting, *dates_of(waiting))
     return warehouse.read(FACT_TREATMENT).drop("inserted_at")
@@ -237,7 +239,14 @@ def fact_treatment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_version_rebind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind facts to the patient version valid on their batch date; return those that were not."""
-    return facts.rebind_facts(Warehouse.scratch_copy(spark, data_dir, FACT_TREATMENT, DIM_PATIENT))
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[FACT_TREATMENT], borrow=[DIM_PATIENT])
+    return facts.rebind_facts(warehouse)
+
+
+def fact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the facts that repeat a patient within a batch; return those that were deleted."""
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[FACT_TREATMENT, DAILY_SUMMARY])
+    return facts.remove_surplus_facts(warehouse)
 
 
 def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +254,7 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows from before that batch stay, since their facts are no longer there to be counted.
     """
-    warehouse = Warehouse.scratch_copy(spark, data_dir, DAILY_SUMMARY)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[DAILY_SUMMARY])
     treatments = read_table(spark, data_dir, FACT_TREATMENT)
     loaded = dates_of(treatments)
     reported = dates_of(read_table(spark, data_dir, DAILY_SUMMARY), "report_date")
@@ -256,29 +265,31 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the newest batch; return the patient dimension with each version's remaining facts."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, FACT_TREATMENT, DIM_PATIENT, DAILY_SUMMARY)
+    changed = [FACT_TREATMENT, DIM_PATIENT, DAILY_SUMMARY]
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=changed)
     gold.roll_back(warehouse, *dates_of(read_table(spark, data_dir, FACT_TREATMENT))[-1:])
-    usage = warehouse.read(FACT_TREATMENT).groupBy("patient_sk").agg(F.count("*").alias("fact_rows"))
+    remaining = warehouse.read(FACT_TREATMENT)
+    usage = remaining.groupBy("patient_sk").agg(F.count("*").alias("fact_rows"))
     return warehouse.read(DIM_PATIENT).join(usage, "patient_sk", "left").fillna({"fact_rows": 0})
 
 
 def patient_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the rows of the old patient dimension that have none; return it, new keys marked."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, LEGACY_DIM_PATIENT)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_PATIENT])
     assigned = patients.backfill_patient_keys(warehouse, LEGACY_DIM_PATIENT)
     return _mark_backfilled(warehouse, LEGACY_DIM_PATIENT, assigned)
 
 
 def hospital_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the rows of the old hospital dimension that have none; return it, new keys marked."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, LEGACY_DIM_HOSPITAL)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_HOSPITAL])
     assigned = dimensions.backfill_member_keys(warehouse, LEGACY_DIM_HOSPITAL, "hospital_name")
     return _mark_backfilled(warehouse, LEGACY_DIM_HOSPITAL, assigned)
 
 
 def legacy_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add today's columns to the old patient dimension, append today's rows, and return it all."""
-    warehouse = Warehouse.scratch_copy(spark, data_dir, LEGACY_DIM_PATIENT)
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_PATIENT])
     upgraded = Table(LEGACY_DIM_PATIENT.layer, LEGACY_DIM_PATIENT.name, DIM_PATIENT.columns)
     warehouse.ensure(upgraded)
     warehouse.ensure(upgraded)
@@ -317,7 +328,9 @@ def _stored_per_date(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
         "versions_opened": versions,
         "fact_rows": warehouse.read(FACT_TREATMENT),
     }
-    tagged = [rows.select("batch_date", F.lit(name).alias("layer")) for name, rows in layers.items()]
+    tagged = [
+        rows.select("batch_date", F.lit(name).alias("layer")) for name, rows in layers.items()
+    ]
     counts = (
         reduce(DataFrame.unionByName, tagged)
         .where(F.col("batch_date").isin(dates))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from batchstar.functions.labels import first_label
 from batchstar.functions.parsing import code_or_default
-from batchstar.operators.batches import cluster_for_write
 from batchstar.operators.dedup import first_per_key, flag_first_per_key
 from batchstar.schemas import PATIENT_CLEAN, PATIENT_RAW, Table
 from batchstar.sources.warehouse import Warehouse
@@ -60,8 +59,6 @@ def build_silver(warehouse: Warehouse, *run_dates: date) -> int:
     """Replace each run date's silver rows from bronze; return the rows inserted."""
     warehouse.ensure(PATIENT_RAW, PATIENT_CLEAN)
     rows = clean(winners(warehouse.read_partitions(PATIENT_RAW, run_dates)))
-    if len(run_dates) > 1:
-        rows = cluster_for_write(rows, "batch_date")
     return warehouse.replace_partitions(PATIENT_CLEAN, rows, clear=run_dates)
 
 
@@ -84,5 +81,4 @@ def quarantine_rejects(warehouse: Warehouse, bronze: DataFrame) -> int:
     """Replace the quarantined rows of the whole batches in `bronze`; return the rows stored."""
     warehouse.ensure(QUARANTINE)
     batches = [day for (day,) in bronze.select("batch_date").distinct().collect()]
-    rows = cluster_for_write(rejects(bronze), "batch_date")
-    return warehouse.replace_partitions(QUARANTINE, rows, clear=batches)
+    return warehouse.replace_partitions(QUARANTINE, rejects(bronze), clear=batches)

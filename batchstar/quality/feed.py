@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from batchstar.functions.csv_text import split_fields
 from batchstar.functions.labels import first_label
 from batchstar.functions.measures import sum_if
-from batchstar.functions.parsing import parse_as, present
+from batchstar.functions.parsing import parse_as, parse_columns, present
 from batchstar.operators.skew import join_summary
+from batchstar.plans.silver import has_both_dates
 from batchstar.schemas import FEED_FIELDS
 from batchstar.sources.uploads import open_uploads
 
@@ -44,6 +45,34 @@ def field_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_verdicts(feed: DataFrame, lookback: int = 7, min_share: float = 0.5) -> DataFrame:
+    """Whether each delivery is fit to load, judged only by what had arrived before it.
+
+    A load replaces its date, so a broken export would wipe out a good one. A delivery is 'unusable'
+    if no record could reach silver, and 'short' if fewer could than `min_share` of the median of
+    the deliveries before. It is 'late' if a newer date came first, and otherwise 'ok'. The windows
+    see one row per delivery.
+    """
+    deliveries = (
+        feed.withColumns(parse_columns(FEED_FIELDS))
+        .groupBy(*DELIVERY)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.isnotnull("patient_id") & has_both_dates()).alias("usable_records"),
+        )
+    )
+    arrivals = Window.orderBy("delivered_at", "batch_date")
+    usable = F.col("usable_records")
+    baseline = F.percentile(usable, 0.5).over(arrivals.rowsBetween(-lookback, -1))
+    objections = {
+        "unusable": usable == 0,
+        "short": usable < min_share * baseline,
+        "late": F.col("batch_date") < F.max("batch_date").over(arrivals),
+    }
+    verdict = first_label(objections, "ok")
+    return deliveries.withColumns({"baseline_records": baseline, "verdict": verdict})
+
+
 def header_drift(uploads: DataFrame) -> DataFrame:
     """How each upload's header departs from the feed layout, and how many records are ragged."""
     expected = F.lit(list(FEED_FIELDS))

@@ -1,4 +1,4 @@
-"""The audits as functions of a Spark session and a folder of tables, such as a warehouse's root."""
+"""The audits as functions of a Spark session and a folder of tables, such as a warehouse root."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from batchstar.plans.patients import PATIENT_VERSIONS
-from batchstar.quality import bronze, feed, loads, star
+from batchstar.quality import bronze, feed, loads, silver, star
 from batchstar.schemas import (
     DAILY_SUMMARY,
     DIM_DATE,
@@ -17,6 +17,7 @@ from batchstar.schemas import (
     GOLD_TABLES,
     LEGACY_DIM_HOSPITAL,
     LEGACY_DIM_PATIENT,
+    PATIENT_CLEAN,
     PATIENT_FEED,
     PATIENT_RAW,
 )
@@ -28,6 +29,11 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_profile(read_table(spark, data_dir, PATIENT_FEED))
 
 
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deliveries are fit to load, and which are unusable, short or late."""
+    return feed.delivery_verdicts(read_table(spark, data_dir, PATIENT_FEED))
+
+
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's header against the feed layout, and its ragged records."""
     return feed.header_drift(read_table(spark, data_dir, FEED_FILES))
@@ -53,6 +59,17 @@ def record_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.hash_failures(read_table(spark, data_dir, PATIENT_RAW))
 
 
+def implausible_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows whose age, dates or cost are well-formed but cannot be true."""
+    return silver.implausible_values(read_table(spark, data_dir, PATIENT_CLEAN))
+
+
+def unresolved_lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospitals, diseases and dates in silver that the stored dimensions do not know."""
+    read = partial(read_table, spark, data_dir)
+    return silver.unresolved_members(read(PATIENT_CLEAN), read)
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated primary keys in the gold tables and the old dimensions."""
     tables = (*GOLD_TABLES, LEGACY_DIM_PATIENT, LEGACY_DIM_HOSPITAL)

@@ -65,7 +65,7 @@ def history_issues(dimension: DataFrame, spec: Versioning) -> DataFrame:
         dimension,
         [spec.entity],
         ["valid_from", spec.key],
-        previous={"previous_state": spec.state()},
+        previous={"previous_state": spec.state},
         following={"next_start": start},
     )
     issues = all_labels(
@@ -76,7 +76,7 @@ def history_issues(dimension: DataFrame, spec: Versioning) -> DataFrame:
             "overlap": F.col("next_start") < end,
             "flag_mismatch": is_current != (end == OPEN_END),
             "extra_current": is_current & (F.col(spec.key) < F.col("top_current_key")),
-            "no_change": spec.state() == F.col("previous_state"),
+            "no_change": spec.state == F.col("previous_state"),
         }
     )
     return join_summary(versions, rivals, [spec.entity], "left").select(

@@ -91,3 +91,23 @@ def case_mix_ratio(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
         .select("hospital_sk", "hospital_name", "stays", "observed_days", "expected_days")
         .withColumn("stay_ratio", ratio(F.col("observed_days"), F.col("expected_days")))
     )
+
+
+def open_stays(bronze: DataFrame, long_after_days: int = 21) -> DataFrame:
+    """Per batch and hospital, the admissions that no record of the batch shows as discharged.
+
+    Silver needs a discharge date, so the star knows nothing of those who are still in hospital.
+    """
+    days_so_far = F.date_diff("batch_date", "admission_date")
+    return (
+        bronze.where(F.isnotnull("patient_id") & F.isnotnull("hospital") & (days_so_far >= 0))
+        .groupBy("batch_date", F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
+        .agg(F.count("discharge_date").alias("discharges"))
+        .where(F.col("discharges") == 0)
+        .groupBy("batch_date", "hospital")
+        .agg(
+            F.count("*").alias("open_stays"),
+            F.count_if(days_so_far > long_after_days).alias("long_stays"),
+            F.avg(days_so_far).alias("avg_days_so_far"),
+        )
+    )

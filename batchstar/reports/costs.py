@@ -1,4 +1,4 @@
-"""Where the money goes. Every function takes one row per stay; see `stays.latest_stays`."""
+"""Where the money goes. A `stays` argument has one row per stay; see `stays.latest_stays`."""
 
 from __future__ import annotations
 
@@ -11,11 +11,14 @@ from batchstar.functions.labels import first_label
 from batchstar.functions.measures import MONEY_TOTAL, grouping_level, money_total, ratio
 from batchstar.operators.numbering import number_rows
 from batchstar.operators.quantiles import order_statistics
-from batchstar.operators.skew import join_summary
+from batchstar.operators.skew import join_summary, salted_join
+from batchstar.reports.stays import latest_stays, with_date
 from batchstar.runtime import materialise
 
 # Age bands in years, both bounds included.
 AGE_BANDS = ((0, 17), (18, 39), (40, 64), (65, 79), (80, 120))
+# The days since discharge at which an unbilled stay moves to the next column of the ageing report.
+AGEING_DAYS = (30, 60, 90)
 
 
 def _volume_and_cost() -> list[Column]:
@@ -38,7 +41,9 @@ def calendar_rollup(stays: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def hospital_disease_totals(stays: DataFrame, hospitals: DataFrame, diseases: DataFrame) -> DataFrame:
+def hospital_disease_totals(
+    stays: DataFrame, hospitals: DataFrame, diseases: DataFrame
+) -> DataFrame:
     """Stays, patients, cost and mean stay per hospital and disease name, with all subtotals.
 
     An unknown key counts as a null name; `level` tells such a group from a subtotal.
@@ -54,12 +59,13 @@ def hospital_disease_totals(stays: DataFrame, hospitals: DataFrame, diseases: Da
     )
 
 
-def cost_by_demographic(stays: DataFrame, patients: DataFrame) -> DataFrame:
+def cost_by_demographic(facts: DataFrame, patients: DataFrame) -> DataFrame:
     """Stays, patients and cost by the age band and gender of the version a stay was loaded with."""
     bands = {f"{low}-{high}": F.col("age").between(low, high) for low, high in AGE_BANDS}
     avg_cost = ratio(F.sum("treatment_cost"), F.count("treatment_cost"))
+    people = patients.select("patient_sk", "age", "gender")
     return (
-        stays.join(patients.select("patient_sk", "age", "gender"), "patient_sk", "left")
+        salted_join(latest_stays(facts), people, ["patient_sk"], "left", drawn_from=facts)
         .groupBy(
             first_label(bands, "unknown").alias("age_band"),
             F.coalesce("gender", F.lit("U")).alias("gender"),
@@ -84,7 +90,7 @@ def costliest_diseases(stays: DataFrame, diseases: DataFrame, top: int = 3) -> D
 
 
 def unusual_costs(stays: DataFrame, spread: int = 3) -> DataFrame:
-    """Billed stays that lie over `spread` interquartile ranges above their disease's third quartile."""
+    """Billed stays over `spread` interquartile ranges above their disease's third quartile."""
     columns = ["treatment_fact_id", "patient_id", "hospital_sk", "disease_sk", "treatment_cost"]
     billed = materialise(stays.where(F.col("treatment_cost") > 0).select(*columns))
     quartiles = order_statistics(
@@ -113,3 +119,19 @@ def cost_deciles(stays: DataFrame) -> DataFrame:
     in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = ratio(F.sum("total_cost").over(so_far), F.sum("total_cost").over(in_all))
     return deciles.withColumn("cumulative_share", share)
+
+
+def unbilled_ageing(stays: DataFrame, dates: DataFrame, today: Column) -> DataFrame:
+    """Per hospital, the stays whose last listing has no cost, by time since their discharge.
+
+    Totals skip a missing cost, so these stays are revenue that no other figure shows.
+    """
+    unbilled = F.isnull("treatment_cost")
+    waited = F.date_diff(today, "discharge_date")
+    overdue = [F.count_if(unbilled & (waited > n)).alias(f"over_{n}_days") for n in AGEING_DAYS]
+    return (
+        with_date(stays, dates, "discharge_date")
+        .groupBy("hospital_sk")
+        .agg(F.count("*").alias("stays"), F.count_if(unbilled).alias("unbilled"), *overdue)
+        .where(F.col("unbilled") > 0)
+    )

@@ -109,7 +109,7 @@ def refresh_dashboard(
 
     def publish(table: Table, figure: DataFrame) -> None:
         warehouse.ensure(table)
-        warehouse.replace(table, figure.withColumn("batch_date", newest))
+        warehouse.overwrite(table, figure.withColumn("batch_date", newest))
 
     concurrently(
         warehouse.spark,

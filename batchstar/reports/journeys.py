@@ -7,6 +7,7 @@ stays, so windows over a patient run on daily totals, or are split when the pati
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,62 +18,76 @@ from batchstar.operators.pagerank import pagerank
 from batchstar.operators.skew import with_neighbours
 from batchstar.runtime import materialise
 
+
+class Span(NamedTuple):
+    """The days from `first` to `last`, both included, counted from a stay's `anchor` date."""
+
+    anchor: str
+    first: int
+    last: int
+
+
 # An admission up to this many days after a discharge continues the same care.
 TRANSFER_DAYS = 1
-# The days after a discharge, both included, in which a new admission is a readmission.
-READMISSION_DAYS = (TRANSFER_DAYS + 1, 30)
-
-
-def with_admission_counts(stays: DataFrame, day: str, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Add, for each named span of days relative to the stay's `day`, the patient's admissions in it."""
-    events = F.posexplode(F.array("admission_date", day))
-    timeline = Window.partitionBy("patient_id").orderBy(F.unix_date(day))
-    counts = [
-        F.coalesce(F.sum("_admitted").over(timeline.rangeBetween(*span)), F.lit(0)).alias(name)
-        for name, span in spans.items()
-    ]
-    daily = (
-        stays.select("patient_id", events.alias("_role", day))
-        .groupBy("patient_id", day)
-        .agg(F.count_if(F.col("_role") == 0).alias("_admitted"))
-    )
-    return stays.join(daily.select("patient_id", day, *counts), ["patient_id", day])
+READMISSION = Span("discharge_date", TRANSFER_DAYS + 1, 30)
 
 
-def with_readmission(stays: DataFrame) -> DataFrame:
-    """Add whether the patient was `readmitted`, to any hospital, after the stay."""
-    counted = with_admission_counts(stays, "discharge_date", {"_returns": READMISSION_DAYS})
-    return counted.withColumn("readmitted", F.col("_returns") > 0).drop("_returns")
+def with_admission_counts(stays: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
+    """Add, for each named span, the number of the patient's admissions that fall into it."""
+    anchors = ("admission_date", "discharge_date")
+    daily = (
+        stays.select("patient_id", F.posexplode(F.array(*anchors)).alias("role", "day"))
+        .groupBy("patient_id", "day")
+        .agg(F.count_if(F.col("role") == 0).alias("admitted"))
+    )
+    timeline = Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
+    for anchor in anchors:
+        counts = {
+            name: F.coalesce(F.sum("admitted").over(timeline.rangeBetween(first, last)), F.lit(0))
+            for name, (start, first, last) in spans.items()
+            if start == anchor
+        }
+        if counts:
+            counted = daily.withColumns(counts).withColumnRenamed("day", anchor).drop("admitted")
+            stays = stays.join(counted, ["patient_id", anchor])
+    return stays
 
 
 def monthly_readmissions(stays: DataFrame) -> DataFrame:
     """The share of stays followed by a readmission, per hospital and month of discharge."""
     return (
-        with_readmission(stays)
+        with_admission_counts(stays, {"returns": READMISSION})
         .groupBy("hospital_sk", F.trunc("discharge_date", "month").alias("discharge_month"))
-        .agg(F.count("*").alias("stays"), F.count_if("readmitted").alias("readmitted"))
+        .agg(F.count("*").alias("stays"), F.count_if(F.col("returns") > 0).alias("readmitted"))
         .withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))
     )
 
 
 def episodes(stays: DataFrame) -> DataFrame:
-    """Merge each patient's overlapping and back-to-back stays, across hospitals, into episodes."""
-    days = stays.groupBy("patient_id", "admission_date").agg(F.max("discharge_date").alias("_end"))
-    busy_until = latest_end_before(["patient_id"], "admission_date", "_end")
-    continues = F.date_diff("admission_date", busy_until) <= TRANSFER_DAYS
-    opened_on = F.when(~continues.eqNullSafe(True), F.col("admission_date"))
-    timeline = Window.partitionBy("patient_id").orderBy("admission_date", "_end")
-    starts = days.withColumn("_opened_on", opened_on).withColumn(
-        "episode_start", F.max("_opened_on").over(timeline)
+    """Merge each patient's overlapping and back-to-back stays, across hospitals, into episodes.
+
+    Stays that begin on one day always share an episode, so they are summed up first. The only
+    lists are those of hospitals, which their dimension bounds.
+    """
+    days = stays.groupBy("patient_id", "admission_date").agg(
+        F.max("discharge_date").alias("end"),
+        F.count("*").alias("stays"),
+        F.collect_set("hospital_sk").alias("hospitals"),
+        F.sum("treatment_cost").alias("cost"),
     )
+    busy_until = latest_end_before(["patient_id"], "admission_date", "end")
+    continues = F.date_diff("admission_date", busy_until) <= TRANSFER_DAYS
+    timeline = Window.partitionBy("patient_id").orderBy("admission_date", "end")
+    hospitals = F.array_distinct(F.flatten(F.collect_list("hospitals")))
     return (
-        stays.join(starts, ["patient_id", "admission_date"])
+        days.withColumn("opened_on", F.when(~continues.eqNullSafe(True), F.col("admission_date")))
+        .withColumn("episode_start", F.max("opened_on").over(timeline))
         .groupBy("patient_id", "episode_start")
         .agg(
-            F.max("discharge_date").alias("episode_end"),
-            F.count("*").alias("stays"),
-            F.count_distinct("hospital_sk").alias("hospitals"),
-            money_total("treatment_cost").alias("total_cost"),
+            F.max("end").alias("episode_end"),
+            F.sum("stays").alias("stays"),
+            F.size(hospitals).cast("bigint").alias("hospitals"),
+            money_total("cost").alias("total_cost"),
         )
     )
 

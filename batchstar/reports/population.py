@@ -61,10 +61,10 @@ def pending_changes(silver: DataFrame, patients: DataFrame) -> DataFrame:
     `strictly_changed` also counts a null that merely swapped with its stand-in.
     """
     tracked = PATIENT_VERSIONS.tracked
-    version = F.struct("patient_sk", *tracked, PATIENT_VERSIONS.state().alias("state"))
+    version = F.struct("patient_sk", *tracked, PATIENT_VERSIONS.state.alias("state"))
     current = patients.where("is_current").groupBy("patient_id").agg(F.max(version).alias("stored"))
 
-    stored, state = F.col("stored"), PATIENT_VERSIONS.state()
+    stored, state = F.col("stored"), PATIENT_VERSIONS.state
     status = first_label({"new": stored.isNull(), "changed": state != stored["state"]}, "unchanged")
     differing = label_list({name: state[name] != stored["state"][name] for name in tracked})
     strictly = F.struct(*tracked) != F.struct(*[stored[name].alias(name) for name in tracked])

@@ -1,11 +1,11 @@
-"""The reports as functions of a Spark session and a folder of tables, such as a warehouse's root."""
+"""The reports as functions of a Spark session and a folder of tables, such as a warehouse root."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchstar.operators.batches import dates_of
+from batchstar.operators.batches import dates_of, newest_date
 from batchstar.reports import capacity, costs, dashboard, journeys, population, sketches, stays
 from batchstar.schemas import (
     DAILY_SUMMARY,
@@ -18,7 +18,7 @@ from batchstar.schemas import (
     PATIENT_RAW,
 )
 from batchstar.sources.folder import read_table, read_tables
-from batchstar.sources.warehouse import Warehouse
+from batchstar.sources.scratch import ScratchWarehouse
 
 
 def kpi_cost_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def kpi_top_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four dashboard figures of the newest batch; return what was published."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     star = read_tables(spark, data_dir, FACT_TREATMENT, DIM_HOSPITAL, DIM_DISEASE, DIM_DATE)
     dashboard.refresh_dashboard(warehouse, *star)
     return dashboard.published_figures(warehouse)
@@ -59,7 +59,7 @@ def daily_summary_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per hospital stay, with its cost revisions; return the table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     stays.publish_stays(warehouse, read_table(spark, data_dir, FACT_TREATMENT))
     return warehouse.read(stays.STAYS)
 
@@ -97,8 +97,7 @@ def hospital_disease_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and cost by the age band and gender that patients had when the stay was loaded."""
-    patients = read_table(spark, data_dir, DIM_PATIENT)
-    return costs.cost_by_demographic(_stays(spark, data_dir), patients)
+    return costs.cost_by_demographic(*read_tables(spark, data_dir, FACT_TREATMENT, DIM_PATIENT))
 
 
 def top_diseases_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +116,17 @@ def patient_cost_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_deciles(_stays(spark, data_dir))
 
 
+def unbilled_stay_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's stays that still have no cost, and how long they have waited for one."""
+    facts, dates = read_tables(spark, data_dir, FACT_TREATMENT, DIM_DATE)
+    return costs.unbilled_ageing(stays.latest_stays(facts), dates, today=newest_date(facts))
+
+
+def open_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients still in each hospital on each batch date, whom silver and gold leave out."""
+    return capacity.open_stays(read_table(spark, data_dir, PATIENT_RAW))
+
+
 def weekday_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays by weekday of admission and weekday of discharge."""
     dates = read_table(spark, data_dir, DIM_DATE)
@@ -172,7 +182,7 @@ def disease_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per hospital and month, and subtotals, from stored sketches."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     sketches.store_patient_sketches(warehouse, read_table(spark, data_dir, FACT_TREATMENT))
     return sketches.unique_patient_estimates(warehouse.read(sketches.PATIENT_SKETCHES))
 

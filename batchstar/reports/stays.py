@@ -86,4 +86,4 @@ def consolidate_stays(facts: DataFrame) -> DataFrame:
 def publish_stays(warehouse: Warehouse, facts: DataFrame) -> int:
     """Replace the `STAYS` table; return the number of stays."""
     warehouse.ensure(STAYS)
-    return warehouse.replace(STAYS, consolidate_stays(facts))
+    return warehouse.overwrite(STAYS, consolidate_stays(facts))

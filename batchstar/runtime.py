@@ -6,14 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 class Counted(NamedTuple):
     """Checkpointed rows and how many there are."""
@@ -49,11 +51,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise `rows` and work out some aggregates over all of them in the same pass."""
+    seen = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialise(rows.observe(seen, *named)), seen.get
+
+
 def materialise_counted(rows: DataFrame) -> Counted:
     """Materialise `rows` and count them in the same pass."""
-    seen = Observation()
-    stored = materialise(rows.observe(seen, F.count("*").alias("size")))
-    return Counted(stored, seen.get["size"])
+    stored, measured = materialise_measured(rows, size=F.count("*"))
+    return Counted(stored, measured["size"])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -61,6 +69,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     A failure is raised only after all actions have ended, so a retry never races a stray write.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

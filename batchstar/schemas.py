@@ -162,6 +162,7 @@ FACT_TREATMENT = Table(
     load_time="inserted_at",
 )
 
+# One row per day is too little to partition; an upsert rewrites the table.
 DAILY_SUMMARY = Table(
     "gold",
     "daily_summary_report",
@@ -173,9 +174,7 @@ DAILY_SUMMARY = Table(
         "unique_patients": "bigint",
         "updated_at": "timestamp_ntz",
     },
-    partition_by="report_date",
     key="report_date",
-    load_time="updated_at",
 )
 
 DIMENSION_TABLES = (DIM_PATIENT, DIM_HOSPITAL, DIM_DISEASE, DIM_DATE)

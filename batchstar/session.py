@@ -9,6 +9,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints in every micro-batch; have Spark drop those that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One daily load generates more classes than the default cache holds, and the next needs them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars to the session, and its own class loader slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchstar.schemas import Table
+from batchstar.schemas import Table, ddl
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -17,7 +17,8 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table under its declared schema, which also spares the job that would infer one."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table)).select(*table.columns)
+    rows = spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return rows.selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -28,7 +29,27 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, max_files_per_trigger: int = 10_000
 ) -> DataFrame:
     """Follow a table as a stream of the files that it holds and that are added to it."""
-    # The file source takes a plain path to be a folder; as a pattern it may be a single file too.
-    pattern = table_path(data_dir, table).removesuffix("parquet") + "{parquet}"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pattern).select(*table.columns)
+    path = table_path(data_dir, table)
+    if is_file(spark, path):
+        # The file source takes a plain path to be a folder, but a pattern may match a file.
+        path = path.removesuffix("parquet") + "{parquet}"
+    # Spark puts a partition column last, also if its first folder appears after the stream began.
+    columns = dict(sorted(table.columns.items(), key=lambda item: item[0] == table.partition_by))
+    reader = spark.readStream.schema(ddl(columns)).options(maxFilesPerTrigger=max_files_per_trigger)
+    return reader.parquet(path).selectExpr(*table.columns)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.isFile(resolved)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.isDirectory(resolved)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's view of a path, which covers every kind of storage that Spark can read."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

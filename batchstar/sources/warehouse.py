@@ -1,9 +1,12 @@
-"""The warehouse: Parquet tables in the Spark catalog, one database per layer."""
+"""The warehouse: Parquet tables in the Spark catalog, one database per layer.
+
+Parquet tables have no UPDATE, DELETE or MERGE. Every change is an INSERT INTO or an INSERT
+OVERWRITE, and this module picks the one that writes the least and is safe to repeat.
+"""
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
@@ -11,14 +14,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from batchstar.operators.batches import cluster_for_write
-from batchstar.runtime import concurrently, materialise, scratch_folder
+from batchstar.runtime import concurrently
 from batchstar.schemas import Table, ddl
-from batchstar.sources.folder import read_table, table_path
+from batchstar.sources.folder import is_file, is_folder, table_path
 
 # With this table option an overwrite touches only the partitions it writes to, and swaps them in
 # when the job commits. A write that fails before that leaves the old rows in place.
 _OVERWRITE_MODE = "'partitionOverwriteMode' = 'dynamic'"
 
+# Every task writes a file per partition it meets. Beyond this many, a shuffle is the lesser evil.
+_FEW_PARTITIONS = 8
+
 
 class LayoutError(RuntimeError):
     """A stored table is not partitioned as declared, so one partition cannot be replaced."""
@@ -27,53 +33,49 @@ class LayoutError(RuntimeError):
 class Warehouse:
     """Tables under the folder `root`, registered in the databases `<prefix><layer>`.
 
-    Each table may have one writer at a time. Rows are written by column name, and writes return
-    how many there were. Callers that fill many partitions at once use `cluster_for_write` first.
+    A job calls `ensure` for the tables it uses, and each table may have one writer at a time.
+    Rows are written by column name, and writes return how many there were.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse of its own in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
-
-    @classmethod
-    def scratch_copy(cls, spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-        """A scratch warehouse with copies of the given tables, for jobs on read-only data."""
-        warehouse = cls.scratch(spark)
-        warehouse.take_over({table: read_table(spark, data_dir, table) for table in tables})
-        return warehouse
+        self._ready: set[Table] = set()
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog."""
         return f"`{self.prefix}{table.layer}`.`{table.name}`"
 
     def ensure(self, *tables: Table) -> None:
-        """Create the databases, tables and columns that are missing. Nothing else changes."""
+        """Create the databases, tables and columns that are missing. Stored rows stay."""
         for table in tables:
+            if table in self._ready:
+                continue
             if self.spark.catalog.tableExists(self.name(table)):
                 self._upgrade(table)
             else:
                 self._create(table)
+            if self._rewrite_was_interrupted(table):
+                self._copy_from_staging(table)
+            self._ready.add(table)
 
     def take_over(self, existing: Mapping[Table, DataFrame]) -> None:
         """Fill each table that is still empty with rows kept elsewhere; safe to repeat."""
 
         def fill(table: Table, rows: DataFrame) -> None:
+            is_new = not is_folder(self.spark, table_path(self.root, table))
             self.ensure(table)
-            if self.read(table).isEmpty():
-                self.append(table, cluster_for_write(rows, table.partition_by))
+            if is_new or self.read(table).isEmpty():
+                by_date = table.columns.get(table.partition_by) == "date"
+                self.append(table, cluster_for_write(rows, table.partition_by) if by_date else rows)
 
         concurrently(self.spark, *[partial(fill, table, rows) for table, rows in existing.items()])
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, with its columns in declared order."""
         self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table)).select(*table.columns)
+        return self.spark.table(self.name(table)).selectExpr(*table.columns)
 
     def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
         """Some partitions of a table. The files of the others are not even listed."""
@@ -82,71 +84,92 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         return self._insert(table, rows, overwrite=False)[0]
 
-    def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable = ()) -> int:
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace a table without partitions that can be derived again, from other tables."""
+        return self._insert(table, rows, overwrite=True)[0]
+
+    def rewrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace a whole table with rows that may come from the table itself.
+
+        Spark empties a table without partitions before it writes to it, so its new rows are staged
+        first. If the process dies while they are copied in, the next `ensure` finishes the job.
+        """
+        if table.partition_by:
+            return self.replace_partitions(table, rows, clear=self._stored_partitions(table))
+        self._conform(rows, table).write.parquet(self._staging_path(table), mode="overwrite")
+        self._ready.discard(table)
+        size = self._copy_from_staging(table)
+        self._ready.add(table)
+        return size
+
+    def replace_partitions(self, table: Table, rows: DataFrame, clear: Collection = ()) -> int:
         """Replace each partition that `rows` fall into; they may come from the table itself.
 
         The partitions in `clear` are replaced even if no row falls into them.
         """
-        if self._partition_columns(table) != [table.partition_by]:
-            raise LayoutError(
-                f"{self.name(table)} is not partitioned by {table.partition_by}; "
-                "take its rows over into a new warehouse"
-            )
-        size, written = self._insert(table, rows, overwrite=True)
+        size, written = self._insert(table, _clustered(rows, table, clear), overwrite=True)
         self.clear_partitions(table, set(clear) - written)
         return size
 
-    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame, within: Collection) -> None:
+    def replace_keys(
+        self, table: Table, keys: DataFrame, rows: DataFrame, within: Collection
+    ) -> None:
         """Make `rows` the only rows that match `keys`: an upsert that also deletes.
 
         `within` lists the partitions that keys and rows fall into. Of these, only the ones that
         hold a matching row are rewritten; the others are appended to. Repeating the call, also
         after it failed midway, gives the same table. Neither input may read the table itself.
         """
-        rows = _conform(rows, table)
-        partition = table.partition_by
-        matches = self.read_partitions(table, within).join(keys, keys.columns, "semi")
-        stale = _partitions_of(matches, table)
+        partition = F.col(table.partition_by)
+        rows = self._conform(rows, table)
+        stale = set()
+        if occupied := set(within) & self._stored_partitions(table):
+            matches = self.read_partitions(table, occupied).join(keys, keys.columns, "semi")
+            stale = {value for (value,) in matches.select(partition).distinct().collect()}
         if fresh := set(within) - stale:
-            self.append(table, cluster_for_write(rows.where(F.col(partition).isin(fresh)), partition))
+            self.append(table, _clustered(rows.where(partition.isin(fresh)), table, fresh))
         if stale:
             kept = self.read(table).join(keys, keys.columns, "anti")
-            merged = kept.unionByName(rows).where(F.col(partition).isin(stale))
-            self.replace_partitions(table, cluster_for_write(merged, partition), clear=stale)
-
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table; `rows` may come from the table itself."""
-        if not self._partition_columns(table):
-            # Without partitions Spark empties the table first, so the rows must be safe by then.
-            return self._insert(table, materialise(rows), overwrite=True)[0]
-        return self.replace_partitions(table, rows, clear=_partitions_of(self.read(table), table))
+            merged = rows.unionByName(kept, allowMissingColumns=True)
+            self.replace_partitions(table, merged.where(partition.isin(stale)), clear=stale)
 
-    def clear_partitions(self, table: Table, values: Iterable) -> None:
+    def clear_partitions(self, table: Table, values: Collection) -> None:
         """Remove all rows of the given partitions."""
-        for value in values:
-            no_rows = f"SELECT {', '.join('NULL' for _ in self._columns(table)[1:])} LIMIT 0"
+        if not values:
+            return
+        nulls = ", ".join("NULL" for _ in self.spark.table(self.name(table)).columns[1:])
+        for value in set(values) & self._stored_partitions(table):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} "
-                f"PARTITION (`{table.partition_by}` = :value) {no_rows}",
+                f"PARTITION (`{table.partition_by}` = :value) SELECT {nulls} LIMIT 0",
                 args={"value": value},
             )
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set]:
         """Write rows; return their number and the partitions they fell into."""
-        in_stored_order = [
-            name if name in table.columns else F.lit(None).alias(name)
-            for name in self._columns(table)
-        ]
-        # Wrapped in an array, a null partition value is collected like any other.
-        partitions = F.flatten(F.collect_set(F.array(table.partition_by or F.lit(0))))
+        partition = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("int")
         seen = Observation()
-        _conform(rows, table).select(*in_stored_order).observe(
-            seen, F.count("*").alias("size"), partitions.alias("partitions")
+        self._conform(rows, table).observe(
+            seen,
+            F.count("*").alias("size"),
+            F.count(partition).alias("not_null"),
+            F.collect_set(partition).alias("partitions"),
         ).write.insertInto(self.name(table), overwrite=overwrite)
-        return seen.get["size"], set(seen.get["partitions"])
+        measured = seen.get
+        null_partition = {None} if measured["not_null"] < measured["size"] else set()
+        return measured["size"], set(measured["partitions"]) | null_partition
+
+    def _conform(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Put rows in the stored layout, stamping the load time on those that do not bring one."""
+        if table.load_time and table.load_time not in rows.columns:
+            rows = rows.withColumn(table.load_time, F.localtimestamp())
+        stored = self.spark.table(self.name(table))
+        values = [name if name in table.columns else f"NULL AS `{name}`" for name in stored.columns]
+        return rows.selectExpr(*values).to(stored.schema)
 
     def _create(self, table: Table) -> None:
         location = table_path(self.root, table)
+        has_files = is_folder(self.spark, location)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{table.layer}` LOCATION :location",
             args={"location": f"{self.root}/{table.layer}.db"},
@@ -158,35 +181,44 @@ class Warehouse:
             args={"location": location},
         )
         # Without a metastore each session starts with an empty catalog, but the files are there.
-        if table.partition_by and self._exists(location):
+        if table.partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def _upgrade(self, table: Table) -> None:
-        alter = f"ALTER TABLE {self.name(table)}"
-        stored = self._columns(table)
-        if missing := {name: kind for name, kind in table.columns.items() if name not in stored}:
-            self.spark.sql(f"{alter} ADD COLUMNS ({ddl(missing)})")
+        name = self.name(table)
+        stored = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        if stored.get("partition_columns", [None]) != [table.partition_by]:
+            raise LayoutError(
+                f"{name} is not partitioned as declared; take its rows over into a new warehouse"
+            )
+        present = {column["name"] for column in stored["columns"]}
+        if missing := {key: kind for key, kind in table.columns.items() if key not in present}:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(missing)})")
         if table.partition_by:
-            self.spark.sql(f"{alter} SET SERDEPROPERTIES ({_OVERWRITE_MODE})")
-
-    def _columns(self, table: Table) -> list[str]:
-        return self.spark.table(self.name(table)).columns
-
-    def _partition_columns(self, table: Table) -> list[str]:
-        (row,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
-        return json.loads(row[0]).get("partition_columns", [])
-
-    def _exists(self, location: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Keep the declared columns, stamping the load time on rows that do not bring one."""
-    if table.load_time and table.load_time not in rows.columns:
-        rows = rows.withColumn(table.load_time, F.localtimestamp())
-    return rows.select(*table.columns)
+            self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({_OVERWRITE_MODE})")
+
+    def _stored_partitions(self, table: Table) -> set:
+        """The partitions that the catalog knows; some may be empty."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
+        value = F.substring_index("partition", "=", -1).try_cast(table.columns[table.partition_by])
+        return {row[0] for row in listed.select(value).collect()}
+
+    def _staging_path(self, table: Table) -> str:
+        return table_path(f"{self.root}/staging", table)
+
+    def _copy_from_staging(self, table: Table) -> int:
+        staged = self.spark.read.schema(table.ddl).parquet(self._staging_path(table))
+        return self.overwrite(table, staged)
+
+    def _rewrite_was_interrupted(self, table: Table) -> bool:
+        return (
+            not table.partition_by
+            and is_file(self.spark, f"{self._staging_path(table)}/_SUCCESS")
+            and not is_file(self.spark, f"{table_path(self.root, table)}/_SUCCESS")
+            and self.read(table).isEmpty()
+        )
 
 
-def _partitions_of(rows: DataFrame, table: Table) -> set:
-    return {value for (value,) in rows.select(table.partition_by).distinct().collect()}
+def _clustered(rows: DataFrame, table: Table, partitions: Collection) -> DataFrame:
+    many = len(partitions) > _FEW_PARTITIONS
+    return cluster_for_write(rows, table.partition_by) if many else rows

@@ -15,7 +15,7 @@ from batchstar.runtime import concurrently, materialise
 from batchstar.schemas import FEED_FILES, PATIENT_RAW, Table
 from batchstar.sources.uploads import upload_records
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import start_stream
+from batchstar.streaming.runner import Arrivals, start_stream
 
 FILE = ("batch_date", "file_name")
 
@@ -36,24 +36,27 @@ def stream_uploads(
 ) -> StreamingQuery:
     """Keep bronze equal to the records of each file's latest upload, whatever order they come in."""
     warehouse.ensure(UPLOADED_RAW, SET_ASIDE_RECORDS, LATEST_UPLOADS)
-    return start_stream(warehouse, "bronze", uploads, ingest_uploads, every)
+    return start_stream(
+        warehouse, "bronze", uploads, lambda rows, _: ingest_uploads(warehouse, rows), every
+    )
 
 
 def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     """Let each upload replace its file's rows, unless a later upload is already known."""
-    arrived = materialise(uploads.select(*LATEST_UPLOADS.columns))
-    dates = dates_of(arrived)
-    known = warehouse.read_partitions(LATEST_UPLOADS, dates)
-    latest = first_per_key(known.unionByName(arrived), FILE, [F.desc("delivered_at"), F.desc("file_id")])
-    accepted = materialise(latest.join(arrived, "file_id", "semi"))
-
-    records = materialise(upload_records(uploads.join(accepted, "file_id", "semi")))
+    arrived = uploads.select(*LATEST_UPLOADS.columns, F.lit(True).alias("is_new"))
+    known = warehouse.read_partitions(LATEST_UPLOADS, dates_of(arrived))
+    # An upload that is both known and new is being replayed, and has to be stored again.
+    precedence = [F.desc(name) for name in ("delivered_at", "file_id", "is_new")]
+    latest = first_per_key(arrived.unionByName(known, allowMissingColumns=True), FILE, precedence)
+    accepted = Arrivals.of(latest.where("is_new"))
+
+    records = materialise(upload_records(uploads.join(accepted.keys("file_id"), "file_id", "semi")))
     too_long = F.col("too_long")
     sound = records.where(~too_long).withColumn("record_hash", feed_record_hash())
-    files = accepted.select(*FILE)
+    files, dates = accepted.keys(*FILE), accepted.dates
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace_keys(UPLOADED_RAW, files, sound, dates),
         lambda: warehouse.replace_keys(SET_ASIDE_RECORDS, files, records.where(too_long), dates),
-        lambda: warehouse.replace_keys(LATEST_UPLOADS, files, accepted, dates),
+        lambda: warehouse.replace_keys(LATEST_UPLOADS, files, accepted.rows, dates),
     )

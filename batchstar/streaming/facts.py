@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from batchstar.operators.batches import dates_of
 from batchstar.plans import facts
 from batchstar.plans.silver import PATIENT_AND_BATCH
-from batchstar.runtime import materialise
 from batchstar.schemas import DIMENSION_TABLES, FACT_TREATMENT, PATIENT_CLEAN, Table
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import start_stream
+from batchstar.streaming.runner import Arrivals, start_stream
 
 # Whole silver rows, so that they can be tried again, with the keys that were found.
 PARKED_TREATMENTS = Table(
@@ -22,18 +20,21 @@ PARKED_TREATMENTS = Table(
 )
 
 
-def stream_facts(warehouse: Warehouse, silver: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_facts(
+    warehouse: Warehouse, silver: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Store every silver row once: as a fact if all its keys are found, otherwise as parked."""
     warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT, PARKED_TREATMENTS)
-    return start_stream(warehouse, "facts", silver, load_or_park, every)
+    return start_stream(
+        warehouse, "facts", silver, lambda rows, _: load_or_park(warehouse, rows), every
+    )
 
 
 def load_or_park(warehouse: Warehouse, silver: DataFrame) -> None:
     """Look rows up in the dimensions as they stand now, which this never changes."""
     with_patient = facts.with_current_patient_key(silver, warehouse.read)
-    rows = materialise(facts.with_member_keys(with_patient, warehouse.read))
-    dates = dates_of(rows)
-    keys = rows.select(*PATIENT_AND_BATCH)
+    arrived = Arrivals.of(facts.with_member_keys(with_patient, warehouse.read))
+    rows, keys, dates = arrived.rows, arrived.keys(*PATIENT_AND_BATCH), arrived.dates
     loaded = facts.with_fact_ids(facts.fact_rows(rows), warehouse.read(FACT_TREATMENT), dates)
     # Facts go first: should the second write fail, a row is in both tables rather than in neither.
     warehouse.replace_keys(FACT_TREATMENT, keys, loaded, dates)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchstar.operators.batches import dates_of
 from batchstar.operators.numbering import greatest_key
 from batchstar.operators.scd2 import revise_history
+from batchstar.operators.skew import broadcast_if_small
 from batchstar.plans.patients import PATIENT_VERSIONS
 from batchstar.plans.silver import PATIENT_AND_BATCH
-from batchstar.runtime import materialise
+from batchstar.runtime import concurrently, materialise_counted
 from batchstar.schemas import DIM_PATIENT, PATIENT_CLEAN, Table
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import start_stream
+from batchstar.streaming.runner import Arrivals, start_stream
 
 # Rows that opened no version are needed too: one may open a version once a late row precedes it.
 SIGHTINGS = Table(
@@ -33,7 +33,9 @@ def stream_patients(
     The stream owns the dimension: it knows only the history that it has seen itself.
     """
     warehouse.ensure(DIM_PATIENT, SIGHTINGS)
-    return start_stream(warehouse, "patients", silver, revise_patients, every)
+    return start_stream(
+        warehouse, "patients", silver, lambda rows, _: revise_patients(warehouse, rows), every
+    )
 
 
 def revise_patients(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -41,23 +43,30 @@ def revise_patients(warehouse: Warehouse, silver: DataFrame) -> None:
 
     Rows that come on time therefore read only their own date, and only append closed versions.
     """
-    arrived = materialise(silver.select(*SIGHTINGS.columns))
-    dates = dates_of(arrived)
-    if not dates:
+    arrived = Arrivals.of(silver.select(*SIGHTINGS.columns))
+    if not arrived.size:
         return
-    warehouse.replace_keys(SIGHTINGS, arrived.select(*PATIENT_AND_BATCH), arrived, dates)
-
-    since = dates[0]
+    since, patients = arrived.dates[0], arrived.keys("patient_id")
     stored = warehouse.read(DIM_PATIENT)
-    outdated = materialise(stored.where(F.col("valid_to") >= since).join(arrived, "patient_id", "semi"))
-    opening = outdated.where(F.col("valid_from") < since).withColumnRenamed("valid_from", "batch_date")
+    affected = stored.where(F.col("valid_to") >= since).join(patients, "patient_id", "semi")
+    (outdated, size), last_key, _ = concurrently(
+        warehouse.spark,
+        lambda: materialise_counted(affected),
+        lambda: greatest_key(stored, "patient_sk"),
+        lambda: warehouse.replace_keys(
+            SIGHTINGS, arrived.keys(*PATIENT_AND_BATCH), arrived.rows, arrived.dates
+        ),
+    )
+
+    # A version that began earlier stands in for all sightings before the earliest date.
+    running = outdated.withColumn("batch_date", F.col("valid_from")).select(*SIGHTINGS.columns)
+    is_redrawn = F.col("batch_date") >= since
     sightings = (
         warehouse.read(SIGHTINGS)
-        .where(F.col("batch_date") >= since)
-        .join(arrived, "patient_id", "semi")
-        .unionByName(opening.select(*SIGHTINGS.columns))
-    )
-    revised = revise_history(
-        outdated, sightings, PATIENT_VERSIONS, "batch_date", greatest_key(stored, "patient_sk")
+        .where(is_redrawn)
+        .join(patients, "patient_id", "semi")
+        .unionByName(running.where(~is_redrawn))
     )
-    warehouse.replace_keys(DIM_PATIENT, outdated.select("patient_sk"), revised, [False, True])
+    revised = revise_history(outdated, sightings, PATIENT_VERSIONS, "batch_date", last_key)
+    outdated_keys = broadcast_if_small(outdated.select("patient_sk"), size)
+    warehouse.replace_keys(DIM_PATIENT, outdated_keys, revised, [False, True])

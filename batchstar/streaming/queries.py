@@ -24,6 +24,7 @@ from batchstar.schemas import (
     Table,
 )
 from batchstar.sources.folder import stream_table
+from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming import bronze, facts, patients, silver, totals
 
@@ -72,8 +73,8 @@ def _catch_up(
     data_dir: str,
     source: Table,
     start: Callable[[Warehouse, DataFrame], StreamingQuery],
-    *stored: Table,
+    *looked_up: Table,
 ) -> Warehouse:
-    warehouse = Warehouse.scratch_copy(spark, data_dir, *stored)
+    warehouse = ScratchWarehouse.of(spark, data_dir, borrow=looked_up)
     start(warehouse, stream_table(spark, data_dir, source)).awaitTermination()
     return warehouse

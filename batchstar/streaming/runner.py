@@ -3,29 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from batchstar.operators.skew import broadcast_if_small
+from batchstar.runtime import materialise_measured
 from batchstar.sources.warehouse import Warehouse
 
-Handler = Callable[[Warehouse, DataFrame], None]
+
+class Arrivals(NamedTuple):
+    """The checkpointed rows of a micro-batch, their number, and their dates in ascending order."""
+
+    rows: DataFrame
+    size: int
+    dates: list[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, date_column: str = "batch_date") -> Arrivals:
+        rows, found = materialise_measured(rows, size=F.count("*"), days=F.collect_set(date_column))
+        return cls(rows, found["size"], sorted(found["days"]))
+
+    def keys(self, *columns: str) -> DataFrame:
+        """Key columns to join stored rows with. A small micro-batch spares those their shuffle."""
+        return broadcast_if_small(self.rows.select(*columns), self.size)
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, handle: Handler, every: str | None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of `rows`, with its number as column `load_id`, to `handle`.
+    """Pass each micro-batch of `rows`, and its number, to `handle`.
 
     With an interval such as "10 minutes" as `every`, the stream runs until it is stopped. Without,
     it works off what has arrived and ends. Progress is kept beside the tables that it describes,
     so starting the stream of the same name on the same warehouse resumes it.
     """
-
-    def on_batch(batch: DataFrame, load_id: int) -> None:
-        handle(warehouse, batch.withColumn("load_id", F.lit(load_id).cast("bigint")))
-
-    writer = rows.writeStream.foreachBatch(on_batch)
+    writer = rows.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")

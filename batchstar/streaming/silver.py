@@ -5,30 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from batchstar.operators.batches import dates_of
 from batchstar.plans.silver import PATIENT_AND_BATCH, clean, winners
 from batchstar.runtime import concurrently, materialise
 from batchstar.schemas import PATIENT_CLEAN, PATIENT_RAW, Table
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import start_stream
+from batchstar.streaming.runner import Arrivals, start_stream
 
 # The best bronze row so far. Silver cannot serve as that: it is trimmed, and lacks invalid winners.
 STANDING_WINNERS = Table("silver", "standing_winners", PATIENT_RAW.columns, "batch_date")
 
 
-def stream_silver(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_silver(
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep silver equal to what the batch job would make of all bronze rows seen so far."""
     warehouse.ensure(PATIENT_CLEAN, STANDING_WINNERS)
-    return start_stream(warehouse, "silver", bronze, upsert_silver, every)
+    return start_stream(
+        warehouse, "silver", bronze, lambda rows, _: upsert_silver(warehouse, rows), every
+    )
 
 
 def upsert_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Let new rows challenge the standing winners; replace or withdraw those patients' rows."""
-    challengers = materialise(winners(bronze.select(*PATIENT_RAW.columns)))
-    dates = dates_of(challengers)
-    keys = challengers.select(*PATIENT_AND_BATCH)
-    holders = warehouse.read_partitions(STANDING_WINNERS, dates).join(keys, keys.columns, "semi")
-    standing = materialise(winners(challengers.unionByName(holders)))
+    challengers = Arrivals.of(winners(bronze))
+    keys, dates = challengers.keys(*PATIENT_AND_BATCH), challengers.dates
+    standing = challengers.rows
+    stored = warehouse.read_partitions(STANDING_WINNERS, dates)
+    if not stored.isEmpty():
+        holders = stored.join(keys, keys.columns, "semi")
+        standing = materialise(winners(standing.unionByName(holders)))
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace_keys(STANDING_WINNERS, keys, standing, dates),

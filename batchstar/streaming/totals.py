@@ -6,7 +6,9 @@ attempt. The totals of the periods it touched are then recomputed from all their
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from batchstar.functions.dates import week_start
 from batchstar.operators.batches import cluster_for_write, dates_of
 from batchstar.plans.summary import upsert_summary
-from batchstar.runtime import materialise
 from batchstar.schemas import DAILY_SUMMARY, MONEY, Table
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import start_stream
+from batchstar.streaming.runner import Arrivals, start_stream
 
 COUNTED_FACTS = Table(
     "gold",
@@ -51,19 +52,21 @@ WEEKLY_ADMISSIONS = Table(
     "mart",
     "weekly_admissions",
     {"hospital": "string", "week_start": "date", "admissions": "bigint", "listings": "bigint"},
-    partition_by="week_start",
 )
 
 
-def stream_summary(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_summary(
+    warehouse: Warehouse, facts: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the summary row of every date equal to the figures of all its facts seen so far."""
     warehouse.ensure(DAILY_SUMMARY, COUNTED_FACTS)
-    return start_stream(warehouse, "summary", facts, count_facts, every)
+    return start_stream(warehouse, "summary", facts, partial(count_facts, warehouse), every)
 
 
-def count_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+def count_facts(warehouse: Warehouse, facts: DataFrame, load_id: int) -> None:
     """Add one micro-batch of facts to the daily summary."""
-    dates = _file_contribution(warehouse, COUNTED_FACTS, facts)
+    dates = dates_of(facts)
+    _file_contribution(warehouse, COUNTED_FACTS, facts, load_id, dates)
     upsert_summary(warehouse, warehouse.read(COUNTED_FACTS), *dates)
 
 
@@ -72,31 +75,35 @@ def stream_admissions(
 ) -> StreamingQuery:
     """Keep `WEEKLY_ADMISSIONS` current, counting a stay once however often it is listed."""
     warehouse.ensure(WEEKLY_ADMISSIONS, COUNTED_ADMISSIONS)
-    return start_stream(warehouse, "admissions", bronze, count_admissions, every)
+    handle = partial(count_admissions, warehouse)
+    return start_stream(warehouse, "admissions", bronze, handle, every)
 
 
-def count_admissions(warehouse: Warehouse, bronze: DataFrame) -> None:
+def count_admissions(warehouse: Warehouse, bronze: DataFrame, load_id: int) -> None:
     """Add one micro-batch of bronze rows to the weekly admissions."""
-    listed = (
+    listed = Arrivals.of(
         bronze.dropna(subset=["patient_id", "hospital", "admission_date"])
-        .groupBy("load_id", F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
+        .groupBy(F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
         .agg(F.count("*").alias("listings"))
-        .withColumn("week_start", week_start(F.col("admission_date")))
+        .withColumn("week_start", week_start(F.col("admission_date"))),
+        "week_start",
     )
-    weeks = _file_contribution(warehouse, COUNTED_ADMISSIONS, materialise(listed))
-    totals = (
-        warehouse.read_partitions(COUNTED_ADMISSIONS, weeks)
+    _file_contribution(warehouse, COUNTED_ADMISSIONS, listed.rows, load_id, listed.dates)
+    recounted = (
+        warehouse.read_partitions(COUNTED_ADMISSIONS, listed.dates)
         .groupBy("hospital", "week_start")
         .agg(
             F.count_distinct("patient_id", "admission_date").alias("admissions"),
             F.sum("listings").alias("listings"),
         )
     )
-    warehouse.replace_partitions(WEEKLY_ADMISSIONS, cluster_for_write(totals, "week_start"))
+    other_weeks = warehouse.read(WEEKLY_ADMISSIONS).where(~F.col("week_start").isin(listed.dates))
+    warehouse.rewrite(WEEKLY_ADMISSIONS, cluster_for_write(other_weeks.unionByName(recounted)))
 
 
-def _file_contribution(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[date]:
-    """Store the rows of one micro-batch exactly once; return the partitions they fall into."""
-    periods = dates_of(rows, table.partition_by)
-    warehouse.replace_keys(table, rows.select("load_id").distinct(), rows, periods)
-    return periods
+def _file_contribution(
+    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int, periods: Collection[date]
+) -> None:
+    """Store the rows of one micro-batch exactly once, however often it is attempted."""
+    this_load = warehouse.spark.range(load_id, load_id + 1).toDF("load_id")
+    warehouse.replace_keys(table, this_load, rows.withColumn("load_id", F.lit(load_id)), periods)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from batchstar.operators import skew
 from batchstar.session import session_builder
+from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -41,7 +42,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.scratch(spark)
+    return ScratchWarehouse(spark)
 
 
 @pytest.fixture
