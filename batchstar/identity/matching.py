@@ -10,6 +10,8 @@ of pairs, and no group of records is ever compared pairwise.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,27 @@ from batchstar.operators.skew import join_summary, salted_join
 from batchstar.reports.population import PLAUSIBLE_AGES
 from batchstar.runtime import materialise, materialise_counted
 
-# The rules, from the one that relies most on the name to the one that does without it.
-EVIDENCE = ("name_and_admission", "name_word_age_and_stay", "age_gender_and_billed_stay")
+
+class Rule(NamedTuple):
+    """The columns that two listings must agree on, in two halves that are taken as independent."""
+
+    person: tuple[str, ...]
+    stay: tuple[str, ...]
+
 
 _ADMISSION = ("hospital_sk", "admission_date_sk")
 _WHOLE_STAY = (*_ADMISSION, "discharge_date_sk", "disease_sk")
 
+# Two listings agree on `word` if their names share any word, and on `age_band` if their ages are at
+# most one birthday apart.
+RULES = {
+    "name_and_admission": Rule(("name",), _ADMISSION),
+    "name_age_and_admission": Rule(("name",), (*_ADMISSION, "age")),
+    "name_and_stay": Rule(("name",), _WHOLE_STAY),
+    "name_word_age_and_stay": Rule(("word", "age_band"), _WHOLE_STAY),
+    "age_gender_and_billed_stay": Rule(("age_band", "gender", "bill"), _WHOLE_STAY),
+}
+
 # Accented Latin letters, with the plain letters that they decompose into.
 _UNACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -76,7 +93,7 @@ def probable_matches(
         .groupBy("patient_id", "matched_patient_id")
         .agg(
             best["match_probability"].alias("match_probability"),
-            F.lit(list(EVIDENCE))[best["rule"]].alias("evidence"),
+            F.lit(list(RULES))[best["rule"]].alias("evidence"),
         )
     )
 
@@ -95,30 +112,26 @@ def _listings(facts: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _signatures(listings: DataFrame) -> DataFrame:
     """Every signature of every listing: its `rule`, and hashes of its `person` and `stay` half."""
-
-    def signature(rule: int, person: list[Column | str], stay: tuple[str, ...]) -> Column:
-        return F.struct(
-            F.lit(rule).alias("rule"),
-            F.xxhash64(F.lit(rule), *person).alias("person"),
-            F.xxhash64(*stay).alias("stay"),
+    age, cost = F.col("age"), F.col("treatment_cost")
+    derived = {
+        "name": F.when(F.size("words") > 0, F.col("words")),
+        "word": F.explode("words"),
+        "age_band": F.explode(F.array(age, age + 1)),
+        "bill": F.when(cost > 0, cost),
+    }
+
+    def signatures_of(number: int, rule: Rule) -> DataFrame:
+        rows = listings
+        for name in rule.person:
+            rows = rows.withColumn(name, derived.get(name, F.col(name)))
+        return rows.dropna(subset=[*rule.person, *rule.stay]).select(
+            "patient_id",
+            F.lit(number).alias("rule"),
+            F.xxhash64(*rule.person).alias("person"),
+            F.xxhash64(*rule.stay).alias("stay"),
         )
 
-    # Two ages that are one birthday apart fall into the same band of one of these two grids.
-    age_bands = [F.struct(F.lit(shift), F.shiftright(F.col("age") + shift, 1)) for shift in (0, 1)]
-    by_name = F.array(signature(0, ["words"], _ADMISSION))
-    by_word = F.transform(
-        "words", lambda word: F.array(*[signature(1, [word, b], _WHOLE_STAY) for b in age_bands])
-    )
-    by_bill = F.array(
-        *[signature(2, [band, "gender", "treatment_cost"], _WHOLE_STAY) for band in age_bands]
-    )
-    applicable = F.array(
-        F.when(F.size("words") > 0, by_name),
-        F.when(F.isnotnull("age"), F.flatten(by_word)),
-        F.when(F.isnotnull("age") & (F.col("treatment_cost") > 0), by_bill),
-    )
-    per_rule = listings.select("patient_id", F.explode(applicable).alias("signatures"))
-    return per_rule.select("patient_id", F.inline("signatures"))
+    return reduce(DataFrame.union, [signatures_of(*rule) for rule in enumerate(RULES.values())])
 
 
 def _candidates(signatures: DataFrame, known: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.functions.measures import money_total
-from batchstar.runtime import concurrently, materialise, materialise_counted
+from batchstar.runtime import concurrently, materialise_counted, materialise_measured
 
 USAGE = ("stays", "bed_days", "total_cost")
 
 # Grid cells per standard deviation.
 _GRID = 20
+# MLlib draws its first centres without regard to weights, so heavy cells are cut into pieces until
+# none holds more than one in this many patients.
+_PIECES = 20_000
 _STARTS = 4
 
 
@@ -26,44 +29,49 @@ def segment_patients(stays: DataFrame, segments: int = 5) -> DataFrame:
     centres are fitted on a fine grid of weighted cells, whose size depends on the spread of the
     figures and not on the number of patients. Every patient then goes to the nearest centre.
     """
-    usage = materialise(
+    logs = {name: F.log1p(name) for name in USAGE}
+    usage, measured = materialise_measured(
         stays.groupBy("patient_id").agg(
             F.count("*").alias("stays"),
             F.sum(F.greatest("stay_days", F.lit(0))).alias("bed_days"),
             money_total(F.greatest("treatment_cost", F.lit(0))).alias("total_cost"),
-        )
+        ),
+        patients=F.count("*"),
+        **{name: F.array(F.avg(value), F.stddev_pop(value)) for name, value in logs.items()},
     )
-    point = _standardised(usage, [F.log1p(name) for name in USAGE])
+    point = [_standardised(value, *measured[name]) for name, value in logs.items()]
     distances = [
         sum((coordinate - at) * (coordinate - at) for coordinate, at in zip(point, centre))
-        for centre in _centres(usage, point, segments)
+        for centre in _centres(usage, measured["patients"], point, segments)
     ]
     nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
     return usage.withColumn("segment", nearest.cast("int"))
 
 
-def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
-    moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in values]).first()
-    return [
-        (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(values, moments)
-    ]
+def _standardised(value: Column, mean: float | None, deviation: float | None) -> Column:
+    return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
+def _centres(rows: DataFrame, size: int, point: list[Column], segments: int) -> list[list[float]]:
     """The best centres of several k-means starts, ordered from light to heavy use."""
-    cells, size = materialise_counted(
+    cells, cell_count = materialise_counted(
         rows.groupBy(F.array(*[F.floor(coordinate * _GRID) for coordinate in point])).agg(
-            array_to_vector(F.array(*map(F.avg, point))).alias("features"),
-            F.count("*").alias("patients"),
+            F.array(*map(F.avg, point)).alias("mean"), (F.count("*") / size).alias("share")
         )
     )
-    if not size:
-        return [[0.0] * len(point)]
+    if cell_count <= segments:
+        return sorted((cell.mean for cell in cells.collect()), key=sum) or [[0.0] * len(point)]
+
+    piece_count = F.ceil(F.col("share") * _PIECES)
+    pieces = cells.select(
+        array_to_vector("mean").alias("features"),
+        (F.col("share") / piece_count).alias("weight"),
+        F.explode(F.sequence(F.lit(1), piece_count)),
+    )
     starts = [
-        KMeans(k=segments, weightCol="patients", seed=seed, maxIter=50, tol=0.01)
+        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.01)
         for seed in range(_STARTS)
     ]
-    models = concurrently(rows.sparkSession, *[partial(start.fit, cells) for start in starts])
+    models = concurrently(rows.sparkSession, *[partial(start.fit, pieces) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

@@ -78,7 +78,7 @@ def apply_snapshots(
     runs = _state_runs(snapshots, spec, as_of)
     is_current = F.col("is_current")
     touched, measured = materialise_measured(
-        _confront(current, runs.where("_first"), spec), ended=F.count_if(~is_current)
+        _confront(current, runs.where("_first"), spec, last_key), ended=F.count_if(~is_current)
     )
     continued = (
         touched.where("_matches")
@@ -149,11 +149,13 @@ def _as_versions(keyed_runs: DataFrame, spec: Versioning) -> DataFrame:
     ).select(*spec.columns)
 
 
-def _confront(current: DataFrame, first_runs: DataFrame, spec: Versioning) -> DataFrame:
+def _confront(
+    current: DataFrame, first_runs: DataFrame, spec: Versioning, last_key: int
+) -> DataFrame:
     """The current versions of the entities that have a run, ended where they must be.
 
     A version ends when its entity's first run starts or, if it `_matches` that run, when it ends.
-    Nothing downstream relies on this join's partitioning, so Spark is free to split a skewed one.
+    Keys count up from 1, so a small `last_key` means that no entity can have many versions.
     """
     incoming = first_runs.select(
         spec.entity, spec.state.alias("_state"), F.col("valid_from").alias("_from"), "_until"
@@ -165,7 +167,8 @@ def _confront(current: DataFrame, first_runs: DataFrame, spec: Versioning) -> Da
         "is_current": closed_on.isNull(),
         "_matches": matches,
     }
-    return current.join(incoming, spec.entity).withColumns(updates).drop("_state")
+    met = salted_join(current, incoming, [spec.entity], max_rows=last_key)
+    return met.withColumns(updates).drop("_state")
 
 
 def _with_run_key(rows: DataFrame, spans: DataFrame, spec: Versioning, as_of: str) -> DataFrame:

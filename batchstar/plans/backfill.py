@@ -15,18 +15,20 @@ from batchstar.sources.warehouse import Warehouse
 def backfill(warehouse: Warehouse, on_step: StepListener = log_step) -> None:
     """Discard silver and gold, and derive them anew from all dated bronze batches in one pass.
 
-    The number of Spark jobs does not depend on the number of dates. Keys start afresh, and dates
-    that bronze no longer holds are gone afterwards. An interrupted backfill is simply run again.
+    All dates go through the same few Spark jobs. Keys start afresh, so gold must not be read until
+    the backfill has finished; one that was interrupted is simply run again. Dates that bronze no
+    longer holds are gone afterwards.
     """
     warehouse.ensure(*WAREHOUSE_TABLES)
     dates = dates_of(warehouse.read(PATIENT_RAW))
 
-    def empty(table: Table) -> None:
-        stored = warehouse.read(table)
-        if not stored.isEmpty():
-            warehouse.rewrite(table, stored.limit(0))
+    def discard(table: Table) -> None:
+        if table.partition_by == "batch_date":
+            warehouse.clear_partitions(table, warehouse.partitions(table) - set(dates))
+        elif not warehouse.read(table).isEmpty():
+            warehouse.rewrite(table, warehouse.read(table).limit(0))
 
     derived = (PATIENT_CLEAN, *GOLD_TABLES)
-    concurrently(warehouse.spark, *[partial(empty, table) for table in derived])
+    concurrently(warehouse.spark, *[partial(discard, table) for table in derived])
     on_step("silver", build_silver(warehouse, *dates))
     build_gold(warehouse, *dates, on_step=on_step)

@@ -18,12 +18,17 @@ from batchstar.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table with one row per `member`, fed by the `sources` columns of silver."""
+    """A table with one row per `member`, fed by the `sources` columns of silver.
+
+    Null matches no member, so every batch that holds one adds a row for it, unless `skip_null` is
+    set. No fact ever points at such a row.
+    """
 
     table: Table
     member: str
     sources: tuple[str, ...]
     attributes: Callable[[Column], dict[str, Column]] = lambda member: {}
+    skip_null: bool = False
 
 
 HOSPITALS = Dimension(DIM_HOSPITAL, "hospital_name", ("hospital",))
@@ -59,6 +64,8 @@ def new_members(dimension: Dimension, stored: DataFrame, silver: DataFrame, afte
     """The rows that `silver` adds to a dimension, keyed by the batch they are `added_on`."""
     member = dimension.member
     unseen = unseen_members(silver, dimension.sources, stored, member, "batch_date")
+    if dimension.skip_null:
+        unseen = unseen.where(F.isnotnull(member))
     described = unseen.withColumns(dimension.attributes(F.col(member)))
     order = ["added_on", F.asc_nulls_last(member)]
     return number_rows(described, order, dimension.table.key, after)

@@ -138,12 +138,14 @@ def surplus_facts(facts: DataFrame) -> DataFrame:
     matched twice. The one with the greatest patient key, then id, is what a load gives today.
     """
     grain = ["patient_id", "batch_date"]
-    listings = facts.select(*grain, "patient_sk", "treatment_fact_id", "treatment_cost")
-    repeated = listings.groupBy(*grain).count().where(F.col("count") > 1).drop("count")
-    rivals = join_summary(listings, repeated, grain)
     best = F.max(F.struct("patient_sk", "treatment_fact_id"))["treatment_fact_id"]
+    repeated = (
+        facts.groupBy(*grain)
+        .agg(best.alias("kept_fact_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
     return (
-        join_summary(rivals, rivals.groupBy(*grain).agg(best.alias("kept_fact_id")), grain)
+        join_summary(facts, repeated, grain)
         .where(F.col("treatment_fact_id") != F.col("kept_fact_id"))
         .select("treatment_fact_id", *grain, "treatment_cost", "kept_fact_id")
     )

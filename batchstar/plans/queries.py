@@ -7,19 +7,18 @@ at the root of a live warehouse to see what a job would do to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchstar.functions.parsing import parse_columns
-from batchstar.operators.batches import date_rows, dates_of
+from batchstar.operators.batches import dates_of
 from batchstar.plans import bronze, dimensions, exports, facts, gold, patients, silver
 from batchstar.plans.backfill import backfill
 from batchstar.plans.daily import DailyLoad
-from batchstar.plans.setup import inventory, set_up
+from batchstar.plans.setup import inventory, set_up, stored_per_date
 from batchstar.plans.summary import upsert_summary
 from batchstar.runtime import concurrently, scratch_folder
 from batchstar.schemas import (
@@ -41,7 +40,7 @@ from batchstar.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from batchstar.sources.feed import land_deliveries, latest_deliveries, write_feed
+from batchstar.sources.feed import land_deliveries, latest_deliveries
 from batchstar.sources.folder import read_table
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
@@ -74,7 +73,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     DailyLoad(warehouse).catch_up(dict(deliveries[:-1]))
     if deliveries:
         DailyLoad(warehouse, retries=2, on_step=stop_once).run(*deliveries[-1])
-    return _stored_per_date(warehouse, feeds)
+    return stored_per_date(warehouse, feeds)
 
 
 def redelivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +87,11 @@ def redelivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_PATIENT)
 
 
-def empty_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the silver dates with a header-only feed; count what each date has stored."""
-    warehouse = ScratchWarehouse.of(spark, data_dir, copy=WAREHOUSE_TABLES)
-    waiting = warehouse.read(PATIENT_CLEAN)
-    header_only = scratch_folder(spark, "landing")
-    write_feed(waiting.limit(0), header_only)
-    feeds = dict.fromkeys(dates_of(waiting), header_only)
-    DailyLoad(warehouse, allow_late=True).catch_up(feeds)
-    return _stored_per_date(warehouse, feeds).drop("versions_opened")
-
-
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a warehouse up from the existing tables, twice; describe every stored column."""
     warehouse = ScratchWarehouse(spark)
     set_up(warehouse, data_dir)
-    set_up(warehouse, data_dir)
+    set_up(_reopened(warehouse), data_dir)
     return inventory(warehouse)
 
 
@@ -292,7 +280,7 @@ def legacy_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_PATIENT])
     upgraded = Table(LEGACY_DIM_PATIENT.layer, LEGACY_DIM_PATIENT.name, DIM_PATIENT.columns)
     warehouse.ensure(upgraded)
-    warehouse.ensure(upgraded)
+    _reopened(warehouse).ensure(upgraded)
     warehouse.append(upgraded, read_table(spark, data_dir, DIM_PATIENT))
     return warehouse.read(upgraded)
 
@@ -318,30 +306,9 @@ def _land_latest_deliveries(spark: SparkSession, data_dir: str) -> dict[date, st
     return {delivery.batch_date: delivery.path for delivery in landed}
 
 
-def _stored_per_date(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
-    """What each layer holds for the given dates."""
-    dates = list(dates)
-    versions = warehouse.read(DIM_PATIENT).select(F.col("valid_from").alias("batch_date"))
-    layers = {
-        "bronze_rows": warehouse.read(PATIENT_RAW),
-        "silver_rows": warehouse.read(PATIENT_CLEAN),
-        "versions_opened": versions,
-        "fact_rows": warehouse.read(FACT_TREATMENT),
-    }
-    tagged = [
-        rows.select("batch_date", F.lit(name).alias("layer")) for name, rows in layers.items()
-    ]
-    counts = (
-        reduce(DataFrame.unionByName, tagged)
-        .where(F.col("batch_date").isin(dates))
-        .groupBy("batch_date")
-        .agg(*[F.count_if(F.col("layer") == name).alias(name) for name in layers])
-    )
-    costs = warehouse.read_partitions(DAILY_SUMMARY, dates).select(
-        F.col("report_date").alias("batch_date"), "total_treatment_cost"
-    )
-    days = date_rows(warehouse.spark, dates, "batch_date")
-    return days.join(counts, "batch_date", "left").fillna(0).join(costs, "batch_date", "left")
+def _reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as the next run sees it, which has to find out for itself what exists."""
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
 
 
 def _mark_backfilled(warehouse: Warehouse, table: Table, assigned: range) -> DataFrame:

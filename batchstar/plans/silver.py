@@ -35,10 +35,10 @@ def _precedence() -> list[Column]:
     return [F.desc_nulls_first("ingested_at"), *map(F.asc_nulls_last, others)]
 
 
-def winners(bronze: DataFrame) -> DataFrame:
+def winners(bronze: DataFrame, *tie_breakers: Column) -> DataFrame:
     """The bronze row that speaks for each patient in each batch, valid or not."""
     identified = bronze.where(F.isnotnull("patient_id") & F.isnotnull("batch_date"))
-    return first_per_key(identified, PATIENT_AND_BATCH, _precedence())
+    return first_per_key(identified, PATIENT_AND_BATCH, [*_precedence(), *tie_breakers])
 
 
 def has_both_dates() -> Column:

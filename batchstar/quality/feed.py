@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchstar.functions.csv_text import split_fields
 from batchstar.functions.labels import first_label
 from batchstar.functions.measures import sum_if
 from batchstar.functions.parsing import parse_as, parse_columns, present
 from batchstar.operators.skew import join_summary
 from batchstar.plans.silver import has_both_dates
 from batchstar.schemas import FEED_FIELDS
-from batchstar.sources.uploads import open_uploads
+from batchstar.sources.uploads import open_uploads, spread_records
 
 DELIVERY = ("batch_date", "delivered_at")
 
@@ -95,8 +94,8 @@ def header_drift(uploads: DataFrame) -> DataFrame:
         "records",
     )
     return (
-        files.withColumn("record", F.explode_outer("records"))
-        .withColumn("fields", F.array_size(split_fields(F.col("record"))))
+        spread_records(files)
+        .withColumn("fields", F.array_size("fields"))
         .groupBy("file_id", "status", "missing_columns", "extra_columns")
         .agg(
             F.count("fields").alias("records"),

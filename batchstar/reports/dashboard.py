@@ -44,12 +44,14 @@ TOP_HOSPITALS = Table(
 def cost_by_disease(facts: DataFrame, diseases: DataFrame) -> DataFrame:
     """Facts and their total cost per disease name."""
     by_key = facts.groupBy("disease_sk").agg(
-        F.count("*").alias("fact_rows"), F.sum("treatment_cost").alias("cost")
+        F.count("*").alias("listings"), F.sum("treatment_cost").alias("cost")
     )
     return (
         by_key.join(diseases, "disease_sk")
         .groupBy("disease_name")
-        .agg(F.sum("fact_rows").alias("fact_rows"), money_total("cost").alias("total_treatment_cost"))
+        .agg(
+            F.sum("listings").alias("fact_rows"), money_total("cost").alias("total_treatment_cost")
+        )
     )
 
 
@@ -71,10 +73,11 @@ def avg_stay_by_hospital(facts: DataFrame, hospitals: DataFrame) -> DataFrame:
 def patient_flow(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Admissions and discharges per calendar day, from one scan of the facts."""
     events = F.posexplode(F.array("admission_date_sk", "discharge_date_sk"))
+    is_admission = F.col("role") == 0
     by_key = (
         facts.select(events.alias("role", "date_sk"))
         .groupBy("date_sk")
-        .agg(F.count_if(F.col("role") == 0).alias("in"), F.count_if(F.col("role") == 1).alias("out"))
+        .agg(F.count_if(is_admission).alias("in"), F.count_if(~is_admission).alias("out"))
     )
     return (
         by_key.join(dates, "date_sk")
@@ -102,14 +105,15 @@ def refresh_dashboard(
     hospitals: DataFrame,
     diseases: DataFrame,
     dates: DataFrame,
+    batch_date: date | None = None,
 ) -> None:
-    """Replace the four figure tables with the figures of the newest batch."""
-    newest = newest_date(facts)
-    snapshot = facts.where(F.col("batch_date") == newest)
+    """Replace the four figure tables with the figures of one batch, by default the newest."""
+    day = F.lit(batch_date) if batch_date else newest_date(facts)
+    snapshot = facts.where(F.col("batch_date") == day)
 
     def publish(table: Table, figure: DataFrame) -> None:
         warehouse.ensure(table)
-        warehouse.overwrite(table, figure.withColumn("batch_date", newest))
+        warehouse.overwrite(table, figure.withColumn("batch_date", day))
 
     concurrently(
         warehouse.spark,

@@ -39,6 +39,12 @@ def stream_table(
     return reader.parquet(path).selectExpr(*table.columns)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as Spark's readers understand it, also if it was given as relative."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.isFile(resolved)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # The values that made-up records draw from.
 DISEASES = ("Diabetes", "Asthma", "Cancer", "Hypertension", "Heart Disease")
-HOSPITALS = ("Norvic Hospital", "Grande Hospital", "KMC Hospital", "Bir Hospital")
+HOSPITALS = ("Central Hospital", "Hillside Hospital", "Lakeview Hospital", "Riverside Hospital")
 GENDERS = ("M", "F")
 GIVEN_NAMES = ("Alex", "Bina", "Chen", "Dara", "Emre", "Femi", "Gita", "Hari", "Iris", "Jun")
 FAMILY_NAMES = ("Adler", "Basnet", "Costa", "Diaz", "Eze", "Fox", "Gurung", "Haas", "Ito", "Joshi")

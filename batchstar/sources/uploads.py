@@ -1,4 +1,4 @@
-"""CSV files that sites upload, held whole in a column. Each file's own header decides its layout."""
+"""CSV files that sites upload, held whole in a column. Each file's header decides its layout."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from batchstar.functions.csv_text import split_fields, split_records, unquote
 from batchstar.functions.parsing import parse_columns
-from batchstar.operators.batches import cluster_for_write
+from batchstar.runtime import materialise
 from batchstar.schemas import FEED_FIELDS
 
 
 def open_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace `content` with the `header` names, null for an empty file, and the other `records`."""
+    """Replace `content` with the `header` names, null for an empty file, and the `records`."""
     lines = F.col("_lines")
     return (
         uploads.withColumn("_lines", split_records(F.col("content")))
@@ -26,30 +26,38 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per record, as `record` text and typed feed fields, with its upload's columns.
+def spread_records(opened: DataFrame) -> DataFrame:
+    """One row per `record` with its quoted `fields`; both are null for a file without records.
 
-    `too_long` marks records with more fields than their header, whose values cannot be trusted.
-    Files differ wildly in size, so the records are spread evenly before the costly part, splitting
-    and typing their fields. The same shuffle clusters them by batch date for writing.
+    Files differ wildly in size, so the records are dealt out evenly before their fields are split.
     """
-    positions = F.array(*[F.array_position("header", name).cast("int") for name in FEED_FIELDS])
-    records = (
-        open_uploads(uploads)
-        .withColumns({"_positions": positions, "_width": F.size("header")})
-        # The outer form keeps Spark from adding an "is not empty" filter that splits files twice.
-        .withColumn("record", F.explode_outer("records"))
-        .where(F.isnotnull("record"))
-        .drop("header", "records")
+    return (
+        opened.select("*", F.posexplode_outer("records").alias("_line", "record"))
+        .drop("records")
+        .repartition("file_id", "_line")
+        .withColumn("fields", split_fields(F.col("record")))
+        .drop("_line")
     )
+
+
+def read_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed feed records of all uploads, and the `record` text of those that are too long.
+
+    Both carry their upload's columns. A record with more fields than its header is not typed,
+    because its values may have slipped into the wrong columns. The files are parsed once.
+    """
+    positions = F.array(*[F.array_position("header", name).cast("int") for name in FEED_FIELDS])
+    layouts = {"_positions": positions, "_width": F.size("header")}
+    records = spread_records(open_uploads(uploads).withColumns(layouts).drop("header"))
     text = {
-        name: unquote(F.get("_fields", F.col("_positions")[index] - 1))
+        name: unquote(F.get("fields", F.col("_positions")[index] - 1))
         for index, name in enumerate(FEED_FIELDS)
     }
-    return (
-        cluster_for_write(records, "batch_date")
-        .withColumn("_fields", split_fields(F.col("record")))
-        .withColumns({**text, "too_long": F.size("_fields") > F.col("_width")})
+    fits = F.array_size("fields") <= F.col("_width")
+    parsed = materialise(
+        records.withColumns({**text, "_fits": fits, "record": F.when(~fits, F.col("record"))})
         .withColumns(parse_columns(FEED_FIELDS))
-        .drop("_fields", "_positions", "_width")
+        .drop("fields", *layouts)
     )
+    sound, too_long = parsed.where("_fits"), parsed.where("NOT _fits")
+    return sound.drop("_fits", "record"), too_long.drop("_fits", *FEED_FIELDS)

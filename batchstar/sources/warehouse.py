@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from batchstar.operators.batches import cluster_for_write
 from batchstar.runtime import concurrently
 from batchstar.schemas import Table, ddl
-from batchstar.sources.folder import is_file, is_folder, table_path
+from batchstar.sources.folder import is_file, is_folder, qualified, table_path
 
 # With this table option an overwrite touches only the partitions it writes to, and swaps them in
 # when the job commits. A write that fails before that leaves the old rows in place.
@@ -27,7 +28,7 @@ _FEW_PARTITIONS = 8
 
 
 class LayoutError(RuntimeError):
-    """A stored table is not partitioned as declared, so one partition cannot be replaced."""
+    """A table is not stored where or how it is declared, so writing to it would do harm."""
 
 
 class Warehouse:
@@ -39,7 +40,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would resolve a relative path against its own folder.
+        self.root = qualified(spark, root)
         self.prefix = prefix
         self._ready: set[Table] = set()
 
@@ -81,6 +83,12 @@ class Warehouse:
         """Some partitions of a table. The files of the others are not even listed."""
         return self.read(table).where(F.col(table.partition_by).isin(*values))
 
+    def partitions(self, table: Table) -> set:
+        """The partitions that the catalog knows; some may be empty."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
+        value = F.substring_index("partition", "=", -1).try_cast(table.columns[table.partition_by])
+        return {row[0] for row in listed.select(value).collect()}
+
     def append(self, table: Table, rows: DataFrame) -> int:
         return self._insert(table, rows, overwrite=False)[0]
 
@@ -95,7 +103,7 @@ class Warehouse:
         first. If the process dies while they are copied in, the next `ensure` finishes the job.
         """
         if table.partition_by:
-            return self.replace_partitions(table, rows, clear=self._stored_partitions(table))
+            return self.replace_partitions(table, rows, clear=self.partitions(table))
         self._conform(rows, table).write.parquet(self._staging_path(table), mode="overwrite")
         self._ready.discard(table)
         size = self._copy_from_staging(table)
@@ -123,7 +131,7 @@ class Warehouse:
         partition = F.col(table.partition_by)
         rows = self._conform(rows, table)
         stale = set()
-        if occupied := set(within) & self._stored_partitions(table):
+        if occupied := set(within) & self.partitions(table):
             matches = self.read_partitions(table, occupied).join(keys, keys.columns, "semi")
             stale = {value for (value,) in matches.select(partition).distinct().collect()}
         if fresh := set(within) - stale:
@@ -138,7 +146,7 @@ class Warehouse:
         if not values:
             return
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name(table)).columns[1:])
-        for value in set(values) & self._stored_partitions(table):
+        for value in set(values) & self.partitions(table):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} "
                 f"PARTITION (`{table.partition_by}` = :value) SELECT {nulls} LIMIT 0",
@@ -169,6 +177,8 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         location = table_path(self.root, table)
+        if is_file(self.spark, location):
+            raise LayoutError(f"{location} is one file; take its rows over into a new warehouse")
         has_files = is_folder(self.spark, location)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{table.layer}` LOCATION :location",
@@ -180,6 +190,11 @@ class Warehouse:
             f"{layout if table.partition_by else ''} LOCATION :location",
             args={"location": location},
         )
+        if table.load_time:
+            self.spark.sql(
+                f"ALTER TABLE {self.name(table)} "
+                f"ALTER COLUMN `{table.load_time}` SET DEFAULT localtimestamp()"
+            )
         # Without a metastore each session starts with an empty catalog, but the files are there.
         if table.partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
@@ -191,18 +206,15 @@ class Warehouse:
             raise LayoutError(
                 f"{name} is not partitioned as declared; take its rows over into a new warehouse"
             )
+        locations = (stored["location"], unquote(stored["location"]))
+        if table_path(self.root, table) not in [qualified(self.spark, path) for path in locations]:
+            raise LayoutError(f"{name} belongs to another warehouse; choose another prefix")
         present = {column["name"] for column in stored["columns"]}
         if missing := {key: kind for key, kind in table.columns.items() if key not in present}:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(missing)})")
         if table.partition_by:
             self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({_OVERWRITE_MODE})")
 
-    def _stored_partitions(self, table: Table) -> set:
-        """The partitions that the catalog knows; some may be empty."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
-        value = F.substring_index("partition", "=", -1).try_cast(table.columns[table.partition_by])
-        return {row[0] for row in listed.select(value).collect()}
-
     def _staging_path(self, table: Table) -> str:
         return table_path(f"{self.root}/staging", table)
 

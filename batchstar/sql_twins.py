@@ -18,5 +18,9 @@ def has_twin(name: str) -> bool:
 
 def twin(name: str) -> str:
     """The complete statement of the given name."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: twin(part[1]), text)
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """The statement with every `{{name}}` filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: twin(part[1]), statement)

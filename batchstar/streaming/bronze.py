@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from batchstar.operators.batches import dates_of
 from batchstar.operators.dedup import first_per_key
 from batchstar.plans.bronze import SET_ASIDE_RECORDS, feed_record_hash
-from batchstar.runtime import concurrently, materialise
+from batchstar.runtime import concurrently
 from batchstar.schemas import FEED_FILES, PATIENT_RAW, Table
-from batchstar.sources.uploads import upload_records
+from batchstar.sources.uploads import read_uploads
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
 
@@ -50,13 +50,12 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     latest = first_per_key(arrived.unionByName(known, allowMissingColumns=True), FILE, precedence)
     accepted = Arrivals.of(latest.where("is_new"))
 
-    records = materialise(upload_records(uploads.join(accepted.keys("file_id"), "file_id", "semi")))
-    too_long = F.col("too_long")
-    sound = records.where(~too_long).withColumn("record_hash", feed_record_hash())
+    sound, too_long = read_uploads(uploads.join(accepted.keys("file_id"), "file_id", "semi"))
+    hashed = sound.withColumn("record_hash", feed_record_hash())
     files, dates = accepted.keys(*FILE), accepted.dates
     concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_keys(UPLOADED_RAW, files, sound, dates),
-        lambda: warehouse.replace_keys(SET_ASIDE_RECORDS, files, records.where(too_long), dates),
+        lambda: warehouse.replace_keys(UPLOADED_RAW, files, hashed, dates),
+        lambda: warehouse.replace_keys(SET_ASIDE_RECORDS, files, too_long, dates),
         lambda: warehouse.replace_keys(LATEST_UPLOADS, files, accepted.rows, dates),
     )

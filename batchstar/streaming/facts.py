@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.plans import facts
@@ -45,3 +46,10 @@ def retry_parked(warehouse: Warehouse) -> None:
     """Look the parked rows up again, after the dimensions have gained members."""
     warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT, PARKED_TREATMENTS)
     load_or_park(warehouse, warehouse.read(PARKED_TREATMENTS).select(*PATIENT_CLEAN.columns))
+
+
+def outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every row seen so far with the keys that were found, and its `status`: loaded or parked."""
+    columns = [*PATIENT_AND_BATCH, *facts.FOREIGN_KEYS, "treatment_cost", "stay_days"]
+    loaded = warehouse.read(FACT_TREATMENT).select(*columns, F.lit("loaded").alias("status"))
+    return loaded.union(warehouse.read(PARKED_TREATMENTS).select(*columns, F.lit("parked")))

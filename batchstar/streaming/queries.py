@@ -9,10 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchstar.plans.facts import FOREIGN_KEYS
 from batchstar.schemas import (
     DAILY_SUMMARY,
     DIM_PATIENT,
@@ -48,12 +46,7 @@ def stream_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver through the dimensions; return every row with its keys, loaded or parked."""
     warehouse = _catch_up(spark, data_dir, PATIENT_CLEAN, facts.stream_facts, *DIMENSION_TABLES)
-
-    def rows(table: Table, status: str) -> DataFrame:
-        columns = ["patient_id", "batch_date", *FOREIGN_KEYS, "treatment_cost", "stay_days"]
-        return warehouse.read(table).select(*columns, F.lit(status).alias("status"))
-
-    return rows(FACT_TREATMENT, "loaded").unionByName(rows(facts.PARKED_TREATMENTS, "parked"))
+    return facts.outcomes(warehouse)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

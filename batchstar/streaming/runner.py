@@ -23,9 +23,9 @@ class Arrivals(NamedTuple):
     dates: list[date]
 
     @classmethod
-    def of(cls, rows: DataFrame, date_column: str = "batch_date") -> Arrivals:
-        rows, found = materialise_measured(rows, size=F.count("*"), days=F.collect_set(date_column))
-        return cls(rows, found["size"], sorted(found["days"]))
+    def of(cls, rows: DataFrame) -> Arrivals:
+        rows, seen = materialise_measured(rows, size=F.count("*"), days=F.collect_set("batch_date"))
+        return cls(rows, seen["size"], sorted(seen["days"]))
 
     def keys(self, *columns: str) -> DataFrame:
         """Key columns to join stored rows with. A small micro-batch spares those their shuffle."""

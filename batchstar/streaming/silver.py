@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.plans.silver import PATIENT_AND_BATCH, clean, winners
-from batchstar.runtime import concurrently, materialise
+from batchstar.runtime import concurrently
 from batchstar.schemas import PATIENT_CLEAN, PATIENT_RAW, Table
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
@@ -26,16 +27,22 @@ def stream_silver(
 
 
 def upsert_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Let new rows challenge the standing winners; replace or withdraw those patients' rows."""
-    challengers = Arrivals.of(winners(bronze))
-    keys, dates = challengers.keys(*PATIENT_AND_BATCH), challengers.dates
-    standing = challengers.rows
-    stored = warehouse.read_partitions(STANDING_WINNERS, dates)
+    """Let new rows challenge the standing winners; replace or withdraw the rows of those who lose.
+
+    A challenger that equals the holder counts as winning, because it may be a replay whose silver
+    row was never written. One that loses changes nothing, so it causes no partition rewrite.
+    """
+    won = Arrivals.of(winners(bronze))
+    stored = warehouse.read_partitions(STANDING_WINNERS, won.dates)
     if not stored.isEmpty():
-        holders = stored.join(keys, keys.columns, "semi")
-        standing = materialise(winners(standing.unionByName(holders)))
+        holders = stored.join(won.keys(*PATIENT_AND_BATCH), list(PATIENT_AND_BATCH), "semi")
+        challengers = won.rows.withColumn("is_new", F.lit(True))
+        field = challengers.unionByName(holders, allowMissingColumns=True)
+        won = Arrivals.of(winners(field, F.desc("is_new")).where("is_new"))
+
+    keys = won.keys(*PATIENT_AND_BATCH)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_keys(STANDING_WINNERS, keys, standing, dates),
-        lambda: warehouse.replace_keys(PATIENT_CLEAN, keys, clean(standing), dates),
+        lambda: warehouse.replace_keys(STANDING_WINNERS, keys, won.rows, won.dates),
+        lambda: warehouse.replace_keys(PATIENT_CLEAN, keys, clean(won.rows), won.dates),
     )

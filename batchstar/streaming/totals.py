@@ -7,19 +7,19 @@ attempt. The totals of the periods it touched are then recomputed from all their
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.functions.dates import week_start
 from batchstar.operators.batches import cluster_for_write, dates_of
 from batchstar.plans.summary import upsert_summary
+from batchstar.runtime import materialise_measured
 from batchstar.schemas import DAILY_SUMMARY, MONEY, Table
 from batchstar.sources.warehouse import Warehouse
-from batchstar.streaming.runner import Arrivals, start_stream
+from batchstar.streaming.runner import start_stream
 
 COUNTED_FACTS = Table(
     "gold",
@@ -43,10 +43,12 @@ COUNTED_ADMISSIONS = Table(
         "patient_id": "bigint",
         "admission_date": "date",
         "listings": "bigint",
-        "week_start": "date",
+        "period": "int",
     },
-    partition_by="week_start",
+    partition_by="period",
 )
+# Admissions are filed by numbered periods of whole weeks, so a snapshot mostly touches one or two.
+_PERIOD_DAYS = 28
 
 WEEKLY_ADMISSIONS = Table(
     "mart",
@@ -81,28 +83,34 @@ def stream_admissions(
 
 def count_admissions(warehouse: Warehouse, bronze: DataFrame, load_id: int) -> None:
     """Add one micro-batch of bronze rows to the weekly admissions."""
-    listed = Arrivals.of(
+    week = week_start(F.col("admission_date"))
+    listed, touched = materialise_measured(
         bronze.dropna(subset=["patient_id", "hospital", "admission_date"])
         .groupBy(F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
         .agg(F.count("*").alias("listings"))
-        .withColumn("week_start", week_start(F.col("admission_date"))),
-        "week_start",
+        .withColumn("period", _period(week)),
+        periods=F.collect_set("period"),
     )
-    _file_contribution(warehouse, COUNTED_ADMISSIONS, listed.rows, load_id, listed.dates)
+    periods = touched["periods"]
+    _file_contribution(warehouse, COUNTED_ADMISSIONS, listed, load_id, periods)
     recounted = (
-        warehouse.read_partitions(COUNTED_ADMISSIONS, listed.dates)
-        .groupBy("hospital", "week_start")
+        warehouse.read_partitions(COUNTED_ADMISSIONS, periods)
+        .groupBy("hospital", week.alias("week_start"))
         .agg(
             F.count_distinct("patient_id", "admission_date").alias("admissions"),
             F.sum("listings").alias("listings"),
         )
     )
-    other_weeks = warehouse.read(WEEKLY_ADMISSIONS).where(~F.col("week_start").isin(listed.dates))
-    warehouse.rewrite(WEEKLY_ADMISSIONS, cluster_for_write(other_weeks.unionByName(recounted)))
+    others = warehouse.read(WEEKLY_ADMISSIONS).where(~_period(F.col("week_start")).isin(periods))
+    warehouse.rewrite(WEEKLY_ADMISSIONS, cluster_for_write(others.unionByName(recounted)))
+
+
+def _period(monday: Column) -> Column:
+    return F.floor(F.unix_date(monday) / _PERIOD_DAYS).cast("int")
 
 
 def _file_contribution(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int, periods: Collection[date]
+    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int, periods: Collection
 ) -> None:
     """Store the rows of one micro-batch exactly once, however often it is attempted."""
     this_load = warehouse.spark.range(load_id, load_id + 1).toDF("load_id")

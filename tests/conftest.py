@@ -11,8 +11,10 @@ from batchstar.operators import skew
 from batchstar.session import session_builder
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
-pytest.register_assert_rewrite("tests.support")
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("batchstar-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.ui.enabled", "false")
@@ -40,6 +44,23 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tables of `tests.awkward`, each cut into three files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1), files=3)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return ScratchWarehouse(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import math
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchstar import schemas
 from batchstar.schemas import Table
+from batchstar.sources.warehouse import Warehouse
 from batchstar.sql_twins import twin
 
 INPUT_TABLES = (
@@ -128,3 +131,28 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_twin(actual: DataFrame, name: str, data_dir: str | Path) -> None:
     assert_same(actual, run_sql(data_dir, twin(name)))
+
+
+def write_csv(path: Path, records: Iterable[Mapping]) -> str:
+    """Write records, such as those of `stay`, as a feed file."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(schemas.FEED_FIELDS), extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(records)
+    return str(path)
+
+
+class Outage(Exception):
+    """The made-up failure of a `FailingWarehouse`."""
+
+
+class FailingWarehouse(Warehouse):
+    """Stands in for a process that dies: after `writes_left` more inserts, every insert fails."""
+
+    writes_left = math.inf
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set]:
+        self.writes_left -= 1
+        if self.writes_left < 0:
+            raise Outage(f"outage before writing {table.name}")
+        return super()._insert(table, rows, overwrite)

@@ -6,26 +6,25 @@ import pytest
 
 from batchstar.registry import QUERIES
 from batchstar.sql_twins import has_twin
-from tests.awkward import awkward_tables
 from tests.support import assert_matches_twin, write_tables
 
 TWINNED = [name for name in QUERIES if has_twin(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1), files=3)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.mark.parametrize("name", TWINNED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_twin(QUERIES[name](spark, data_dir), name, data_dir)
+def test_on_sample_tables(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_twin(result, name, sample_dir)
+
+    result.explain()
+    plan = capsys.readouterr().out
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert unscalable not in plan
 
 
 @pytest.mark.parametrize("name", TWINNED)
@@ -39,4 +38,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if has_twin(name):
         assert_matches_twin(result, name, empty_dir)
     else:
-        assert result.count() == 0
+        assert result.collect() == []
