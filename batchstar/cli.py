@@ -1,6 +1,6 @@
 """Load, maintain and query a patient warehouse.
 
-Every command that writes can be repeated, so a scheduler may simply retry one that fails.
+A command that changes the warehouse can be repeated, so a scheduler may simply retry it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from batchstar.schemas import (
     PATIENT_RAW,
 )
 from batchstar.session import session_builder
-from batchstar.sources.feed import read_feeds, write_feed
+from batchstar.sources.feed import FeedError, read_feeds, write_feed
 from batchstar.sources.folder import stream_table
 from batchstar.sources.synthetic import synthetic_feed
 from batchstar.sources.warehouse import LayoutError, Warehouse
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder(f"batchstar {args.command}").getOrCreate()
     try:
         args.handle(Warehouse(spark, args.warehouse, args.prefix), args)
-    except (gold.LateBatchError, LayoutError) as refusal:
+    except (FeedError, gold.LateBatchError, LayoutError) as refusal:
         raise SystemExit(f"batchstar: {refusal}") from refusal
 
 

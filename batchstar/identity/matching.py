@@ -47,12 +47,12 @@ _UNACCENTED = {
     for letter in map(chr, range(0xE0, 0x180))
     if len(unicodedata.normalize("NFD", letter)) > 1
 }
-# A quoted nickname, or a note that starts at a bracket or a line break.
-_ANNOTATION = r'(?s)"[^"]*"|[(\n].*'
+# A nickname in quotes, or a note in brackets.
+_ANNOTATION = r'"[^"]*+"|\([^()]*+\)'
 
 
 def name_words(name: Column) -> Column:
-    """The sorted words of a name, without case, accents, nicknames and pasted notes."""
+    """The sorted words of a name, without case, accents, nicknames and bracketed notes."""
     core = F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), _ANNOTATION, " ")
     plain = F.translate(core, "".join(_UNACCENTED) + "'", "".join(_UNACCENTED.values()))
     return F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0))

@@ -25,7 +25,8 @@ def treatment_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stay, the risk that the patient returns within 30 days."""
-    return predict_readmissions(*read_tables(spark, data_dir, FACT_TREATMENT, DIM_DATE, DIM_PATIENT))
+    facts, dates, patients = read_tables(spark, data_dir, FACT_TREATMENT, DIM_DATE, DIM_PATIENT)
+    return predict_readmissions(facts, dates, patients)
 
 
 def admission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from batchstar.operators.dedup import first_per_key
 from batchstar.operators.numbering import number_rows
-from batchstar.operators.skew import broadcast_if_small, salted_join
+from batchstar.operators.skew import broadcast_if_small, hot_keys, join_summary, salted_join
 from batchstar.runtime import materialise, materialise_measured
 
 OPEN_END = date(9999, 12, 31)
@@ -205,6 +205,32 @@ def valid_periods(dimension: DataFrame, spec: Versioning, carry: Sequence[str] =
     )
 
 
+def with_valid_key(
+    rows: DataFrame, dimension: DataFrame, spec: Versioning, as_of: str, name: str
+) -> DataFrame:
+    """Add, as `name`, the key of the version that was valid on each row's date; null if none was.
+
+    A range join compares each row with every period of its entity. For a hot entity that is done
+    once per distinct date instead, and its rows then take the answer for their date.
+    """
+    periods = valid_periods(dimension, spec).toDF("_entity", "_from", "_to", name)
+    hot = hot_keys(rows, [spec.entity])
+    if hot is not None:
+        periods = materialise(periods)
+
+    def look_up(dated: DataFrame) -> DataFrame:
+        day = F.col(as_of)
+        covers = [F.col(spec.entity) == F.col("_entity"), F.col("_from") <= day, day < F.col("_to")]
+        return dated.join(periods, covers, "left").drop("_entity", "_from", "_to")
+
+    if hot is None:
+        return look_up(rows)
+    hot_rows, other_rows = (rows.join(hot, spec.entity, how) for how in ("semi", "anti"))
+    answers = look_up(hot_rows.select(spec.entity, as_of).distinct())
+    answered = join_summary(hot_rows, answers, [spec.entity, as_of], "left")
+    return look_up(other_rows).unionByName(answered).select(*rows.columns, name)
+
+
 def repair_history(dimension: DataFrame, spec: Versioning) -> tuple[DataFrame, DataFrame]:
     """Rebuild one gapless timeline per entity from the versions' start dates alone.
 

@@ -52,12 +52,11 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    condition: Column | None = None,
     *,
     max_rows: int | None = None,
     drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join on `keys`, and optionally `condition`, where `rows` may be skewed.
+    """An inner or left join on `keys`, where `rows` may be skewed.
 
     The rows of a hot key are dealt out over several tasks by their hash, and the few matching
     rows of `other` are copied to each. Apart from `keys`, the two sides share no column names.
@@ -68,7 +67,7 @@ def salted_join(
     is_small = max_rows is not None and max_rows <= HOT_KEY_ROWS
     hot = None if is_small else hot_keys(rows if drawn_from is None else drawn_from, keys)
     if hot is None:
-        return _join(rows, other, keys, how, condition)
+        return _join(rows, other, keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return _join(side, hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
@@ -76,21 +75,13 @@ def salted_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), pieces))
     other = salted(other, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
-    return _join(rows, other, [*keys, "_salt"], how, condition).drop("_salt")
+    return _join(rows, other, [*keys, "_salt"], how).drop("_salt")
 
 
-def _join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Like a join on column names, but with a further condition and without moving the keys."""
+def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like a join on column names, but without moving the keys to the front."""
     renamed = {key: f"_other_{key}" for key in keys}
     on = [F.col(key) == F.col(other_key) for key, other_key in renamed.items()]
-    if condition is not None:
-        on.append(condition)
     return rows.join(other.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 

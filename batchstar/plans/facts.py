@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from batchstar.operators.dimensions import look_up_key
 from batchstar.operators.numbering import assign_ids, greatest_key
-from batchstar.operators.scd2 import valid_periods
-from batchstar.operators.skew import broadcast_if_small, join_summary, salted_join
+from batchstar.operators.scd2 import with_valid_key
+from batchstar.operators.skew import broadcast_if_small, join_summary
 from batchstar.plans.dimensions import DIMENSIONS
 from batchstar.plans.patients import PATIENT_VERSIONS
 from batchstar.plans.summary import upsert_summary
@@ -72,17 +72,20 @@ def fact_rows(looked_up: DataFrame) -> DataFrame:
 
 
 def load_facts(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> int:
-    """Replace each run date's facts; return the rows inserted.
+    """Replace each run date's facts, bound to the patient versions that are current now."""
+    warehouse.ensure(DIM_PATIENT)
+    return replace_facts(warehouse, with_current_patient_key(silver, warehouse.read), *run_dates)
 
-    Rows that do not bring a `patient_sk` are bound to their patient's current version. A row
-    without a match in some dimension, for example one that names no hospital, gives no fact.
+
+def replace_facts(warehouse: Warehouse, bound: DataFrame, *run_dates: date) -> int:
+    """Replace each run date's facts from silver rows with a `patient_sk`; return the rows inserted.
+
+    A row without a match in some dimension, for example one that names no hospital, gives no fact.
+    The warehouse stamps the facts with `inserted_at`.
     """
     warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT)
     is_run_date = F.col("batch_date").isin(*run_dates)
-    rows = silver.where(is_run_date)
-    if "patient_sk" not in rows.columns:
-        rows = with_current_patient_key(rows, warehouse.read)
-    facts = fact_rows(with_member_keys(rows, warehouse.read))
+    facts = fact_rows(with_member_keys(bound.where(is_run_date), warehouse.read))
     other_facts = warehouse.read(FACT_TREATMENT).where(~is_run_date.eqNullSafe(True))
     numbered = with_fact_ids(facts, other_facts, run_dates)
     return warehouse.replace_partitions(FACT_TREATMENT, numbered, clear=run_dates)
@@ -94,19 +97,11 @@ def misbound_facts(facts: DataFrame, patients: DataFrame) -> DataFrame:
     Loading binds a fact to whichever version is current, which is wrong when a batch runs late.
     `new_patient_sk` is the right key, or null if no version covers the date.
     """
-    periods = valid_periods(patients, PATIENT_VERSIONS).withColumnRenamed(
-        "patient_sk", "new_patient_sk"
-    )
     bound = facts.select(
         "treatment_fact_id", "patient_id", "batch_date", F.col("patient_sk").alias("old_patient_sk")
     )
-    day = F.col("batch_date")
-    covers = (F.col("valid_from") <= day) & (day < F.col("valid_to"))
-    return (
-        salted_join(bound, periods, ["patient_id"], "left", covers)
-        .where(~F.col("old_patient_sk").eqNullSafe(F.col("new_patient_sk")))
-        .drop("valid_from", "valid_to")
-    )
+    checked = with_valid_key(bound, patients, PATIENT_VERSIONS, "batch_date", "new_patient_sk")
+    return checked.where(~F.col("old_patient_sk").eqNullSafe(F.col("new_patient_sk")))
 
 
 def rebind_facts(warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ WITH added AS (
 )
 SELECT *, false AS is_new FROM dim_date
 UNION ALL
-SELECT (SELECT coalesce(max(date_sk), 0) FROM dim_date) + row_number() OVER (ORDER BY added_on, day),
+SELECT (SELECT coalesce(max(date_sk), 0) FROM dim_date)
+        + row_number() OVER (ORDER BY added_on, day),
     day, isodow(day)::INTEGER, month(day)::INTEGER, quarter(day)::INTEGER, year(day)::INTEGER, true
 FROM added

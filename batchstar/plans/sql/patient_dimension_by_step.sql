@@ -15,7 +15,8 @@ WITH RECURSIVE batches AS (
             WHERE d.step < (SELECT max(step) FROM batches)
         ), kept AS (
             SELECT step + 1 AS step, patient_sk, patient_id, patient_name, age, gender, valid_from,
-                if(closes, batch_date, valid_to) AS valid_to, is_current AND NOT closes AS is_current
+                if(closes, batch_date, valid_to) AS valid_to,
+                is_current AND NOT closes AS is_current
             FROM compared
         )
         FROM kept

@@ -21,6 +21,7 @@ def row_reconciliation(bronze: DataFrame) -> DataFrame:
     )
     in_silver = has_both_dates()
     is_fact = in_silver & F.isnotnull("hospital") & F.isnotnull("disease")
+    is_negative = F.col("discharge_date") < F.col("admission_date")
     chosen = (
         winners(bronze)
         .groupBy("batch_date")
@@ -28,7 +29,7 @@ def row_reconciliation(bronze: DataFrame) -> DataFrame:
             F.count_if(~in_silver).alias("no_date_rows"),
             F.count_if(in_silver).alias("silver_rows"),
             F.count_if(is_fact).alias("fact_rows"),
-            F.count_if(F.col("discharge_date") < F.col("admission_date")).alias("negative_stay_rows"),
+            F.count_if(is_negative).alias("negative_stay_rows"),
         )
     )
     accounted = F.col("no_id_rows") + F.col("no_date_rows") + F.col("silver_rows")

@@ -21,14 +21,14 @@ def volume_anomalies(facts: DataFrame, lookback: int = 7, factor: float = 2) ->
     calendar = Window.orderBy("batch_date")
     size = F.col("fact_rows")
     baseline = F.percentile(size, 0.5).over(calendar.rowsBetween(-lookback, -1))
-    status = first_label({"low": size * factor < baseline, "high": size > baseline * factor}, "normal")
+    deviations = {"low": size * factor < baseline, "high": size > baseline * factor}
     earliest_load_since = F.min("loaded_at").over(Window.orderBy(F.desc("batch_date")))
     return batches.select(
         "batch_date",
         "fact_rows",
         F.date_diff("batch_date", F.lag("batch_date").over(calendar)).alias("days_since_previous"),
         baseline.alias("baseline_rows"),
-        status.alias("status"),
+        first_label(deviations, "normal").alias("status"),
         (earliest_load_since < F.col("loaded_at")).alias("loaded_late"),
     )
 

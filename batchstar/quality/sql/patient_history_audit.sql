@@ -8,7 +8,9 @@ WITH checks AS (
         is_current AND patient_sk < max(patient_sk) FILTER (is_current)
             OVER (PARTITION BY patient_id) AS extra_current,
         state = lag(state) OVER timeline AS no_change
-    FROM (SELECT *, (coalesce(patient_name, ''), coalesce(age, -1), gender) AS state FROM dim_patient)
+    FROM (
+        SELECT *, (coalesce(patient_name, ''), coalesce(age, -1), gender) AS state
+        FROM dim_patient)
     WINDOW timeline AS (PARTITION BY patient_id ORDER BY valid_from, patient_sk)
 )
 SELECT patient_sk, issue, patient_id

@@ -1,5 +1,7 @@
 WITH actual AS (
-    SELECT batch_date, count(*) AS size, sum(treatment_cost) AS cost FROM fact_treatment GROUP BY ALL
+    SELECT batch_date, count(*) AS size, sum(treatment_cost) AS cost
+    FROM fact_treatment
+    GROUP BY ALL
 )
 SELECT coalesce(batch_date, s.report_date) AS report_date,
     coalesce(size, 0) AS fact_rows, coalesce(cost, 0)::DECIMAL(28, 2) AS fact_cost,

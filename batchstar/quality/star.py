@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from batchstar.functions.labels import all_labels, first_label
 from batchstar.functions.measures import MONEY_TOTAL, money_total, sum_if
 from batchstar.operators.scd2 import OPEN_END, Versioning
-from batchstar.operators.skew import join_summary, salted_join, with_neighbours
+from batchstar.operators.skew import join_summary, with_neighbours
 from batchstar.plans.facts import FOREIGN_KEYS, TableReader
 from batchstar.schemas import DIM_PATIENT, Table
 
@@ -38,17 +38,31 @@ def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(facts: DataFrame, read: TableReader) -> DataFrame:
-    """One row per fact and foreign key that points at no dimension row, from one scan of the facts."""
-    facts = facts.select("treatment_fact_id", "batch_date", *FOREIGN_KEYS)
-    checks = []
+    """One row per fact and foreign key that points at no dimension row.
+
+    The patient dimension is too large to broadcast, so only the distinct keys in use are compared
+    with it. Few are missing as a rule, and then the facts themselves are never shuffled.
+    """
+    unknown_patients = (
+        facts.select("patient_sk")
+        .distinct()
+        .join(read(DIM_PATIENT).withColumn("known", F.lit(True)), "patient_sk", "left")
+        .where(F.isnull("known"))
+        .select("patient_sk", F.lit(True).alias("unknown_patient"))
+    )
+    checked = join_summary(facts, unknown_patients, ["patient_sk"], "left")
+    is_orphan = {"patient_sk": F.col("unknown_patient")}
     for column, table in FOREIGN_KEYS.items():
-        found = f"{column}_found"
-        keys = read(table).select(F.col(table.key).alias(column), F.lit(True).alias(found))
-        join = salted_join if table is DIM_PATIENT else DataFrame.join
-        facts = join(facts, keys, [column], "left")
-        orphan = F.struct(F.lit(column).alias("key_column"), F.col(column).alias("key_value"))
-        checks.append(F.when(F.isnull(found), orphan))
-    listed = facts.select("treatment_fact_id", F.inline(F.array(*checks)), "batch_date")
+        if column not in is_orphan:
+            keys = read(table).select(F.col(table.key).alias(f"known_{column}"))
+            checked = checked.join(keys, F.col(column) == F.col(f"known_{column}"), "left")
+            is_orphan[column] = F.isnull(f"known_{column}")
+
+    orphans = [
+        F.when(test, F.struct(F.lit(column).alias("key_column"), F.col(column).alias("key_value")))
+        for column, test in is_orphan.items()
+    ]
+    listed = checked.select("treatment_fact_id", F.inline(F.array(*orphans)), "batch_date")
     return listed.where(F.isnotnull("key_column"))
 
 

@@ -17,7 +17,7 @@ PLAUSIBLE_AGES = (0, 120)
 
 
 def current_roster(patients: DataFrame) -> DataFrame:
-    """Each patient's current version (the greatest key of several) and the size of their history."""
+    """Each patient's current version, the greatest key if several, and their history's size."""
     version = F.struct("patient_sk", *PATIENT_VERSIONS.tracked, "valid_from")
     return (
         patients.groupBy("patient_id")
@@ -32,7 +32,7 @@ def current_roster(patients: DataFrame) -> DataFrame:
 
 
 def population_over_time(patients: DataFrame) -> DataFrame:
-    """The known patients and their mean plausible age by gender, on each date that opened a version.
+    """Known patients and their mean plausible age by gender, on each date that opened a version.
 
     Patients are added and subtracted when their versions start and end, so the work does not
     multiply by the number of dates.
@@ -45,7 +45,10 @@ def population_over_time(patients: DataFrame) -> DataFrame:
         ["gender"],
         F.col("valid_from"),
         F.least("valid_to", horizon),
-        {"ages": F.when(has_age, 1).otherwise(0), "years": F.when(has_age, F.col("age")).otherwise(0)},
+        {
+            "ages": F.when(has_age, 1).otherwise(0),
+            "years": F.when(has_age, F.col("age")).otherwise(0),
+        },
     )
     return totals.join(run_dates, "day", "semi").select(
         F.col("day").alias("as_of_date"),
@@ -89,9 +92,8 @@ def snapshot_differences(silver: DataFrame) -> DataFrame:
     batches = (
         silver.select("batch_date")
         .distinct()
-        .withColumns(
-            {"earlier": F.lag("batch_date").over(calendar), "later": F.lead("batch_date").over(calendar)}
-        )
+        .withColumn("earlier", F.lag("batch_date").over(calendar))
+        .withColumn("later", F.lead("batch_date").over(calendar))
     )
     timeline = Window.partitionBy("patient_id").orderBy("batch_date")
     rows = silver.withColumns(
@@ -102,7 +104,9 @@ def snapshot_differences(silver: DataFrame) -> DataFrame:
     )
 
     was_there = F.col("before.batch_date").eqNullSafe(F.col("earlier"))
-    differing = label_list({name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in compared})
+    differing = label_list(
+        {name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in compared}
+    )
     arrival = F.struct(
         "batch_date",
         F.col("earlier").alias("previous_batch_date"),

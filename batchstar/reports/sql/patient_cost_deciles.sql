@@ -2,7 +2,8 @@ WITH patients AS (
     SELECT patient_id, coalesce(sum(treatment_cost), 0) AS cost FROM ({{latest_stays}}) GROUP BY ALL
 ), ranked AS (
     SELECT cost,
-        10 * (row_number() OVER (ORDER BY cost DESC, patient_id) - 1) // count(*) OVER () + 1 AS tenth
+        10 * (row_number() OVER (ORDER BY cost DESC, patient_id) - 1)
+            // count(*) OVER () + 1 AS tenth
     FROM patients
 )
 SELECT tenth::INTEGER AS decile, count(*) AS patients, sum(cost)::DECIMAL(28, 2) AS total_cost,

@@ -17,5 +17,6 @@ SELECT newer AS batch_date, patient_id, older AS previous_batch_date,
         if(o.treatment_cost IS DISTINCT FROM n.treatment_cost, 'treatment_cost', NULL))
     END AS changed_columns
 FROM (FROM pairs JOIN patient_clean ON batch_date = older) AS o
-FULL JOIN (FROM pairs JOIN patient_clean ON batch_date = newer) AS n USING (newer, older, patient_id)
+FULL JOIN (FROM pairs JOIN patient_clean ON batch_date = newer) AS n
+    USING (newer, older, patient_id)
 WHERE changed_columns IS DISTINCT FROM ''

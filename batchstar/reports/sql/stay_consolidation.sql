@@ -11,5 +11,6 @@ SELECT patient_id, hospital_sk, admission_date_sk,
     len(listings) AS fact_rows, listings[-1].disease_sk AS disease_sk,
     listings[-1].stay_days AS stay_days, listings[-1].treatment_cost AS treatment_cost,
     costs[1] AS first_cost,
-    coalesce(len([i FOR i IN range(1, len(costs)) IF costs[i] <> costs[i + 1]]), 0) AS cost_revisions
+    coalesce(len([i FOR i IN range(1, len(costs)) IF costs[i] <> costs[i + 1]]), 0)
+        AS cost_revisions
 FROM stays

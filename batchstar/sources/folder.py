@@ -55,6 +55,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(resolved)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's view of a path, which covers every kind of storage that Spark can read."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

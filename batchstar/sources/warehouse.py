@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from batchstar.operators.batches import cluster_for_write
 from batchstar.runtime import concurrently
 from batchstar.schemas import Table, ddl
-from batchstar.sources.folder import is_file, is_folder, qualified, table_path
+from batchstar.sources.folder import is_file, is_folder, make_folder, qualified, table_path
 
 # With this table option an overwrite touches only the partitions it writes to, and swaps them in
 # when the job commits. A write that fails before that leaves the old rows in place.
@@ -180,6 +180,8 @@ class Warehouse:
         if is_file(self.spark, location):
             raise LayoutError(f"{location} is one file; take its rows over into a new warehouse")
         has_files = is_folder(self.spark, location)
+        # Queries and streams that go by path should find an empty table, not a missing one.
+        make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{table.layer}` LOCATION :location",
             args={"location": f"{self.root}/{table.layer}.db"},

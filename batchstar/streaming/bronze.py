@@ -34,7 +34,7 @@ LATEST_UPLOADS = Table(
 def stream_uploads(
     warehouse: Warehouse, uploads: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep bronze equal to the records of each file's latest upload, whatever order they come in."""
+    """Keep bronze equal to the records of each file's latest upload, in any order of arrival."""
     warehouse.ensure(UPLOADED_RAW, SET_ASIDE_RECORDS, LATEST_UPLOADS)
     return start_stream(
         warehouse, "bronze", uploads, lambda rows, _: ingest_uploads(warehouse, rows), every
@@ -43,12 +43,12 @@ def stream_uploads(
 
 def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     """Let each upload replace its file's rows, unless a later upload is already known."""
-    arrived = uploads.select(*LATEST_UPLOADS.columns, F.lit(True).alias("is_new"))
-    known = warehouse.read_partitions(LATEST_UPLOADS, dates_of(arrived))
+    arrived = Arrivals.of(uploads.select(*LATEST_UPLOADS.columns, F.lit(True).alias("is_new")))
+    known = warehouse.read_partitions(LATEST_UPLOADS, arrived.dates)
+    rivals = arrived.rows.unionByName(known, allowMissingColumns=True)
     # An upload that is both known and new is being replayed, and has to be stored again.
     precedence = [F.desc(name) for name in ("delivered_at", "file_id", "is_new")]
-    latest = first_per_key(arrived.unionByName(known, allowMissingColumns=True), FILE, precedence)
-    accepted = Arrivals.of(latest.where("is_new"))
+    accepted = Arrivals.of(first_per_key(rivals, FILE, precedence).where("is_new"))
 
     sound, too_long = read_uploads(uploads.join(accepted.keys("file_id"), "file_id", "semi"))
     hashed = sound.withColumn("record_hash", feed_record_hash())

@@ -58,7 +58,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into admissions per hospital and week; return the counts."""
     warehouse = _catch_up(spark, data_dir, PATIENT_RAW, totals.stream_admissions)
-    return warehouse.read(totals.WEEKLY_ADMISSIONS)
+    return warehouse.read(totals.WEEKLY_ADMISSIONS).drop("load_id")
 
 
 def _catch_up(

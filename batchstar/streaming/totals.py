@@ -1,117 +1,124 @@
-"""Running totals with exact distinct counts: the daily summary and weekly admissions.
-
-Each micro-batch files its contribution under its `load_id`, replacing the one from an earlier
-attempt. The totals of the periods it touched are then recomputed from all their contributions.
-"""
+"""Two running totals: the daily summary from the facts, and weekly admissions from bronze."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.functions.dates import week_start
-from batchstar.operators.batches import cluster_for_write, dates_of
-from batchstar.plans.summary import upsert_summary
-from batchstar.runtime import materialise_measured
-from batchstar.schemas import DAILY_SUMMARY, MONEY, Table
+from batchstar.functions.measures import MONEY_TOTAL, money_total
+from batchstar.plans.summary import merge_summary, reported_mean
+from batchstar.schemas import DAILY_SUMMARY, Table
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import start_stream
-
-COUNTED_FACTS = Table(
-    "gold",
-    "counted_facts",
-    {
-        "load_id": "bigint",
-        "patient_id": "bigint",
-        "treatment_cost": MONEY,
-        "stay_days": "int",
-        "batch_date": "date",
-    },
-    partition_by="batch_date",
+from batchstar.streaming.tally import Tally, add_to_tally
+
+DAILY_TALLY = Tally(
+    members=Table(
+        "gold",
+        "counted_patients",
+        {"patient_id": "bigint", "batch_date": "date", "load_id": "bigint"},
+        partition_by="batch_date",
+    ),
+    totals=Table(
+        "gold",
+        "daily_totals",
+        {
+            "batch_date": "date",
+            "facts": "bigint",
+            "cost": MONEY_TOTAL,
+            "stay_days": "bigint",
+            "patients": "bigint",
+            "load_id": "bigint",
+        },
+    ),
+    group=("batch_date",),
+    sums=("facts", "cost", "stay_days"),
+    distinct="patients",
 )
 
-COUNTED_ADMISSIONS = Table(
+WEEKLY_ADMISSIONS = Table(
     "mart",
-    "counted_admissions",
+    "weekly_admissions",
     {
-        "load_id": "bigint",
         "hospital": "string",
-        "patient_id": "bigint",
-        "admission_date": "date",
+        "week_start": "date",
+        "admissions": "bigint",
         "listings": "bigint",
-        "period": "int",
+        "load_id": "bigint",
     },
-    partition_by="period",
 )
-# Admissions are filed by numbered periods of whole weeks, so a snapshot mostly touches one or two.
-_PERIOD_DAYS = 28
 
-WEEKLY_ADMISSIONS = Table(
-    "mart",
-    "weekly_admissions",
-    {"hospital": "string", "week_start": "date", "admissions": "bigint", "listings": "bigint"},
+WEEKLY_TALLY = Tally(
+    members=Table(
+        "mart",
+        "counted_admissions",
+        {
+            "hospital": "string",
+            "patient_id": "bigint",
+            "admission_date": "date",
+            "period": "int",
+            "load_id": "bigint",
+        },
+        partition_by="period",
+    ),
+    totals=WEEKLY_ADMISSIONS,
+    group=("hospital", "week_start"),
+    sums=("listings",),
+    distinct="admissions",
 )
 
+# Admissions are filed by numbered periods of this length, so a snapshot mostly touches one or two.
+_PERIOD_DAYS = 28
+
 
 def stream_summary(
     warehouse: Warehouse, facts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the summary row of every date equal to the figures of all its facts seen so far."""
-    warehouse.ensure(DAILY_SUMMARY, COUNTED_FACTS)
+    warehouse.ensure(DAILY_SUMMARY, DAILY_TALLY.members, DAILY_TALLY.totals)
     return start_stream(warehouse, "summary", facts, partial(count_facts, warehouse), every)
 
 
 def count_facts(warehouse: Warehouse, facts: DataFrame, load_id: int) -> None:
-    """Add one micro-batch of facts to the daily summary."""
-    dates = dates_of(facts)
-    _file_contribution(warehouse, COUNTED_FACTS, facts, load_id, dates)
-    upsert_summary(warehouse, warehouse.read(COUNTED_FACTS), *dates)
+    """Add one micro-batch of facts to the totals, and upsert the summary rows of its dates."""
+    per_patient = facts.groupBy("batch_date", "patient_id").agg(
+        F.count("*").alias("facts"),
+        money_total("treatment_cost").alias("cost"),
+        F.sum("stay_days").alias("stay_days"),
+    )
+    add_to_tally(warehouse, DAILY_TALLY, per_patient, load_id)
+    changed = warehouse.read(DAILY_TALLY.totals).where(F.col("load_id") == load_id)
+    figures = changed.select(
+        F.col("batch_date").alias("report_date"),
+        F.col("facts").alias("total_rows_processed"),
+        F.col("cost").alias("total_treatment_cost"),
+        reported_mean(F.col("stay_days"), F.col("facts")).alias("avg_stay_days"),
+        F.col("patients").alias("unique_patients"),
+    )
+    merge_summary(warehouse, figures)
 
 
 def stream_admissions(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `WEEKLY_ADMISSIONS` current, counting a stay once however often it is listed."""
-    warehouse.ensure(WEEKLY_ADMISSIONS, COUNTED_ADMISSIONS)
+    warehouse.ensure(WEEKLY_TALLY.members, WEEKLY_ADMISSIONS)
     handle = partial(count_admissions, warehouse)
     return start_stream(warehouse, "admissions", bronze, handle, every)
 
 
 def count_admissions(warehouse: Warehouse, bronze: DataFrame, load_id: int) -> None:
     """Add one micro-batch of bronze rows to the weekly admissions."""
-    week = week_start(F.col("admission_date"))
-    listed, touched = materialise_measured(
+    day = F.col("admission_date")
+    period = F.floor(F.unix_date(day) / _PERIOD_DAYS).cast("int")
+    per_admission = (
         bronze.dropna(subset=["patient_id", "hospital", "admission_date"])
         .groupBy(F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
         .agg(F.count("*").alias("listings"))
-        .withColumn("period", _period(week)),
-        periods=F.collect_set("period"),
+        .withColumns({"week_start": week_start(day), "period": period})
     )
-    periods = touched["periods"]
-    _file_contribution(warehouse, COUNTED_ADMISSIONS, listed, load_id, periods)
-    recounted = (
-        warehouse.read_partitions(COUNTED_ADMISSIONS, periods)
-        .groupBy("hospital", week.alias("week_start"))
-        .agg(
-            F.count_distinct("patient_id", "admission_date").alias("admissions"),
-            F.sum("listings").alias("listings"),
-        )
-    )
-    others = warehouse.read(WEEKLY_ADMISSIONS).where(~_period(F.col("week_start")).isin(periods))
-    warehouse.rewrite(WEEKLY_ADMISSIONS, cluster_for_write(others.unionByName(recounted)))
-
-
-def _period(monday: Column) -> Column:
-    return F.floor(F.unix_date(monday) / _PERIOD_DAYS).cast("int")
-
-
-def _file_contribution(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int, periods: Collection
-) -> None:
-    """Store the rows of one micro-batch exactly once, however often it is attempted."""
-    this_load = warehouse.spark.range(load_id, load_id + 1).toDF("load_id")
-    warehouse.replace_keys(table, this_load, rows.withColumn("load_id", F.lit(load_id)), periods)
+    add_to_tally(warehouse, WEEKLY_TALLY, per_admission, load_id)

@@ -25,10 +25,12 @@ HOSPITALS = [None, "", "  ", "North", "North", "North", " North", "north", "Nort
 DISEASES = [None, "", "Flu", "Flu", "Flu ", "Flue", "Gout", "Gout"]
 GENDERS = [None, "M", "F", "F", " f ", "male", "", "M\t"]
 AGES = [None, -1, 0, 17, 18, 40, 40, 40, 120, 121]
-COSTS = [None, None, *map(Decimal, "0 -5.5 0.01 100 100 100.5 110 120.25 130 1200 9000000.99".split())]
+AMOUNTS = ["0", "-5.5", "0.01", "100", "100", "100.5", "110", "120.25", "130", "1200", "9000000.99"]
+COSTS = [None, None, *map(Decimal, AMOUNTS)]
 NUMBER_TEXTS = ["41.5", "-0.5", " 7 ", "+7", "007.499", "1e3", "7.", ".5", "7\t", "7\n", "1,2", "٧"]
 LIMIT_TEXTS = ["2147483647.5", "9223372036854775807.4", "9223372036854775807.5", "9" * 45]
-DATE_TEXTS = ["2025-02-30", "2025-1-5", " 2025-01-05", "0000-01-01", "0001-01-01", "1582-10-10", "2025"]
+ANCIENT_TEXTS = ["0000-01-01", "0001-01-01", "1582-10-10"]
+DATE_TEXTS = ["2025-02-30", "2025-1-5", " 2025-01-05", *ANCIENT_TEXTS, "2025"]
 DAYS = [day(number) for number in (-400, -40, -31, -30, -29, -12, -3, -2, -1, 0, 1, 2, 3, 5, 6)]
 BATCHES = [day(number) for number in (7, 8, 10, 11, 12)]
 
@@ -69,7 +71,8 @@ def awkward_tables(seed: int) -> dict[Table, list]:
         keys = pick([1, *version_keys]), pick([1, 1, 1, 2, 3, 4, 5, 99]), pick([1, 1, 2, 3, 4, 99])
         days = pick([0, *date_keys]), pick([0, *date_keys])
         figures = pick(COSTS), pick([-2, 0, 1, 3, 365])
-        return key, *keys, *days, pick(PATIENTS), *figures, pick([*DAYS[5:], *BATCHES[:2]]), moment()
+        batches = [*DAYS[5:], *BATCHES[:2]]
+        return key, *keys, *days, pick(PATIENTS), *figures, pick(batches), moment()
 
     def calendar_row(key: int, value: date) -> tuple:
         return key, value, value.isoweekday(), value.month, (value.month + 2) // 3, value.year
@@ -80,6 +83,9 @@ def awkward_tables(seed: int) -> dict[Table, list]:
     def old_key() -> int | None:
         return pick([None, None, None, -4, 2, 2, BIG])
 
+    def old_version() -> tuple:
+        return old_key(), pick([None, 0, -1, 7]), *person(GENDERS), pick([None, date(1900, 1, 1)])
+
     def twice(rows: list) -> list:
         return rows + rows[::4]
 
@@ -99,17 +105,12 @@ def awkward_tables(seed: int) -> dict[Table, list]:
             if rng.random() < 0.8
         ],
         schemas.DIM_PATIENT: [version(key) for key in version_keys],
-        schemas.DIM_HOSPITAL: [(1, "North"), (2, "North"), (3, None), (4, None), (5, ""), (BIG, "X")],
+        schemas.DIM_HOSPITAL: [*enumerate(["North", "North", None, None, ""], start=1), (BIG, "X")],
         schemas.DIM_DISEASE: [(1, "Flu"), (2, None), (3, ""), (4, "Flu")],
         schemas.DIM_DATE: [calendar_row(*entry) for entry in zip(date_keys, DAYS)],
         schemas.FACT_TREATMENT: [fact(BIG - 1000 + key) for key in rng.sample(range(2000), 400)],
         schemas.DAILY_SUMMARY: [summary_row(day(number)) for number in range(-15, 15, 2)],
-        schemas.LEGACY_DIM_PATIENT: twice(
-            [
-                (old_key(), pick([None, 0, -1, 7]), *person(GENDERS), pick([None, date(1900, 1, 1)]))
-                for _ in range(80)
-            ]
-        ),
+        schemas.LEGACY_DIM_PATIENT: twice([old_version() for _ in range(80)]),
         schemas.LEGACY_DIM_HOSPITAL: [(old_key(), pick(HOSPITALS + NAMES)) for _ in range(50)],
     }
 
@@ -134,9 +135,8 @@ def _feed_record(rng: random.Random) -> list[str | None]:
 
 def _csv_file(rng: random.Random) -> str:
     fields = list(FEED_FIELDS)
-    header = rng.choice(
-        [fields, fields, fields, fields[::-1], fields[:-2], ["ward, east", *fields, ""], ["Age"], []]
-    )
+    drifted = [fields[::-1], fields[:-2], ["ward, east", *fields, ""], ["Age"], []]
+    header = rng.choice([fields, fields, fields, *drifted])
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
@@ -146,4 +146,4 @@ def _csv_file(rng: random.Random) -> str:
         record = [values.get(name, "x") for name in header]
         writer.writerow(rng.choice([record] * 6 + [record[:-2], [*record, ""], [], [" "]]))
     content = text.getvalue()
-    return rng.choice(["", "﻿"]) + rng.choice([content, content.rstrip("\r\n")])
+    return rng.choice(["", "\ufeff"]) + rng.choice([content, content.rstrip("\r\n")])

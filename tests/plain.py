@@ -56,7 +56,7 @@ def feed_records(content: str) -> list[tuple]:
     """The typed records of a CSV file that are no longer than its header."""
     header, *lines = csv_lines(content) or [[]]
     named = [dict(zip(header, line)) for line in lines if len(line) <= len(header)]
-    return [tuple(typed(row.get(name), kind) for name, kind in FEED_FIELDS.items()) for row in named]
+    return [tuple(map(typed, map(row.get, FEED_FIELDS), FEED_FIELDS.values())) for row in named]
 
 
 def clusters(groups: Iterable[Iterable[Hashable]]) -> dict[Hashable, frozenset]:

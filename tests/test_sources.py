@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
 from batchstar.operators.batches import dates_of
@@ -15,7 +13,9 @@ from batchstar.sources import synthetic
 from batchstar.sources.feed import read_feeds, write_feed
 from batchstar.sources.folder import read_table
 from tests import plain
-from tests.support import day, in_order, rows_of, table_rows
+from tests.support import day, frame, in_order, rows_of, stay, table_rows
+
+REQUIRED = "patient_id,admission_date,discharge_date"
 
 
 def read_files(spark, folder, *contents, multiline=True):
@@ -26,19 +26,25 @@ def read_files(spark, folder, *contents, multiline=True):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_the_header_locates_the_fields(spark, tmp_path, multiline):
-    content = '\ufeffage,ward,patient_id,patient_name\r\n41.5,x,1," A, ""B"" \\"\r\n\r\nNA,y\r\n'
+    header = f"\ufeffage,ward,patient_name,{REQUIRED}\r\n"
+    content = header + '41.5,x," A, ""B"" \\",1,2025-01-01,soon\r\n\r\nNA,y\r\n'
     records = read_files(spark, tmp_path, content, multiline=multiline)
     assert rows_of(records) == in_order((*row, day(10)) for row in plain.feed_records(content))
     assert rows_of(records, "patient_name", "age") == [(' A, "B" \\', 42), (None, None)]
 
 
-def test_quoted_line_breaks_end_no_record(spark, tmp_path):
-    records = read_files(spark, tmp_path, 'patient_name,treatment_cost\n"two\nlines",5\n')
-    assert rows_of(records, "patient_name", "treatment_cost") == [("two\nlines", Decimal(5))]
+def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path):
+    names = ["two\nlines", "cr\r\nlf", "lone\rcr", "\r", '"', '""', '\\"', " ", "\0", "#"]
+    names.append("a long note " * 100_000)
+    records = [stay(number, patient_name=name) for number, name in enumerate(names)]
+    path = str(tmp_path / "feed")
+    write_feed(frame(spark, FEED_FIELDS, records), path)
+    found = read_feeds(spark, {day(10): path})
+    assert rows_of(found, "patient_id", "patient_name") == list(enumerate(names))
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-@pytest.mark.parametrize("content", ["", "patient_id,age\n"])
+@pytest.mark.parametrize("content", ["", f"{REQUIRED}\n"])
 def test_an_empty_feed_has_no_records(spark, tmp_path, content, multiline):
     assert rows_of(read_files(spark, tmp_path, content, multiline=multiline)) == []
 
@@ -46,8 +52,9 @@ def test_an_empty_feed_has_no_records(spark, tmp_path, content, multiline):
 @pytest.mark.parametrize(
     "contents, complaint",
     [
-        (["patient_id,age\n1,40\n2,Doe, Ann,41\n"], "too many fields"),
-        (["patient_id,age\n1,40\n", "age,patient_id\n41,2\n"], "header"),
+        ([f"patient_name,{REQUIRED}\nBo,1,,\nDoe, Ann,2,,\n"], "too many fields"),
+        ([f"age,{REQUIRED}\n40,1,,\n", f"{REQUIRED},age\n2,,,41\n"], "CSV header"),
+        ([f"{REQUIRED}\n1,,\n".replace(",", ";")], "lacks patient_id, admission_date"),
     ],
 )
 def test_values_that_may_be_in_the_wrong_column_fail_the_read(spark, tmp_path, contents, complaint):

@@ -114,7 +114,7 @@ def test_interrupted_summary(stumble_through, awkward_dir):
 
 
 def test_interrupted_admissions(stumble_through, awkward_dir):
-    stored = stumble_through("admissions").read(totals.WEEKLY_ADMISSIONS)
+    stored = stumble_through("admissions").read(totals.WEEKLY_ADMISSIONS).drop("load_id")
     assert_matches_twin(stored, "stream_weekly_admissions", awkward_dir)
 
 
