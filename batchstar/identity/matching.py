@@ -71,8 +71,8 @@ def probable_matches(
     by its master id, so every pair returned is news. `duplicate_rate` is the prior chance that a
     stay is also listed under a second id. `matched_patient_id` is the smaller id of a pair.
     """
-    signatures = _signatures(materialise(_listings(facts, patients)))
-    candidates, size = materialise_counted(_candidates(signatures, known))
+    signatures = _signatures(materialise(_listings(facts, patients, known)))
+    candidates, size = materialise_counted(_candidates(signatures))
     frequencies = materialise(_half_frequencies(signatures, candidates))
     population = facts.agg(F.approx_count_distinct("patient_id")).scalar()
 
@@ -98,15 +98,20 @@ def probable_matches(
     )
 
 
-def _listings(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each distinct listing of a stay, with the person it was filed under."""
+def _listings(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct listing of a stay under its master id, with the person it was filed under."""
     people = patients.select(
         "patient_sk",
         name_words(F.col("patient_name")).alias("words"),
         F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")).alias("age"),
         "gender",
     )
-    stays = facts.select("patient_id", "patient_sk", *_WHOLE_STAY, "treatment_cost").distinct()
+    master = F.coalesce("master_patient_id", "patient_id").alias("patient_id")
+    stays = (
+        join_summary(facts, known, ["patient_id"], "left")
+        .select(master, "patient_sk", *_WHOLE_STAY, "treatment_cost")
+        .distinct()
+    )
     return salted_join(stays, people, ["patient_sk"], drawn_from=facts).drop("patient_sk")
 
 
@@ -134,20 +139,14 @@ def _signatures(listings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [signatures_of(*rule) for rule in enumerate(RULES.values())])
 
 
-def _candidates(signatures: DataFrame, known: DataFrame) -> DataFrame:
-    """The signatures that several ids share, with those ids replaced by their known masters."""
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """The signatures that several ids share, once for each of those ids."""
     shared = (
         signatures.groupBy("person", "stay")
         .agg((F.min("patient_id") < F.max("patient_id")).alias("is_shared"))
         .where("is_shared")
     )
-    master = F.coalesce("master_patient_id", "patient_id").alias("patient_id")
-    return (
-        join_summary(signatures, shared, ["person", "stay"])
-        .join(known, "patient_id", "left")
-        .select(master, "rule", "person", "stay")
-        .distinct()
-    )
+    return join_summary(signatures, shared, ["person", "stay"]).drop("is_shared").distinct()
 
 
 def _half_frequencies(signatures: DataFrame, candidates: DataFrame) -> DataFrame:

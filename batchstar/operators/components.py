@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchstar.operators.skew import salted_join
+from batchstar.operators.skew import join_by_size, join_summary
 from batchstar.runtime import Counted, materialise, materialise_counted
 
 
@@ -16,14 +16,14 @@ def link_sharing(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame
 
     Every member of a group is linked to the smallest one: n - 1 edges instead of all pairs.
     """
-    members, size = materialise_counted(rows.select(*shared, F.col(node).alias("a")).distinct())
+    members = materialise(rows.select(*shared, F.col(node).alias("a")))
     hubs = (
         members.groupBy(*shared)
-        .agg(F.min("a").alias("b"), F.count("*").alias("_members"))
-        .where(F.col("_members") > 1)
+        .agg(F.min("a").alias("b"), F.max("a").alias("_greatest"))
+        .where(F.col("b") < F.col("_greatest"))
     )
-    linked = salted_join(members, hubs, shared, max_rows=size)
-    return linked.where(F.col("a") != F.col("b")).select("a", "b")
+    linked = join_summary(members, hubs, shared)
+    return linked.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,24 +34,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks by a constant share per pass, so even a long chain takes logarithmically many.
     """
     graph = materialise_counted(edges.where(F.col("a") != F.col("b")))
-    max_nodes = 2 * graph.size
-    renamings = []
+    renamings: list[Counted] = []
     while graph.size or not renamings:
-        renamings.append(materialise(_adopt_names(graph.rows, seed=len(renamings))))
-        graph = materialise_counted(_contract(graph, renamings[-1]))
+        renamings.append(materialise_counted(_adopt_names(graph.rows, seed=len(renamings))))
+        graph = materialise_counted(_merge_namesakes(graph.rows, renamings[-1]))
 
     # Following the renamings from the last back to the first keeps all joins but one small.
-    named = renamings.pop()
+    named, size = renamings.pop()
     for earlier in reversed(renamings):
-        later = named.toDF("name", "_final")
-        named = salted_join(earlier, later, ["name"], "left", max_rows=max_nodes).select(
-            "node", F.coalesce("_final", "name").alias("name")
-        )
+        followed = join_by_size(earlier.rows, named.toDF("name", "_final"), size, ["name"], "left")
+        named = followed.select("node", F.coalesce("_final", "name").alias("name"))
+        size = earlier.size
     named = materialise(named)
     components = named.groupBy("name").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return salted_join(named, components, ["name"], max_rows=max_nodes).drop("name")
+    return join_by_size(named, components, size, ["name"]).drop("name")
 
 
 def _adopt_names(edges: DataFrame, seed: int) -> DataFrame:
@@ -68,10 +66,10 @@ def _adopt_names(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(graph: Counted, names: DataFrame) -> DataFrame:
-    edges = graph.rows
+def _merge_namesakes(edges: DataFrame, names: Counted) -> DataFrame:
+    """The edges between different names, each once."""
     for end in ("a", "b"):
-        edges = salted_join(edges, names.toDF(end, f"_{end}"), [end], max_rows=graph.size)
+        edges = join_by_size(edges, names.rows.toDF(end, f"_{end}"), names.size, [end])
     return (
         edges.where(F.col("_a") != F.col("_b"))
         .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))

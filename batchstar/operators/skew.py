@@ -85,19 +85,24 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(other.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def join_by_size(
+    rows: DataFrame, other: DataFrame, other_size: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table of at most `other_size` rows: broadcast if that is small, else salted."""
+    if other_size <= MAX_BROADCAST_ROWS:
+        return _join(rows, F.broadcast(other), keys, how)
+    return salted_join(rows, other, keys, how)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a narrow per-key aggregate back to the rows it was computed from.
 
     Spark cannot know an aggregate's size beforehand and would shuffle all rows on what may be a
-    handful of keys. So the summary is computed and counted first: it is broadcast if it is small,
-    and joined with salt if it is not.
+    handful of keys. So the summary is computed and counted first, and joined by its size.
     """
-    summary, size = materialise_counted(summary)
-    if size <= MAX_BROADCAST_ROWS:
-        return _join(rows, F.broadcast(summary), keys, how)
-    return salted_join(rows, summary, keys, how)
+    return join_by_size(rows, *materialise_counted(summary), keys, how)
 
 
 def with_neighbours(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchstar.operators.batches import dates_of
 from batchstar.operators.dedup import first_per_key
 from batchstar.plans.bronze import SET_ASIDE_RECORDS, feed_record_hash
 from batchstar.runtime import concurrently

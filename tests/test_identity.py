@@ -10,9 +10,11 @@ from decimal import Decimal
 import pytest
 
 from batchstar.identity import queries
+from batchstar.identity.matching import RULES
 from batchstar.schemas import DIM_PATIENT, FACT_TREATMENT, PATIENT_RAW
+from batchstar.sql_twins import twin
 from tests import plain
-from tests.support import in_order, rows_of, table_rows, write_tables
+from tests.support import in_order, rows_of, run_sql, table_rows, write_tables
 
 
 def test_patient_clusters(spark, data_dir):
@@ -91,3 +93,13 @@ def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path):
     found = set(rows_of(matches, "patient_id", "matched_patient_id"))
     assert len(found & planted) >= 0.95 * len(planted)
     assert len(found - planted) <= 0.05 * len(found)
+
+
+def test_matches_are_likely_and_never_repeat_an_exact_link(spark, data_dir):
+    exact = rows_of(run_sql(data_dir, twin("patient_identity_clusters")))
+    merged_away = {patient for patient, master, _ in exact if patient != master}
+    matches = rows_of(queries.probabilistic_patient_matching(spark, data_dir))
+    assert len({match[:2] for match in matches}) == len(matches)
+    for patient, matched, probability, evidence in matches:
+        assert patient > matched and merged_away.isdisjoint([patient, matched])
+        assert 0.9 <= probability <= 1 and evidence in RULES
