@@ -63,7 +63,6 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         warehouse,
         retries=args.retries,
         retry_delay=args.retry_delay,
-        multiline=not args.single_line,
         allow_late=args.allow_late,
         on_step=_print_step,
     )
@@ -72,7 +71,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV feeds into bronze only."""
-    records = read_feeds(warehouse.spark, _feeds(args), multiline=not args.single_line)
+    records = read_feeds(warehouse.spark, _feeds(args))
     rows = bronze.load_bronze(warehouse, records, *args.dates, clear_if_empty=args.clear_if_empty)
     _print_step("bronze", rows)
 
@@ -188,7 +187,6 @@ def _parser() -> argparse.ArgumentParser:
     iso_date = date.fromisoformat
     dates = argument("dates", "run dates as YYYY-MM-DD", nargs="+", type=iso_date, metavar="DATE")
     feed = argument("--feed", "a CSV file or folder; {date} stands for the run date", required=True)
-    single_line = switch("--single-line", "no field holds a line break, so files can be split")
     allow_late = switch("--allow-late", "accept a date that is older than the patient history")
     destination = argument("destination", "the folder to export into")
 
@@ -206,13 +204,12 @@ def _parser() -> argparse.ArgumentParser:
         _run,
         dates,
         feed,
-        single_line,
         allow_late,
         argument("--retries", "further attempts at a layer that fails", type=int, default=0),
         argument("--retry-delay", "seconds between attempts", type=float, default=300),
     )
     clear_if_empty = switch("--clear-if-empty", "let an empty feed empty its date")
-    command("bronze", _bronze, dates, feed, single_line, clear_if_empty)
+    command("bronze", _bronze, dates, feed, clear_if_empty)
     command("silver", _silver, dates)
     command("gold", _gold, dates, allow_late)
     command("quarantine", _quarantine, dates)

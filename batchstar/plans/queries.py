@@ -47,7 +47,10 @@ from batchstar.sources.warehouse import Warehouse
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest delivery of every waiting date through all layers; return the summary."""
+    """Load the latest delivery of every waiting date through all layers; return the summary.
+
+    Each delivery is landed as CSV files and then takes the path of any other feed; see `DailyLoad`.
+    """
     warehouse, feeds = concurrently(
         spark,
         lambda: ScratchWarehouse.of(spark, data_dir, copy=WAREHOUSE_TABLES),
@@ -58,7 +61,11 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: break off the last date's load twice; count what each date has stored."""
+    """A recovery drill: break off the last date's load twice; count what each date has stored.
+
+    Starting from an empty warehouse, the load stops once the patient versions are stored and again
+    once the facts are. Its retries have only the stored tables to go by, and must double nothing.
+    """
     warehouse = ScratchWarehouse(spark)
     set_up(warehouse)
     feeds = _land_latest_deliveries(spark, data_dir)
@@ -77,7 +84,11 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load for every delivery in order of arrival; return the patient history."""
+    """Run the daily load for every delivery in order of arrival; return the patient history.
+
+    The warehouse starts empty. A corrected delivery replaces its date in every layer, but versions
+    are never taken back: it can leave empty intervals, and a late delivery inverted ones.
+    """
     warehouse = ScratchWarehouse(spark)
     set_up(warehouse)
     load = DailyLoad(warehouse, allow_late=True)
@@ -96,7 +107,10 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all uploaded CSV files; return their typed records."""
+    """Read all uploaded CSV files; return their typed records.
+
+    Records with too many fields go to `bronze.SET_ASIDE_RECORDS`, and both counts are logged.
+    """
     warehouse = ScratchWarehouse(spark)
     uploads = read_table(spark, data_dir, FEED_FILES)
     bronze.extract_uploads(warehouse, uploads, *dates_of(uploads))

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from batchstar.operators import skew
 from batchstar.session import session_builder
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import as_on_a_cluster, write_tables
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -68,16 +67,6 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture
-def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make a few rows take the paths that large data takes: many tasks, shuffle joins, hot keys."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+    with as_on_a_cluster(spark):
+        yield

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from batchstar import schemas
+from batchstar.operators import skew
 from batchstar.schemas import Table
 from batchstar.sources.warehouse import Warehouse
 from batchstar.sql_twins import twin
@@ -129,7 +131,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             )
 
 
-def assert_matches_twin(actual: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_twin(actual: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     assert_same(actual, run_sql(data_dir, twin(name)))
 
 
@@ -142,6 +144,25 @@ def write_csv(path: Path, records: Iterable[Mapping]) -> str:
     return str(path)
 
 
+@contextmanager
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths that large data takes: many tasks, shuffle joins, hot keys."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "HOT_KEY_ROWS", 5)
+            patch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Outage(Exception):
     """The made-up failure of a `FailingWarehouse`."""
 

@@ -28,7 +28,7 @@ def test_from_a_feed_to_reports_and_back(spark, tmp_path, capsys):
         run("generate", feed.format(date=day), "--date", "2025-01-10", "--records", records)
     run("setup")
     assert "facts: 30 rows" in run("run", "2025-01-10", "--feed", feed)
-    assert run("bronze", "2025-01-11", "--feed", feed, "--single-line") == "bronze: 50 rows\n"
+    assert run("bronze", "2025-01-11", "--feed", feed) == "bronze: 50 rows\n"
     assert run("silver", "2025-01-11") == "silver: 50 rows\n"
     assert run("quarantine", "2025-01-11") == "quarantine: 0 rows\n"
     assert "patient_versions: 20 rows" in run("gold", "2025-01-11")

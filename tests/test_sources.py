@@ -9,7 +9,7 @@ from batchstar.plans.bronze import SET_ASIDE_RECORDS, extract_uploads
 from batchstar.plans.queries import feed_extract
 from batchstar.quality.queries import feed_header_drift
 from batchstar.schemas import FEED_FIELDS, FEED_FILES
-from batchstar.sources import synthetic
+from batchstar.sources import feed, synthetic
 from batchstar.sources.feed import read_feeds, write_feed
 from batchstar.sources.folder import read_table
 from tests import plain
@@ -18,22 +18,28 @@ from tests.support import day, frame, in_order, rows_of, stay, table_rows
 REQUIRED = "patient_id,admission_date,discharge_date"
 
 
-def read_files(spark, folder, *contents, multiline=True):
+@pytest.fixture(params=["small", "large"])
+def any_file_size(request, monkeypatch):
+    """Runs a test as it is, and again with every file counting as large enough to split."""
+    if request.param == "large":
+        monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 0)
+
+
+def read_files(spark, folder, *contents):
     for number, content in enumerate(contents):
         (folder / f"{number}.csv").write_bytes(content.encode())
-    return read_feeds(spark, {day(10): str(folder)}, multiline)
+    return read_feeds(spark, {day(10): str(folder)})
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_the_header_locates_the_fields(spark, tmp_path, multiline):
+def test_the_header_locates_the_fields(spark, tmp_path, any_file_size):
     header = f"\ufeffage,ward,patient_name,{REQUIRED}\r\n"
     content = header + '41.5,x," A, ""B"" \\",1,2025-01-01,soon\r\n\r\nNA,y\r\n'
-    records = read_files(spark, tmp_path, content, multiline=multiline)
+    records = read_files(spark, tmp_path, content)
     assert rows_of(records) == in_order((*row, day(10)) for row in plain.feed_records(content))
     assert rows_of(records, "patient_name", "age") == [(' A, "B" \\', 42), (None, None)]
 
 
-def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path):
+def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path, any_file_size):
     names = ["two\nlines", "cr\r\nlf", "lone\rcr", "\r", '"', '""', '\\"', " ", "\0", "#"]
     names.append("a long note " * 100_000)
     records = [stay(number, patient_name=name) for number, name in enumerate(names)]
@@ -43,10 +49,9 @@ def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path):
     assert rows_of(found, "patient_id", "patient_name") == list(enumerate(names))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("content", ["", f"{REQUIRED}\n"])
-def test_an_empty_feed_has_no_records(spark, tmp_path, content, multiline):
-    assert rows_of(read_files(spark, tmp_path, content, multiline=multiline)) == []
+def test_an_empty_feed_has_no_records(spark, tmp_path, content, any_file_size):
+    assert rows_of(read_files(spark, tmp_path, content)) == []
 
 
 @pytest.mark.parametrize(
@@ -57,11 +62,27 @@ def test_an_empty_feed_has_no_records(spark, tmp_path, content, multiline):
         ([f"{REQUIRED}\n1,,\n".replace(",", ";")], "lacks patient_id, admission_date"),
     ],
 )
-def test_values_that_may_be_in_the_wrong_column_fail_the_read(spark, tmp_path, contents, complaint):
+def test_misplaced_values_fail_the_read(spark, tmp_path, any_file_size, contents, complaint):
     with pytest.raises(Exception, match=complaint):
         read_files(spark, tmp_path, *contents).collect()
 
 
+@pytest.mark.parametrize(
+    "last_line, is_split",
+    [('5" nail,"a, ""b""",0', True), ('5" nail,"two\nlines",0', False), ('"""\n",x,0', False)],
+)
+def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, last_line, is_split):
+    monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(feed, "cluster_for_write", lambda rows: rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    lines = [f"disease,patient_name,{REQUIRED}", *[f"Flu,Ann,{n}" for n in range(500)], last_line]
+    content = "\n".join(lines)
+    records = read_files(session, tmp_path, content)
+    assert rows_of(records, *FEED_FIELDS) == in_order(plain.feed_records(content))
+    assert (records.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_uploads_give_the_records_that_a_csv_reader_finds(spark, data_dir):
     expected = [
         (upload["file_id"], *record, upload["batch_date"])
@@ -108,8 +129,8 @@ def test_header_drift_agrees_with_a_csv_reader(spark, data_dir):
 
 
 def test_the_synthetic_feed_is_plausible_repeatable_and_loadable(spark, tmp_path):
-    feed = synthetic.synthetic_feed(spark, day(10), records=2000, seed=1)
-    records = feed.collect()
+    made_up = synthetic.synthetic_feed(spark, day(10), records=2000, seed=1)
+    records = made_up.collect()
     assert sorted(row.patient_id for row in records) == list(range(1, 2001))
     assert {row.age for row in records} == set(range(20, 81))
     assert {row.hospital for row in records} == set(synthetic.HOSPITALS)
@@ -119,5 +140,5 @@ def test_the_synthetic_feed_is_plausible_repeatable_and_loadable(spark, tmp_path
     assert rows_of(synthetic.synthetic_feed(spark, day(10), 2000, seed=2)) != in_order(records)
 
     path = str(tmp_path / "feed")
-    write_feed(feed, path)
+    write_feed(made_up, path)
     assert rows_of(read_feeds(spark, {day(10): path}), *FEED_FIELDS) == in_order(records)

@@ -2,40 +2,80 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from batchstar.registry import QUERIES
 from batchstar.sql_twins import has_twin
-from tests.support import assert_matches_twin, write_tables
+from tests.support import as_on_a_cluster, assert_matches_twin, write_tables
 
 TWINNED = [name for name in QUERIES if has_twin(name)]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def run_selected(request, spark, data_dir):
+    """Run the queries of a class's selected tests side by side; on few rows each needs one core.
+
+    Each future gives a query's DataFrame and its rows, or raises its error in its own test.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in QUERIES if name in names}
 
 
 @pytest.mark.parametrize("name", TWINNED)
-def test_on_sample_tables(spark, sample_dir, capsys, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_twin(result, name, sample_dir)
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, sample_dir):
+        return run_selected(request, spark, sample_dir)
 
-    result.explain()
-    plan = capsys.readouterr().out
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert unscalable not in plan
+    def test_result(self, runs, sample_dir, name):
+        _, rows = runs[name].result()
+        assert_matches_twin(rows, name, sample_dir)
+
+    def test_final_plan_has_no_cross_join_and_no_python(self, runs, capsys, name):
+        result, _ = runs[name].result()
+        result.explain()
+        plan = capsys.readouterr().out
+        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert unscalable not in plan
 
 
 @pytest.mark.parametrize("name", TWINNED)
-def test_on_awkward_tables_split_as_on_a_cluster(spark, awkward_dir, like_a_cluster, name):
-    assert_matches_twin(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+class TestOnAwkwardTablesSplitAsOnACluster:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, awkward_dir):
+        with as_on_a_cluster(spark):
+            return run_selected(request, spark, awkward_dir)
+
+    def test_result(self, runs, awkward_dir, name):
+        _, rows = runs[name].result()
+        assert_matches_twin(rows, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_twin(name):
-        assert_matches_twin(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def empty_dir(cls, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, empty_dir):
+        return run_selected(request, spark, empty_dir)
+
+    def test_result(self, runs, empty_dir, name):
+        _, rows = runs[name].result()
+        if has_twin(name):
+            assert_matches_twin(rows, name, empty_dir)
+        else:
+            assert rows.num_rows == 0
