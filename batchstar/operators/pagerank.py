@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchstar.operators.skew import salted_join
+from batchstar.operators.skew import join_by_size, join_summary
 from batchstar.runtime import Counted, materialise, materialise_counted
 
 # Convergence can take over a hundred steps. Up to this many edges, about 5 MB, launching a job for
@@ -45,7 +45,7 @@ def _solve_as_arrays(graph: Counted, damping: float, tolerance: float) -> DataFr
 def _solve_by_joins(graph: Counted, damping: float, tolerance: float) -> DataFrame:
     sent = graph.rows.groupBy("source").agg(F.sum("weight").alias("_sent"))
     links = materialise(
-        salted_join(graph.rows, sent, ["source"], max_rows=graph.size).select(
+        join_summary(graph.rows, sent, ["source"]).select(
             F.col("source").alias("node"),
             "target",
             (damping * F.col("weight") / F.col("_sent")).alias("_share"),
@@ -56,7 +56,7 @@ def _solve_by_joins(graph: Counted, damping: float, tolerance: float) -> DataFra
 
     moved = np.inf
     while moved >= tolerance:
-        flows = salted_join(links, scores, ["node"], max_rows=graph.size).select(
+        flows = join_by_size(links, scores, size, ["node"]).select(
             F.col("target").alias("node"), (F.col("score") * F.col("_share")).alias("_inflow")
         )
         step = materialise(
