@@ -55,6 +55,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(resolved)
 
 
+def holds_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether data files lie in the folder itself, and not only in partition folders below it."""
+    file_system, resolved = _resolve(spark, folder)
+    files = file_system.listFiles(resolved, False)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, resolved = _resolve(spark, path)
     file_system.mkdirs(resolved)

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from batchstar.operators.batches import cluster_for_write
 from batchstar.runtime import concurrently
 from batchstar.schemas import Table, ddl
-from batchstar.sources.folder import is_file, is_folder, make_folder, qualified, table_path
+from batchstar.sources.folder import (
+    holds_data_files,
+    is_file,
+    is_folder,
+    make_folder,
+    qualified,
+    table_path,
+)
 
 # With this table option an overwrite touches only the partitions it writes to, and swaps them in
 # when the job commits. A write that fails before that leaves the old rows in place.
@@ -26,6 +33,8 @@ _OVERWRITE_MODE = "'partitionOverwriteMode' = 'dynamic'"
 # Every task writes a file per partition it meets. Beyond this many, a shuffle is the lesser evil.
 _FEW_PARTITIONS = 8
 
+_REMEDY = "take its rows over into a new warehouse"
+
 
 class LayoutError(RuntimeError):
     """A table is not stored where or how it is declared, so writing to it would do harm."""
@@ -178,8 +187,10 @@ class Warehouse:
     def _create(self, table: Table) -> None:
         location = table_path(self.root, table)
         if is_file(self.spark, location):
-            raise LayoutError(f"{location} is one file; take its rows over into a new warehouse")
-        has_files = is_folder(self.spark, location)
+            raise LayoutError(f"{location} is one file; {_REMEDY}")
+        has_partitions = table.partition_by and is_folder(self.spark, location)
+        if has_partitions and holds_data_files(self.spark, location):
+            raise LayoutError(f"{location} is not partitioned as declared; {_REMEDY}")
         # Queries and streams that go by path should find an empty table, not a missing one.
         make_folder(self.spark, location)
         self.spark.sql(
@@ -198,16 +209,14 @@ class Warehouse:
                 f"ALTER COLUMN `{table.load_time}` SET DEFAULT localtimestamp()"
             )
         # Without a metastore each session starts with an empty catalog, but the files are there.
-        if table.partition_by and has_files:
+        if has_partitions:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def _upgrade(self, table: Table) -> None:
         name = self.name(table)
         stored = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
         if stored.get("partition_columns", [None]) != [table.partition_by]:
-            raise LayoutError(
-                f"{name} is not partitioned as declared; take its rows over into a new warehouse"
-            )
+            raise LayoutError(f"{name} is not partitioned as declared; {_REMEDY}")
         locations = (stored["location"], unquote(stored["location"]))
         if table_path(self.root, table) not in [qualified(self.spark, path) for path in locations]:
             raise LayoutError(f"{name} belongs to another warehouse; choose another prefix")

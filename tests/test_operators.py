@@ -52,6 +52,16 @@ def test_identical_rows_are_numbered_by_several_tasks(spark, like_a_cluster):
     assert largest_share(numbered) <= 0.5
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, like_a_cluster):
+    never_the_same = F.expr("java_method('java.lang.Math', 'random')")
+    rows = spark.range(200, numPartitions=4).withColumn("draw", never_the_same)
+    numbered = number_rows(rows, ["draw"], "n").rows
+    before = rows_of(numbered)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(numbered.where("n > 0")) == before
+
+
 def test_assigned_ids_are_unique_and_independent_of_partitioning(spark, like_a_cluster):
     def digest(partitions):
         rows = assign_ids(spark.range(200_000, numPartitions=partitions), ["id"], "n", after=2**62)

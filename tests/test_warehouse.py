@@ -113,6 +113,11 @@ def test_tables_that_are_stored_differently_are_refused(spark, warehouse, tmp_pa
         Warehouse(spark, sample_dir, "sample_").ensure(DIM_HOSPITAL)
 
 
+def test_loose_files_are_not_mistaken_for_an_empty_partitioned_table(spark, awkward_dir):
+    with pytest.raises(LayoutError, match="not partitioned as declared"):
+        Warehouse(spark, awkward_dir, "loose_").ensure(PATIENT_RAW)
+
+
 def test_a_borrowed_table_cannot_be_written(spark, awkward_dir):
     warehouse = ScratchWarehouse.of(spark, awkward_dir, borrow=[DIM_HOSPITAL])
     warehouse.ensure(DIM_HOSPITAL)
