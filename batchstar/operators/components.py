@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.skew import join_by_size, join_summary
-from batchstar.runtime import Counted, materialise, materialise_counted
+from batchstar.runtime import Counted, materialise, materialise_counted, stored_counted
 
 
 def link_sharing(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -33,11 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its best-ranked neighbour, nodes of equal name merge, and the edges between them vanish. The
     graph shrinks by a constant share per pass, so even a long chain takes logarithmically many.
     """
-    graph = materialise_counted(edges.where(F.col("a") != F.col("b")))
+    graph = stored_counted(edges.where(F.col("a") != F.col("b")))
     renamings: list[Counted] = []
     while graph.size or not renamings:
         renamings.append(materialise_counted(_adopt_names(graph.rows, seed=len(renamings))))
-        graph = materialise_counted(_merge_namesakes(graph.rows, renamings[-1]))
+        graph = stored_counted(_merge_namesakes(graph.rows, renamings[-1]))
 
     # Following the renamings from the last back to the first keeps all joins but one small.
     named, size = renamings.pop()

@@ -51,6 +51,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """Like `materialise`, but as Parquet, which is far smaller and quicker for many narrow rows.
+
+    It also suits loops. A checkpoint inherits its plan's size estimate, which joins multiply, so
+    that after a dozen passes Spark spends its time on numbers with millions of digits.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise `rows` and work out some aggregates over all of them in the same pass."""
     seen = Observation()
@@ -64,6 +75,12 @@ def materialise_counted(rows: DataFrame) -> Counted:
     return Counted(stored, measured["size"])
 
 
+def stored_counted(rows: DataFrame) -> Counted:
+    """Store `rows` and count them in the same pass."""
+    seen = Observation()
+    return Counted(stored(rows.observe(seen, F.count("*").alias("size"))), seen.get["size"])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
