@@ -2,69 +2,69 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.skew import join_by_size, join_summary
-from batchstar.runtime import Counted, materialise, materialise_counted
+from batchstar.runtime import materialise, materialise_counted, stored, stored_measured
 
-# Convergence can take over a hundred steps. Up to this many edges, about 5 MB, launching a job for
-# each step costs thousands of times more than the step's arithmetic.
-SMALL_GRAPH_EDGES = 200_000
+_STEPS_PER_JOB = 8
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The `score` of each `node` of the graph `source` -> `target` with positive `weight`s.
 
     A node passes its score on in proportion to the weights; one without outgoing edges spreads it
-    over all nodes. Scores sum to 1 and are iterated until together they move less than
-    `tolerance`. The edges are counted first: a small graph is solved as arrays, any other by joins.
-    """
-    graph = materialise_counted(edges.select("source", "target", F.col("weight").cast("double")))
-    solve = _solve_as_arrays if graph.size <= SMALL_GRAPH_EDGES else _solve_by_joins
-    return solve(graph, damping, tolerance)
-
+    over all nodes. Scores sum to 1, and are iterated until several steps together move them by
+    less than `tolerance`.
 
-def _solve_as_arrays(graph: Counted, damping: float, tolerance: float) -> DataFrame:
-    source, target, weight = (column.to_numpy() for column in graph.rows.toArrow().columns)
-    nodes, index = np.unique(np.concatenate([source, target]), return_inverse=True)
-    source, target = np.split(index, 2)
-    share = damping * weight / np.bincount(source, weight)[source]
+    A step is one join and one sum per node. It needs no total over all nodes, so several steps run
+    as one job: the score that is to be spread takes a detour through a relay node instead, which
+    scales all other scores alike.
+    """
+    graph = materialise(edges.select("source", "target", F.col("weight").cast("double")))
+    ends = graph.select("source", "weight").union(graph.select("target", F.lit(0.0)))
+    nodes, size = materialise_counted(ends.groupBy("source").agg(F.sum("weight").alias("sent")))
+    if not size:
+        return nodes.toDF("node", "score")
+    links = materialise(_links(graph, nodes, size))
 
-    score = np.zeros(len(nodes))
-    moved = np.inf
-    while len(nodes) and moved >= tolerance:
-        inflow = np.bincount(target, score[source] * share, minlength=len(nodes))
-        score, before = inflow + (1 - inflow.sum()) / len(nodes), score
-        moved = np.abs(score - before).sum()
-    return graph.rows.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
+    is_relay = F.isnull("node.id")
+    start = F.when(is_relay, 0.0).otherwise(1 / size)
+    inflow = F.sum(F.col("score") * F.col("share"))
+    scores = links.select("node", start.alias("score")).distinct()
+    for _ in range(math.ceil(math.log(tolerance / 2, max(damping, 0.5)) / _STEPS_PER_JOB) + 1):
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(_STEPS_PER_JOB):
+            scores = (
+                join_by_size(links, scores, size + 1, ["node"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(inflow.alias("inflow"))
+                .select("node", (damping * F.col("inflow") + (1 - damping) * start).alias("score"))
+            )
+        compared, found = stored_measured(
+            scores.join(before, "node"),
+            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+            total=F.sum(F.when(~is_relay, F.col("score"))),
+        )
+        scores = compared.drop("before")
+        if found["moved"] < tolerance:
+            score = F.col("score") / found["total"]
+            return scores.where(~is_relay).select("node.id", score).toDF("node", "score")
+    raise ArithmeticError(f"rounding keeps the scores from settling to within {tolerance}")
 
 
-def _solve_by_joins(graph: Counted, damping: float, tolerance: float) -> DataFrame:
-    sent = graph.rows.groupBy("source").agg(F.sum("weight").alias("_sent"))
-    links = materialise(
-        join_summary(graph.rows, sent, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("_sent")).alias("_share"),
-        )
+def _links(graph: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The `share` of each `node`'s score that goes to a `target`. The relay's id is null."""
+    relay, own = F.lit(None), F.col("source")
+    shares = (
+        join_summary(graph, nodes, ["source"])
+        .select("source", "target", (F.col("weight") / F.col("sent")).alias("share"))
+        .union(nodes.select(own, relay, (F.col("sent") == 0).cast("double")))
+        .union(nodes.select(relay, own, F.lit(1 / size)))
     )
-    nodes = graph.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    scores, size = materialise_counted(nodes.withColumn("score", F.lit(0.0)))
-
-    moved = np.inf
-    while moved >= tolerance:
-        flows = join_by_size(links, scores, size, ["node"]).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("_share")).alias("_inflow")
-        )
-        step = materialise(
-            flows.unionByName(scores.withColumn("_inflow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("_inflow").alias("_inflow"), F.sum("score").alias("_before"))
-        )
-        score = F.col("_inflow") + (1 - step.agg(F.sum("_inflow")).first()[0]) / size
-        moved = step.agg(F.sum(F.abs(score - F.col("_before")))).first()[0]
-        scores = step.select("node", score.alias("score"))
-    return scores
+    # Unlike bare values, structs are equal if both hold null.
+    source, target = (F.struct(F.col(end).alias("id")) for end in ("source", "target"))
+    return shares.select(source.alias("node"), target.alias("target"), "share")

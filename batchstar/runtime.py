@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from batchstar.sources.folder import hadoop_path
+
 T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
@@ -27,14 +28,18 @@ class Counted(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor can reach and which outlives them.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a new folder under
+    `spark.sql.warehouse.dir`, which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="batchstar-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{uuid.uuid4().hex}"
+        file_system, made = hadoop_path(spark, folder)
+        file_system.mkdirs(made)
+        file_system.deleteOnExit(made)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -64,21 +69,32 @@ def stored(rows: DataFrame, purpose: str = "table") -> DataFrame:
 
 def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise `rows` and work out some aggregates over all of them in the same pass."""
-    seen = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialise(rows.observe(seen, *named)), seen.get
+    return _measured(materialise, rows, aggregates)
+
+
+def stored_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `rows` and work out some aggregates over all of them in the same pass."""
+    return _measured(stored, rows, aggregates)
 
 
 def materialise_counted(rows: DataFrame) -> Counted:
     """Materialise `rows` and count them in the same pass."""
-    stored, measured = materialise_measured(rows, size=F.count("*"))
-    return Counted(stored, measured["size"])
+    kept, measured = materialise_measured(rows, size=F.count("*"))
+    return Counted(kept, measured["size"])
 
 
 def stored_counted(rows: DataFrame) -> Counted:
     """Store `rows` and count them in the same pass."""
+    kept, measured = stored_measured(rows, size=F.count("*"))
+    return Counted(kept, measured["size"])
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     seen = Observation()
-    return Counted(stored(rows.observe(seen, F.count("*").alias("size"))), seen.get["size"])
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return keep(rows.observe(seen, *named)), seen.get
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -6,10 +6,24 @@ so whatever reads a data folder also reads a live warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchstar.schemas import Table, ddl
 
+_SOURCE_FILE = "xxhash64(_metadata.file_path) AS source_file"
+
+
+class TableStream(NamedTuple):
+    """A table's rows as they arrive, each with a number for its `source_file`."""
+
+    rows: DataFrame
+    list_files: Callable[[], DataFrame]
+    """Gives the `source_file` of every file that the table holds at that moment."""
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
@@ -27,7 +41,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, max_files_per_trigger: int = 10_000
-) -> DataFrame:
+) -> TableStream:
     """Follow a table as a stream of the files that it holds and that are added to it."""
     path = table_path(data_dir, table)
     if is_file(spark, path):
@@ -36,28 +50,35 @@ def stream_table(
     # Spark puts a partition column last, also if its first folder appears after the stream began.
     columns = dict(sorted(table.columns.items(), key=lambda item: item[0] == table.partition_by))
     reader = spark.readStream.schema(ddl(columns)).options(maxFilesPerTrigger=max_files_per_trigger)
-    return reader.parquet(path).selectExpr(*table.columns)
+    # A rerun may replace a file before it is read. Its successor arrives like any new file.
+    rows = reader.options(ignoreMissingFiles=True).parquet(path)
+
+    def list_files() -> DataFrame:
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(_SOURCE_FILE)
+
+    return TableStream(rows.selectExpr(*table.columns, _SOURCE_FILE), list_files)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, as Spark's readers understand it, also if it was given as relative."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     return file_system.isFile(resolved)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     return file_system.isDirectory(resolved)
 
 
 def holds_data_files(spark: SparkSession, folder: str) -> bool:
     """Whether data files lie in the folder itself, and not only in partition folders below it."""
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = hadoop_path(spark, folder)
     files = file_system.listFiles(resolved, False)
     while files.hasNext():
         if not files.next().getPath().getName().startswith(("_", ".")):
@@ -66,11 +87,26 @@ def holds_data_files(spark: SparkSession, folder: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     file_system.mkdirs(resolved)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, or '' if there is none."""
+    file_system, resolved = hadoop_path(spark, path)
+    if not file_system.isFile(resolved):
+        return ""
+    with closing(file_system.open(resolved)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.create(resolved, True)) as file:
+        file.write(text.encode())
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """Hadoop's view of a path, which covers every kind of storage that Spark can read."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -137,12 +137,12 @@ def solved_pagerank(edges, damping=0.85):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 1 - damping) / len(nodes))))
 
 
-def test_pagerank_by_joins_solves_the_linear_system(spark, monkeypatch):
-    monkeypatch.setattr(pagerank, "SMALL_GRAPH_EDGES", 0)
+def test_pagerank_solves_the_linear_system(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 3, 5), (2**62, 1, 2)]
+    edges += [(1, 4, 1), (4, 5, 1), (5, 4, 1)]
     graph = frame(spark, dict.fromkeys(["source", "target", "weight"], "bigint"), edges)
-    scores = pagerank.pagerank(graph, damping=0.3, tolerance=1e-6)
-    assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(edges, 0.3), abs=1e-6)
+    scores = pagerank.pagerank(graph)
+    assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(edges), abs=1e-10)
 
 
 def test_hospital_rank_solves_the_linear_system(spark, data_dir):
