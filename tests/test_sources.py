@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from batchstar.operators.batches import dates_of
@@ -9,20 +11,23 @@ from batchstar.plans.bronze import SET_ASIDE_RECORDS, extract_uploads
 from batchstar.plans.queries import feed_extract
 from batchstar.quality.queries import feed_header_drift
 from batchstar.schemas import FEED_FIELDS, FEED_FILES
-from batchstar.sources import feed, synthetic
-from batchstar.sources.feed import read_feeds, write_feed
+from batchstar.sources import synthetic
+from batchstar.sources.csv_files import read_csv_records
+from batchstar.sources.feed import DETECT, FeedError, read_feeds, write_feed
 from batchstar.sources.folder import read_table
+from batchstar.sources.uploads import read_uploads
 from tests import plain
 from tests.support import day, frame, in_order, rows_of, stay, table_rows
 
 REQUIRED = "patient_id,admission_date,discharge_date"
 
 
-@pytest.fixture(params=["small", "large"])
-def any_file_size(request, monkeypatch):
-    """Runs a test as it is, and again with every file counting as large enough to split."""
-    if request.param == "large":
-        monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 0)
+@pytest.fixture(params=[2**27, 16], ids=["whole files", "tiny splits"])
+def session(request, spark):
+    """A session that reads small files in one piece, or in splits shorter than a line."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    return own
 
 
 def read_files(spark, folder, *contents):
@@ -31,15 +36,15 @@ def read_files(spark, folder, *contents):
     return read_feeds(spark, {day(10): str(folder)})
 
 
-def test_the_header_locates_the_fields(spark, tmp_path, any_file_size):
+def test_the_header_locates_the_fields(session, tmp_path):
     header = f"\ufeffage,ward,patient_name,{REQUIRED}\r\n"
     content = header + '41.5,x," A, ""B"" \\",1,2025-01-01,soon\r\n\r\nNA,y\r\n'
-    records = read_files(spark, tmp_path, content)
+    records = read_files(session, tmp_path, content)
     assert rows_of(records) == in_order((*row, day(10)) for row in plain.feed_records(content))
     assert rows_of(records, "patient_name", "age") == [(' A, "B" \\', 42), (None, None)]
 
 
-def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path, any_file_size):
+def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path):
     names = ["two\nlines", "cr\r\nlf", "lone\rcr", "\r", '"', '""', '\\"', " ", "\0", "#"]
     names.append("a long note " * 100_000)
     records = [stay(number, patient_name=name) for number, name in enumerate(names)]
@@ -50,8 +55,8 @@ def test_any_text_survives_being_written_and_read_as_a_feed(spark, tmp_path, any
 
 
 @pytest.mark.parametrize("content", ["", f"{REQUIRED}\n"])
-def test_an_empty_feed_has_no_records(spark, tmp_path, content, any_file_size):
-    assert rows_of(read_files(spark, tmp_path, content)) == []
+def test_an_empty_feed_has_no_records(session, tmp_path, content):
+    assert rows_of(read_files(session, tmp_path, content)) == []
 
 
 @pytest.mark.parametrize(
@@ -60,27 +65,67 @@ def test_an_empty_feed_has_no_records(spark, tmp_path, content, any_file_size):
         ([f"patient_name,{REQUIRED}\nBo,1,,\nDoe, Ann,2,,\n"], "too many fields"),
         ([f"age,{REQUIRED}\n40,1,,\n", f"{REQUIRED},age\n2,,,41\n"], "CSV header"),
         ([f"{REQUIRED}\n1,,\n".replace(",", ";")], "lacks patient_id, admission_date"),
+        ([f'{REQUIRED}\n1,"cut off\n2,,\n'], "never closed"),
     ],
 )
-def test_misplaced_values_fail_the_read(spark, tmp_path, any_file_size, contents, complaint):
-    with pytest.raises(Exception, match=complaint):
-        read_files(spark, tmp_path, *contents).collect()
+def test_misplaced_values_fail_the_read(session, tmp_path, contents, complaint):
+    with pytest.raises(FeedError, match=complaint):
+        read_files(session, tmp_path, *contents)
 
 
 @pytest.mark.parametrize(
-    "last_line, is_split",
-    [('5" nail,"a, ""b""",0', True), ('5" nail,"two\nlines",0', False), ('"""\n",x,0', False)],
+    "lines",
+    [
+        "\n1,,,Ann,5\r\n2,,,Bo,6\r\n",
+        "\r\n1,,,Ann,5\n2,,,Bo,6\n",
+        "\n1,,,Ann,5\n   \n2,,,Bo,6",
+        "\n1,,,lone\rcr,5\n2,,,Bo,6\n",
+        '\n1,,,5" nail,5\n\n2,,,"""\r\n\n3,,,""",6\n',
+    ],
 )
-def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, last_line, is_split):
-    monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(feed, "cluster_for_write", lambda rows: rows)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    lines = [f"disease,patient_name,{REQUIRED}", *[f"Flu,Ann,{n}" for n in range(500)], last_line]
-    content = "\n".join(lines)
+def test_files_and_uploads_share_one_grammar(session, tmp_path, lines):
+    content = f"\r\n\n{REQUIRED},patient_name,treatment_cost{lines}"
+    uploaded, _ = read_uploads(frame(session, FEED_FILES, [{"file_id": 1, "content": content}]))
     records = read_files(session, tmp_path, content)
-    assert rows_of(records, *FEED_FIELDS) == in_order(plain.feed_records(content))
-    assert (records.rdd.getNumPartitions() > 1) == is_split
+    assert rows_of(records, *FEED_FIELDS) == rows_of(uploaded, *FEED_FIELDS)
+    assert rows_of(records, "treatment_cost")[:2] == [(5,), (6,)]
+
+
+def test_many_tasks_read_a_file_with_quoted_line_breaks(spark, tmp_path):
+    draw = random.Random(1)
+
+    def field():
+        quoted = "".join(draw.choices(['""', "\n", "\r\n", ",", "text"], k=draw.randrange(9) ** 2))
+        return draw.choice([f'"{quoted}"', f'"{quoted}" and 5"', "plain", '5" nail'])
+
+    records = [",".join(field() for _ in range(draw.randint(1, 3))) for _ in range(150)]
+    (tmp_path / "feed.csv").write_bytes(("\n" * 150 + "\r\n".join(records)).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 60)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    found = read_csv_records(session, [str(tmp_path)])
+    expected = [(record, number == 0, False) for number, record in enumerate(records)]
+    assert rows_of(found, "record", "is_header", "is_unclosed") == in_order(expected)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+@pytest.mark.parametrize(
+    "dates, asked, reading, expected",
+    [
+        ("02/01/2025,03/01/2025", "dd/MM/yyyy", ("dd/MM/yyyy", 0), (day(2), day(3))),
+        ("02/01/2025,13/01/2025", DETECT, ("dd/MM/yyyy", 0), (day(2), day(13))),
+        ("01/02/2025,NA", DETECT, ("MM/dd/yyyy", 0), (day(2), None)),
+        ("02.01.2025,3.1.2025", "dd.MM.yyyy", ("dd.MM.yyyy", 1), (day(2), None)),
+        ("20250102,2025-01-03", DETECT, ("yyyy-MM-dd", 1), (None, day(3))),
+        ("2025-01-02 24:00:00,soon", DETECT, ("yyyy-MM-dd", 2), (None, None)),
+    ],
+)
+def test_dates_are_read_in_one_format(spark, tmp_path, dates, asked, reading, expected):
+    (tmp_path / "feed.csv").write_text(f"{REQUIRED}\n1,{dates}")
+    told = {}
+    records = read_feeds(spark, {day(10): str(tmp_path)}, asked, told.__setitem__)
+    assert rows_of(records, "admission_date", "discharge_date") == [expected]
+    assert told == {day(10): reading}
 
 
 def test_uploads_give_the_records_that_a_csv_reader_finds(spark, data_dir):
