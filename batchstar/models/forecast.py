@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +13,31 @@ _CREDIBLE_ADMISSIONS = 2000
 
 
 def forecast_admissions(
-    admissions: DataFrame, cutoff: Column, horizon_days: int = 28, history_weeks: int = 16
+    admissions: DataFrame, cutoff: Column, horizon_days: int = 28, half_life_weeks: float = 6
 ) -> DataFrame:
     """`predicted` and `actual` admissions per hospital for each day of the horizon after `cutoff`.
 
-    `admissions` is `stays.daily_admissions`. Only days up to the cutoff are learned from, so with a
-    cutoff in the past this is a backtest. A prediction is the hospital's mean over the last
-    `history_weeks`, continued along its least-squares trend, times the network's weekday factor.
-    Small hospitals are too noisy for a trend of their own and lean on that of the network.
+    `admissions` is `stays.daily_admissions`. All days up to the cutoff are learned from, and none
+    after it, so with a cutoff in the past this is a backtest. A week's weight halves with every
+    `half_life_weeks` of age. A prediction is the hospital's weighted mean, continued along its
+    least-squares trend, times the network's weekday factor. Small hospitals are too noisy for a
+    trend of their own and lean on that of the network.
     """
     days = materialise(admissions.withColumn("day", F.date_diff("admission_date", cutoff)))
     past = days.where(F.col("day") <= 0)
     first_day = past.agg(F.coalesce(F.min("day"), F.lit(0))).first()[0]
-    weeks = max(1, min(history_weeks, (1 - first_day) // 7))
 
-    # Time is measured in weeks from the middle of the history. Each day counts at the middle of
-    # its week, so the weekday pattern cannot tilt the trend, and days without rows count as zero.
-    week = F.ceil(F.col("day") / 7) + (weeks - 1) / 2
-    week_variance = (weeks**2 - 1) / 12
-    recent = F.when(F.col("day") > -7 * weeks, F.col("admissions")).otherwise(0)
+    # Each day counts at the middle of its week, so the weekday pattern cannot tilt the trend. Days
+    # without rows count as zero, so the weights are summed over the calendar.
+    decay = 0.5 ** (1 / half_life_weeks)
+    ages = np.arange(1 - first_day) // 7
+    weeks = float(np.sum(decay**ages)) / 7
+    mean_age = float(np.average(ages, weights=decay**ages))
+    week_variance = float(np.average((ages - mean_age) ** 2, weights=decay**ages))
+
+    age = F.floor(-F.col("day") / 7)
+    week = mean_age - age
+    recent = F.col("admissions") * F.pow(decay, age)
     volume, moment = F.sum(recent), F.sum(recent * week)
 
     network_tilt = past.agg(F.coalesce(F.try_divide(moment, volume), F.lit(0.0))).scalar()
@@ -38,7 +45,7 @@ def forecast_admissions(
         F.col("volume") + _CREDIBLE_ADMISSIONS
     )
     weekly_growth = tilt / week_variance if week_variance else F.lit(0.0)
-    weeks_ahead = (F.col("day") + 3) / 7 + (weeks - 1) / 2
+    weeks_ahead = (F.col("day") + 3) / 7 + mean_age
     trend = F.greatest(F.lit(0.0), 1 + weekly_growth * weeks_ahead)
 
     weekday = F.pmod("day", F.lit(7))

@@ -87,6 +87,8 @@ def test_every_awkward_stay_gets_a_risk(spark, awkward_dir, train_after_days):
 def test_the_forecast_beats_last_years_mean(spark, large_dir):
     forecast = as_pandas(queries.admission_forecast(spark, large_dir))
     cutoff = forecast.forecast_date.min() - timedelta(days=1)
+    newest = run_sql(large_dir, "SELECT max(batch_date) FROM fact_treatment")
+    assert rows_of(newest) == [(cutoff + timedelta(days=56),)]
     days = run_sql(large_dir, twin("daily_admissions")).to_pandas()
     past = days[days.admission_date <= cutoff]
     assert forecast.hospital_sk.value_counts().to_dict() == dict.fromkeys(past.hospital_sk, 28)
@@ -105,11 +107,13 @@ def test_the_forecast_continues_a_weekly_pattern_whatever_comes_after_the_cutoff
         return 1000 if day(number).weekday() < 5 else 400
 
     history = [(1, day(n), usual(n) if n <= 0 else 5) for n in range(-200, 29)]
+    history += [(2, day(n), usual(n) // 10) for n in range(-160, -146)]
     layout = {"hospital_sk": "bigint", "admission_date": "date", "admissions": "bigint"}
-    admissions = frame(spark, layout, [*history, (2, day(-400), 1), (3, day(1), 1)])
+    admissions = frame(spark, layout, [*history, (3, day(1), 1)])
     forecast = forecast_admissions(admissions, F.lit(day(0)))
     busy = [(1, day(n), 5, pytest.approx(usual(n), rel=0.01)) for n in range(1, 29)]
-    assert rows_of(forecast) == busy + [(2, day(n), 0, 0.0) for n in range(1, 29)]
+    quiet = [(2, day(n), 0, pytest.approx(usual(n) / 600, rel=0.1)) for n in range(1, 29)]
+    assert rows_of(forecast) == busy + quiet
 
 
 def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, sample_dir):
