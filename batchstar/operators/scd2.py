@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchstar.operators.dedup import first_per_key
+from batchstar.operators.intervals import latest_end_before
 from batchstar.operators.numbering import number_rows
-from batchstar.operators.skew import broadcast_if_small, hot_keys, join_summary, salted_join
+from batchstar.operators.skew import hot_keys, join_summary, salted_join
 from batchstar.runtime import materialise, materialise_measured
 
 OPEN_END = date(9999, 12, 31)
@@ -73,17 +74,18 @@ def apply_snapshots(
     current version gets a new one. New keys follow `last_key` by date, then entity. Entities
     absent from a snapshot are left alone.
 
-    The dimension meets the snapshots in a single join; all later steps work on what they touch.
+    The dimension meets the snapshots in a single join, whose result is checkpointed: the changes
+    stay the same once they are stored. Further columns of `current` stay, and are null in new rows.
     """
     runs = _state_runs(snapshots, spec, as_of)
     is_current = F.col("is_current")
-    touched, measured = materialise_measured(
+    met, measured = materialise_measured(
         _confront(current, runs.where("_first"), spec, last_key), ended=F.count_if(~is_current)
     )
     continued = (
-        touched.where("_matches")
+        met.where("_matches")
         .groupBy(spec.entity)
-        .agg(*[F.max(name).alias(name) for name in (spec.key, "_from", "_until")])
+        .agg(F.max(spec.key).alias(spec.key), F.max("_from").alias("valid_from"))
     )
     openings = (
         runs.join(continued.select(spec.entity, spec.key), spec.entity, "left")
@@ -92,15 +94,13 @@ def apply_snapshots(
     )
     new, opened = number_rows(openings, ["valid_from", spec.entity], spec.key, last_key)
 
-    identity = [spec.key, spec.entity]
-    ended = touched.where(~is_current).select(*spec.columns)
-    ended_keys = broadcast_if_small(ended.select(*identity), measured["ended"])
-    versions = _as_versions(new, spec)
-    spans = new.withColumnRenamed("valid_from", "_from").select(*continued.columns).union(continued)
+    earlier = met.drop("_from", "_until", "_matches")
+    versions = earlier.unionByName(_as_versions(new, spec), allowMissingColumns=True)
+    starts = new.select(*continued.columns).union(continued).withColumnRenamed("valid_from", as_of)
     return Changes(
-        closed=ended.unionByName(versions.where(~is_current)),
-        current=current.join(ended_keys, identity, "anti").unionByName(versions.where(is_current)),
-        keyed_snapshots=_with_run_key(snapshots, spans, spec, as_of),
+        closed=versions.where(~is_current),
+        current=versions.where(is_current),
+        keyed_snapshots=_with_run_key(snapshots, starts, spec, as_of),
         opened=opened,
         ended=measured["ended"],
     )
@@ -111,10 +111,12 @@ def revise_history(
 ) -> DataFrame:
     """The versions that the snapshots imply, as a replacement for `versions`.
 
-    A version that starts on the same day as before keeps its key, so that facts stay bound to it.
+    A version that starts on the same day as before keeps its key, so that facts stay bound to it,
+    and any further columns.
     """
     start = ["valid_from", spec.entity]
-    keys = versions.groupBy(*start).agg(F.max(spec.key).alias(spec.key))
+    keys = versions.drop(*spec.tracked, "valid_to", "is_current")
+    keys = first_per_key(keys, start, [F.desc(spec.key)])
     runs = materialise(_state_runs(snapshots, spec, as_of).join(keys, start, "left"))
     new = number_rows(runs.where(F.isnull(spec.key)), start, spec.key, last_key).rows
     return _as_versions(runs.where(F.isnotnull(spec.key)).unionByName(new), spec)
@@ -144,15 +146,17 @@ def _state_runs(snapshots: DataFrame, spec: Versioning, as_of: str) -> DataFrame
 
 def _as_versions(keyed_runs: DataFrame, spec: Versioning) -> DataFrame:
     """Turn state runs that have been given keys into dimension rows."""
-    return keyed_runs.withColumns(
+    versions = keyed_runs.withColumns(
         {"valid_to": F.coalesce("_until", F.lit(OPEN_END)), "is_current": F.isnull("_until")}
-    ).select(*spec.columns)
+    )
+    further = versions.drop(*spec.columns, "_first", "_until").columns
+    return versions.select(*spec.columns, *[f"`{name}`" for name in further])
 
 
 def _confront(
     current: DataFrame, first_runs: DataFrame, spec: Versioning, last_key: int
 ) -> DataFrame:
-    """The current versions of the entities that have a run, ended where they must be.
+    """All current versions, ended where they must be.
 
     A version ends when its entity's first run starts or, if it `_matches` that run, when it ends.
     Keys count up from 1, so a small `last_key` means that no entity can have many versions.
@@ -167,14 +171,20 @@ def _confront(
         "is_current": closed_on.isNull(),
         "_matches": matches,
     }
-    met = salted_join(current, incoming, [spec.entity], max_rows=last_key)
+    met = salted_join(current, incoming, [spec.entity], "left", max_rows=last_key)
     return met.withColumns(updates).drop("_state")
 
 
-def _with_run_key(rows: DataFrame, spans: DataFrame, spec: Versioning, as_of: str) -> DataFrame:
-    day = F.col(as_of)
-    within = (F.col("_from") <= day) & (F.isnull("_until") | (day < F.col("_until")))
-    return rows.join(spans, spec.entity).where(within).drop("_from", "_until")
+def _with_run_key(rows: DataFrame, starts: DataFrame, spec: Versioning, as_of: str) -> DataFrame:
+    """Give each row the key of its entity's latest start, by sorting the two into one timeline."""
+    timeline = Window.partitionBy(spec.entity).orderBy(as_of, F.asc_nulls_first("_is_row"))
+    return (
+        rows.withColumn("_is_row", F.lit(True))
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn(spec.key, F.last(spec.key, ignorenulls=True).over(timeline))
+        .where("_is_row")
+        .drop("_is_row")
+    )
 
 
 def valid_periods(dimension: DataFrame, spec: Versioning, carry: Sequence[str] = ()) -> DataFrame:
@@ -182,22 +192,28 @@ def valid_periods(dimension: DataFrame, spec: Versioning, carry: Sequence[str] =
 
     Where versions overlap, the greatest key wins; empty and inverted intervals cover nothing. The
     result has the entity, `valid_from`, `valid_to`, and the winner's key and `carry` columns.
-    Versions with equal intervals are merged before anything is joined, so an entity's work depends
-    on the calendar and not on how many versions it has.
+    Versions with equal intervals are merged first, so an entity's work depends on the calendar and
+    not on how many versions it has. A period is compared only with its own stretch of intervals
+    that overlap, which in a sound history is a single one.
     """
+    opens_stretch = ~(F.col("_from") < latest_end_before([spec.entity], "_from", "_to"))
+    by_start = Window.partitionBy(spec.entity).orderBy("_from", "_to")
     intervals = (
         dimension.where(F.col("valid_from") < F.col("valid_to"))
         .groupBy(spec.entity, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
         .agg(F.max(F.struct(spec.key, *carry)).alias("_version"))
+        .withColumn("_stretch", opens_stretch)
+        .withColumn("_stretch", F.count_if("_stretch").over(by_start))
     )
-    timeline = Window.partitionBy(spec.entity).orderBy("valid_from")
+    stretch = [spec.entity, "_stretch"]
+    timeline = Window.partitionBy(*stretch).orderBy("valid_from")
     periods = (
-        intervals.select(spec.entity, F.explode(F.array("_from", "_to")).alias("valid_from"))
+        intervals.select(*stretch, F.explode(F.array("_from", "_to")).alias("valid_from"))
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
         .where(F.col("valid_from") < F.col("valid_to"))
     )
     return (
-        periods.join(intervals, spec.entity)
+        periods.join(intervals, stretch)
         .where((F.col("_from") <= F.col("valid_from")) & (F.col("valid_to") <= F.col("_to")))
         .groupBy(spec.entity, "valid_from", "valid_to")
         .agg(F.max("_version").alias("_version"))
@@ -247,6 +263,7 @@ def repair_history(dimension: DataFrame, spec: Versioning) -> tuple[DataFrame, D
     )
     until = F.lead("valid_from").over(timeline)
     survivors = daily.where(F.isnotnull("_change_key")).withColumn("_until", until)
+    survivors = survivors.drop("_change_key", "surviving_key")
 
     start = [spec.entity, "valid_from"]
     successors = daily.select(*start, "surviving_key")

@@ -45,7 +45,7 @@ def backfill_keys(
     New keys start after the greatest stored one, so they cannot collide. Returns the keys handed
     out: usually an empty range, and in any case one whose `stop` is the next free key.
     """
-    stored = warehouse.read(table)
+    stored = warehouse.read_whole(table)
     needs_key = F.isnull(table.key) if only is None else F.isnull(table.key) & only
     greatest = F.coalesce(F.max(table.key), F.lit(0))
     last, missing = stored.agg(greatest, F.count_if(needs_key)).first()
@@ -57,7 +57,8 @@ def backfill_keys(
 
 def backfill_member_keys(warehouse: Warehouse, table: Table, member: str) -> range:
     """Key old rows in member order. A null member can never be looked up, so it needs no key."""
-    return backfill_keys(warehouse, table, [member], only=F.isnotnull(member))
+    ties = [F.asc_nulls_last(name) for name in table.columns if name not in (table.key, member)]
+    return backfill_keys(warehouse, table, [member, *ties], only=F.isnotnull(member))
 
 
 def new_members(dimension: Dimension, stored: DataFrame, silver: DataFrame, after: int) -> Counted:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
@@ -19,6 +20,7 @@ from batchstar.plans.patients import PATIENT_VERSIONS
 from batchstar.plans.summary import upsert_summary
 from batchstar.runtime import materialise_measured
 from batchstar.schemas import DIM_PATIENT, DIMENSION_TABLES, FACT_TREATMENT, Table
+from batchstar.sources.folder import read_small_file, write_small_file
 from batchstar.sources.warehouse import Warehouse
 
 TableReader = Callable[[Table], DataFrame]
@@ -28,12 +30,12 @@ FOREIGN_KEYS = {"patient_sk": DIM_PATIENT} | {
     f"{source}_sk": dimension.table for dimension in DIMENSIONS for source in dimension.sources
 }
 
-_IDS_PER_DAY = 10**11
+_IDS_PER_LOAD = 10**11
 
 
-def with_current_patient_key(silver: DataFrame, read: TableReader) -> DataFrame:
+def with_current_patient_key(silver: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the key of each patient's current version, null if there is none."""
-    current = read(DIM_PATIENT).where("is_current")
+    current = versions.where("is_current")
     return look_up_key(silver, "patient_id", current, "patient_id", "patient_sk", "patient_sk")
 
 
@@ -51,17 +53,24 @@ def is_resolved() -> Column:
     return reduce(and_, map(F.isnotnull, FOREIGN_KEYS))
 
 
-def with_fact_ids(rows: DataFrame, other_facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Give new facts ids above those of all `other_facts`.
+def with_fact_ids(
+    warehouse: Warehouse, rows: DataFrame, replacing: Sequence[date] = ()
+) -> DataFrame:
+    """Give new facts ids from a block that no other fact uses.
 
-    Ids start from a floor that rises with the run date. Earlier loads lie below it, so Parquet
-    statistics rule their files out and the largest table is not scanned for its greatest id.
+    The last block handed out is noted beside the tables before its ids are used, so the largest
+    table is searched for its greatest id only if that note is missing or torn. A load `replacing`
+    just the dates that the last block went to takes it again, and so repeats its ids.
     """
-    epoch = date(1970, 1, 1)
-    floor = (max([epoch, *run_dates]) - epoch).days * _IDS_PER_DAY
-    key = FACT_TREATMENT.key
-    last = greatest_key(other_facts.where(F.col(key) > floor), key, default=floor)
-    return assign_ids(rows, ["batch_date", "patient_id"], key, after=last)
+    path, key = f"{warehouse.root}/marks/fact_ids", FACT_TREATMENT.key
+    owner = ",".join(map(str, sorted(set(replacing))))
+    noted = re.fullmatch(r"(-?\d+) (\S*)\n", read_small_file(warehouse.spark, path))
+    if not noted:
+        after = greatest_key(warehouse.read(FACT_TREATMENT), key)
+    else:
+        after = int(noted[1]) + (0 if owner and owner == noted[2] else _IDS_PER_LOAD)
+    write_small_file(warehouse.spark, path, f"{after} {owner}\n")
+    return assign_ids(rows, ["batch_date", "patient_id"], key, after)
 
 
 def fact_rows(looked_up: DataFrame) -> DataFrame:
@@ -74,7 +83,8 @@ def fact_rows(looked_up: DataFrame) -> DataFrame:
 def load_facts(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> int:
     """Replace each run date's facts, bound to the patient versions that are current now."""
     warehouse.ensure(DIM_PATIENT)
-    return replace_facts(warehouse, with_current_patient_key(silver, warehouse.read), *run_dates)
+    bound = with_current_patient_key(silver, warehouse.read(DIM_PATIENT))
+    return replace_facts(warehouse, bound, *run_dates)
 
 
 def replace_facts(warehouse: Warehouse, bound: DataFrame, *run_dates: date) -> int:
@@ -86,11 +96,15 @@ def replace_facts(warehouse: Warehouse, bound: DataFrame, *run_dates: date) -> i
     warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT)
     is_run_date = F.col("batch_date").isin(*run_dates)
     facts = fact_rows(with_member_keys(bound.where(is_run_date), warehouse.read))
-    other_facts = warehouse.read(FACT_TREATMENT).where(~is_run_date.eqNullSafe(True))
-    numbered = with_fact_ids(facts, other_facts, run_dates)
+    numbered = with_fact_ids(warehouse, facts, replacing=run_dates)
     return warehouse.replace_partitions(FACT_TREATMENT, numbered, clear=run_dates)
 
 
+def whole_facts(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+    """The facts of some dates with all their stored columns, to be changed and written back."""
+    return warehouse.read_whole(FACT_TREATMENT).where(F.col("batch_date").isin(*dates))
+
+
 def misbound_facts(facts: DataFrame, patients: DataFrame) -> DataFrame:
     """The facts whose patient version is not the one that was valid on their batch date.
 
@@ -118,7 +132,7 @@ def rebind_facts(warehouse: Warehouse) -> DataFrame:
     )
     corrections = misbound.where(can_be_fixed).select("treatment_fact_id", "new_patient_sk")
     corrected = (
-        warehouse.read_partitions(FACT_TREATMENT, fixable["dates"])
+        whole_facts(warehouse, fixable["dates"])
         .join(broadcast_if_small(corrections, fixable["size"]), "treatment_fact_id", "left")
         .withColumn("patient_sk", F.coalesce("new_patient_sk", "patient_sk"))
     )
@@ -158,7 +172,7 @@ def remove_surplus_facts(warehouse: Warehouse) -> DataFrame:
         dates=F.collect_set("batch_date"),
     )
     ids = broadcast_if_small(surplus.select("treatment_fact_id"), found["size"])
-    kept = warehouse.read_partitions(FACT_TREATMENT, found["dates"]).join(ids, ids.columns, "anti")
+    kept = whole_facts(warehouse, found["dates"]).join(ids, ids.columns, "anti")
     upsert_summary(warehouse, kept, *found["dates"])
     warehouse.replace_partitions(FACT_TREATMENT, kept, clear=found["dates"])
     return surplus

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators import scd2
@@ -18,6 +18,8 @@ PATIENT_VERSIONS = scd2.Versioning(
     key="patient_sk", entity="patient_id", tracked={"patient_name": "", "age": -1, "gender": ""}
 )
 
+_VERSION = ["patient_sk", "patient_id", "valid_from"]
+
 PATIENT_KEY_MAP = Table(
     "gold", "patient_key_map", {"removed_key": "bigint", "surviving_key": "bigint"}
 )
@@ -35,48 +37,63 @@ def backfill_patient_keys(warehouse: Warehouse, table: Table = DIM_PATIENT) -> r
 
 
 def version_patients(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> scd2.Changes:
-    """Apply the run dates' silver rows to the stored dimension.
+    """Apply the run dates' silver rows to the stored dimension."""
+    changes = plan_patient_changes(warehouse, silver, *run_dates)
+    store_patient_changes(warehouse, changes, *run_dates)
+    return changes
 
-    Closed versions are appended first, and replacing the current versions completes the step. No
-    version is missing at any moment in between, so the step can be retried from any point.
-    """
+
+def plan_patient_changes(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> scd2.Changes:
+    """What the run dates' silver rows change. One pass shows if the dimension needs mending."""
     warehouse.ensure(DIM_PATIENT)
-    _take_back_unfinished_closings(warehouse, run_dates)
-    next_key = backfill_patient_keys(warehouse).stop
-    changes = scd2.apply_snapshots(
-        warehouse.read_partitions(DIM_PATIENT, [True]),
+    last_key, keyless, closed_already = (
+        warehouse.read(DIM_PATIENT)
+        .agg(F.max("patient_sk"), *map(F.count_if, (F.isnull("patient_sk"), _closed_on(run_dates))))
+        .first()
+    )
+    if closed_already:
+        _take_back_unfinished_closings(warehouse, run_dates)
+    if keyless:
+        last_key = backfill_patient_keys(warehouse).stop - 1
+    return scd2.apply_snapshots(
+        warehouse.read_whole(DIM_PATIENT).where("is_current"),
         silver.where(F.col("batch_date").isin(*run_dates)),
         PATIENT_VERSIONS,
         as_of="batch_date",
-        last_key=next_key - 1,
+        last_key=last_key or 0,
     )
+
+
+def store_patient_changes(warehouse: Warehouse, changes: scd2.Changes, *run_dates: date) -> None:
+    """Write planned changes; safe to repeat from any point.
+
+    Closed versions are appended first, and replacing the current versions completes the step. No
+    version is missing at any moment in between.
+    """
     if changes.opened or changes.ended:
-        warehouse.append(DIM_PATIENT, changes.closed)
+        stored_before = warehouse.read(DIM_PATIENT).where(_closed_on(run_dates))
+        warehouse.append(DIM_PATIENT, changes.closed.join(stored_before, _VERSION, "anti"))
         warehouse.replace_partitions(DIM_PATIENT, changes.current)
-    return changes
 
 
 def undo_patient_changes(warehouse: Warehouse, *run_dates: date) -> None:
     """Remove the versions that the run dates opened and reopen those that they closed."""
     warehouse.ensure(DIM_PATIENT)
     _take_back_unfinished_closings(warehouse, run_dates)
-    warehouse.rewrite(DIM_PATIENT, scd2.undo_dates(warehouse.read(DIM_PATIENT), run_dates))
+    warehouse.rewrite(DIM_PATIENT, scd2.undo_dates(warehouse.read_whole(DIM_PATIENT), run_dates))
 
 
-def _take_back_unfinished_closings(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
-    """Remove the closed copies of still current versions that an interrupted attempt left behind.
+def _closed_on(run_dates: Sequence[date]) -> Column:
+    """On a date's first run, Parquet statistics rule such versions out without reading any."""
+    return ~F.col("is_current") & F.col("valid_to").isin(*run_dates)
 
-    On a date's first run, Parquet statistics rule out all closed versions without reading them.
-    """
-    stored = warehouse.read(DIM_PATIENT)
-    closed = stored.where(~F.col("is_current"))
-    recent = closed.where(F.col("valid_to").isin(*run_dates))
-    if recent.isEmpty():
-        return
-    version = ["patient_sk", "patient_id", "valid_from"]
-    copies = recent.join(stored.where("is_current"), version, "semi")
+
+def _take_back_unfinished_closings(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+    """Remove the closed copies of still current versions that an interrupted attempt left."""
+    stored = warehouse.read_whole(DIM_PATIENT)
+    copies = stored.where(_closed_on(run_dates)).join(stored.where("is_current"), _VERSION, "semi")
     if not copies.isEmpty():
-        kept = closed.join(copies, version, "anti")
+        kept = stored.where(~F.col("is_current")).join(copies, _VERSION, "anti")
         warehouse.replace_partitions(DIM_PATIENT, kept, clear=[False])
 
 
@@ -93,7 +110,7 @@ def repair_patients(warehouse: Warehouse) -> int:
     Facts may still hold the keys that go, so `PATIENT_KEY_MAP` first records their successors.
     """
     warehouse.ensure(DIM_PATIENT, PATIENT_KEY_MAP)
-    repaired, key_map = scd2.repair_history(warehouse.read(DIM_PATIENT), PATIENT_VERSIONS)
+    repaired, key_map = scd2.repair_history(warehouse.read_whole(DIM_PATIENT), PATIENT_VERSIONS)
     unrecorded = key_map.join(warehouse.read(PATIENT_KEY_MAP), key_map.columns, "anti")
     warehouse.append(PATIENT_KEY_MAP, unrecorded)
     return warehouse.rewrite(DIM_PATIENT, repaired)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchstar.runtime import scratch_folder
 from batchstar.schemas import Table
-from batchstar.sources.folder import read_table
-from batchstar.sources.warehouse import Warehouse
+from batchstar.sources.folder import hadoop_path, read_table
+from batchstar.sources.warehouse import Warehouse, in_partitions
 
 
 class ScratchWarehouse(Warehouse):
@@ -18,8 +19,11 @@ class ScratchWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession) -> None:
         prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
-        super().__init__(spark, scratch_folder(spark, "warehouse"), prefix)
+        self._own_folder = scratch_folder(spark, "warehouse")
+        super().__init__(spark, self._own_folder, prefix)
         self._borrowed: dict[Table, DataFrame] = {}
+        # For each table that may change, the given rows that no write has replaced yet.
+        self._inherited: dict[Table, DataFrame] = {}
 
     @classmethod
     def of(
@@ -31,15 +35,53 @@ class ScratchWarehouse(Warehouse):
     ) -> ScratchWarehouse:
         """Start from a folder: `copy` the tables that a job changes, `borrow` those it only reads.
 
-        A borrowed table is read where it lies. It is not in the catalog, so writing to it fails.
+        Copies are made on write. What a job appends or replaces is stored here, and the partitions
+        that it leaves alone are read where they lie. Writing to a borrowed table fails.
         """
         warehouse = cls(spark)
         warehouse._borrowed = {table: read_table(spark, data_dir, table) for table in borrow}
-        warehouse.take_over({table: read_table(spark, data_dir, table) for table in copy})
+        warehouse._inherited = {table: read_table(spark, data_dir, table) for table in copy}
+        warehouse.ensure(*warehouse._inherited)
         return warehouse
 
+    def drop(self) -> None:
+        """Remove the databases and folder that this warehouse made, once its results are read."""
+        for database in self.spark.catalog.listDatabases(f"{self.prefix}*"):
+            self.spark.sql(f"DROP DATABASE `{database.name}` CASCADE")
+        file_system, folder = hadoop_path(self.spark, self._own_folder)
+        file_system.delete(folder, True)
+
     def ensure(self, *tables: Table) -> None:
         super().ensure(*[table for table in tables if table not in self._borrowed])
 
-    def read(self, table: Table) -> DataFrame:
-        return self._borrowed[table] if table in self._borrowed else super().read(table)
+    def read_whole(self, table: Table) -> DataFrame:
+        if table in self._borrowed:
+            return self._borrowed[table]
+        own = super().read_whole(table)
+        if table not in self._inherited:
+            return own
+        return own.unionByName(self._inherited[table], allowMissingColumns=True)
+
+    def partitions(self, table: Table) -> set:
+        found = super().partitions(table)
+        if table in self._inherited:
+            given = self._inherited[table].select(table.partition_by).distinct()
+            found |= {value for (value,) in given.collect()}
+        return found
+
+    def clear_partitions(self, table: Table, values: Collection) -> None:
+        self._disinherit(table, values)
+        super().clear_partitions(table, values)
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set]:
+        size, written = super()._insert(table, rows, overwrite)
+        if overwrite and table.partition_by:
+            self._disinherit(table, written)
+        elif overwrite:
+            self._inherited.pop(table, None)
+        return size, written
+
+    def _disinherit(self, table: Table, values: Collection) -> None:
+        if values and table in self._inherited:
+            is_replaced = F.coalesce(in_partitions(table, values), F.lit(False))
+            self._inherited[table] = self._inherited[table].where(~is_replaced)

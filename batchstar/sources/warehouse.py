@@ -7,11 +7,11 @@ OVERWRITE, and this module picks the one that writes the least and is safe to re
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from batchstar.operators.batches import cluster_for_write
@@ -33,6 +33,7 @@ _OVERWRITE_MODE = "'partitionOverwriteMode' = 'dynamic'"
 # Every task writes a file per partition it meets. Beyond this many, a shuffle is the lesser evil.
 _FEW_PARTITIONS = 8
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REMEDY = "take its rows over into a new warehouse"
 
 
@@ -44,7 +45,8 @@ class Warehouse:
     """Tables under the folder `root`, registered in the databases `<prefix><layer>`.
 
     A job calls `ensure` for the tables it uses, and each table may have one writer at a time.
-    Rows are written by column name, and writes return how many there were.
+    Rows are written by column name, and writes return how many there were. A stored table may have
+    more columns than are declared; those are null in rows that do not bring them.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -84,13 +86,17 @@ class Warehouse:
         concurrently(self.spark, *[partial(fill, table, rows) for table, rows in existing.items()])
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now, with its columns in declared order."""
+        """The table as it is now, with its declared columns in their order."""
+        return self.read_whole(table).selectExpr(*table.columns)
+
+    def read_whole(self, table: Table) -> DataFrame:
+        """The table with all its stored columns, for a job that writes its rows back."""
         self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table)).selectExpr(*table.columns)
+        return self.spark.table(self.name(table))
 
-    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
+    def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """Some partitions of a table. The files of the others are not even listed."""
-        return self.read(table).where(F.col(table.partition_by).isin(*values))
+        return self.read(table).where(in_partitions(table, values))
 
     def partitions(self, table: Table) -> set:
         """The partitions that the catalog knows; some may be empty."""
@@ -146,7 +152,7 @@ class Warehouse:
         if fresh := set(within) - stale:
             self.append(table, _clustered(rows.where(partition.isin(fresh)), table, fresh))
         if stale:
-            kept = self.read(table).join(keys, keys.columns, "anti")
+            kept = self.read_whole(table).join(keys, keys.columns, "anti")
             merged = rows.unionByName(kept, allowMissingColumns=True)
             self.replace_partitions(table, merged.where(partition.isin(stale)), clear=stale)
 
@@ -154,13 +160,18 @@ class Warehouse:
         """Remove all rows of the given partitions."""
         if not values:
             return
-        nulls = ", ".join("NULL" for _ in self.spark.table(self.name(table)).columns[1:])
+        nothing = self.spark.table(self.name(table)).drop(table.partition_by).limit(0)
+        nulls = ", ".join("NULL" for _ in nothing.columns)
         for value in set(values) & self.partitions(table):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} "
                 f"PARTITION (`{table.partition_by}` = :value) SELECT {nulls} LIMIT 0",
                 args={"value": value},
             )
+            # A stream that follows the table wakes up only for a new file, be it an empty one.
+            label = _NULL_PARTITION if value is None else str(value).lower()
+            folder = f"{table_path(self.root, table)}/{table.partition_by}={label}"
+            nothing.write.parquet(folder, mode="append")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> tuple[int, set]:
         """Write rows; return their number and the partitions they fell into."""
@@ -180,17 +191,19 @@ class Warehouse:
         """Put rows in the stored layout, stamping the load time on those that do not bring one."""
         if table.load_time and table.load_time not in rows.columns:
             rows = rows.withColumn(table.load_time, F.localtimestamp())
-        stored = self.spark.table(self.name(table))
-        values = [name if name in table.columns else f"NULL AS `{name}`" for name in stored.columns]
+        stored, given = self.spark.table(self.name(table)), {*table.columns, *rows.columns}
+        values = [f"`{name}`" if name in given else f"NULL AS `{name}`" for name in stored.columns]
         return rows.selectExpr(*values).to(stored.schema)
 
     def _create(self, table: Table) -> None:
         location = table_path(self.root, table)
         if is_file(self.spark, location):
             raise LayoutError(f"{location} is one file; {_REMEDY}")
-        has_partitions = table.partition_by and is_folder(self.spark, location)
+        existed = is_folder(self.spark, location)
+        has_partitions = table.partition_by and existed
         if has_partitions and holds_data_files(self.spark, location):
             raise LayoutError(f"{location} is not partitioned as declared; {_REMEDY}")
+        columns = {**table.columns, **(self._undeclared_columns(table) if existed else {})}
         # Queries and streams that go by path should find an empty table, not a missing one.
         make_folder(self.spark, location)
         self.spark.sql(
@@ -199,7 +212,7 @@ class Warehouse:
         )
         layout = f"OPTIONS ({_OVERWRITE_MODE}) PARTITIONED BY (`{table.partition_by}`)"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(columns)}) USING parquet "
             f"{layout if table.partition_by else ''} LOCATION :location",
             args={"location": location},
         )
@@ -212,6 +225,14 @@ class Warehouse:
         if has_partitions:
             self.spark.catalog.recoverPartitions(self.name(table))
 
+    def _undeclared_columns(self, table: Table) -> dict[str, str]:
+        """The further columns of files that the catalog does not know yet."""
+        location = table_path(self.root, table)
+        if not self.spark.read.schema(table.ddl).parquet(location).inputFiles():
+            return {}
+        found = self.spark.read.parquet(location, mergeSchema=True).dtypes
+        return {name: kind for name, kind in found if name.lower() not in table.columns}
+
     def _upgrade(self, table: Table) -> None:
         name = self.name(table)
         stored = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
@@ -230,8 +251,8 @@ class Warehouse:
         return table_path(f"{self.root}/staging", table)
 
     def _copy_from_staging(self, table: Table) -> int:
-        staged = self.spark.read.schema(table.ddl).parquet(self._staging_path(table))
-        return self.overwrite(table, staged)
+        reader = self.spark.read.schema(self.spark.table(self.name(table)).schema)
+        return self.overwrite(table, reader.parquet(self._staging_path(table)))
 
     def _rewrite_was_interrupted(self, table: Table) -> bool:
         return (
@@ -242,6 +263,13 @@ class Warehouse:
         )
 
 
+def in_partitions(table: Table, values: Collection) -> Column:
+    """Whether a row lies in one of the given partitions, of which null may be one."""
+    partition = F.col(table.partition_by)
+    is_listed = partition.isin([value for value in values if value is not None])
+    return is_listed | partition.isNull() if None in values else is_listed
+
+
 def _clustered(rows: DataFrame, table: Table, partitions: Collection) -> DataFrame:
     many = len(partitions) > _FEW_PARTITIONS
     return cluster_for_write(rows, table.partition_by) if many else rows

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from batchstar.runtime import scratch_folder, shared_folder
 from batchstar.schemas import DIM_HOSPITAL, PATIENT_RAW, Table
-from batchstar.sources.folder import read_table
+from batchstar.sources.folder import is_folder, read_table
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import LayoutError, Warehouse
-from tests.support import day, frame, in_order, rows_of
+from tests.support import day, frame, in_order, rows_of, stay
 
 NOTES = Table("mart", "notes", {"day": "date", "id": "bigint", "text": "string"}, "day")
 FLAT_NOTES = replace(NOTES, partition_by=None)
@@ -134,3 +134,17 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_dry_run_stores_only_what_changes_and_can_be_dropped(spark, awkward_dir):
+    warehouse = ScratchWarehouse.of(spark, awkward_dir, copy=[PATIENT_RAW])
+    given = read_table(spark, awkward_dir, PATIENT_RAW)
+    new = frame(spark, PATIENT_RAW, [stay(1, batch=10)]).to(given.schema)
+    warehouse.replace_partitions(PATIENT_RAW, new, clear=[day(10), day(11), None])
+    untouched = given.where(F.col("batch_date") > day(11))
+    assert rows_of(warehouse.read(PATIENT_RAW)) == rows_of(untouched.union(new))
+    assert rows_of(read_table(spark, warehouse.root, PATIENT_RAW)) == rows_of(new)
+
+    warehouse.drop()
+    assert not is_folder(spark, warehouse.root) and not given.isEmpty()
+    assert not spark.catalog.listDatabases(f"{warehouse.prefix}*")
