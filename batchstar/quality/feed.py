@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from batchstar.functions.labels import first_label
 from batchstar.functions.measures import sum_if
 from batchstar.functions.parsing import parse_as, parse_columns, present
 from batchstar.operators.skew import join_summary
-from batchstar.plans.silver import has_both_dates
+from batchstar.plans.gate import Gate, usable_records
 from batchstar.schemas import FEED_FIELDS
 from batchstar.sources.uploads import open_uploads, spread_records
 
@@ -44,32 +45,29 @@ def field_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_verdicts(feed: DataFrame, lookback: int = 7, min_share: float = 0.5) -> DataFrame:
-    """Whether each delivery is fit to load, judged only by what had arrived before it.
+def delivery_verdicts(feed: DataFrame, gate: Gate = Gate()) -> DataFrame:
+    """What the `gate` makes of each delivery, judged only by what had been accepted before it.
 
-    A load replaces its date, so a broken export would wipe out a good one. A delivery is 'unusable'
-    if no record could reach silver, and 'short' if fewer could than `min_share` of the median of
-    the deliveries before. It is 'late' if a newer date came first, and otherwise 'ok'. The windows
-    see one row per delivery.
+    A delivery that passes is 'late' if a newer date was accepted first, and otherwise 'ok'. Each
+    verdict depends on the earlier ones, so the counts, one row per delivery, are judged in turn.
     """
-    deliveries = (
-        feed.withColumns(parse_columns(FEED_FIELDS))
-        .groupBy(*DELIVERY)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.isnotnull("patient_id") & has_both_dates()).alias("usable_records"),
-        )
+    typed = feed.withColumns(parse_columns(FEED_FIELDS))
+    counts = typed.groupBy(*DELIVERY).agg(
+        F.count("*").alias("records"), usable_records().alias("usable_records")
     )
-    arrivals = Window.orderBy("delivered_at", "batch_date")
-    usable = F.col("usable_records")
-    baseline = F.percentile(usable, 0.5).over(arrivals.rowsBetween(-lookback, -1))
-    objections = {
-        "unusable": usable == 0,
-        "short": usable < min_share * baseline,
-        "late": F.col("batch_date") < F.max("batch_date").over(arrivals),
-    }
-    verdict = first_label(objections, "ok")
-    return deliveries.withColumns({"baseline_records": baseline, "verdict": verdict})
+    deliveries = counts.toArrow().sort_by([(name, "ascending") for name in reversed(DELIVERY)])
+    accepted, baselines, verdicts = {}, [], []
+    for delivery in deliveries.to_pylist():
+        day, usable = delivery["batch_date"], delivery["usable_records"]
+        baseline, objection = gate.judge(day, usable, accepted)
+        if not objection:
+            accepted[day] = usable
+        baselines.append(baseline)
+        verdicts.append(objection or ("late" if day < max(accepted) else "ok"))
+    judged = deliveries.append_column("baseline_records", pa.array(baselines, pa.float64()))
+    judged = judged.append_column("verdict", pa.array(verdicts, pa.string()))
+    schema = f"{counts.schema.toDDL()}, baseline_records double, verdict string"
+    return feed.sparkSession.createDataFrame(judged, schema)
 
 
 def header_drift(uploads: DataFrame) -> DataFrame:
