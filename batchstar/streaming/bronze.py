@@ -13,6 +13,7 @@ from batchstar.plans.bronze import SET_ASIDE_RECORDS, feed_record_hash
 from batchstar.runtime import concurrently
 from batchstar.schemas import FEED_FILES, PATIENT_RAW, Table
 from batchstar.sources.uploads import read_uploads
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
 
@@ -31,7 +32,7 @@ LATEST_UPLOADS = Table(
 
 
 def stream_uploads(
-    warehouse: Warehouse, uploads: DataFrame, every: str | None = None
+    warehouse: Warehouse, uploads: TableStream, every: str | None = None
 ) -> StreamingQuery:
     """Keep bronze equal to the records of each file's latest upload, in any order of arrival."""
     warehouse.ensure(UPLOADED_RAW, SET_ASIDE_RECORDS, LATEST_UPLOADS)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.plans import facts
 from batchstar.plans.silver import PATIENT_AND_BATCH
-from batchstar.schemas import DIMENSION_TABLES, FACT_TREATMENT, PATIENT_CLEAN, Table
+from batchstar.schemas import DIM_PATIENT, DIMENSION_TABLES, FACT_TREATMENT, PATIENT_CLEAN, Table
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
 
@@ -22,7 +23,7 @@ PARKED_TREATMENTS = Table(
 
 
 def stream_facts(
-    warehouse: Warehouse, silver: DataFrame, every: str | None = None
+    warehouse: Warehouse, silver: TableStream, every: str | None = None
 ) -> StreamingQuery:
     """Store every silver row once: as a fact if all its keys are found, otherwise as parked."""
     warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT, PARKED_TREATMENTS)
@@ -33,10 +34,13 @@ def stream_facts(
 
 def load_or_park(warehouse: Warehouse, silver: DataFrame) -> None:
     """Look rows up in the dimensions as they stand now, which this never changes."""
-    with_patient = facts.with_current_patient_key(silver, warehouse.read)
+    warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT, PARKED_TREATMENTS)
+    patients = Arrivals.of(silver.select(*PATIENT_AND_BATCH)).keys("patient_id")
+    versions = warehouse.read(DIM_PATIENT).join(patients, "patient_id", "semi")
+    with_patient = facts.with_current_patient_key(silver, versions)
     arrived = Arrivals.of(facts.with_member_keys(with_patient, warehouse.read))
     rows, keys, dates = arrived.rows, arrived.keys(*PATIENT_AND_BATCH), arrived.dates
-    loaded = facts.with_fact_ids(facts.fact_rows(rows), warehouse.read(FACT_TREATMENT), dates)
+    loaded = facts.with_fact_ids(warehouse, facts.fact_rows(rows))
     # Facts go first: should the second write fail, a row is in both tables rather than in neither.
     warehouse.replace_keys(FACT_TREATMENT, keys, loaded, dates)
     warehouse.replace_keys(PARKED_TREATMENTS, keys, rows.where(~facts.is_resolved()), dates)
@@ -44,7 +48,7 @@ def load_or_park(warehouse: Warehouse, silver: DataFrame) -> None:
 
 def retry_parked(warehouse: Warehouse) -> None:
     """Look the parked rows up again, after the dimensions have gained members."""
-    warehouse.ensure(*DIMENSION_TABLES, FACT_TREATMENT, PARKED_TREATMENTS)
+    warehouse.ensure(PARKED_TREATMENTS)
     load_or_park(warehouse, warehouse.read(PARKED_TREATMENTS).select(*PATIENT_CLEAN.columns))
 
 

@@ -11,8 +11,9 @@ from batchstar.operators.scd2 import revise_history
 from batchstar.operators.skew import broadcast_if_small
 from batchstar.plans.patients import PATIENT_VERSIONS
 from batchstar.plans.silver import PATIENT_AND_BATCH
-from batchstar.runtime import concurrently, materialise_counted
+from batchstar.runtime import concurrently, materialise, materialise_measured
 from batchstar.schemas import DIM_PATIENT, PATIENT_CLEAN, Table
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
 
@@ -26,7 +27,7 @@ SIGHTINGS = Table(
 
 
 def stream_patients(
-    warehouse: Warehouse, silver: DataFrame, every: str | None = None
+    warehouse: Warehouse, silver: TableStream, every: str | None = None
 ) -> StreamingQuery:
     """Keep the patient dimension as loading all rows seen so far in date order would leave it.
 
@@ -42,16 +43,17 @@ def revise_patients(warehouse: Warehouse, silver: DataFrame) -> None:
     """Redraw the history of the patients in `silver`, from its earliest date onwards.
 
     Rows that come on time therefore read only their own date, and only append closed versions.
+    Only versions that differ are written: unchanged patients cause no write, new ones an append.
     """
     arrived = Arrivals.of(silver.select(*SIGHTINGS.columns))
     if not arrived.size:
         return
     since, patients = arrived.dates[0], arrived.keys("patient_id")
-    stored = warehouse.read(DIM_PATIENT)
+    stored = warehouse.read_whole(DIM_PATIENT)
     affected = stored.where(F.col("valid_to") >= since).join(patients, "patient_id", "semi")
-    (outdated, size), last_key, _ = concurrently(
+    outdated, last_key, _ = concurrently(
         warehouse.spark,
-        lambda: materialise_counted(affected),
+        lambda: materialise(affected),
         lambda: greatest_key(stored, "patient_sk"),
         lambda: warehouse.replace_keys(
             SIGHTINGS, arrived.keys(*PATIENT_AND_BATCH), arrived.rows, arrived.dates
@@ -68,5 +70,26 @@ def revise_patients(warehouse: Warehouse, silver: DataFrame) -> None:
         .unionByName(running.where(~is_redrawn))
     )
     revised = revise_history(outdated, sightings, PATIENT_VERSIONS, "batch_date", last_key)
-    outdated_keys = broadcast_if_small(outdated.select("patient_sk"), size)
-    warehouse.replace_keys(DIM_PATIENT, outdated_keys, revised, [False, True])
+    _store_differences(warehouse, outdated, revised)
+
+
+def _store_differences(warehouse: Warehouse, outdated: DataFrame, revised: DataFrame) -> None:
+    """Replace the versions whose key does not stand for exactly one equal row on both sides."""
+    version = F.struct(*DIM_PATIENT.columns)
+    changed, found = materialise_measured(
+        outdated.unionByName(revised)
+        .groupBy("patient_sk")
+        .agg(
+            ((F.count("*") == 2) & (F.min(version) == F.max(version))).alias("is_same"),
+            F.min("is_current").alias("least"),
+            F.max("is_current").alias("most"),
+        )
+        .where(~F.col("is_same")),
+        size=F.count("*"),
+        least=F.min("least"),
+        most=F.max("most"),
+    )
+    if found["size"]:
+        keys = broadcast_if_small(changed.select("patient_sk"), found["size"])
+        rows = revised.join(keys, "patient_sk", "semi")
+        warehouse.replace_keys(DIM_PATIENT, keys, rows, within={found["least"], found["most"]})

@@ -21,7 +21,7 @@ from batchstar.schemas import (
     PATIENT_RAW,
     Table,
 )
-from batchstar.sources.folder import stream_table
+from batchstar.sources.folder import TableStream, stream_table
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming import bronze, facts, patients, silver, totals
@@ -58,14 +58,14 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into admissions per hospital and week; return the counts."""
     warehouse = _catch_up(spark, data_dir, PATIENT_RAW, totals.stream_admissions)
-    return warehouse.read(totals.WEEKLY_ADMISSIONS).drop("load_id")
+    return warehouse.read(totals.WEEKLY_ADMISSIONS)
 
 
 def _catch_up(
     spark: SparkSession,
     data_dir: str,
     source: Table,
-    start: Callable[[Warehouse, DataFrame], StreamingQuery],
+    start: Callable[[Warehouse, TableStream], StreamingQuery],
     *looked_up: Table,
 ) -> Warehouse:
     warehouse = ScratchWarehouse.of(spark, data_dir, borrow=looked_up)

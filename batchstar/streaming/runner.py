@@ -12,8 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchstar.operators.skew import broadcast_if_small
 from batchstar.runtime import materialise_measured
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 
+# When the size of a broadcast is judged, this much text counts as one more row.
+_NARROW_ROW_BYTES = 32
+
 
 class Arrivals(NamedTuple):
     """The checkpointed rows of a micro-batch, their number, and their dates in ascending order."""
@@ -29,22 +33,26 @@ class Arrivals(NamedTuple):
 
     def keys(self, *columns: str) -> DataFrame:
         """Key columns to join stored rows with. A small micro-batch spares those their shuffle."""
-        return broadcast_if_small(self.rows.select(*columns), self.size)
+        keys, size = self.rows.select(*columns), self.size
+        if texts := [name for name, kind in keys.dtypes if kind == "string"]:
+            text_bytes = keys.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0]
+            size += (text_bytes or 0) // _NARROW_ROW_BYTES
+        return broadcast_if_small(keys, size)
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
+    source: TableStream,
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of `rows`, and its number, to `handle`.
+    """Pass each micro-batch of `source`, and its number, to `handle`.
 
     With an interval such as "10 minutes" as `every`, the stream runs until it is stopped. Without,
     it works off what has arrived and ends. Progress is kept beside the tables that it describes,
     so starting the stream of the same name on the same warehouse resumes it.
     """
-    writer = rows.writeStream.foreachBatch(handle)
+    writer = source.rows.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")

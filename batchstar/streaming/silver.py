@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchstar.plans.silver import PATIENT_AND_BATCH, clean, winners
 from batchstar.runtime import concurrently
 from batchstar.schemas import PATIENT_CLEAN, PATIENT_RAW, Table
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import Arrivals, start_stream
 
@@ -17,7 +18,7 @@ STANDING_WINNERS = Table("silver", "standing_winners", PATIENT_RAW.columns, "bat
 
 
 def stream_silver(
-    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+    warehouse: Warehouse, bronze: TableStream, every: str | None = None
 ) -> StreamingQuery:
     """Keep silver equal to what the batch job would make of all bronze rows seen so far."""
     warehouse.ensure(PATIENT_CLEAN, STANDING_WINNERS)

@@ -1,75 +1,143 @@
 """Running sums per group, with an exact count of the group's distinct members.
 
-A micro-batch only adds to the totals. Earlier members are read to learn which are new, but only in
-the partitions that the micro-batch touches, and they are not shuffled unless it is large itself.
+Rerunning a date replaces its files, and a stream sees the new ones as new rows. So a tally keeps
+what each source file contributed, and withdraws that once the file is gone.
+
+A micro-batch only adds its changes to the totals. Earlier members are read to learn which come or
+go, but only in the partitions that it touches, and they are not shuffled unless it is large itself.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.skew import broadcast_if_small
-from batchstar.runtime import materialise, materialise_measured
+from batchstar.runtime import materialise_counted, materialise_measured
 from batchstar.schemas import Table
 from batchstar.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Two tables whose `load_id` columns name a micro-batch.
+    """`members` has each `member` with its `sums`, once for every `source_file` that holds it.
 
-    `members` has every member once, with the load that first brought it. `totals` has a row per
-    `group` with its `sums`, its number of members as `distinct`, and the last load that changed it.
+    `totals` has a row per `group` with its sums, its number of members as `distinct`, and the
+    `load_id` of the last micro-batch that changed it.
     """
 
     members: Table
     totals: Table
     group: tuple[str, ...]
+    member: tuple[str, ...]
     sums: tuple[str, ...]
     distinct: str
 
+    @cached_property
+    def files(self) -> Table:
+        """Which micro-batch counted each source file, and which withdrew it, per partition."""
+        partition = self.members.partition_by
+        loads = dict.fromkeys(("source_file", "counted_in", "withdrawn_in"), "bigint")
+        columns = {**loads, partition: self.members.columns[partition]}
+        return Table(self.members.layer, f"{self.members.name}_files", columns)
+
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return self.members, self.totals, self.files
+
 
-def add_to_tally(warehouse: Warehouse, tally: Tally, rows: DataFrame, load_id: int) -> None:
-    """Count a micro-batch, given as one row per member with its group and sums, exactly once.
+def add_to_tally(
+    warehouse: Warehouse, tally: Tally, rows: DataFrame, present: DataFrame, load_id: int
+) -> None:
+    """Count a micro-batch of member `rows` exactly once, and withdraw the files not `present`.
 
-    The totals are written last and in one piece, so they tell whether a load is complete. One that
-    is not first replaces any members that its earlier attempt stored.
+    The totals are written in one piece, so they tell whether a load has been counted. One that has
+    not first replaces whatever its earlier attempt stored.
     """
-    totals = warehouse.read(tally.totals)
-    if not totals.where(F.col("load_id") == load_id).isEmpty():
-        return
-
-    arrived = _register_members(warehouse, tally.members, rows, load_id)
-    added = arrived.withColumn(tally.distinct, F.col("is_new").cast("bigint"))
-    sums = [F.sum(name).alias(name) for name in (*tally.sums, tally.distinct)]
-    warehouse.rewrite(
-        tally.totals,
-        totals.union(added.select(*totals.columns))
-        .groupBy(*tally.group)
-        .agg(*sums, F.max("load_id").alias("load_id")),
+    totals, partition = warehouse.read(tally.totals), tally.members.partition_by
+    if totals.where(F.col("load_id") == load_id).isEmpty():
+        arrived, found = materialise_measured(rows, partitions=F.collect_set(partition))
+        earlier = _register_files(warehouse, tally, arrived, present, load_id)
+        new_files = _files_of(warehouse, tally, "counted_in", load_id).select("source_file")
+        warehouse.replace_keys(tally.members, new_files, arrived, found["partitions"])
+
+        changes = _changes(warehouse, tally, arrived, earlier).withColumn("load_id", F.lit(load_id))
+        sums = [F.sum(name).alias(name) for name in (*tally.sums, tally.distinct)]
+        warehouse.rewrite(
+            tally.totals,
+            totals.union(changes.select(*totals.columns))
+            .groupBy(*tally.group)
+            .agg(*sums, F.max("load_id").alias("load_id")),
+        )
+
+    withdrawn = _files_of(warehouse, tally, "withdrawn_in", load_id)
+    if within := [value for (value,) in withdrawn.select(partition).distinct().collect()]:
+        nothing = warehouse.spark.createDataFrame([], tally.members.ddl)
+        warehouse.replace_keys(tally.members, withdrawn.select("source_file"), nothing, within)
+
+
+def _files_of(warehouse: Warehouse, tally: Tally, event: str, load_id: int) -> DataFrame:
+    return warehouse.read(tally.files).where(F.col(event) == load_id)
+
+
+def _register_files(
+    warehouse: Warehouse, tally: Tally, arrived: DataFrame, present: DataFrame, load_id: int
+) -> tuple[DataFrame, set]:
+    """Record which files come and go with this load.
+
+    Returns the files counted before it, and those of their partitions in which something changes.
+    """
+    partition = F.col(tally.members.partition_by)
+    is_earlier, withdrawn_in = F.col("counted_in") < load_id, F.col("withdrawn_in")
+    earlier = (
+        warehouse.read(tally.files)
+        .where(is_earlier & (withdrawn_in.isNull() | (withdrawn_in == load_id)))
+        .join(present.withColumn("is_present", F.lit(True)), "source_file", "left")
+        .withColumn("withdrawn_in", F.when(F.isnull("is_present"), load_id))
+    )
+    new = arrived.select("source_file", partition, F.lit(load_id).alias("counted_in")).distinct()
+    files, found = materialise_measured(
+        earlier.unionByName(new, allowMissingColumns=True),
+        size=F.count("*"),
+        occupied=F.collect_set(F.when(is_earlier, partition)),
+        touched=F.collect_set(F.when(~is_earlier | withdrawn_in.isNotNull(), partition)),
     )
+    warehouse.rewrite(tally.files, files)
+    counted = files.where(is_earlier).select("source_file", partition, "withdrawn_in")
+    return broadcast_if_small(counted, found["size"]), {*found["occupied"]} & {*found["touched"]}
 
 
-def _register_members(
-    warehouse: Warehouse, members: Table, rows: DataFrame, load_id: int
+def _changes(
+    warehouse: Warehouse, tally: Tally, arrived: DataFrame, earlier: tuple[DataFrame, set]
 ) -> DataFrame:
-    """Store the members that no earlier load brought; return `rows` with these marked `is_new`."""
-    arrived, found = materialise_measured(
-        rows, size=F.count("*"), partitions=F.collect_set(members.partition_by)
+    """Per member, the change in its sums, and as `distinct` 1 if it comes and -1 if it goes."""
+    files, partitions = earlier
+    identity = [*tally.group, *tally.member]
+    sign = F.col("sign")
+    net = [F.sum(sign * F.col(name)).alias(name) for name in tally.sums]
+    comes_or_goes = F.when(F.min(sign) == F.max(sign), F.max(sign)).otherwise(0)
+
+    def netted(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*identity).agg(*net, comes_or_goes.alias(tally.distinct))
+
+    added = arrived.withColumn("sign", F.lit(1))
+    if not partitions:
+        return netted(added)
+    stored = warehouse.read_partitions(tally.members, partitions)
+    stored = stored.join(files, ["source_file", tally.members.partition_by])
+    taken = stored.where(F.isnotnull("withdrawn_in")).withColumn("sign", F.lit(-1))
+    changes, size = materialise_counted(netted(added.unionByName(taken.drop("withdrawn_in"))))
+
+    # Members may hold text of any length, so only their hashes are broadcast.
+    hashed = F.xxhash64(*identity).alias("hash")
+    staying = (
+        stored.where(F.isnull("withdrawn_in"))
+        .select(*identity, hashed)
+        .join(broadcast_if_small(changes.select(hashed), size), "hash", "semi")
+        .distinct()
     )
-    arrived = arrived.withColumns({"load_id": F.lit(load_id), "is_new": F.lit(True)})
-    earlier = warehouse.read_partitions(members, found["partitions"])
-    earlier = earlier.where(F.col("load_id") < load_id).drop("load_id")
-    if not earlier.isEmpty():
-        identity = earlier.columns
-        keys = broadcast_if_small(arrived.select(*identity), found["size"])
-        known = earlier.join(keys, identity, "semi").withColumn("known", F.lit(True))
-        marked = arrived.join(known, identity, "left").withColumn("is_new", F.isnull("known"))
-        arrived = materialise(marked)
-
-    this_load = warehouse.spark.range(load_id, load_id + 1).toDF("load_id")
-    warehouse.replace_keys(members, this_load, arrived.where("is_new"), found["partitions"])
-    return arrived
+    unless_staying = F.when(F.isnull("hash"), F.col(tally.distinct)).otherwise(0)
+    return changes.join(staying, identity, "left").withColumn(tally.distinct, unless_staying)

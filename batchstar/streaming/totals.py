@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +10,7 @@ from batchstar.functions.dates import week_start
 from batchstar.functions.measures import MONEY_TOTAL, money_total
 from batchstar.plans.summary import merge_summary, reported_mean
 from batchstar.schemas import DAILY_SUMMARY, Table
+from batchstar.sources.folder import TableStream
 from batchstar.sources.warehouse import Warehouse
 from batchstar.streaming.runner import start_stream
 from batchstar.streaming.tally import Tally, add_to_tally
@@ -20,7 +19,14 @@ DAILY_TALLY = Tally(
     members=Table(
         "gold",
         "counted_patients",
-        {"patient_id": "bigint", "batch_date": "date", "load_id": "bigint"},
+        {
+            "patient_id": "bigint",
+            "batch_date": "date",
+            "source_file": "bigint",
+            "facts": "bigint",
+            "cost": MONEY_TOTAL,
+            "stay_days": "bigint",
+        },
         partition_by="batch_date",
     ),
     totals=Table(
@@ -36,6 +42,7 @@ DAILY_TALLY = Tally(
         },
     ),
     group=("batch_date",),
+    member=("patient_id",),
     sums=("facts", "cost", "stay_days"),
     distinct="patients",
 )
@@ -43,13 +50,7 @@ DAILY_TALLY = Tally(
 WEEKLY_ADMISSIONS = Table(
     "mart",
     "weekly_admissions",
-    {
-        "hospital": "string",
-        "week_start": "date",
-        "admissions": "bigint",
-        "listings": "bigint",
-        "load_id": "bigint",
-    },
+    {"hospital": "string", "week_start": "date", "admissions": "bigint", "listings": "bigint"},
 )
 
 WEEKLY_TALLY = Tally(
@@ -58,15 +59,18 @@ WEEKLY_TALLY = Tally(
         "counted_admissions",
         {
             "hospital": "string",
+            "week_start": "date",
             "patient_id": "bigint",
             "admission_date": "date",
             "period": "int",
-            "load_id": "bigint",
+            "source_file": "bigint",
+            "listings": "bigint",
         },
         partition_by="period",
     ),
-    totals=WEEKLY_ADMISSIONS,
+    totals=Table("mart", "weekly_totals", {**WEEKLY_ADMISSIONS.columns, "load_id": "bigint"}),
     group=("hospital", "week_start"),
+    member=("patient_id", "admission_date"),
     sums=("listings",),
     distinct="admissions",
 )
@@ -76,49 +80,48 @@ _PERIOD_DAYS = 28
 
 
 def stream_summary(
-    warehouse: Warehouse, facts: DataFrame, every: str | None = None
+    warehouse: Warehouse, facts: TableStream, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the summary row of every date equal to the figures of all its facts seen so far."""
-    warehouse.ensure(DAILY_SUMMARY, DAILY_TALLY.members, DAILY_TALLY.totals)
-    return start_stream(warehouse, "summary", facts, partial(count_facts, warehouse), every)
-
-
-def count_facts(warehouse: Warehouse, facts: DataFrame, load_id: int) -> None:
-    """Add one micro-batch of facts to the totals, and upsert the summary rows of its dates."""
-    per_patient = facts.groupBy("batch_date", "patient_id").agg(
-        F.count("*").alias("facts"),
-        money_total("treatment_cost").alias("cost"),
-        F.sum("stay_days").alias("stay_days"),
-    )
-    add_to_tally(warehouse, DAILY_TALLY, per_patient, load_id)
-    changed = warehouse.read(DAILY_TALLY.totals).where(F.col("load_id") == load_id)
-    figures = changed.select(
-        F.col("batch_date").alias("report_date"),
-        F.col("facts").alias("total_rows_processed"),
-        F.col("cost").alias("total_treatment_cost"),
-        reported_mean(F.col("stay_days"), F.col("facts")).alias("avg_stay_days"),
-        F.col("patients").alias("unique_patients"),
-    )
-    merge_summary(warehouse, figures)
+    """Keep the summary row of every date equal to the figures of its facts, also after a rerun."""
+    warehouse.ensure(DAILY_SUMMARY, *DAILY_TALLY.tables)
+
+    def count(rows: DataFrame, load_id: int) -> None:
+        per_patient = rows.groupBy("batch_date", "patient_id", "source_file").agg(
+            F.count("*").alias("facts"),
+            money_total("treatment_cost").alias("cost"),
+            F.sum("stay_days").alias("stay_days"),
+        )
+        add_to_tally(warehouse, DAILY_TALLY, per_patient, facts.list_files(), load_id)
+        changed = warehouse.read(DAILY_TALLY.totals).where(F.col("load_id") == load_id)
+        figures = changed.select(
+            F.col("batch_date").alias("report_date"),
+            F.col("facts").alias("total_rows_processed"),
+            F.col("cost").alias("total_treatment_cost"),
+            reported_mean(F.col("stay_days"), F.nullifzero("facts")).alias("avg_stay_days"),
+            F.col("patients").alias("unique_patients"),
+        )
+        merge_summary(warehouse, figures.fillna(0))
+
+    return start_stream(warehouse, "summary", facts, count, every)
 
 
 def stream_admissions(
-    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+    warehouse: Warehouse, bronze: TableStream, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `WEEKLY_ADMISSIONS` current, counting a stay once however often it is listed."""
-    warehouse.ensure(WEEKLY_TALLY.members, WEEKLY_ADMISSIONS)
-    handle = partial(count_admissions, warehouse)
-    return start_stream(warehouse, "admissions", bronze, handle, every)
-
-
-def count_admissions(warehouse: Warehouse, bronze: DataFrame, load_id: int) -> None:
-    """Add one micro-batch of bronze rows to the weekly admissions."""
-    day = F.col("admission_date")
-    period = F.floor(F.unix_date(day) / _PERIOD_DAYS).cast("int")
-    per_admission = (
-        bronze.dropna(subset=["patient_id", "hospital", "admission_date"])
-        .groupBy(F.trim("hospital").alias("hospital"), "patient_id", "admission_date")
-        .agg(F.count("*").alias("listings"))
-        .withColumns({"week_start": week_start(day), "period": period})
-    )
-    add_to_tally(warehouse, WEEKLY_TALLY, per_admission, load_id)
+    """Keep `WEEKLY_ADMISSIONS` true to bronze, counting a stay once however often it is listed."""
+    warehouse.ensure(WEEKLY_ADMISSIONS, *WEEKLY_TALLY.tables)
+
+    def count(rows: DataFrame, load_id: int) -> None:
+        day = F.col("admission_date")
+        period = F.floor(F.unix_date(day) / _PERIOD_DAYS).cast("int")
+        per_admission = (
+            rows.dropna(subset=["patient_id", "hospital", "admission_date"])
+            .groupBy(F.trim("hospital").alias("hospital"), "patient_id", day, "source_file")
+            .agg(F.count("*").alias("listings"))
+            .withColumns({"week_start": week_start(day), "period": period})
+        )
+        add_to_tally(warehouse, WEEKLY_TALLY, per_admission, bronze.list_files(), load_id)
+        totals = warehouse.read(WEEKLY_TALLY.totals)
+        warehouse.overwrite(WEEKLY_ADMISSIONS, totals.where("listings > 0"))
+
+    return start_stream(warehouse, "admissions", bronze, count, every)

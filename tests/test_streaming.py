@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchstar.plans import dimensions, patients
+from batchstar.plans.daily import DailyLoad
 from batchstar.registry import STREAMS
 from batchstar.schemas import (
     DAILY_SUMMARY,
@@ -19,9 +20,10 @@ from batchstar.schemas import (
     PATIENT_CLEAN,
 )
 from batchstar.sources.folder import read_table, stream_table
+from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sql_twins import twin
 from batchstar.streaming import bronze, facts, queries, totals
-from batchstar.streaming.patients import stream_patients
+from batchstar.streaming.patients import SIGHTINGS, revise_patients, stream_patients
 from tests import plain
 from tests.support import (
     FailingWarehouse,
@@ -34,6 +36,7 @@ from tests.support import (
     run_sql,
     stay,
     table_rows,
+    write_csv,
 )
 
 
@@ -114,7 +117,7 @@ def test_interrupted_summary(stumble_through, awkward_dir):
 
 
 def test_interrupted_admissions(stumble_through, awkward_dir):
-    stored = stumble_through("admissions").read(totals.WEEKLY_ADMISSIONS).drop("load_id")
+    stored = stumble_through("admissions").read(totals.WEEKLY_ADMISSIONS)
     assert_matches_twin(stored, "stream_weekly_admissions", awkward_dir)
 
 
@@ -145,3 +148,48 @@ def test_parked_rows_become_facts_once_the_dimensions_know_them(spark, warehouse
     facts.retry_parked(warehouse)
     outcomes = rows_of(facts.outcomes(warehouse), "patient_id", "status")
     assert outcomes == [(1, "loaded"), (2, "parked")]
+
+
+def test_counting_streams_follow_a_date_that_is_loaded_again(spark, warehouse, tmp_path):
+    follower = ScratchWarehouse(spark)
+    DailyLoad(warehouse).run(day(10), write_csv(tmp_path / "first.csv", [stay(1)]))
+    both, monday = [stay(1), stay(2, hospital="South")], day(-1)
+    for records, admissions in (
+        (both, [("North", monday, 1, 2), ("South", monday, 1, 1)]),
+        (both, [("North", monday, 1, 2), ("South", monday, 1, 1)]),
+        ([stay(3)], [("North", monday, 2, 2)]),
+        ([stay(None)], [("North", monday, 1, 1)]),
+    ):
+        DailyLoad(warehouse).run(day(11), write_csv(tmp_path / "again.csv", records))
+        for table, start in (STREAMS["summary"], STREAMS["admissions"]):
+            start(follower, stream_table(spark, warehouse.root, table)).awaitTermination()
+        streamed, loaded = (w.read(DAILY_SUMMARY).drop("updated_at") for w in (follower, warehouse))
+        assert rows_of(streamed) == rows_of(loaded)
+        assert rows_of(follower.read(totals.WEEKLY_ADMISSIONS)) == admissions
+    assert rows_of(follower.read(totals.DAILY_TALLY.members), "patient_id") == [(1,)]
+
+
+def test_the_patient_stream_writes_only_what_differs(spark, warehouse):
+    def files_after(*arrivals):
+        revise_patients(warehouse, frame(spark, PATIENT_CLEAN, arrivals))
+        return set(warehouse.read(DIM_PATIENT).inputFiles())
+
+    warehouse.ensure(DIM_PATIENT, SIGHTINGS)
+    files = files_after(*(stay(patient, 10) for patient in range(50)))
+    assert files_after(stay(1, 11)) == files
+    assert files_after(stay(1, 12), stay(99, 12)) > files
+    assert warehouse.read(DIM_PATIENT).count() == 51
+
+
+def test_the_fact_stream_looks_up_only_the_patients_who_arrive(spark, warehouse, monkeypatch):
+    everyone = frame(spark, PATIENT_CLEAN, map(stay, range(50)))
+    patients.version_patients(warehouse, everyone, day(10))
+    look_up, searched = facts.facts.with_current_patient_key, []
+
+    def watched(silver, versions):
+        searched.extend(rows_of(versions, "patient_id"))
+        return look_up(silver, versions)
+
+    monkeypatch.setattr(facts.facts, "with_current_patient_key", watched)
+    facts.load_or_park(warehouse, everyone.where("patient_id = 7"))
+    assert searched == [(7,)]
