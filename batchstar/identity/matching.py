@@ -1,10 +1,12 @@
 """Probable duplicates among patient ids that exact name matching does not connect.
 
-Names get reordered, annotated, mistyped or left blank, so no single field can decide. Each rule
-here pairs something about the person with something about the stay. Ids that agree on both halves
-are candidates, and the rarer the halves are on their own, the less likely that is a coincidence.
-All ids that share such a signature are equally likely to match, so signatures are scored instead
-of pairs, and no group of records is ever compared pairwise.
+Names get reordered, annotated, mistyped or left blank, and days slip, so no single field decides.
+Each rule here blocks on something about the person and something about the stay. Ids that agree on
+both halves are candidates, and the rarer the halves are on their own, the less likely that is a
+coincidence. Each pair of candidates is then weighed by how far its names, ages and stays lie apart.
+
+A block is passed over only if it is so common that even a perfect pair in it would be unlikely.
+Large blocks that remain are salted, and none is cut short.
 """
 
 from __future__ import annotations
@@ -26,21 +28,32 @@ class Rule(NamedTuple):
 
     person: tuple[str, ...]
     stay: tuple[str, ...]
+    weighs_names: bool = False
+    """Whether like names are further evidence, because `person` says next to nothing about them."""
 
 
 _ADMISSION = ("hospital_sk", "admission_date_sk")
+_DISCHARGE = ("hospital_sk", "disease_sk", "discharge_date_sk")
 _WHOLE_STAY = (*_ADMISSION, "discharge_date_sk", "disease_sk")
 
-# Two listings agree on `word` if their names share any word, and on `age_band` if their ages are at
-# most one birthday apart.
+# Two listings agree on `word` if their names share any word, on `sound` if any two words sound
+# alike, and on `age_band` if their ages are at most one birthday apart.
 RULES = {
     "name_and_admission": Rule(("name",), _ADMISSION),
     "name_age_and_admission": Rule(("name",), (*_ADMISSION, "age")),
     "name_and_stay": Rule(("name",), _WHOLE_STAY),
     "name_word_age_and_stay": Rule(("word", "age_band"), _WHOLE_STAY),
     "age_gender_and_billed_stay": Rule(("age_band", "gender", "bill"), _WHOLE_STAY),
+    "name_sound_age_and_bill": Rule(("sound", "age_band"), ("hospital_sk", "disease_sk", "bill")),
+    "similar_name_and_admission": Rule(("age_band", "gender"), (*_ADMISSION, "disease_sk"), True),
+    "similar_name_and_discharge": Rule(("age_band", "gender"), _DISCHARGE, True),
 }
 
+# Names more edits apart than this have nothing in common. The limit keeps long names linear.
+_MAX_EDITS = 8
+# Gaps of this size, or any larger, make a coincidence twice as likely.
+_FAR_YEARS, _FAR_DAYS = 3, 7
+
 # Accented Latin letters, with the plain letters that they decompose into.
 _UNACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -71,26 +84,40 @@ def probable_matches(
     by its master id, so every pair returned is news. `duplicate_rate` is the prior chance that a
     stay is also listed under a second id. `matched_patient_id` is the smaller id of a pair.
     """
-    signatures = _signatures(materialise(_listings(facts, patients, known)))
-    candidates, size = materialise_counted(_candidates(signatures))
+    listings = materialise(_listings(facts, patients, known))
+    signatures = _signatures(listings)
+    detailed = _candidates(signatures).join(_details(listings), "listing")
+    candidates, size = materialise_counted(detailed)
     frequencies = materialise(_half_frequencies(signatures, candidates))
-    population = facts.agg(F.approx_count_distinct("patient_id")).scalar()
+    population = max(facts.agg(F.approx_count_distinct("patient_id")).first()[0], 1)
+
+    def probability(by_chance: Column) -> Column:
+        return duplicate_rate / (duplicate_rate + by_chance)
 
     # How many other people would share both halves by chance, if the halves were independent.
     by_chance = (F.col("same_stay") - 1) / population * (F.col("same_person") - 1)
-    likely = (
-        candidates.groupBy("person", "stay")
-        .agg(F.min("patient_id").alias("matched_patient_id"))
-        .join(frequencies.toDF("person", "same_person"), "person")
-        .join(frequencies.toDF("stay", "same_stay"), "stay")
-        .withColumn("match_probability", duplicate_rate / (duplicate_rate + by_chance))
-        .where(F.col("match_probability") >= min_probability)
+    weighs_names = F.lit([rule.weighs_names for rule in RULES.values()])[F.col("rule")]
+    name_share = F.when(weighs_names, F.least(F.col("same_name") / population, F.lit(1.0)))
+    for half in ("person", "stay", "name"):
+        counts = frequencies.toDF(half, f"same_{half}")
+        candidates = salted_join(candidates, counts, [half], "left", max_rows=size)
+    hopeful = materialise(
+        candidates.withColumns({"by_chance": by_chance, "name_share": name_share.otherwise(1.0)})
+        .where(probability(F.col("by_chance") * F.col("name_share")) >= min_probability)
+        .withColumn("one", F.struct("patient_id", "words", "age", "stay_days", "name_share"))
+        .select("rule", "person", "stay", "by_chance", "one")
     )
+
+    block = ["rule", "person", "stay"]
+    others = hopeful.select(*block, F.col("one").alias("other"))
+    weighed = F.col("by_chance") * _coincidence_factor(F.col("one"), F.col("other"), weighs_names)
     best = F.max(F.struct("match_probability", "rule"))
     return (
-        salted_join(candidates, likely, ["person", "stay"], max_rows=size)
-        .where(F.col("patient_id") != F.col("matched_patient_id"))
-        .groupBy("patient_id", "matched_patient_id")
+        salted_join(hopeful, others, block, max_rows=size)
+        .where(F.col("one.patient_id") > F.col("other.patient_id"))
+        .withColumn("match_probability", probability(weighed))
+        .where(F.col("match_probability") >= min_probability)
+        .groupBy("one.patient_id", F.col("other.patient_id").alias("matched_patient_id"))
         .agg(
             best["match_probability"].alias("match_probability"),
             F.lit(list(RULES))[best["rule"]].alias("evidence"),
@@ -98,6 +125,33 @@ def probable_matches(
     )
 
 
+def name_likeness(words: Column, other_words: Column) -> Column:
+    """One minus the edit distance of two `name_words` over the longer one's length.
+
+    A mistyped first letter can change the order of the words, so the reverse is tried too.
+    """
+    name, other = F.array_join(words, " "), F.array_join(other_words, " ")
+    spellings = other, F.array_join(F.reverse(other_words), " ")
+    edits = F.least(*[F.nullif(F.levenshtein(name, s, _MAX_EDITS), F.lit(-1)) for s in spellings])
+    return F.zeroifnull(1 - F.try_divide(edits, F.greatest(F.length(name), F.length(other))))
+
+
+def _coincidence_factor(one: Column, other: Column, weighs_names: Column) -> Column:
+    """How many times likelier strangers are to look like this pair than just to share its block.
+
+    Equal names are as rare as the commoner of them; that evidence fades out at half likeness.
+    Below it, a rule that rests on names gives null.
+    """
+    strength = 2 * name_likeness(one["words"], other["words"]) - 1
+    by_name = F.when(strength > 0, F.greatest(one["name_share"], other["name_share"]) ** strength)
+
+    def by_gap(field: str, far: int) -> Column:
+        return 1 + F.least(F.zeroifnull(F.abs(one[field] / far - other[field] / far)), F.lit(1))
+
+    by_gaps = by_gap("age", _FAR_YEARS) * by_gap("stay_days", _FAR_DAYS)
+    return F.when(weighs_names, by_name).otherwise(1.0) * by_gaps
+
+
 def _listings(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct listing of a stay under its master id, with the person it was filed under."""
     people = patients.select(
@@ -109,10 +163,17 @@ def _listings(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFr
     master = F.coalesce("master_patient_id", "patient_id").alias("patient_id")
     stays = (
         join_summary(facts, known, ["patient_id"], "left")
-        .select(master, "patient_sk", *_WHOLE_STAY, "treatment_cost")
+        .select(master, "patient_sk", *_WHOLE_STAY, "stay_days", "treatment_cost")
         .distinct()
     )
-    return salted_join(stays, people, ["patient_sk"], drawn_from=facts).drop("patient_sk")
+    listings = salted_join(stays, people, ["patient_sk"], drawn_from=facts)
+    return listings.withColumn("listing", F.xxhash64("patient_sk", "stay_days")).drop("patient_sk")
+
+
+def _details(listings: DataFrame) -> DataFrame:
+    """What pairs are compared on. Signatures carry just the `listing`, to stay narrow."""
+    name = F.xxhash64("words").alias("name")
+    return listings.select("listing", name, "words", "age", "stay_days").distinct()
 
 
 def _signatures(listings: DataFrame) -> DataFrame:
@@ -121,16 +182,18 @@ def _signatures(listings: DataFrame) -> DataFrame:
     derived = {
         "name": F.when(F.size("words") > 0, F.col("words")),
         "word": F.explode("words"),
+        "sound": F.explode(F.transform("words", lambda word: F.soundex(word))),
         "age_band": F.explode(F.array(age, age + 1)),
         "bill": F.when(cost > 0, cost),
     }
 
     def signatures_of(number: int, rule: Rule) -> DataFrame:
-        rows = listings
-        for name in rule.person:
-            rows = rows.withColumn(name, derived.get(name, F.col(name)))
+        rows = listings.where(F.size("words") > 0) if rule.weighs_names else listings
+        for name in sorted(derived.keys() & {*rule.person, *rule.stay}):
+            rows = rows.withColumn(name, derived[name])
         return rows.dropna(subset=[*rule.person, *rule.stay]).select(
             "patient_id",
+            "listing",
             F.lit(number).alias("rule"),
             F.xxhash64(*rule.person).alias("person"),
             F.xxhash64(*rule.stay).alias("stay"),
@@ -150,11 +213,11 @@ def _candidates(signatures: DataFrame) -> DataFrame:
 
 
 def _half_frequencies(signatures: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each half of a candidate signature, the number of ids that have it anywhere."""
+    """For each half of a candidate signature and for its name, the ids that have it anywhere."""
     halves = F.explode(F.array("person", "stay")).alias("half")
-    wanted = candidates.select(halves).distinct()
+    wanted = candidates.select(F.explode(F.array("person", "stay", "name")).alias("half"))
     return (
-        join_summary(signatures.select("patient_id", halves), wanted, ["half"])
+        join_summary(signatures.select("patient_id", halves), wanted.distinct(), ["half"])
         .groupBy("half")
         .agg(F.count_distinct("patient_id"))
     )

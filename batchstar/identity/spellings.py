@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchstar.operators.components import connected_components, link_sharing
@@ -22,7 +22,7 @@ def spelling_clusters(rows: DataFrame, column: str) -> DataFrame:
     )
     # Numbered in order of preference, a cluster's smallest node is its canonical spelling.
     spellings = number_rows(counts, [F.desc("row_count"), "spelling"], "node").rows
-    clusters = connected_components(link_sharing(_edit_patterns(spellings), "node", ["pattern"]))
+    clusters = connected_components(one_edit_links(spellings))
     canonical = spellings.select(F.col("node").alias("smallest"), F.col("spelling").alias("leader"))
     return spellings.join(clusters.join(canonical, "smallest"), "node", "left").select(
         "spelling",
@@ -32,18 +32,35 @@ def spelling_clusters(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def one_edit_links(spellings: DataFrame) -> DataFrame:
+    """Edges between the `node`s whose `spelling`s are, ignoring case, at most one edit apart.
+
+    Null is linked only with null, and '' only with ''.
+    """
+    text = F.col("spelling")
+    blanks = spellings.where(~(text != "").eqNullSafe(True))
+    blank_patterns = blanks.select("node", F.xxhash64(text.isNull()), F.lit(0))
+    patterns = _edit_patterns(spellings.where(text != "")).union(blank_patterns)
+    return link_sharing(patterns, "node", ["before", "after"])
+
+
 def _edit_patterns(spellings: DataFrame) -> DataFrame:
     """Each way to put a wildcard into a spelling: in place of a character, or between two.
 
     "cat" gives "c*t" and "ca*t" among others, which it shares with "cut" and with "cart". Two
     spellings share a pattern exactly if they are at most one edit apart, so no pair of spellings
-    is ever compared. Patterns are kept as digests, which are small however long a name is.
+    is ever compared. A pattern is a hash of what comes `before` the wildcard and one of what comes
+    `after`. Both are running XORs of characters hashed with their place, so the work is linear.
     """
-    text, at = F.col("text"), F.col("at")
-    rest = F.concat(F.left(text, at), F.substr(text, at + F.col("replaces") + 1))
+    characters = F.array_append(F.regexp_extract_all(F.lower("spelling"), F.lit("(?s)."), 0), "")
+    forwards = Window.partitionBy("node").orderBy("at")
+    backwards = Window.partitionBy("node").orderBy(F.desc("at"))
+    as_prefix, as_suffix = F.xxhash64("character", "at"), F.xxhash64("character", "from_end")
+    after = F.array("rest", F.col("rest").bitwiseXOR(as_suffix))
     return (
-        spellings.select("node", F.lower("spelling").alias("text"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("replaces", F.explode(F.lit([0, 1])))
-        .select("node", F.unhex(F.sha2(F.concat_ws(":", at, rest), 256)).alias("pattern"))
+        spellings.select("node", F.posexplode(characters).alias("at", "character"))
+        .withColumn("before", F.bit_xor(as_prefix).over(forwards).bitwiseXOR(as_prefix))
+        .withColumn("from_end", F.row_number().over(backwards))
+        .withColumn("rest", F.bit_xor(as_suffix).over(backwards))
+        .select("node", "before", F.explode(after).alias("after"))
     )

@@ -10,11 +10,12 @@ from decimal import Decimal
 import pytest
 
 from batchstar.identity import queries
-from batchstar.identity.matching import RULES
+from batchstar.identity.matching import RULES, name_likeness, name_words
+from batchstar.identity.spellings import spelling_clusters
 from batchstar.schemas import DIM_PATIENT, FACT_TREATMENT, PATIENT_RAW
 from batchstar.sql_twins import twin
 from tests import plain
-from tests.support import in_order, rows_of, run_sql, table_rows, write_tables
+from tests.support import frame, in_order, rows_of, run_sql, table_rows, write_tables
 
 
 def test_patient_clusters(spark, data_dir):
@@ -74,16 +75,20 @@ def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path):
         ('{given} "Nick" {family} (seen by\nthe night shift)', 30, {}),
         ("{given} {family}x", 1, {"treatment_cost": None}),
         ("", 1, {}),
+        ("{given} {family}", 0, {"admission_date_sk": -1, "treatment_cost": None}),
+        ("x{given} {family}x", 0, {"treatment_cost": None}),
+        ("{given} {family}", 0, {"admission_date_sk": -1, "discharge_date_sk": 99}),
     ]
-    planted = set()
+    planted = [set() for _ in garblings]
     for number in range(3000):
         (given, family), age, stay = rng.sample(words, 2), rng.randrange(90), some_stay()
         first = register(f"{given} {family}", age, stay)
-        if number < 80:
+        if number < 140:
             pattern, years, changes = garblings[number % len(garblings)]
             name = pattern.format(given=given, family=family).replace("e", "É")
-            planted.add((register(name, age + years, stay | changes), first))
-        elif number < 100:
+            second = register(name, age + years, stay | changes)
+            planted[number % len(garblings)].add((second, first))
+        elif number < 160:
             register(f"{given} {family}".upper(), age, stay)
     for _ in range(1500):
         register(rng.choice(["Unknown Patient", "Patient, Unknown", None]), None, some_stay())
@@ -91,14 +96,29 @@ def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path):
     data_dir = write_tables(tmp_path, {DIM_PATIENT: versions, FACT_TREATMENT: treatments})
     matches = queries.probabilistic_patient_matching(spark, data_dir)
     found = set(rows_of(matches, "patient_id", "matched_patient_id"))
-    assert len(found & planted) >= 0.95 * len(planted)
-    assert len(found - planted) <= 0.05 * len(found)
+    assert all(len(found & pairs) >= 0.95 * len(pairs) for pairs in planted)
+    assert len(found.difference(*planted)) <= 0.05 * len(found)
 
 
-def test_matches_are_likely_and_never_repeat_an_exact_link(spark, data_dir):
+def test_name_likeness_ignores_order_case_and_notes(spark):
+    pairs = [("Ann Lee", "LEE, Ánn (ward 3)"), ("Ann Lee", "Znn Lea"), ("Ann Lee", "Bo"), ("", "")]
+    names = frame(spark, {"a": "string", "b": "string"}, pairs)
+    likeness = name_likeness(name_words(names.a), name_words(names.b))
+    assert [row[0] for row in names.select(likeness).collect()] == pytest.approx([1, 5 / 7, 0, 0])
+
+
+def test_very_long_spellings_are_compared_whole(spark):
+    note = "".join(random.Random(0).choices("abc😀 ", k=200_000)).strip()
+    names = [note, note, f"{note[:150_000]}x{note[150_000:]}", f"y{note}y"]
+    found = spelling_clusters(frame(spark, {"name": "string"}, zip(names)), "name")
+    assert rows_of(found, "cluster_size", "canonical_name") == [(1, names[3]), (2, note), (2, note)]
+
+
+def test_matches_are_likely_and_never_repeat_an_exact_link(spark, data_dir, sample_dir):
     exact = rows_of(run_sql(data_dir, twin("patient_identity_clusters")))
     merged_away = {patient for patient, master, _ in exact if patient != master}
     matches = rows_of(queries.probabilistic_patient_matching(spark, data_dir))
+    assert matches or data_dir != sample_dir
     assert len({match[:2] for match in matches}) == len(matches)
     for patient, matched, probability, evidence in matches:
         assert patient > matched and merged_away.isdisjoint([patient, matched])
