@@ -7,13 +7,19 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from batchstar.plans import bronze, exports, facts, gold, patients, silver
+from batchstar.functions.parsing import ISO_DATE
+from batchstar.identity.merges import merge_members, merge_patients
+from batchstar.plans import bronze, exports, facts, gold, patients, retention, silver
 from batchstar.plans.backfill import backfill
 from batchstar.plans.daily import DailyLoad
+from batchstar.plans.gate import Gate
+from batchstar.plans.release import release_stays
 from batchstar.plans.setup import set_up
+from batchstar.quality.backlog import morning_check
 from batchstar.registry import QUERIES, STREAMS
 from batchstar.reports import dashboard
 from batchstar.schemas import (
@@ -21,13 +27,16 @@ from batchstar.schemas import (
     DIM_DATE,
     DIM_DISEASE,
     DIM_HOSPITAL,
+    DIM_PATIENT,
     FACT_TREATMENT,
     GOLD_TABLES,
     PATIENT_CLEAN,
+    PATIENT_FEED,
     PATIENT_RAW,
+    WAREHOUSE_TABLES,
 )
 from batchstar.session import session_builder
-from batchstar.sources.feed import FeedError, read_feeds, write_feed
+from batchstar.sources.feed import DETECT, FeedError, read_feeds, write_feed
 from batchstar.sources.folder import stream_table
 from batchstar.sources.synthetic import synthetic_feed
 from batchstar.sources.warehouse import LayoutError, Warehouse
@@ -64,6 +73,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         retries=args.retries,
         retry_delay=args.retry_delay,
         allow_late=args.allow_late,
+        date_format=args.date_format,
+        gate=Gate() if args.gate else None,
         on_step=_print_step,
     )
     load.catch_up(_feeds(args))
@@ -71,7 +82,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV feeds into bronze only."""
-    records = read_feeds(warehouse.spark, _feeds(args))
+    records = read_feeds(warehouse.spark, _feeds(args), args.date_format)
     rows = bronze.load_bronze(warehouse, records, *args.dates, clear_if_empty=args.clear_if_empty)
     _print_step("bronze", rows)
 
@@ -110,6 +121,31 @@ def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _print_step("surplus_facts", facts.remove_surplus_facts(warehouse).count())
 
 
+def _merge_patients(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give all facts and versions of one person the same patient id."""
+    _print_step("retired_ids", merge_patients(warehouse))
+
+
+def _merge_members(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fold re-cased and misspelt hospitals and diseases into one member each."""
+    _print_step("removed_members", merge_members(warehouse).where("member_sk <> kept_sk").count())
+
+
+def _purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase, for good, the patients not seen within the retention period."""
+    for table, rows in retention.purge_patients(warehouse, args.as_of, args.days).deleted.items():
+        _print_step(table, rows)
+
+
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the day's message, and the batches that are stuck, stale or follow a gap."""
+    warehouse.ensure(PATIENT_FEED, *WAREHOUSE_TABLES)
+    backlog, message = morning_check(warehouse.read, args.date)
+    print(message)
+    for batch in backlog.where("reached <> 'summary' OR stale OR missed_days > 0").collect():
+        print(", ".join(f"{name}: {value}" for name, value in batch.asDict().items()))
+
+
 def _alert(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the stakeholder message of a date, or nothing if it has no complete summary."""
     warehouse.ensure(DAILY_SUMMARY)
@@ -137,6 +173,16 @@ def _export_feed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     exports.export_feed(warehouse.read(PATIENT_CLEAN), args.destination)
 
 
+def _release(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Release stays under pseudonyms, made with the environment variable RELEASE_SECRET."""
+    if not (secret := os.environ.get("RELEASE_SECRET")):
+        raise SystemExit("batchstar: set RELEASE_SECRET")
+    warehouse.ensure(FACT_TREATMENT, DIM_PATIENT)
+    star = warehouse.read(FACT_TREATMENT), warehouse.read(DIM_PATIENT)
+    for outcome, stays in release_stays(*star, args.destination, secret, args.min_patients).items():
+        _print_step(outcome, stays)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     source, start = STREAMS[args.name]
@@ -188,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     dates = argument("dates", "run dates as YYYY-MM-DD", nargs="+", type=iso_date, metavar="DATE")
     feed = argument("--feed", "a CSV file or folder; {date} stands for the run date", required=True)
     allow_late = switch("--allow-late", "accept a date that is older than the patient history")
+    date_format = argument("--date-format", f"such as dd/MM/yyyy, or {DETECT}", default=ISO_DATE)
+    day = argument("date", "default: today", nargs="?", type=iso_date, default=date.today())
     destination = argument("destination", "the folder to export into")
 
     command(
@@ -204,22 +252,35 @@ def _parser() -> argparse.ArgumentParser:
         _run,
         dates,
         feed,
+        date_format,
         allow_late,
+        switch("--gate", "refuse a feed that is unusable or far shorter than usual"),
         argument("--retries", "further attempts at a layer that fails", type=int, default=0),
         argument("--retry-delay", "seconds between attempts", type=float, default=300),
     )
     clear_if_empty = switch("--clear-if-empty", "let an empty feed empty its date")
-    command("bronze", _bronze, dates, feed, clear_if_empty)
+    command("bronze", _bronze, dates, feed, date_format, clear_if_empty)
     command("silver", _silver, dates)
     command("gold", _gold, dates, allow_late)
     command("quarantine", _quarantine, dates)
     command("backfill", _backfill)
     command("rollback", _rollback, dates)
     command("repair", _repair)
-    command("alert", _alert, argument("date", "the report date as YYYY-MM-DD", type=iso_date))
+    command("merge-patients", _merge_patients)
+    command("merge-members", _merge_members)
+    command(
+        "purge",
+        _purge,
+        argument("--as-of", "default: the newest date in the warehouse", type=iso_date),
+        argument("--days", "the retention period", type=int, default=retention.RETENTION_DAYS),
+    )
+    command("alert", _alert, day)
+    command("check", _check, day)
     command("dashboard", _dashboard, argument("--date", "default: the newest batch", type=iso_date))
     command("export-star", _export_star, destination)
     command("export-feed", _export_feed, destination)
+    min_patients = argument("--min-patients", "the fewest who must look alike", type=int, default=5)
+    command("release", _release, destination, min_patients)
     command(
         "stream",
         _stream,

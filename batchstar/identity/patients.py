@@ -14,19 +14,22 @@ _BLANKS = " \t\u00a0"
 
 
 def exact_clusters(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """The ids connected by admissions to one hospital on one day under the same name.
+    """The ids that `exact_links` connect, with their cluster's smallest as `master_patient_id`."""
+    return connected_components(exact_links(facts, patients)).select(
+        F.col("node").alias("patient_id"),
+        F.col("smallest").alias("master_patient_id"),
+        F.col("size").alias("cluster_size"),
+    )
+
 
-    Names are compared without blanks and ASCII case. Each id in a cluster of two or more gets the
-    cluster's smallest id as `master_patient_id`.
+def exact_links(facts: DataFrame, patients: DataFrame) -> DataFrame:
+    """Edges between the ids admitted to one hospital on one day under the same name.
+
+    Names are compared without blanks and ASCII case.
     """
     name = F.translate("patient_name", ascii_uppercase + _BLANKS, ascii_lowercase)
     names = patients.select("patient_sk", name.alias("name")).where(F.col("name") != "")
     admission = ["hospital_sk", "admission_date_sk"]
     admissions = facts.select("patient_id", "patient_sk", *admission).distinct()
     named = salted_join(admissions, names, ["patient_sk"], drawn_from=facts)
-    links = link_sharing(named, "patient_id", ["name", *admission])
-    return connected_components(links).select(
-        F.col("node").alias("patient_id"),
-        F.col("smallest").alias("master_patient_id"),
-        F.col("size").alias("cluster_size"),
-    )
+    return link_sharing(named, "patient_id", ["name", *admission])

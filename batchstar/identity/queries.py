@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchstar.identity.matching import probable_matches
+from batchstar.identity.merges import facts_per_member, merge_members, merge_patients
 from batchstar.identity.patients import exact_clusters
 from batchstar.identity.spellings import spelling_clusters
-from batchstar.schemas import DIM_PATIENT, FACT_TREATMENT, PATIENT_RAW
+from batchstar.schemas import (
+    DAILY_SUMMARY,
+    DIM_DISEASE,
+    DIM_HOSPITAL,
+    DIM_PATIENT,
+    FACT_TREATMENT,
+    PATIENT_RAW,
+)
 from batchstar.sources.folder import read_table, read_tables
+from batchstar.sources.scratch import ScratchWarehouse
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +40,30 @@ def hospital_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def disease_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a disease in bronze, mapped to one canonical spelling."""
     return spelling_clusters(read_table(spark, data_dir, PATIENT_RAW), "disease")
+
+
+def patient_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the ids of each person; return the patient versions with their old id and facts."""
+    changed = [DIM_PATIENT, FACT_TREATMENT, DAILY_SUMMARY]
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=changed)
+    merge_patients(warehouse)
+    before = read_table(spark, data_dir, DIM_PATIENT)
+    usage = warehouse.read(FACT_TREATMENT).groupBy("patient_sk").count()
+    return (
+        warehouse.read(DIM_PATIENT)
+        .join(before.selectExpr("patient_sk", "patient_id AS old_patient_id"), "patient_sk")
+        .join(usage, "patient_sk", "left")
+        .select(
+            *["patient_sk", "patient_id", "old_patient_id", "valid_from", "valid_to", "is_current"],
+            F.zeroifnull("count").alias("fact_rows"),
+        )
+    )
+
+
+def dimension_member_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold misspelt hospitals and diseases into one; return each member's fate and facts."""
+    changed = [DIM_HOSPITAL, DIM_DISEASE, FACT_TREATMENT]
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=changed)
+    members = merge_members(warehouse)
+    after = facts_per_member(warehouse.read(FACT_TREATMENT), "facts_after")
+    return members.join(after, ["dimension", "member_sk"], "left").fillna({"facts_after": 0})

@@ -1,8 +1,8 @@
 """The warehouse jobs as functions of a Spark session and a folder of tables.
 
-The folder is only read. Each function copies the tables that its job changes into a scratch
-warehouse, runs the job there, and returns what the job stored. That makes them dry runs: point one
-at the root of a live warehouse to see what a job would do to it.
+The folder is only read. Each function runs its job in a scratch warehouse, which copies just the
+partitions that change, and returns what the job stored. That makes them dry runs: point one at the
+root of a live warehouse to see what a job would do to it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from batchstar.functions.parsing import parse_columns
 from batchstar.operators.batches import dates_of
-from batchstar.plans import bronze, dimensions, exports, facts, gold, patients, silver
+from batchstar.operators.numbering import greatest_key
+from batchstar.plans import bronze, dimensions, exports, facts, gold, patients, retention, silver
 from batchstar.plans.backfill import backfill
 from batchstar.plans.daily import DailyLoad
+from batchstar.plans.release import RELEASED_STAYS, release_stays
 from batchstar.plans.setup import inventory, set_up, stored_per_date
 from batchstar.plans.summary import upsert_summary
 from batchstar.runtime import concurrently, scratch_folder
@@ -32,18 +34,29 @@ from batchstar.schemas import (
     FEED_FIELDS,
     FEED_FILES,
     GOLD_TABLES,
+    LEGACY_DIM_DATE,
     LEGACY_DIM_HOSPITAL,
     LEGACY_DIM_PATIENT,
     PATIENT_CLEAN,
     PATIENT_FEED,
     PATIENT_RAW,
+    UNCHECKED_FEED,
     WAREHOUSE_TABLES,
     Table,
 )
-from batchstar.sources.feed import land_deliveries, latest_deliveries
-from batchstar.sources.folder import read_table
+from batchstar.sources.feed import (
+    DETECT,
+    DateReading,
+    land_deliveries,
+    latest_deliveries,
+    log_dates,
+)
+from batchstar.sources.folder import read_table, read_tables
 from batchstar.sources.scratch import ScratchWarehouse
 from batchstar.sources.warehouse import Warehouse
+from batchstar.streaming.facts import PARKED_TREATMENTS, load_or_park, retry_parked
+
+_STAY_COLUMNS = ("admission_date", "discharge_date", "stay_days", "treatment_cost")
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +73,25 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY_SUMMARY).drop("updated_at")
 
 
+def feed_date_format_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load unchecked deliveries, each in the date format found for it; return the facts."""
+    warehouse, formats = ScratchWarehouse(spark), []
+
+    def note_format(run_date: date, reading: DateReading) -> None:
+        log_dates(run_date, reading)
+        formats.append(F.when(F.col("batch_date") == run_date, reading.date_format))
+
+    set_up(warehouse)
+    load = DailyLoad(warehouse, date_format=DETECT, on_dates=note_format)
+    load.catch_up(_land_latest_deliveries(spark, data_dir, UNCHECKED_FEED))
+    return exports.flatten_star(warehouse.read(FACT_TREATMENT), warehouse.read).select(
+        "patient_id",
+        "batch_date",
+        F.coalesce(*formats, F.lit(None).cast("string")).alias("date_format"),
+        *_STAY_COLUMNS,
+    )
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off the last date's load twice; count what each date has stored.
 
@@ -153,10 +185,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_from",
         "hospital_name",
         "disease_name",
-        "admission_date",
-        "discharge_date",
-        "stay_days",
-        "treatment_cost",
+        *_STAY_COLUMNS,
     )
 
 
@@ -239,6 +268,30 @@ def fact_treatment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_TREATMENT).drop("inserted_at")
 
 
+def parked_fact_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load or park silver, update the dimensions and retry; return what became of every row."""
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=DIMENSION_TABLES)
+    waiting = read_table(spark, data_dir, PATIENT_CLEAN)
+    load_or_park(warehouse, waiting)
+    merge = partial(dimensions.merge_dimension, warehouse)
+    last_loaded, *_ = concurrently(
+        spark,
+        partial(greatest_key, warehouse.read(FACT_TREATMENT), FACT_TREATMENT.key),
+        lambda: patients.version_patients(warehouse, waiting, *dates_of(waiting)),
+        *[partial(merge, dimension, waiting) for dimension in dimensions.DIMENSIONS],
+    )
+    retry_parked(warehouse)
+
+    status = F.when(F.col(FACT_TREATMENT.key) <= last_loaded, "loaded").otherwise("retried")
+    placed = exports.flatten_star(warehouse.read(FACT_TREATMENT), warehouse.read)
+    parked = warehouse.read(PARKED_TREATMENTS).select(
+        "patient_id", "batch_date", F.lit("parked").alias("status"), "stay_days", "treatment_cost"
+    )
+    found = "patient_sk", "hospital_name", "disease_name", *_STAY_COLUMNS
+    placed = placed.select("patient_id", "batch_date", status.alias("status"), *found)
+    return placed.unionByName(parked, allowMissingColumns=True)
+
+
 def fact_version_rebind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind facts to the patient version valid on their batch date; return those that were not."""
     warehouse = ScratchWarehouse.of(spark, data_dir, copy=[FACT_TREATMENT], borrow=[DIM_PATIENT])
@@ -289,9 +342,27 @@ def hospital_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_backfilled(warehouse, LEGACY_DIM_HOSPITAL, assigned)
 
 
+def date_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the rows of the old date dimension that have none; return it, new keys marked."""
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_DATE])
+    assigned = dimensions.backfill_member_keys(warehouse, LEGACY_DIM_DATE, "date_value")
+    return _mark_backfilled(warehouse, LEGACY_DIM_DATE, assigned)
+
+
+def patient_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the patients not seen for 180 days; return what each patient lost and has left."""
+    changed = [PATIENT_RAW, PATIENT_CLEAN, DIM_PATIENT, FACT_TREATMENT]
+    warehouse = ScratchWarehouse.of(spark, data_dir, copy=changed)
+    purge = retention.purge_patients(warehouse)
+    for table, rows in purge.deleted.items():
+        gold.log_step(f"deleted from {table}", rows)
+    return retention.purge_account(warehouse, purge)
+
+
 def legacy_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add today's columns to the old patient dimension, append today's rows, and return it all."""
-    warehouse = ScratchWarehouse.of(spark, data_dir, copy=[LEGACY_DIM_PATIENT])
+    warehouse = ScratchWarehouse(spark)
+    warehouse.take_over({LEGACY_DIM_PATIENT: read_table(spark, data_dir, LEGACY_DIM_PATIENT)})
     upgraded = Table(LEGACY_DIM_PATIENT.layer, LEGACY_DIM_PATIENT.name, DIM_PATIENT.columns)
     warehouse.ensure(upgraded)
     _reopened(warehouse).ensure(upgraded)
@@ -307,6 +378,15 @@ def gold_share_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, destination, exports.SHARED_TREATMENTS)
 
 
+def pseudonymous_stay_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the stays under a secret that is only for show; return what a reader would get."""
+    destination = scratch_folder(spark, "release")
+    star = read_tables(spark, data_dir, FACT_TREATMENT, DIM_PATIENT)
+    for outcome, stays in release_stays(*star, destination, secret="demo-secret").items():
+        gold.log_step(outcome, stays)
+    return read_table(spark, destination, RELEASED_STAYS)
+
+
 def feed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export silver as CSV files in the feed's layout; return the records read back from them."""
     destination = scratch_folder(spark, "export")
@@ -314,8 +394,10 @@ def feed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_feed_export(spark, destination)
 
 
-def _land_latest_deliveries(spark: SparkSession, data_dir: str) -> dict[date, str]:
-    feed = latest_deliveries(read_table(spark, data_dir, PATIENT_FEED))
+def _land_latest_deliveries(
+    spark: SparkSession, data_dir: str, table: Table = PATIENT_FEED
+) -> dict[date, str]:
+    feed = latest_deliveries(read_table(spark, data_dir, table))
     landed = land_deliveries(feed, scratch_folder(spark, "landing"))
     return {delivery.batch_date: delivery.path for delivery in landed}
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchstar.plans.patients import PATIENT_VERSIONS
 from batchstar.quality import bronze, feed, loads, silver, star
+from batchstar.quality.backlog import morning_check
 from batchstar.schemas import (
     DAILY_SUMMARY,
     DIM_DATE,
@@ -23,6 +25,8 @@ from batchstar.schemas import (
 )
 from batchstar.sources.folder import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable, padded and distinct values in every field of every delivery."""
@@ -100,3 +104,10 @@ def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, how long after discharge stays first reach the warehouse."""
     return loads.reporting_delays(*read_tables(spark, data_dir, FACT_TREATMENT, DIM_DATE))
+
+
+def load_backlog_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch up to today has come, what is stale, and which days had no batch."""
+    backlog, message = morning_check(partial(read_table, spark, data_dir))
+    log.info(message)
+    return backlog

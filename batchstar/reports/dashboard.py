@@ -146,9 +146,9 @@ def published_figures(warehouse: Warehouse) -> DataFrame:
 
 
 def summary_alerts(summary: DataFrame, *report_dates: date) -> DataFrame:
-    """The stakeholder message of each given date that has a summary row. Nothing is sent.
+    """The stakeholder message of each given date, or of today, that has a summary row.
 
-    The message is null if one of its figures is, so that half a report never goes out.
+    Nothing is sent. The message is null if one of its figures is, so half a report never goes out.
     """
 
     def figure(caption: str, name: str) -> Column:
@@ -159,5 +159,5 @@ def summary_alerts(summary: DataFrame, *report_dates: date) -> DataFrame:
         figure(", Total Cost: ", "total_treatment_cost"),
         figure(", Avg Stay: ", "avg_stay_days"),
     )
-    reported = summary.where(F.col("report_date").isin(*report_dates))
+    reported = summary.where(F.col("report_date").isin(*report_dates or [F.current_date()]))
     return reported.select("report_date", message.alias("message"))

@@ -52,6 +52,8 @@ PATIENT_FEED = Table(
     {**dict.fromkeys(FEED_FIELDS, "string"), "batch_date": "date", "delivered_at": "timestamp_ntz"},
 )
 
+UNCHECKED_FEED = Table("landing", "unchecked_feed", PATIENT_FEED.columns)
+
 FEED_FILES = Table(
     "landing",
     "feed_files",
@@ -141,6 +143,8 @@ DIM_DATE = Table(
     key="date_sk",
 )
 
+LEGACY_DIM_DATE = Table("gold", "legacy_dim_date", DIM_DATE.columns, key="date_sk")
+
 FACT_TREATMENT = Table(
     "gold",
     "fact_treatment",

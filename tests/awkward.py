@@ -31,6 +31,7 @@ NUMBER_TEXTS = ["41.5", "-0.5", " 7 ", "+7", "007.499", "1e3", "7.", ".5", "7\t"
 LIMIT_TEXTS = ["2147483647.5", "9223372036854775807.4", "9223372036854775807.5", "9" * 45]
 ANCIENT_TEXTS = ["0000-01-01", "0001-01-01", "1582-10-10"]
 DATE_TEXTS = ["2025-02-30", "2025-1-5", " 2025-01-05", *ANCIENT_TEXTS, "2025"]
+DATE_STYLES = ["%Y-%m-%d", "%Y-%m-%d 23:59:59", "%m/%d/%Y", "%d/%m/%Y", "%Y%m%d"]
 DAYS = [day(number) for number in (-400, -40, -31, -30, -29, -12, -3, -2, -1, 0, 1, 2, 3, 5, 6)]
 BATCHES = [day(number) for number in (7, 8, 10, 11, 12)]
 
@@ -86,6 +87,15 @@ def awkward_tables(seed: int) -> dict[Table, list]:
     def old_version() -> tuple:
         return old_key(), pick([None, 0, -1, 7]), *person(GENDERS), pick([None, date(1900, 1, 1)])
 
+    def old_date() -> tuple:
+        return old_key(), pick([None, *DAYS[:3]]), *[pick([None, 1, 2]) for _ in range(4)]
+
+    def unchecked_record() -> tuple:
+        record, batch = _feed_record(rng), rng.randrange(len(DATE_STYLES))
+        styles = [DATE_STYLES[batch]] * 30 + DATE_STYLES + ["%Y-%m-%d 24:00:00", "%d/%m/0000", "NA"]
+        record[6:8] = [pick(DAYS).strftime(pick(styles)) for _ in range(2)]
+        return *record, day(20 + batch), moment()
+
     def twice(rows: list) -> list:
         return rows + rows[::4]
 
@@ -112,6 +122,8 @@ def awkward_tables(seed: int) -> dict[Table, list]:
         schemas.DAILY_SUMMARY: [summary_row(day(number)) for number in range(-15, 15, 2)],
         schemas.LEGACY_DIM_PATIENT: twice([old_version() for _ in range(80)]),
         schemas.LEGACY_DIM_HOSPITAL: [(old_key(), pick(HOSPITALS + NAMES)) for _ in range(50)],
+        schemas.LEGACY_DIM_DATE: twice([old_date() for _ in range(50)]),
+        schemas.UNCHECKED_FEED: twice([unchecked_record() for _ in range(300)]),
     }
 
 

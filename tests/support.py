@@ -24,10 +24,12 @@ from batchstar.sql_twins import twin
 
 INPUT_TABLES = (
     schemas.PATIENT_FEED,
+    schemas.UNCHECKED_FEED,
     schemas.FEED_FILES,
     *schemas.WAREHOUSE_TABLES,
     schemas.LEGACY_DIM_PATIENT,
     schemas.LEGACY_DIM_HOSPITAL,
+    schemas.LEGACY_DIM_DATE,
 )
 
 _ARROW_TYPES = {

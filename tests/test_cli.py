@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -14,7 +15,7 @@ from batchstar.streaming.totals import WEEKLY_ADMISSIONS
 from tests.support import rows_of
 
 
-def test_from_a_feed_to_reports_and_back(spark, tmp_path, capsys):
+def test_from_a_feed_to_reports_and_back(spark, tmp_path, capsys, monkeypatch):
     root, feed = str(tmp_path / "tables"), str(tmp_path / "feed-{date}")
 
     def run(*arguments):
@@ -53,6 +54,17 @@ def test_from_a_feed_to_reports_and_back(spark, tmp_path, capsys):
     run("query", "current_patients", "--output", tmp_path / "roster")
     assert spark.read.parquet(str(tmp_path / "roster")).count() == 30
 
+    today = date.today()
+    assert run("alert") == ""
+    assert run("check").startswith(f"There is no summary for {today}.\nbatch_date: 2025-01-11")
+    run("run", today, "--feed", feed.format(date="2025-01-10"), "--gate", "--date-format", "detect")
+    assert run("alert").startswith("Rows: 30,")
+    assert run("merge-patients") == "retired_ids: 0 rows\n"
+    assert run("merge-members") == "removed_members: 0 rows\n"
+    monkeypatch.setenv("RELEASE_SECRET", "made up for the test")
+    assert "released: 30 rows" in run("release", tmp_path / "share", "--min-patients", 1)
+    assert "patient_raw: 20 rows" in run("purge")
+
 
 @pytest.mark.parametrize("arguments", [[], ["silver", "10/01/2025"], ["query", "no_such_query"]])
 def test_bad_arguments_are_explained(arguments, capsys):
