@@ -7,6 +7,8 @@ the shared folder, so a lost executor costs part of one stage and each result ca
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from batchstar.llm.quality_classifier import score_quality, train_quality_classi
 from batchstar.llm.queries import SOURCE_WEIGHTS, piece_model, read_corpus_table, training_labels
 from batchstar.llm.repeats import remove_repeats
 from batchstar.runtime import stored
+from batchstar.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents and labels")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:
     """What operators read, and the whole row as `document`, where their results cannot clash."""
     document = F.struct("*").withField("text", F.lit("")) if without_text else F.struct("*")
     return docs.select("doc_id", "text", "source", document.alias("document"))
+
+
+if __name__ == "__main__":
+    main()
