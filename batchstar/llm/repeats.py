@@ -6,8 +6,9 @@ whole corpus. The earliest occurrence of each stays; the others are cut out by t
 Lines or paragraphs are the units. They cannot catch a passage that was pasted into the middle of
 a line, so every run of `passage_words` words is a unit too. Shuffling all those runs would cost a
 row per word. Instead each run has an anchor, the smallest hash among its shorter runs, which it
-shares with some twenty neighbours. Equal runs have equal anchors, so only the runs whose anchor
-repeats need to be hashed, and none is missed.
+shares with a stretch of some twenty neighbours. Equal runs have equal anchors, so a stretch whose
+anchor is unique is skipped, and one that occurred before word for word is removed whole. Only the
+runs of the remaining stretches are hashed one by one, and no repeat is missed.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ from batchstar.llm.texts import Ragged, Spans
 # The line feeds between two words that end a unit.
 _BREAKS = {"line": 1, "paragraph": 2}
 # A task compares this many occurrences among themselves before they are shuffled.
-_SETTLED_TOGETHER = 2**19
+_SETTLED_TOGETHER = 2**18
 
 _KEY = ["rank", "content"]
-# `span` packs a half-open range of word numbers; `found` marks what its task already knows.
-_OCCURRENCES = "digest bigint, rank bigint, content bigint, span bigint, found boolean"
+# `span` packs a half-open range of word numbers. The flags say what a task has found out by itself.
+_UNITS = "digest bigint, rank bigint, content bigint, span bigint, is_later boolean"
+_STRETCHES = (
+    "digest bigint, wording bigint, rank bigint, content bigint, span bigint, "
+    "is_later boolean, is_suspect boolean"
+)
 _CUT = "text binary, removed array<struct<start: int, end: int, words: int>>"
 _REMOVED = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "words")]))
 
@@ -72,16 +77,15 @@ def remove_repeats(
     # Both joins below take all columns of `keyed`, so that they share one shuffle of the texts.
     searched = keyed
     if passage_words:
-        find_anchors = partial(_anchors, passage_words=passage_words)
-        anchors = keyed.drop("row").mapInArrow(find_anchors, _OCCURRENCES)
-        repeats = F.count("*").over(Window.partitionBy("digest")) > 1
-        searched = keyed.join(_spans_by_document(anchors, repeats), _KEY, "left")
+        find_stretches = partial(_stretches, passage_words=passage_words)
+        stretches = keyed.drop("row").mapInArrow(find_stretches, _STRETCHES)
+        searched = keyed.join(_repeating_stretches(stretches), _KEY, "left")
     find_units = partial(
         _units, breaks=_BREAKS[unit], min_words=min_unit_words, passage_words=passage_words
     )
-    units = searched.mapInArrow(find_units, _OCCURRENCES)
-    is_later = F.rank().over(Window.partitionBy("digest").orderBy(*_KEY)) > 1
-    marked = keyed.join(_spans_by_document(units, is_later), _KEY, "left")
+    later = searched.mapInArrow(find_units, _UNITS).withColumn("is_later", _is_later("digest"))
+    spans = later.where("is_later").groupBy(*_KEY).agg(F.collect_set("span").alias("spans"))
+    marked = keyed.join(spans, _KEY, "left")
 
     cut = marked.mapInArrow(_cut, StructType([keyed.schema["row"], *StructType.fromDDL(_CUT)]))
     total = F.aggregate("removed.words", F.lit(0).cast("bigint"), lambda a, b: a + b)
@@ -89,14 +93,30 @@ def remove_repeats(
     return unpacked(cut, "removed", removed_words=total, **text)
 
 
-def _spans_by_document(occurrences: DataFrame, wanted: Column) -> DataFrame:
-    """Each document's wanted `spans`, of which there are at most two per word."""
-    chosen = occurrences.withColumn("found", F.col("found") | wanted).where("found")
-    return chosen.groupBy(*_KEY).agg(F.collect_set("span").alias("spans"))
+def _is_later(*sameness: str) -> Column:
+    """Whether an earlier document has the same occurrence, or its task has found it to be later."""
+    return F.col("is_later") | (F.rank().over(Window.partitionBy(*sameness).orderBy(*_KEY)) > 1)
+
+
+def _repeating_stretches(stretches: DataFrame) -> DataFrame:
+    """Per document, the stretches that are `copied` whole, and the `suspect` ones."""
+    anchor, is_later = Window.partitionBy("digest"), F.col("is_later")
+    is_suspect = F.bool_or("is_suspect").over(anchor) | (F.count_if(~is_later).over(anchor) > 1)
+    return (
+        stretches.repartition("digest")
+        .withColumn("is_later", _is_later("digest", "wording"))
+        .withColumn("is_suspect", is_suspect)
+        .where("is_later OR is_suspect")
+        .groupBy(*_KEY)
+        .agg(
+            F.collect_set(F.when(is_later, F.col("span"))).alias("copied"),
+            F.collect_set(F.when(~is_later, F.col("span"))).alias("suspect"),
+        )
+    )
 
 
-def _anchors(batches: Iterable[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
-    """One occurrence for each stretch of runs with one anchor; its span is where they start."""
+def _stretches(batches: Iterable[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
+    """Each stretch: its anchor as `digest`, a hash of its `wording`, and where its runs start."""
     anchor_words = (passage_words + 2) // 3
     width = passage_words - anchor_words + 1
 
@@ -109,71 +129,84 @@ def _anchors(batches: Iterable[pa.RecordBatch], passage_words: int) -> Iterator[
         runs = tx.ranges(words.offsets[:-1], np.maximum(hashes.sizes - passage_words + 1, 0))
         changes = Ragged(least[runs.values], runs.offsets).changes()
         firsts, lasts = runs.values[changes], runs.values[np.roll(changes, -1)]
-        return _occurrences(docs, words, least[firsts], firsts, lasts + 1)
+        wording = tx.hash_runs(hashes.values, firsts, lasts + passage_words)
+        return _occurrences(docs, words, firsts, lasts + 1, digest=least[firsts], wording=wording)
 
-    for rows, first in _by_digest(occurrences(*part) for part in _parts(batches)):
+    for rows in _in_order(occurrences(*part) for part in _parts(batches)):
         starts, ends = _unpack(rows["span"])
-        is_first = first == np.arange(len(rows))
-        # A stretch longer than a run holds its anchor more than once.
-        repeats = (np.bincount(first)[first] > 1) | (ends - starts > passage_words)
-        yield _for_shuffle(rows, found=repeats, settled=~is_first)
+        first = _first_with_equal(rows, "digest")
+        is_later = _in_other_document(rows, _first_with_equal(rows, "digest", "wording"))
+        # A stretch longer than a run may repeat within itself.
+        is_suspect = (np.bincount(first, ~is_later)[first] > 1) | (ends - starts > passage_words)
+        settled = first != np.arange(len(rows))
+        yield _for_shuffle(rows, settled, is_later=is_later, is_suspect=is_suspect)
 
 
 def _units(
     batches: Iterable[pa.RecordBatch], breaks: int, min_words: int, passage_words: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """One occurrence for each long line or paragraph, and for each run that starts in `spans`."""
+    """Each long line or paragraph, each run of a suspect stretch, and what is `copied` whole."""
+    copied = []
 
     def occurrences(docs: pa.RecordBatch, texts: Ragged, words: Spans) -> Iterator[pa.RecordBatch]:
         hashes = tx.word_hashes(texts, words).values
+        if passage_words:
+            starts, ends = _runs_of(_covered(docs["copied"], words, passage_words - 1), words)
+            copied.append(_occurrences(docs, words, starts, ends, digest=hashes[starts]))
+            starts = np.flatnonzero(_covered(docs["suspect"], words))
+            ends = starts + passage_words
+            yield _occurrences(docs, words, starts, ends, digest=tx.hash_runs(hashes, starts, ends))
         next_words = np.searchsorted(words.starts, np.flatnonzero(texts.values == ord("\n")))
         borders = np.union1d(np.flatnonzero(np.bincount(next_words) >= breaks), words.offsets)
         is_long = np.diff(borders) >= min_words
         starts, ends = borders[:-1][is_long], borders[1:][is_long]
         digests = tx.hash_spans(hashes.view(np.uint8), 8 * starts, 8 * ends)
-        yield _occurrences(docs, words, digests, starts, ends)
-        if passage_words:
-            starts = np.flatnonzero(_covered(docs["spans"], words))
-            ends = starts + passage_words
-            yield _occurrences(docs, words, tx.hash_runs(hashes, starts, ends), starts, ends)
+        yield _occurrences(docs, words, starts, ends, digest=digests)
 
-    for rows, first in _by_digest(one for part in _parts(batches) for one in occurrences(*part)):
+    for rows in _in_order(one for part in _parts(batches) for one in occurrences(*part)):
         starts, ends = _unpack(rows["span"])
-        rank, content = (rows[name].to_numpy() for name in _KEY)
-        is_later = (rank != rank[first]) | (content != content[first]) | (starts >= ends[first])
-        yield _for_shuffle(rows, found=is_later, settled=is_later)
+        first = _first_with_equal(rows, "digest")
+        is_later = _in_other_document(rows, first) | (starts >= ends[first])
+        yield _for_shuffle(rows, is_later, is_later=is_later)
+    for rows in copied:
+        yield _for_shuffle(rows, np.ones(len(rows), bool), is_later=np.ones(len(rows), bool))
 
 
-def _by_digest(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Distinct occurrences in order, and for each the row of the earliest one of its digest."""
+def _in_order(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lots of distinct occurrences, each sorted by all its columns."""
     for held in tx.gathered(parts, _SETTLED_TOGETHER):
         rows = pa.concat_batches(held)
         rows = rows.sort_by([(name, "ascending") for name in rows.schema.names])
-        whole = np.array([0, len(rows)])
-        changes = [Ragged(column.to_numpy(), whole).changes() for column in rows.columns]
-        is_distinct = np.logical_or.reduce(changes)
-        is_first = changes[0][is_distinct]
-        yield rows.filter(is_distinct), np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+        yield rows.filter(_first_with_equal(rows, *rows.schema.names) == np.arange(len(rows)))
+
 
+def _first_with_equal(rows: pa.RecordBatch, *leading: str) -> np.ndarray:
+    """For each sorted row, the first one that agrees with it in the `leading` columns."""
+    whole = np.array([0, len(rows)])
+    is_first = np.logical_or.reduce([Ragged(rows[n].to_numpy(), whole).changes() for n in leading])
+    return np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
 
-def _for_shuffle(rows: pa.RecordBatch, found: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-    """Salt the settled rows, so that of a hot digest only each task's earliest rows meet."""
-    digest, rank, content, span = (column.to_numpy().view(np.uint64) for column in rows.columns)
-    salted = np.where(settled, digest ^ tx.mix(tx.mix(rank + content) + span), digest)
-    columns = [salted.view(np.int64), *rows.columns[1:], found]
-    return pa.record_batch(columns, names=[*rows.schema.names, "found"])
+
+def _in_other_document(rows: pa.RecordBatch, than: np.ndarray) -> np.ndarray:
+    rank, content = (rows[name].to_numpy() for name in _KEY)
+    return (rank != rank[than]) | (content != content[than])
+
+
+def _for_shuffle(rows: pa.RecordBatch, settled: np.ndarray, **flags: np.ndarray) -> pa.RecordBatch:
+    """Salt the settled rows, so that of a hot digest only the first rows of each lot meet."""
+    columns = {name: rows[name].to_numpy() for name in rows.schema.names}
+    document = tx.mix((columns["rank"] + columns["content"]).view(np.uint64))
+    salt = tx.mix(document + columns["span"].view(np.uint64)).view(np.int64)
+    return pa.record_batch(columns | {"digest": columns["digest"] ^ (salt * settled)} | flags)
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, texts, words in _parts(batches):
-        gone = Ragged(_covered(docs["spans"], words), words.offsets)
-        borders = np.append(np.flatnonzero(gone.changes()), len(gone.values))
-        is_gone = gone.values[borders[:-1]]
         trailing_bytes = np.flatnonzero(texts.values >> 6 == 0b10)
         stays = np.ones(len(texts.values), bool)
         sizes = texts.sizes
         removed = [[] for _ in range(len(docs))]
-        for first, end in zip(borders[:-1][is_gone], borders[1:][is_gone]):
+        for first, end in zip(*_runs_of(_covered(docs["spans"], words), words)):
             row = np.searchsorted(words.offsets, first, "right") - 1
             start, stop = _with_one_gap(texts, words, row, first, end)
             stays[start:stop] = False
@@ -210,24 +243,32 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _occurrences(
-    docs: pa.RecordBatch, words: Spans, digests: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    docs: pa.RecordBatch, words: Spans, starts: np.ndarray, ends: np.ndarray, **hashes: np.ndarray
 ) -> pa.RecordBatch:
     rows = np.searchsorted(words.offsets, starts, "right") - 1
     origins = words.offsets[rows]
-    key = {name: docs[name].take(rows) for name in _KEY}
-    span = (starts - origins) << 32 | (ends - origins)
-    return pa.record_batch({"digest": digests.view(np.int64), **key, "span": span})
+    columns = {name: values.view(np.int64) for name, values in hashes.items()}
+    columns |= {name: docs[name].take(rows) for name in _KEY}
+    return pa.record_batch(columns | {"span": (starts - origins) << 32 | (ends - origins)})
 
 
 def _unpack(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(spans.to_numpy(), 2**32)
 
 
-def _covered(spans: pa.ListArray, words: Spans) -> np.ndarray:
-    """Whether each word lies in one of its document's spans."""
+def _covered(spans: pa.ListArray, words: Spans, beyond: int = 0) -> np.ndarray:
+    """Whether each word lies in one of its document's spans, or at most so far `beyond` one."""
     origins = np.repeat(words.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = _unpack(spans.flatten())
     opened, closed = (
         np.bincount(origins + places, minlength=len(words.starts) + 1)
-        for places in _unpack(spans.flatten())
+        for places in (starts, ends + beyond)
     )
     return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _runs_of(marked: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Where each unbroken run of marked words within a document starts and ends."""
+    borders = np.append(np.flatnonzero(Ragged(marked, words.offsets).changes()), len(marked))
+    is_marked = marked[borders[:-1]]
+    return borders[:-1][is_marked], borders[1:][is_marked]

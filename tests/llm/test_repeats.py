@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     by_id,
     column,
     documents,
+    edited,
     lower_words,
     numbered,
     prose,
@@ -55,7 +56,8 @@ def test_dense_repeats_are_cut_as_by_brute_force(spark, like_a_cluster, monkeypa
     draw = random.Random(passage_words)
     pieces = ["a ", "A ", "é\t", "😀  ", "b\n", "b \r\n\n"]
     texts = ODD_TEXTS + ["".join(draw.choices(pieces, k=draw.randint(0, 90))) for _ in range(300)]
-    texts += ["z " * 100, *draw.sample(texts, 20)]
+    texts += ["z " * 100, "y z " * 9, *draw.sample(texts, 20), "z " * 100, "y z " * 9]
+    texts += [edited(prose(seed % 3, 80), seed, seed % 4) for seed in range(60)]
     cut = remove_repeats(numbered(spark, texts), min_unit_words=5, passage_words=passage_words)
     assert_cut_as_by_brute_force(by_id(cut), texts, 5, passage_words)
 
