@@ -13,7 +13,7 @@ runs of the remaining stretches are hashed one by one, and no repeat is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import Literal
 
@@ -78,12 +78,12 @@ def remove_repeats(
     searched = keyed
     if passage_words:
         find_stretches = partial(_stretches, passage_words=passage_words)
-        stretches = keyed.drop("row").mapInArrow(find_stretches, _STRETCHES)
+        stretches = _map_in_order(keyed.drop("row"), find_stretches, _STRETCHES)
         searched = keyed.join(_repeating_stretches(stretches), _KEY, "left")
     find_units = partial(
         _units, breaks=_BREAKS[unit], min_words=min_unit_words, passage_words=passage_words
     )
-    later = searched.mapInArrow(find_units, _UNITS).withColumn("is_later", _is_later("digest"))
+    later = _map_in_order(searched, find_units, _UNITS).withColumn("is_later", _is_later("digest"))
     spans = later.where("is_later").groupBy(*_KEY).agg(F.collect_set("span").alias("spans"))
     marked = keyed.join(spans, _KEY, "left")
 
@@ -93,6 +93,11 @@ def remove_repeats(
     return unpacked(cut, "removed", removed_words=total, **text)
 
 
+def _map_in_order(docs: DataFrame, find: Callable, schema: str) -> DataFrame:
+    """Which rows a task salts depends on its lots, so one that is run again must form the same."""
+    return docs.sortWithinPartitions(*_KEY).mapInArrow(find, schema)
+
+
 def _is_later(*sameness: str) -> Column:
     """Whether an earlier document has the same occurrence, or its task has found it to be later."""
     return F.col("is_later") | (F.rank().over(Window.partitionBy(*sameness).orderBy(*_KEY)) > 1)
