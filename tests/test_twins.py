@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -13,15 +14,40 @@ from tests.support import as_on_a_cluster, assert_matches_twin, write_tables
 TWINNED = [name for name in QUERIES if has_twin(name)]
 
 
+@contextmanager
+def refusing_unscalable_plans(spark):
+    """Make every write, checkpoint and collect fail whose plan has a cross join or runs Python."""
+
+    def checked(action):
+        def act(rows, *arguments):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+                assert unscalable not in plan
+            return action(rows, *arguments)
+
+        return act
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frames, name, checked(getattr(frames, name)))
+        patch.setattr(frames, "write", property(checked(frames.write.fget)))
+        yield
+
+
+def test_a_cross_join_on_the_way_is_noticed(spark):
+    with refusing_unscalable_plans(spark), pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2)).checkpoint()
+
+
 def run_selected(request, spark, data_dir):
     """Run the queries of a class's selected tests side by side; on few rows each needs one core.
 
-    Each future gives a query's DataFrame and its rows, or raises its error in its own test.
+    Each future gives a query's rows, or raises its error in its own test.
     """
 
     def run(name):
-        result = QUERIES[name](spark, data_dir)
-        return result, result.toArrow()
+        return QUERIES[name](spark, data_dir).toArrow()
 
     tests = [item for item in request.session.items if item.cls is request.cls]
     names = {test.callspec.params["name"] for test in tests}
@@ -34,18 +60,11 @@ class TestOnSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
     def runs(cls, request, spark, sample_dir):
-        return run_selected(request, spark, sample_dir)
-
-    def test_result(self, runs, sample_dir, name):
-        _, rows = runs[name].result()
-        assert_matches_twin(rows, name, sample_dir)
+        with refusing_unscalable_plans(spark):
+            return run_selected(request, spark, sample_dir)
 
-    def test_final_plan_has_no_cross_join_and_no_python(self, runs, capsys, name):
-        result, _ = runs[name].result()
-        result.explain()
-        plan = capsys.readouterr().out
-        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-            assert unscalable not in plan
+    def test_result_and_every_plan_on_the_way(self, runs, sample_dir, name):
+        assert_matches_twin(runs[name].result(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", TWINNED)
@@ -57,8 +76,7 @@ class TestOnAwkwardTablesSplitAsOnACluster:
             return run_selected(request, spark, awkward_dir)
 
     def test_result(self, runs, awkward_dir, name):
-        _, rows = runs[name].result()
-        assert_matches_twin(rows, name, awkward_dir)
+        assert_matches_twin(runs[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -74,7 +92,7 @@ class TestOnEmptyTables:
         return run_selected(request, spark, empty_dir)
 
     def test_result(self, runs, empty_dir, name):
-        _, rows = runs[name].result()
+        rows = runs[name].result()
         if has_twin(name):
             assert_matches_twin(rows, name, empty_dir)
         else:
