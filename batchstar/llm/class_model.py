@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from batchstar.llm import texts as tx
 from batchstar.llm.texts import Ragged
 from batchstar.llm.word_classes import exchange_classes
+from batchstar.operators.skew import salted_join
 from batchstar.runtime import stored
 
-# The counts of so many words are sent to every task. Any other word is too rare to skew a join.
+# The counts of at most so many words are sent to every task; the others are looked up by a join.
 SHIPPED_WORDS = 2**18
 
 _END = 0
@@ -89,7 +90,8 @@ def train_class_model(
         raise ValueError(f"give at least 2 classes and at most {SHIPPED_WORDS} single words")
     texts = docs.select(F.col(text_column).alias("text"))
     vocabulary = stored(_count(texts, lambda tokens: tokens).withColumnRenamed("key", "word"))
-    lexicon = _lexicon(vocabulary, single_words)
+    census = _census(vocabulary)
+    lexicon = _lexicon(vocabulary, census.sum(0), single_words)
     n_units = lexicon.n_units
     n_classes = min(n_classes, n_units)
 
@@ -105,12 +107,8 @@ def train_class_model(
     )
     classes, table = exchange_classes(bigrams, n_units, n_classes, passes)
 
-    bundled = np.zeros(_BUNDLES, np.int64)
-    for bundle, distinct in vocabulary.groupBy(F.pmod("word", F.lit(_BUNDLES))).count().collect():
-        bundled[bundle] = distinct
-    n_distinct = int(bundled.sum())
     singles = lexicon.words.to_numpy()[np.flatnonzero(lexicon.counts[: lexicon.n_single])]
-    bundled -= np.bincount(singles % _BUNDLES, minlength=_BUNDLES)
+    bundled = census.sum(1) - np.bincount(singles % _BUNDLES, minlength=_BUNDLES)
     added = np.bincount(classes, np.append(np.ones(lexicon.n_single), bundled + 1), n_classes)
     sizes = table.sum(0) + added
 
@@ -119,7 +117,7 @@ def train_class_model(
     with np.errstate(divide="ignore"):
         transitions = np.log10(smoothed / smoothed.sum(1, keepdims=True))
     class_sizes = np.log10(np.maximum(sizes, 1))
-    n_tokens = int(table.sum())
+    n_tokens, n_distinct = int(table.sum()), int(census.sum())
     return ClassModel(vocabulary, n_tokens, n_distinct, lexicon, classes, transitions, class_sizes)
 
 
@@ -162,8 +160,7 @@ def score_texts(
     )
     log_count = F.log10(F.col("count") + 1)
     rare = (
-        rows.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
+        salted_join(rows.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_logs"))
     )
@@ -208,9 +205,22 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> Dat
     return counted.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(vocabulary: DataFrame, single_words: int) -> Lexicon:
-    order = F.col("word") != _END, F.desc("count"), "word"
-    top = vocabulary.orderBy(*order).limit(SHIPPED_WORDS + 1).toArrow()
+def _census(vocabulary: DataFrame) -> np.ndarray:
+    """The number of distinct words by bundle and by the power of two that their count reaches."""
+    cell = F.pmod("word", F.lit(_BUNDLES)), F.length(F.bin("count")) - 1
+    census = np.zeros((_BUNDLES, 64), np.int64)
+    for bundle, power, distinct in vocabulary.groupBy(*cell).count().collect():
+        census[bundle, power] = distinct
+    return census
+
+
+def _lexicon(vocabulary: DataFrame, words_by_power: np.ndarray, single_words: int) -> Lexicon:
+    """The words from the lowest count on that leaves few enough. No task has to rank the others."""
+    power = np.count_nonzero(np.cumsum(words_by_power[::-1]) > SHIPPED_WORDS)
+    is_word = F.col("word") != _END
+    frequent = vocabulary.where(~is_word | (F.col("count") >= 2 ** int(power)))
+    order = [("is_word", "ascending"), ("count", "descending"), ("word", "ascending")]
+    top = frequent.withColumn("is_word", is_word).toArrow().sort_by(order)
     if not top.num_rows:
         top = pa.table({"word": [_END], "count": [0]})
     n_single = min(single_words + 1, top.num_rows)
