@@ -32,6 +32,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def uniform_draw(seed: int, *columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53
+
+
 def document_key(doc_id: Column, text: Column) -> Column:
     """A non-null identity that sorts by integer id, null last, and tells texts of one id apart."""
     rank = F.coalesce(doc_id.cast("bigint"), F.lit(_NO_ID))

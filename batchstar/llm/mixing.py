@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchstar.llm.columns import packed, unpacked, word_count
+from batchstar.llm.columns import packed, uniform_draw, unpacked, word_count
 from batchstar.operators.numbering import number_rows
 from batchstar.operators.skew import join_by_size
 from batchstar.runtime import materialise_counted
@@ -68,13 +68,12 @@ def mix_sources(
     if budget < 0 or max_rate <= 0:
         raise ValueError("budget must not be negative, and max_rate must be positive")
     text = F.col(text_column)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text), 11) / 2.0**53
     sized = packed(
         docs,
         # Unlike bare values, structs are equal if both hold null.
         key=F.struct(F.col(source_column).alias("source")),
         size=word_count(text) if size is None else F.coalesce(size.cast("bigint"), F.lit(0)),
-        draw=draw,
+        draw=uniform_draw(seed, id_column, text),
     )
     by_source = sized.groupBy("key.source")
     totals = materialise_counted(by_source.agg(F.sum("size").alias("source_size")))

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.llm import texts as tx
-from batchstar.llm.columns import packed, unpacked
+from batchstar.llm.columns import packed, uniform_draw, unpacked
 from batchstar.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from batchstar.llm.texts import Ragged
+from batchstar.runtime import stored_counted
 
 # Kinds of character whose share of the bytes in words is measured.
 _KINDS = {
@@ -54,9 +55,11 @@ def train_quality_classifier(
     an example of each. Without a bad example, as with empty tables, every text will score as good.
     """
     doc_id = F.col(id_column).alias("id")
-    lot = F.xxhash64(F.lit(seed), "id")
+    lot = uniform_draw(seed, "id")
     marks = labels.select(doc_id, (F.col(label_column) == 1).alias("label")).dropna().distinct()
-    chosen = marks.join(docs.select(doc_id).distinct(), "id").orderBy(lot, "label")
+    marks, size = stored_counted(marks.join(docs.select(doc_id).distinct(), "id"))
+    # Only lots low enough to have a chance go to the one task that ranks them.
+    chosen = marks.where(lot * size <= 2 * max_examples + 100).orderBy(lot, "label")
     examples = (
         docs.select(doc_id, F.col(text_column).alias("text"))
         .join(F.broadcast(chosen.limit(max_examples)), "id")
