@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchstar.llm.columns import ascii_lower, packed, unpacked
-from batchstar.operators.skew import join_by_size, join_summary
+from batchstar.operators.skew import join_by_size, join_summary, salted_join
 from batchstar.runtime import materialise, materialise_counted
 
 ALLOW, BLOCK = "allow", "block"
@@ -142,7 +142,7 @@ def _log_ratios(grams: DataFrame, order: int) -> DataFrame:
         .select("ending", *map(blend, verdicts))
     )
     steps = F.sort_array(F.collect_list(F.struct(F.length("ending"), *verdicts))).alias("steps")
-    chains = join_summary(by_ending.drop(*verdicts), blends, ["ending"]).groupBy("gram").agg(steps)
+    chains = salted_join(by_ending.drop(*verdicts), blends, ["ending"]).groupBy("gram").agg(steps)
 
     def log_probability(verdict: str) -> Column:
         shortest_first = F.col("steps")[verdict]
