@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,12 +39,38 @@ def backfill_patient_keys(warehouse: Warehouse, table: Table = DIM_PATIENT) -> r
 
 def version_patients(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> scd2.Changes:
     """Apply the run dates' silver rows to the stored dimension."""
-    changes = plan_patient_changes(warehouse, silver, *run_dates)
-    store_patient_changes(warehouse, changes, *run_dates)
-    return changes
+    return VersioningStep(warehouse, run_dates).apply(silver)
 
 
-def plan_patient_changes(warehouse: Warehouse, silver: DataFrame, *run_dates: date) -> scd2.Changes:
+@dataclass
+class VersioningStep:
+    """The versioning of some run dates, which is planned once however often it has to be applied.
+
+    Closed versions are appended first, and replacing the current versions completes the step. No
+    version is missing at any moment in between, so it can be retried from any point. For a single
+    date a new step will do as well. For several, it would meet versions of the later ones.
+    """
+
+    warehouse: Warehouse
+    run_dates: Sequence[date]
+    changes: scd2.Changes | None = None
+
+    def apply(self, silver: DataFrame) -> scd2.Changes:
+        if self.changes is None:
+            self.changes = _plan_changes(self.warehouse, silver, self.run_dates)
+            closed = self.changes.closed
+        else:
+            appended = self.warehouse.read(DIM_PATIENT).where(_closed_on(self.run_dates))
+            closed = self.changes.closed.join(appended, _VERSION, "anti")
+        if self.changes.opened or self.changes.ended:
+            self.warehouse.append(DIM_PATIENT, closed)
+            self.warehouse.replace_partitions(DIM_PATIENT, self.changes.current)
+        return self.changes
+
+
+def _plan_changes(
+    warehouse: Warehouse, silver: DataFrame, run_dates: Sequence[date]
+) -> scd2.Changes:
     """What the run dates' silver rows change. One pass shows if the dimension needs mending."""
     warehouse.ensure(DIM_PATIENT)
     last_key, keyless, closed_already = (
@@ -64,18 +91,6 @@ def plan_patient_changes(warehouse: Warehouse, silver: DataFrame, *run_dates: da
     )
 
 
-def store_patient_changes(warehouse: Warehouse, changes: scd2.Changes, *run_dates: date) -> None:
-    """Write planned changes; safe to repeat from any point.
-
-    Closed versions are appended first, and replacing the current versions completes the step. No
-    version is missing at any moment in between.
-    """
-    if changes.opened or changes.ended:
-        stored_before = warehouse.read(DIM_PATIENT).where(_closed_on(run_dates))
-        warehouse.append(DIM_PATIENT, changes.closed.join(stored_before, _VERSION, "anti"))
-        warehouse.replace_partitions(DIM_PATIENT, changes.current)
-
-
 def undo_patient_changes(warehouse: Warehouse, *run_dates: date) -> None:
     """Remove the versions that the run dates opened and reopen those that they closed."""
     warehouse.ensure(DIM_PATIENT)
