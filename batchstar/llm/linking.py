@@ -29,7 +29,8 @@ Judge = Callable[[int, np.ndarray], np.ndarray]
 BLOCK_BYTES = 2**21
 BLOCK_MEMBERS = 2048
 _PIVOTS = 8
-_PIVOT, _CORE, _OPEN = range(3)
+# A block is searched in order of role. A pivot's is its negated centrality, so pivots come first.
+_CORE, _OPEN = 1, 2
 
 
 def spanning_links(
@@ -37,8 +38,9 @@ def spanning_links(
 ) -> DataFrame:
     """Links `a`-`b` that connect exactly the members that the judge connects within their group.
 
-    `members` has a non-null `group`, a `node` that is unique in its group, and whatever columns the
-    judge needs. `size` is the number of bytes in those.
+    `members` has a non-null `group`, a `node` that is unique in its group, a `centrality`, and
+    whatever columns the judge needs. `size` is the number of bytes in those. Centrality is a guess,
+    from 0 up, at how many links a member has. It picks the pivots, and so affects only the speed.
     """
     weight = F.greatest(size / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
     details = [name for name in members.columns if name not in ("group", "node")]
@@ -52,9 +54,9 @@ def spanning_links(
     in_heavy = dealt.where("blocks > 1")
     pivots = (
         in_heavy.groupBy("group", "blocks", _lot(F.lit(_PIVOTS)))
-        .agg(F.min("member").alias("member"))
+        .agg(F.max(F.struct("member.centrality", "member"))["member"].alias("member"))
         .select("group", "member", _each(F.lit(0), F.col("blocks")).alias("block"))
-        .withColumn("role", F.lit(_PIVOT))
+        .withColumn("role", -F.col("member.centrality"))
     )
     at_home = dealt.select("group", "member", _lot(F.col("blocks")), F.lit(_OPEN))
     links = materialise(_search(pivots.union(at_home), ["block"], judge_for))

@@ -85,7 +85,7 @@ def _with_leaders(
         )
     )
 
-    clusters = _likely_clusters(sets, similarity).join(sets.select("node", "sketch"), "node")
+    clusters = _likely_clusters(sets, similarity)
     suspects = join_summary(texts, clusters, ["node"]).dropDuplicates(["node"])
     links = spanning_links(suspects, F.octet_length("text"), similarity.by_full_sets)
 
@@ -99,9 +99,20 @@ def _with_leaders(
 
 
 def _likely_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `group` of each `node` that shares a band with one whose sketch is close to its own."""
+    """The `group` of each `node` that shares a band with one whose sketch is close to its own.
+
+    Its `centrality` sums the sizes of its buckets, which singles out the original of many copies.
+    """
     banded = sets.select(F.explode("bands").alias("group"), "node")
-    shared = banded.groupBy("group").count().where("count > 1").select("group")
-    candidates = join_summary(banded, shared, ["group"]).join(sets.select("node", "sketch"), "node")
-    links = spanning_links(candidates, F.length("sketch"), similarity.by_sketches).distinct()
-    return connected_components(links).select("node", F.col("smallest").alias("group"))
+    shared = banded.groupBy("group").agg(F.count("*").alias("centrality")).where("centrality > 1")
+    candidates = materialise(join_summary(banded, shared, ["group"]))
+    sketches = sets.select("node", "sketch")
+    links = spanning_links(
+        candidates.join(sketches, "node"), F.length("sketch"), similarity.by_sketches
+    )
+    return (
+        connected_components(links.distinct())
+        .select("node", F.col("smallest").alias("group"))
+        .join(candidates.groupBy("node").agg(F.sum("centrality").alias("centrality")), "node")
+        .join(sketches, "node")
+    )
