@@ -23,7 +23,7 @@ from batchstar.operators.skew import join_by_size, join_summary
 from batchstar.runtime import materialise, materialise_counted
 
 # Given one member of a block and some others, all by position: which of those it is linked with.
-Judge = Callable[[int, np.ndarray], np.ndarray]
+LinkTest = Callable[[int, np.ndarray], np.ndarray]
 
 # What a block is meant to hold at most: bytes to bound its memory, members to bound its time.
 BLOCK_BYTES = 2**21
@@ -34,12 +34,12 @@ _CORE, _OPEN = 1, 2
 
 
 def spanning_links(
-    members: DataFrame, size: Column, judge_for: Callable[[pa.StructArray], Judge]
+    members: DataFrame, size: Column, test_for: Callable[[pa.StructArray], LinkTest]
 ) -> DataFrame:
-    """Links `a`-`b` that connect exactly the members that the judge connects within their group.
+    """Links `a`-`b` that connect exactly the members that the test connects within their group.
 
     `members` has a non-null `group`, a `node` that is unique in its group, a `centrality`, and
-    whatever columns the judge needs. `size` is the number of bytes in those. Centrality is a guess,
+    whatever columns the test needs. `size` is the number of bytes in those. Centrality is a guess,
     from 0 up, at how many links a member has. It picks the pivots, and so affects only the speed.
     """
     weight = F.greatest(size / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
@@ -48,7 +48,7 @@ def spanning_links(
     members = materialise(members.select("group", member, weight.alias("weight")))
     heavy, n_heavy = materialise_counted(_with_blocks(members, "blocks").where("blocks > 1"))
     if not n_heavy:
-        return _search(members.withColumn("role", F.lit(_OPEN)), [], judge_for).drop("group")
+        return _search(members.withColumn("role", F.lit(_OPEN)), [], test_for).drop("group")
 
     dealt = join_by_size(members, heavy, n_heavy, ["group"], "left").fillna(1, ["blocks"])
     in_heavy = dealt.where("blocks > 1")
@@ -59,12 +59,12 @@ def spanning_links(
         .withColumn("role", -F.col("member.centrality"))
     )
     at_home = dealt.select("group", "member", _lot(F.col("blocks")), F.lit(_OPEN))
-    links = materialise(_search(pivots.union(at_home), ["block"], judge_for))
-    return links.union(_across_blocks(in_heavy, links, judge_for)).drop("group")
+    links = materialise(_search(pivots.union(at_home), ["block"], test_for))
+    return links.union(_across_blocks(in_heavy, links, test_for)).drop("group")
 
 
 def _across_blocks(
-    members: DataFrame, links: DataFrame, judge_for: Callable[[pa.StructArray], Judge]
+    members: DataFrame, links: DataFrame, test_for: Callable[[pa.StructArray], LinkTest]
 ) -> DataFrame:
     """The links of members outside their group's core, with the core and among themselves."""
     stars = links.groupBy("group", "b").count()
@@ -90,7 +90,7 @@ def _across_blocks(
         .select("group", "member", "role", own.alias("own"), other.alias("other"))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    return _search(meetings, ["low", "high"], judge_for)
+    return _search(meetings, ["low", "high"], test_for)
 
 
 def _with_blocks(members: DataFrame, name: str) -> DataFrame:
@@ -108,7 +108,7 @@ def _each(start: Column, end: Column) -> Column:
 
 
 def _search(
-    members: DataFrame, block: Sequence[str], judge_for: Callable[[pa.StructArray], Judge]
+    members: DataFrame, block: Sequence[str], test_for: Callable[[pa.StructArray], LinkTest]
 ) -> DataFrame:
     """Within each block, link every member `a` to the first member `b` connected with it."""
     entries = F.sort_array(F.collect_list(F.struct("role", "member.*"))).alias("entries")
@@ -120,7 +120,7 @@ def _search(
             roles, roots = flat.field("role").to_numpy(), np.arange(len(flat))
             for start, end in pairwise(batch["entries"].offsets.to_pylist()):
                 n_core = np.count_nonzero(roles[start:end] == _CORE)
-                roots[start:end] = start + _roots(end - start, n_core, judge_for(flat[start:end]))
+                roots[start:end] = start + _roots(end - start, n_core, test_for(flat[start:end]))
             linked = np.flatnonzero(roots != np.arange(len(flat)))
             groups = batch["group"].take(batch["entries"].value_parent_indices().take(linked))
             ends = [flat.field("node").take(places) for places in (linked, roots[linked])]
@@ -131,7 +131,7 @@ def _search(
     return blocks.where(F.size("entries") > 1).mapInArrow(search, schema)
 
 
-def _roots(size: int, n_core: int, judge: Judge) -> np.ndarray:
+def _roots(size: int, n_core: int, is_linked_with: LinkTest) -> np.ndarray:
     """For each member, the first one that it reaches.
 
     If the block starts with members of a core, the others are tested against those alone.
@@ -139,14 +139,14 @@ def _roots(size: int, n_core: int, judge: Judge) -> np.ndarray:
     roots = np.arange(size)
     if n_core:
         core = np.arange(n_core)
-        roots[[one for one in range(n_core, size) if judge(one, core).any()]] = 0
+        roots[[one for one in range(n_core, size) if is_linked_with(one, core).any()]] = 0
         return roots
     waiting = np.arange(size)
     while len(waiting) > 1:
         root, waiting = waiting[0], waiting[1:]
         reached = [root]
         while reached and len(waiting):
-            is_linked = judge(reached.pop(), waiting)
+            is_linked = is_linked_with(reached.pop(), waiting)
             roots[waiting[is_linked]] = root
             reached += waiting[is_linked].tolist()
             waiting = waiting[~is_linked]

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 
 from batchstar.llm import texts as tx
-from batchstar.llm.linking import Judge
+from batchstar.llm.linking import LinkTest
 from batchstar.llm.texts import Ragged
 
 SAMPLES = 256
@@ -82,24 +82,24 @@ class Similarity:
         fields = sets.sizes, _binary_rows(digests), bands.to_lists(), _binary_rows(sketches)
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "bands", "sketch"])
 
-    def by_sketches(self, members: pa.StructArray) -> Judge:
+    def by_sketches(self, members: pa.StructArray) -> LinkTest:
         """Which members, by their `sketch`, may be near duplicates of one of them."""
         sketches = _sketch_words(members.field("sketch"))
         passes = estimate_similarity(np.arange(SKETCH_BITS + 1)) >= self.min_estimate
 
-        def judge(one: int, others: np.ndarray) -> np.ndarray:
+        def is_linked_with(one: int, others: np.ndarray) -> np.ndarray:
             return passes[np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1)]
 
-        return judge
+        return is_linked_with
 
-    def by_full_sets(self, members: pa.StructArray) -> Judge:
+    def by_full_sets(self, members: pa.StructArray) -> LinkTest:
         """Which members are near duplicates of one of them: by `sketch` first, then by `text`."""
         by_sketches = self.by_sketches(members)
         sets = self.shingle_sets(tx.text_bytes(members.field("text")))
         shingles, distinct = pd.factorize(sets.values)
         sizes, is_marked = sets.sizes, np.zeros(len(distinct), bool)
 
-        def judge(one: int, others: np.ndarray) -> np.ndarray:
+        def is_linked_with(one: int, others: np.ndarray) -> np.ndarray:
             linked = by_sketches(one, others)
             others = others[linked]
             own = shingles[sets.offsets[one] : sets.offsets[one + 1]]
@@ -111,7 +111,7 @@ class Similarity:
             linked[linked] = 100 * shared >= self.min_percent * either
             return linked
 
-        return judge
+        return is_linked_with
 
 
 def estimate_similarity(differing_bits: np.ndarray) -> np.ndarray:

@@ -72,9 +72,9 @@ def test_no_link_is_lost_when_groups_are_split_into_blocks(spark, like_a_cluster
 def test_many_copies_near_only_to_their_original_are_settled_by_pivots(spark, monkeypatch):
     search, searches = linking._search, []
 
-    def watched(members, block, judge_for):
-        searches.append((judge_for.__name__, members.count()))
-        return search(members, block, judge_for)
+    def watched(members, block, test_for):
+        searches.append((test_for.__name__, members.count()))
+        return search(members, block, test_for)
 
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 100)
     monkeypatch.setattr(linking, "_search", watched)
@@ -82,7 +82,7 @@ def test_many_copies_near_only_to_their_original_are_settled_by_pivots(spark, mo
     texts = [edited(original, seed, 5) for seed in range(1000)]
     texts.insert(500, original)
     assert set(column(group_near_duplicates(numbered(spark, texts)), "component_id")) == {0}
-    assert sum(size for judge, size in searches if judge == "by_full_sets") < 1.2 * len(texts)
+    assert sum(size for test, size in searches if test == "by_full_sets") < 1.2 * len(texts)
 
 
 def test_the_threshold_is_exact_and_long_texts_are_read_whole(spark):
