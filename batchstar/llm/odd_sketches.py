@@ -8,6 +8,7 @@ are much alike those are few, and 64 bytes tell nearly as much as a kilobyte of
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,17 +97,12 @@ class Similarity:
         """Which members are near duplicates of one of them: by `sketch` first, then by `text`."""
         by_sketches = self.by_sketches(members)
         sets = self.shingle_sets(tx.text_bytes(members.field("text")))
-        shingles, distinct = pd.factorize(sets.values)
-        sizes, is_marked = sets.sizes, np.zeros(len(distinct), bool)
+        sizes, overlaps = sets.sizes, _overlaps(sets)
 
         def is_linked_with(one: int, others: np.ndarray) -> np.ndarray:
             linked = by_sketches(one, others)
             others = others[linked]
-            own = shingles[sets.offsets[one] : sets.offsets[one + 1]]
-            is_marked[own] = True
-            places, offsets = tx.ranges(sets.offsets[others], sizes[others])
-            shared = Ragged(is_marked[shingles[places]], offsets).reduce()
-            is_marked[own] = False
+            shared = overlaps(one, others)
             either = sizes[one] + sizes[others] - shared
             linked[linked] = 100 * shared >= self.min_percent * either
             return linked
@@ -120,6 +116,36 @@ def estimate_similarity(differing_bits: np.ndarray) -> np.ndarray:
     return np.maximum(1 + SKETCH_BITS / (4 * SAMPLES) * np.log(unsaturated), 0)
 
 
+def _overlaps(sets: Ragged) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that gives the exact number of shingles that one set shares with some others.
+
+    Near copies consist mostly of shingles that many of them have, which are compared as bitmaps,
+    and of some that only one has, which need no comparing. The few in between are looked up.
+    """
+    shingles, count = pd.factorize(sets.values)[0], len(sets.sizes)
+    uses = np.bincount(shingles)
+    is_common = uses > max(count // 8, 1)
+    common = Ragged(shingles, sets.offsets).where(is_common[shingles])
+    rare = Ragged(shingles, sets.offsets).where((~is_common & (uses > 1))[shingles])
+
+    grid = np.zeros((count, 64 * (np.count_nonzero(is_common) // 64 + 1)), bool)
+    grid[np.repeat(np.arange(count), common.sizes), np.cumsum(is_common)[common.values]] = True
+    bitmaps = np.packbits(grid, axis=1).view(np.uint64)
+    rare_sizes, is_marked = rare.sizes, np.zeros(len(uses), bool)
+
+    def overlaps(one: int, others: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_count(bitmaps[others] & bitmaps[one]).sum(axis=1, dtype=np.int64)
+        own = rare.values[rare.offsets[one] : rare.offsets[one + 1]]
+        if len(own):
+            is_marked[own] = True
+            places, offsets = tx.ranges(rare.offsets[others], rare_sizes[others])
+            shared += Ragged(is_marked[rare.values[places]], offsets).reduce()
+            is_marked[own] = False
+        return shared
+
+    return overlaps
+
+
 def _samples(sets: Ragged) -> np.ndarray:
     """For each set and each of `SAMPLES` orders, a hash of the order and of its first shingle."""
     orders = tx.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * tx.GOLDEN)
