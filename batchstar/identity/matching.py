@@ -6,7 +6,7 @@ both halves are candidates, and the rarer the halves are on their own, the less
 coincidence. Each pair of candidates is then weighed by how far its names, ages and stays lie apart.
 
 A block is passed over only if it is so common that even a perfect pair in it would be unlikely.
-Large blocks that remain are salted, and none is cut short.
+Large blocks that remain are split over tasks, and none is cut short.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ RULES = {
     "similar_name_and_discharge": Rule(("age_band", "gender"), _DISCHARGE, True),
 }
 
+# A task compares about so many members of a block with as many others.
+TILE_MEMBERS = 500
 # Names more edits apart than this have nothing in common. The limit keeps long names linear.
 _MAX_EDITS = 8
 # Gaps of this size, or any larger, make a coincidence twice as likely.
@@ -106,14 +108,13 @@ def probable_matches(
         .where(probability(F.col("by_chance") * F.col("name_share")) >= min_probability)
         .withColumn("one", F.struct("patient_id", "words", "age", "stay_days", "name_share"))
         .select("rule", "person", "stay", "by_chance", "one")
+        .distinct()
     )
 
-    block = ["rule", "person", "stay"]
-    others = hopeful.select(*block, F.col("one").alias("other"))
     weighed = F.col("by_chance") * _coincidence_factor(F.col("one"), F.col("other"), weighs_names)
     best = F.max(F.struct("match_probability", "rule"))
     return (
-        salted_join(hopeful, others, block, max_rows=size)
+        _pairs(hopeful, ["rule", "person", "stay"])
         .where(F.col("one.patient_id") > F.col("other.patient_id"))
         .withColumn("match_probability", probability(weighed))
         .where(F.col("match_probability") >= min_probability)
@@ -125,6 +126,16 @@ def probable_matches(
     )
 
 
+def _pairs(members: DataFrame, block: list[str]) -> DataFrame:
+    """Each `one` beside each `other` of its block. Large blocks are cut into square tiles."""
+    lots = members.groupBy(*block).agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("lots"))
+    members = join_summary(members, lots.where("lots > 1"), block, "left").fillna({"lots": 1})
+    own = F.pmod(F.xxhash64("one"), "lots")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lots") - 1))
+    others = members.select(*block, every.alias("x"), own.alias("y"), F.col("one").alias("other"))
+    return members.select("*", own.alias("x"), every.alias("y")).join(others, [*block, "x", "y"])
+
+
 def name_likeness(words: Column, other_words: Column) -> Column:
     """One minus the edit distance of two `name_words` over the longer one's length.
 

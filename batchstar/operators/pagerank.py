@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.skew import join_by_size, join_summary
-from batchstar.runtime import materialise, materialise_counted, stored, stored_measured
+from batchstar.runtime import materialise, materialise_counted, stored_measured
 
 _STEPS_PER_JOB = 8
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from batchstar.identity import queries
+from batchstar.identity import matching, queries
 from batchstar.identity.matching import RULES, name_likeness, name_words
 from batchstar.identity.spellings import spelling_clusters
 from batchstar.schemas import DIM_PATIENT, FACT_TREATMENT, PATIENT_RAW
@@ -48,8 +48,9 @@ def test_spelling_clusters(spark, data_dir, column, query):
     assert rows_of(query(spark, data_dir)) == in_order(expected)
 
 
-def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path):
+def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path, monkeypatch):
     """Everyone here is made up, and so are the ways in which their second record is garbled."""
+    monkeypatch.setattr(matching, "TILE_MEMBERS", 1)
     rng = random.Random(0)
     versions, treatments = [], []
 
