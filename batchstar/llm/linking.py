@@ -5,14 +5,17 @@ reached, so members known to be connected are never compared. Its result is one
 
 A group too heavy for one task is dealt into blocks, each of which also gets the same few pivots.
 Members that reach a pivot are thereby connected across blocks, which settles a large group of like
-members in linear time. The largest part so found is the core. Whoever is left outside it is tested
-against every block, so no connection is lost; only that remainder costs more than linear work.
+members in linear time. The largest part so found is the core. If a crowd is left outside it, the
+caller may settle some of it in a cheaper way. Whoever is left then is tested against every block,
+so no connection is lost; only that remainder costs more than linear work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +23,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.operators.skew import join_by_size, join_summary
-from batchstar.runtime import materialise, materialise_counted
+from batchstar.runtime import materialise, materialise_counted, materialise_measured
+
+
+class Settled(NamedTuple):
+    """Members, by `node`, that need no more tests, as `links` connect them with all they should."""
+
+    nodes: DataFrame
+    links: DataFrame
+
 
 # Given one member of a block and some others, all by position: which of those it is linked with.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
+TestFor = Callable[[pa.StructArray], LinkTest]
+# Given the `group` and `node` of all members of some groups: those that it could settle.
+Settle = Callable[[DataFrame], Settled]
 
 # What a block is meant to hold at most: bytes to bound its memory, members to bound its time.
 BLOCK_BYTES = 2**21
 BLOCK_MEMBERS = 2048
+# The members outside a core are a crowd if they fill more blocks than this.
+CROWD_BLOCKS = 3
 _PIVOTS = 8
 # A block is searched in order of role. A pivot's is its negated centrality, so pivots come first.
 _CORE, _OPEN = 1, 2
 
 
 def spanning_links(
-    members: DataFrame, size: Column, test_for: Callable[[pa.StructArray], LinkTest]
+    members: DataFrame, size: Column, test_for: TestFor, settle: Settle | None = None
 ) -> DataFrame:
     """Links `a`-`b` that connect exactly the members that the test connects within their group.
 
@@ -42,11 +58,11 @@ def spanning_links(
     whatever columns the test needs. `size` is the number of bytes in those. Centrality is a guess,
     from 0 up, at how many links a member has. It picks the pivots, and so affects only the speed.
     """
-    weight = F.greatest(size / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
     details = [name for name in members.columns if name not in ("group", "node")]
     member = F.struct("node", *details).alias("member")
-    members = materialise(members.select("group", member, weight.alias("weight")))
-    heavy, n_heavy = materialise_counted(_with_blocks(members, "blocks").where("blocks > 1"))
+    members = materialise(members.select("group", member, share_of_block(size).alias("weight")))
+    needed = members.groupBy("group").agg(_blocks_for(F.lit(True)).alias("blocks"))
+    heavy, n_heavy = materialise_counted(needed.where("blocks > 1"))
     if not n_heavy:
         return _search(members.withColumn("role", F.lit(_OPEN)), [], test_for).drop("group")
 
@@ -60,13 +76,17 @@ def spanning_links(
     )
     at_home = dealt.select("group", "member", _lot(F.col("blocks")), F.lit(_OPEN))
     links = materialise(_search(pivots.union(at_home), ["block"], test_for))
-    return links.union(_across_blocks(in_heavy, links, test_for)).drop("group")
+    further = _across_blocks(_with_roles(in_heavy, links), test_for, settle)
+    return reduce(DataFrame.union, further, links.drop("group"))
 
 
-def _across_blocks(
-    members: DataFrame, links: DataFrame, test_for: Callable[[pa.StructArray], LinkTest]
-) -> DataFrame:
-    """The links of members outside their group's core, with the core and among themselves."""
+def share_of_block(size: Column) -> Column:
+    """How much of a block a member of `size` bytes takes up."""
+    return F.greatest(size / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
+
+
+def _with_roles(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each member's `node`, and as its `role` whether `links` put it in its group's core."""
     stars = links.groupBy("group", "b").count()
     hubs = stars.groupBy("group").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
     hubs = hubs.join(members.select("group").distinct(), "group")
@@ -76,27 +96,42 @@ def _across_blocks(
         .distinct()
     )
     placed = members.withColumn("node", F.col("member.node")).join(core, ["group", "node"], "left")
-    placed = materialise(placed.fillna(_OPEN, ["role"]))
-    rest = materialise_counted(_with_blocks(placed.where(F.col("role") == _OPEN), "rest_blocks"))
-    if not rest.size:
-        return links.limit(0)
+    return placed.fillna(_OPEN, ["role"])
 
-    # Each block of the rest meets every block. Those of the core get negative numbers.
-    in_core = F.col("role") == _CORE
-    own = F.when(in_core, -1 - _lot(F.col("blocks"))).otherwise(_lot(F.col("rest_blocks")))
-    other = _each(F.when(in_core, 0).otherwise(-F.col("blocks")), F.col("rest_blocks"))
-    meetings = (
-        join_by_size(placed, *rest, ["group"])
-        .select("group", "member", "role", own.alias("own"), other.alias("other"))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+def _across_blocks(members: DataFrame, test_for: TestFor, settle: Settle | None) -> list[DataFrame]:
+    """The links of members outside their group's core, with the core and among themselves."""
+    members = materialise(members)
+    in_core, is_crowd = F.col("role") == _CORE, F.col("rest_blocks") > CROWD_BLOCKS
+    needed = _blocks_for(in_core).alias("core_blocks"), _blocks_for(~in_core).alias("rest_blocks")
+    unfinished, found = materialise_measured(
+        members.groupBy("group").agg(*needed).where("rest_blocks > 0"),
+        groups=F.count("*"),
+        crowds=F.count_if(is_crowd),
     )
-    return _search(meetings, ["low", "high"], test_for)
+    if not found["groups"]:
+        return []
 
+    dealt = join_by_size(members, unfinished, found["groups"], ["group"])
+    if settle and found["crowds"]:
+        crowds = dealt.where(is_crowd)
+        settled = settle(crowds.select("group", "node"))
+        left = dealt.where(~is_crowd).unionByName(crowds.join(settled.nodes, "node", "anti"))
+        return [settled.links, *_across_blocks(left.select(*members.columns), test_for, None)]
 
-def _with_blocks(members: DataFrame, name: str) -> DataFrame:
-    """How many blocks each group needs. A block of few members gains nothing by being split."""
-    blocks = F.least(F.sum("weight"), F.count("*") / _PIVOTS)
-    return members.groupBy("group").agg(F.ceil(blocks).alias(name))
+    # Each block of the rest meets every block. Those of the core get negative numbers.
+    own = F.when(in_core, -1 - _lot(F.col("core_blocks"))).otherwise(_lot(F.col("rest_blocks")))
+    other = _each(F.when(in_core, 0).otherwise(-F.col("core_blocks")), F.col("rest_blocks"))
+    meetings = dealt.select(
+        "group", "member", "role", own.alias("own"), other.alias("other")
+    ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    return [_search(meetings, ["low", "high"], test_for).drop("group")]
+
+
+def _blocks_for(is_counted: Column) -> Column:
+    """How many blocks some members need. A block of few members gains nothing by being split."""
+    weight = F.sum(F.when(is_counted, F.col("weight")).otherwise(0))
+    return F.ceil(F.least(weight, F.count_if(is_counted) / _PIVOTS))
 
 
 def _lot(choices: Column) -> Column:
@@ -107,9 +142,7 @@ def _each(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(start.cast("bigint"), end - 1))
 
 
-def _search(
-    members: DataFrame, block: Sequence[str], test_for: Callable[[pa.StructArray], LinkTest]
-) -> DataFrame:
+def _search(members: DataFrame, block: Sequence[str], test_for: TestFor) -> DataFrame:
     """Within each block, link every member `a` to the first member `b` connected with it."""
     entries = F.sort_array(F.collect_list(F.struct("role", "member.*"))).alias("entries")
     blocks = members.repartition("group", *block).groupBy("group", *block).agg(entries)

@@ -5,16 +5,19 @@
 3. Sets that share a band are candidates. Their sketches verify them, which leaves small clusters.
 4. The texts of a cluster, and no others, are brought together to confirm its links on full sets.
 
-No step lists the pairs of a bucket or cluster, and none caps one; see `linking`.
+No step lists the pairs of a bucket or cluster, and none caps one; see `linking` and `crowds`.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.llm.columns import document_key, id_of, packed, unpacked
-from batchstar.llm.linking import spanning_links
+from batchstar.llm.crowds import settle_by_rare_shingles
+from batchstar.llm.linking import Settle, spanning_links
 from batchstar.llm.odd_sketches import SIGNATURE, Similarity
 from batchstar.llm.texts import text_function
 from batchstar.operators.components import connected_components
@@ -81,13 +84,14 @@ def _with_leaders(
         .agg(
             F.min("node").alias("node"),
             F.count("*").alias("copies"),
-            *(F.any_value(name).alias(name) for name in ("bands", "sketch")),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "bands", "sketch")),
         )
     )
 
-    clusters = _likely_clusters(sets, similarity)
+    settle = partial(settle_by_rare_shingles, sets=sets, texts=texts, similarity=similarity)
+    clusters = _likely_clusters(sets, similarity, settle)
     suspects = join_summary(texts, clusters, ["node"]).dropDuplicates(["node"])
-    links = spanning_links(suspects, F.octet_length("text"), similarity.by_full_sets)
+    links = spanning_links(suspects, F.octet_length("text"), similarity.by_full_sets, settle)
 
     led = (
         sets.join(connected_components(links), "node", "left")
@@ -98,7 +102,7 @@ def _with_leaders(
     return rows.withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _likely_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _likely_clusters(sets: DataFrame, similarity: Similarity, settle: Settle) -> DataFrame:
     """The `group` of each `node` that shares a band with one whose sketch is close to its own.
 
     Its `centrality` sums the sizes of its buckets, which singles out the original of many copies.
@@ -108,7 +112,7 @@ def _likely_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = materialise(join_summary(banded, shared, ["group"]))
     sketches = sets.select("node", "sketch")
     links = spanning_links(
-        candidates.join(sketches, "node"), F.length("sketch"), similarity.by_sketches
+        candidates.join(sketches, "node"), F.length("sketch"), similarity.by_sketches, settle
     )
     return (
         connected_components(links.distinct())

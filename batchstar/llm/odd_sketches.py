@@ -66,6 +66,10 @@ class Similarity:
         shingles = Ragged(hashes, offsets).sorted()
         return shingles.where(shingles.changes())
 
+    def shingle_lists(self, texts: Ragged) -> pa.Array:
+        sets = self.shingle_sets(texts)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
     def signatures(self, texts: Ragged) -> pa.Array:
         """Each set's size, a 128-bit digest of it, its band hashes and its sketch."""
         sets = self.shingle_sets(texts)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from batchstar.llm import linking
+from batchstar.llm import crowds, linking
 from batchstar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from batchstar.llm.odd_sketches import Similarity, estimate_similarity
 from batchstar.llm.queries import near_duplicate_groups
@@ -51,6 +51,25 @@ def tangled_texts():
     return texts
 
 
+def filled_forms(count):
+    """One template with other words of its own in each text, so that no two are quite near."""
+    form = prose(1, 150)
+    return [f"{form} {prose(10 + seed, 18 + seed % 12)}" for seed in range(count)]
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The name of the test and the number of members, for every search of blocks."""
+    search, seen = linking._search, []
+
+    def watched(members, block, test_for):
+        seen.append((test_for.__name__, members.count()))
+        return search(members, block, test_for)
+
+    monkeypatch.setattr(linking, "_search", watched)
+    return seen
+
+
 def test_the_query_matches_all_pairs(spark, sample_dir):
     expected = twin_result("near_duplicate_groups", sample_dir)
     assert_same(near_duplicate_groups(spark, sample_dir), expected)
@@ -69,15 +88,8 @@ def test_no_link_is_lost_when_groups_are_split_into_blocks(spark, like_a_cluster
     assert rows_of(group_near_duplicates(numbered(spark, texts), similarity)) == expected
 
 
-def test_many_copies_near_only_to_their_original_are_settled_by_pivots(spark, monkeypatch):
-    search, searches = linking._search, []
-
-    def watched(members, block, test_for):
-        searches.append((test_for.__name__, members.count()))
-        return search(members, block, test_for)
-
+def test_copies_near_only_to_their_original_are_settled_by_pivots(spark, searches, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 100)
-    monkeypatch.setattr(linking, "_search", watched)
     original = prose(1, 300)
     texts = [edited(original, seed, 5) for seed in range(1000)]
     texts.insert(500, original)
@@ -85,6 +97,29 @@ def test_many_copies_near_only_to_their_original_are_settled_by_pivots(spark, mo
     assert sum(size for test, size in searches if test == "by_full_sets") < 1.2 * len(texts)
 
 
+def test_a_crowd_under_the_threshold_is_not_compared_block_by_block(spark, searches, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 100)
+    forms = filled_forms(3000)
+    texts = forms + [f"{text} signed" for text in forms[:300]]
+    grouped = group_near_duplicates(numbered(spark, texts), Similarity(3, 85))
+    assert column(grouped, "component_id") == [*range(3000), *range(300)]
+    assert sum(size for test, size in searches if test == "by_full_sets") < 4 * len(texts)
+
+
+@pytest.mark.parametrize("rare_holders", [2, 32])
+def test_a_crowd_loses_no_link(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 40)
+    monkeypatch.setattr(crowds, "RARE_HOLDERS", rare_holders)
+    draw, texts, similarity = random.Random(6), filled_forms(400), Similarity(3, 85)
+    # Texts that keep some of another one's own words, and so lie on both sides of the threshold.
+    for seed in range(1000, 1200):
+        kept = draw.choice(texts).split()[: draw.randint(151, 170)]
+        texts.append(" ".join([*kept, prose(seed, draw.randint(6, 16))]))
+    expected = groups_by_brute_force(texts, similarity)
+    assert 200 < sum(is_kept for *_, is_kept in expected) < 550
+    assert rows_of(group_near_duplicates(numbered(spark, texts), similarity)) == expected
+
+
 def test_the_threshold_is_exact_and_long_texts_are_read_whole(spark):
     def span(start, end):
         return " ".join(f"w{number}" for number in range(start, end))
