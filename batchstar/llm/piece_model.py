@@ -37,6 +37,7 @@ class PieceModel:
     kind: int = BPE
     adds_prefix: bool = True
     squeezes_spaces: bool = False
+    character_map: bytes = b""
 
 
 def read_piece_model(path: str | Path) -> PieceModel:
@@ -50,10 +51,10 @@ def read_piece_model(path: str | Path) -> PieceModel:
         kind=trainer.get("model_kind", UNIGRAM),
         adds_prefix=bool(normaliser.get("adds_prefix", True)),
         squeezes_spaces=bool(normaliser.get("squeezes_spaces", True)),
+        character_map=normaliser.get("character_map", b""),
     )
     unsupported = {
         "a word or character model": model.kind not in (UNIGRAM, BPE),
-        "a character map in the normaliser": normaliser.get("character_map"),
         "unmarked spaces": not normaliser.get("marks_spaces", True),
         "spaces as suffixes": trainer.get("space_as_suffix"),
         "user-defined or unused pieces": {p.kind for p in model.pieces} & {USER_DEFINED, UNUSED},

@@ -11,14 +11,15 @@ them. Either way, the shortest path is the encoding that the model defines.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from batchstar.llm import texts as tx
 from batchstar.llm.piece_merges import MergeOrder
-from batchstar.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from batchstar.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
+from batchstar.llm.piece_normaliser import Normaliser
 from batchstar.llm.texts import Ragged
 
 # How much less likely than its rarest piece a unigram model takes an unknown character to be.
@@ -50,17 +51,23 @@ class ByteTrie:
 
 
 class PieceTransducer:
-    """Encodes and decodes batches of texts. The model must have byte fallback."""
+    """Encodes and decodes batches of texts."""
 
     def __init__(self, model: PieceModel) -> None:
+        self._n_pieces = len(model.pieces)
+        self._has_fallback = any(piece.kind == BYTE for piece in model.pieces)
+        # Without byte fallback, the bytes' arcs write ids beyond the model's, which become unknown.
+        spare = [] if self._has_fallback else [Piece(bytes([b]), 0.0, BYTE) for b in range(256)]
+        model = replace(model, pieces=(*model.pieces, *spare))
         surfaces, scores, kinds = zip(*model.pieces)
         self._kinds = np.array(kinds, np.int8)
         if np.count_nonzero(self._kinds == BYTE) != 256 or UNKNOWN not in kinds:
-            raise ValueError("the model must have byte fallback and an unknown piece")
-        self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
+            raise ValueError("the model must have an unknown piece, and all byte pieces or none")
+        self._normaliser = Normaliser(model)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._lengths = np.array([len(surface) for surface in surfaces])
         self._unknown = kinds.index(UNKNOWN)
+        self._is_space = np.array([p.surface == b" " and p.kind == NORMAL for p in model.pieces])
 
         self._merges = MergeOrder(model) if model.kind == BPE else None
         is_usable = self._merges.is_reachable if self._merges else self._kinds == NORMAL
@@ -82,7 +89,7 @@ class PieceTransducer:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The piece ids of each text. Equal stretches between meeting points are solved once."""
-        data, offsets = self._normalise(texts)
+        data, offsets = self._normaliser.apply(texts)
         meets = np.ones(len(data) + 1, bool)
         meets[1:-1] = ~self._spanned.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         meets[offsets] = True
@@ -91,33 +98,34 @@ class PieceTransducer:
         paths = self._shortest_paths(tx.text_bytes(stretches.dictionary))
         found = paths.to_lists().take(stretches.indices)
         firsts = found.offsets.to_numpy()[np.searchsorted(points, offsets)]
-        return Ragged(found.values.to_numpy(), firsts)
+        ids = Ragged(found.values.to_numpy(), firsts)
+        return ids if self._has_fallback else self._with_unknowns(ids)
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes that each row of ids stands for; an id outside the vocabulary is unknown."""
-        is_known = (ids.values >= 0) & (ids.values < len(self._kinds))
+        is_known = (ids.values >= 0) & (ids.values < self._n_pieces)
         ids = Ragged(np.where(is_known, ids.values, self._unknown), ids.offsets)
         ids = ids.where(self._kinds[ids.values] != CONTROL)
+        if self._normaliser.squeezes_spaces:
+            ids = self._without_leading_spaces(ids)
         data, piece_starts = tx.text_bytes(self._surfaces.take(ids.values))
         offsets = piece_starts[ids.offsets]
-        if not (self._adds_prefix or self._squeezes_spaces):
+        if not (self._normaliser.adds_prefix or self._normaliser.squeezes_spaces):
             return Ragged(data, offsets)
         firsts = ids.offsets[:-1][ids.sizes > 0]
         leading = piece_starts[firsts[self._kinds[ids.values[firsts]] == NORMAL]]
         prefixes = leading[data[leading] == ord(" ")]
         return Ragged(np.delete(data, prefixes), offsets - np.searchsorted(prefixes, offsets))
 
-    def _normalise(self, texts: Ragged) -> Ragged:
-        column = texts.to_binary()
-        if self._squeezes_spaces:
-            column = pc.replace_substring_regex(column, "^ +|( ) +", r"\1")
-        column = pc.replace_substring(column, SPACE_MARK, " ")
-        if self._squeezes_spaces:
-            column = pc.replace_substring_regex(column, " +$", "")
-        texts = tx.text_bytes(column)
-        prefixed = (texts.sizes > 0) & self._adds_prefix
-        data = np.insert(texts.values, texts.offsets[:-1][prefixed], ord(" "))
-        return Ragged(data, texts.offsets + tx.offsets_of(prefixed))
+    def _without_leading_spaces(self, ids: Ragged) -> Ragged:
+        others = tx.offsets_of(~self._is_space[ids.values])
+        return ids.where(others[1:] > np.repeat(others[ids.offsets[:-1]], ids.sizes))
+
+    def _with_unknowns(self, ids: Ragged) -> Ragged:
+        """Write one unknown piece for each run of bytes that the model has no pieces for."""
+        is_unknown = ids.values >= self._n_pieces
+        ids = Ragged(np.where(is_unknown, self._unknown, ids.values), ids.offsets)
+        return ids.where(~is_unknown | ids.changes())
 
     def _shortest_paths(self, inputs: Ragged) -> Ragged:
         last_piece = self._compose(inputs)

@@ -30,7 +30,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "tex
     """Add each whole text's `piece_ids`, their number `n_pieces`, and `round_trip`.
 
     `round_trip` says whether decoding the ids gives the text back. It is false where the normaliser
-    loses something, such as a literal U+2581, which becomes a space. No start or end id is added.
+    loses something, such as a literal U+2581, which becomes a space, and where a model without byte
+    fallback writes its unknown piece. No start or end id is added.
 
     A null text counts as empty and has no pieces. Rows do not affect one another, so repeated rows
     get equal ids. An empty table stays empty. Time is linear in the length of a text.

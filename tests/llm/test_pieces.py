@@ -4,7 +4,7 @@ import random
 import struct
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from batchstar.llm import piece_model as kinds
 from batchstar.llm.piece_model import read_piece_model
@@ -18,30 +18,42 @@ def model_path(tokenizer_dir):
     return str(tokenizer_dir / PIECE_MODEL_FILE)
 
 
+def varint(value: int) -> bytes:
+    high, low = divmod(value, 128)
+    return bytes([low + 128]) + varint(high) if high else bytes([low])
+
+
 def message(*fields: tuple[int, int | float | bytes]) -> bytes:
-    """A protocol buffer of small numbers, floats and short byte strings."""
+    """A protocol buffer of natural numbers, floats and byte strings."""
     encoded = b""
     for number, value in fields:
         if isinstance(value, bytes):
-            wire_type, body = 2, bytes([len(value)]) + value
+            wire_type, body = 2, varint(len(value)) + value
         elif isinstance(value, float):
             wire_type, body = 5, struct.pack("<f", value)
         else:
-            wire_type, body = 0, bytes([value])
-        high, low = divmod(8 * number + wire_type, 128)
-        encoded += (bytes([low + 128, high]) if high else bytes([low])) + body
+            wire_type, body = 0, varint(value)
+        encoded += varint(8 * number + wire_type) + body
     return encoded
 
 
-def write_model(path, kind, seed=0, prefix=1, squeeze=0, more=()):
+def character_map(rule_name: str) -> bytes:
+    """One of the library's built-in character maps, as a model file stores it."""
+    stored = SentencePieceNormalizer(rule_name=rule_name).serialized_model_proto()
+    normaliser = dict(kinds._fields(stored, kinds._MODEL))["normaliser"]
+    return dict(kinds._fields(normaliser, kinds._NORMALISER))["character_map"]
+
+
+def write_model(path, kind, seed=0, prefix=1, squeeze=0, more=(), characters=b"", fallback=1):
     """A model that is made up for the test: random pieces whose scores obey no merge order."""
     draw = random.Random(seed)
     texts = {"".join(draw.choices("ab▁é", k=draw.randint(2, 5))) for _ in range(150)} | set("ab▁é")
     pieces = [("<unk>", 0, kinds.UNKNOWN), ("<s>", 0, kinds.CONTROL), *more]
-    pieces += [(f"<0x{byte:02X}>", 0, kinds.BYTE) for byte in range(256)]
+    pieces += [(f"<0x{byte:02X}>", 0, kinds.BYTE) for byte in range(256 * fallback)]
     pieces += [(text, -draw.randint(1, 40), kinds.NORMAL) for text in sorted(texts)]
     entries = [(1, message((1, t.encode()), (2, float(s)), (3, k))) for t, s, k in pieces]
-    settings = (2, message((3, kind), (35, 1))), (3, message((3, prefix), (4, squeeze)))
+    normaliser = message((2, characters), (3, prefix), (4, squeeze))
+    settings = (2, message((3, kind), (35, fallback))), (3, normaliser)
     path.write_bytes(message(*entries, *settings))
     return str(path)
 
@@ -82,6 +94,26 @@ def test_other_models_with_tied_scores(spark, tmp_path, kind, prefix, squeeze):
     assert_like_the_library(spark, path, texts)
 
 
+@pytest.mark.parametrize("rule_name, squeeze", [("nmt_nfkc", 1), ("nmt_nfkc_cf", 0), ("nfkc", 1)])
+def test_character_maps(spark, tmp_path, rule_name, squeeze):
+    settings = {"squeeze": squeeze, "characters": character_map(rule_name)}
+    path = write_model(tmp_path / "made_up.model", kinds.BPE, **settings)
+    draw = random.Random(4)
+    # Letters that compose, ligatures, wide and narrow forms, odd spaces and control characters.
+    alphabet = "aAbeÉ \u0301\u0323\u0308\u1100\u1161\u11a8ﬁａｶﾞ㍿¨\xa0\u3000\u200b\t\n\x00\x01▁"
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(3000)]
+    texts += ["".join(map(chr, range(start, start + 64))) for start in range(0, 0xD800, 64)]
+    assert_like_the_library(spark, path, [*ODD_TEXTS, *texts])
+
+
+@pytest.mark.parametrize("kind", [kinds.BPE, kinds.UNIGRAM])
+def test_without_byte_fallback_a_run_of_foreign_characters_is_one_unknown(spark, tmp_path, kind):
+    path = write_model(tmp_path / "made_up.model", kind, fallback=0)
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aaabbb  éx😀", k=draw.randint(0, 20))) for _ in range(1000)]
+    assert_like_the_library(spark, path, [*ODD_TEXTS, *texts])
+
+
 def test_any_ids_decode_as_in_the_library(spark, model_path):
     library, draw = SentencePieceProcessor(model_file=model_path), random.Random(3)
     lists = [draw.choices(range(400), k=draw.randint(0, 8)) for _ in range(500)] + [[1, 272, 2]]
