@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchstar.functions.measures import money_total
 from batchstar.operators.intervals import latest_end_before
 from batchstar.operators.pagerank import pagerank
-from batchstar.operators.skew import with_neighbours
+from batchstar.operators.skew import salted_join, with_neighbours
 from batchstar.runtime import materialise
 
 
@@ -33,7 +33,11 @@ READMISSION = Span("discharge_date", TRANSFER_DAYS + 1, 30)
 
 
 def with_admission_counts(stays: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
-    """Add, for each named span, the number of the patient's admissions that fall into it."""
+    """Add, for each named span, the number of the patient's admissions that fall into it.
+
+    If one patient has too many stays on one day for a task, they are dealt over several.
+    """
+    stays = materialise(stays)
     anchors = ("admission_date", "discharge_date")
     daily = (
         stays.select("patient_id", F.posexplode(F.array(*anchors)).alias("role", "day"))
@@ -41,6 +45,7 @@ def with_admission_counts(stays: DataFrame, spans: Mapping[str, Span]) -> DataFr
         .agg(F.count_if(F.col("role") == 0).alias("admitted"))
     )
     timeline = Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
+    joined = stays
     for anchor in anchors:
         counts = {
             name: F.coalesce(F.sum("admitted").over(timeline.rangeBetween(first, last)), F.lit(0))
@@ -49,12 +54,13 @@ def with_admission_counts(stays: DataFrame, spans: Mapping[str, Span]) -> DataFr
         }
         if counts:
             counted = daily.withColumns(counts).withColumnRenamed("day", anchor).drop("admitted")
-            stays = stays.join(counted, ["patient_id", anchor])
-    return stays
+            joined = salted_join(joined, counted, ["patient_id", anchor], drawn_from=stays)
+    return joined
 
 
 def monthly_readmissions(stays: DataFrame) -> DataFrame:
     """The share of stays followed by a readmission, per hospital and month of discharge."""
+    stays = stays.select("patient_id", "hospital_sk", "admission_date", "discharge_date")
     return (
         with_admission_counts(stays, {"returns": READMISSION})
         .groupBy("hospital_sk", F.trunc("discharge_date", "month").alias("discharge_month"))
