@@ -34,7 +34,9 @@ _BREAKS = {"line": 1, "paragraph": 2}
 _SETTLED_TOGETHER = 2**18
 
 _KEY = ["rank", "content"]
-# `span` packs a half-open range of word numbers. The flags say what a task has found out by itself.
+# `span` packs a first word and a number of words. With an end instead of that number, its two
+# halves would nearly cancel in the JVM's hash code, and a set of spans would take quadratic time.
+# The flags say what a task has found out by itself.
 _UNITS = "digest bigint, rank bigint, content bigint, span bigint, is_later boolean"
 _STRETCHES = (
     "digest bigint, wording bigint, rank bigint, content bigint, span bigint, "
@@ -254,11 +256,12 @@ def _occurrences(
     origins = words.offsets[rows]
     columns = {name: values.view(np.int64) for name, values in hashes.items()}
     columns |= {name: docs[name].take(rows) for name in _KEY}
-    return pa.record_batch(columns | {"span": (starts - origins) << 32 | (ends - origins)})
+    return pa.record_batch(columns | {"span": (starts - origins) << 32 | (ends - starts)})
 
 
 def _unpack(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(spans.to_numpy(), 2**32)
+    starts, lengths = np.divmod(spans.to_numpy(), 2**32)
+    return starts, starts + lengths
 
 
 def _covered(spans: pa.ListArray, words: Spans, beyond: int = 0) -> np.ndarray:

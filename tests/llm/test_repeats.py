@@ -100,6 +100,11 @@ def test_a_passage_at_the_end_of_a_long_text_and_in_most_rows_stays_once(spark):
     assert column(cut, "text") == [texts[0], *(f"a{i} z{i}" for i in range(3000))]
 
 
+def test_one_word_over_and_over_is_cut_to_one_passage(spark):
+    (row,) = by_id(remove_repeats(numbered(spark, ["spam " * 1_000_000])))
+    assert (row["text"], row["removed_words"]) == ("spam " * 50, 999_950)
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir, like_a_cluster, capsys):
     result = repeat_removal(spark, sample_dir)
     result.collect()
