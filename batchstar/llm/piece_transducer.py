@@ -10,8 +10,10 @@ them. Either way, the shortest path is the encoding that the model defines.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,22 @@ from batchstar.llm.texts import Ragged
 
 # How much less likely than its rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
+# A longer stretch would be the only one left to read, so it takes the same steps on its own.
+LONG_STRETCH_BYTES = 2**14
+_REMEMBERED_STEPS = 2**16
+
+
+class _Frontier(NamedTuple):
+    """The states that the composition has reached, for inputs that are read in parallel lanes."""
+
+    # For each walk in the trie: where it is, and the weight and last piece at the root it left.
+    lane: np.ndarray
+    node: np.ndarray
+    paid: np.ndarray
+    before: np.ndarray
+    # For each lane: the weight and last piece of the shortest path over all that it has read.
+    best: np.ndarray
+    last: np.ndarray
 
 
 class ByteTrie:
@@ -128,49 +146,84 @@ class PieceTransducer:
         return ids.where(~is_unknown | ids.changes())
 
     def _shortest_paths(self, inputs: Ragged) -> Ragged:
-        last_piece = self._compose(inputs)
-        on_path = np.zeros(len(last_piece), bool)
-        starts, ends = inputs.offsets[:-1], inputs.offsets[1:]
+        """Note for every byte the last piece on the shortest path to it, and then walk back."""
+        data, starts, ends = inputs.values, inputs.offsets[:-1], inputs.offsets[1:]
+        is_long = inputs.sizes > LONG_STRETCH_BYTES
+        last_piece = self._compose_together(data, starts[~is_long], inputs.sizes[~is_long])
+        on_path = np.zeros(len(data), bool)
+        for start, end in zip(starts[is_long], ends[is_long]):
+            last_piece[start:end] = np.fromiter(self._compose_alone(data[start:end]), np.int32)
+            while end > start:
+                on_path[end - 1] = True
+                end -= self._lengths[last_piece[end - 1]]
+
+        starts, ends = starts[~is_long], ends[~is_long]
         while len(ends):
             on_path[ends - 1] = True
             ends = ends - self._lengths[last_piece[ends - 1]]
             starts, ends = starts[ends > starts], ends[ends > starts]
         return Ragged(last_piece, inputs.offsets).where(on_path)
 
-    def _compose(self, inputs: Ragged) -> np.ndarray:
-        """For every byte, the last piece on the shortest path that has read it.
-
-        The composition is built as it is read, one byte of all inputs at a time. Each of its states
-        is a walk in the trie, which remembers the weight and the last piece at the root it left.
-        """
-        longest_first = np.argsort(-inputs.sizes, kind="stable")
-        starts = inputs.offsets[longest_first]
-        still_reading = len(starts) - np.cumsum(np.bincount(inputs.sizes))[:-1]
-        last_piece = np.empty(len(inputs.values), np.int32)
-
-        best, last = np.zeros(len(starts)), np.full(len(starts), self._unknown)
-        walks = [np.empty(0, dtype) for dtype in (np.int64, np.int32, float, np.int64)]
+    def _compose_together(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The last pieces for many stretches of `data`, read side by side."""
+        starts = starts[np.argsort(-sizes, kind="stable")]
+        still_reading = len(starts) - np.cumsum(np.bincount(sizes))[:-1]
+        last_piece, frontier = np.empty(len(data), np.int32), self._at_start(len(starts))
         for step, count in enumerate(still_reading.tolist()):
             places = starts[:count] + step
-            read = inputs.values[places]
-            from_root = np.arange(count), np.zeros(count, np.int32), best[:count], last[:count]
-            unfinished = walks[0] < count
-            lane, node, paid, before = (
-                np.concatenate((old[unfinished], new)) for old, new in zip(walks, from_root)
-            )
-            going, node = self._trie.step(node, read[lane])
-            walks = lane, node, paid, before = lane[going], node, paid[going], before[going]
-
-            piece = self._trie.value_at[node]
-            arcs = np.flatnonzero(piece >= 0)
-            if self._merges:
-                arcs = arcs[self._merges.allows(before[arcs], piece[arcs])]
-            last = self._fallbacks[read]
-            best = best[:count] + self._weights[last]
-            total = paid[arcs] + self._weights[piece[arcs]]
-            np.minimum.at(best, lane[arcs], total)
-            # Of equally short paths, the one with the longest last piece is written last and stays.
-            winners = arcs[total == best[lane[arcs]]][::-1]
-            last[lane[winners]] = piece[winners]
-            last_piece[places] = last
+            frontier = self._advance(frontier, data[places])
+            last_piece[places] = frontier.last
         return last_piece
+
+    def _compose_alone(self, stretch: np.ndarray) -> Iterator[int]:
+        """The last pieces for one long stretch, by determinising the transducer on demand.
+
+        Only text of few letters goes on for long without a meeting point. Once weights are taken
+        relative to the least, such text keeps coming back to frontiers whose steps are known.
+        """
+        start = self._at_start(1)
+
+        def frozen(frontier: _Frontier) -> tuple[bytes, ...]:
+            return tuple(part.astype(like.dtype).tobytes() for part, like in zip(frontier, start))
+
+        @lru_cache(_REMEMBERED_STEPS)
+        def step(state: tuple[bytes, ...], byte: int) -> tuple[tuple[bytes, ...], int]:
+            parts = (np.frombuffer(part, like.dtype) for part, like in zip(state, start))
+            reached = self._advance(_Frontier(*parts), np.array([byte], np.uint8))
+            relative = reached._replace(paid=reached.paid - reached.best, best=start.best)
+            return frozen(relative), int(reached.last[0])
+
+        state = frozen(start)
+        for byte in stretch.tobytes():
+            state, piece = step(state, byte)
+            yield piece
+
+    def _at_start(self, count: int) -> _Frontier:
+        no_walks = (np.empty(0, dtype) for dtype in (np.int64, np.int32, float, np.int64))
+        return _Frontier(*no_walks, np.zeros(count), np.full(count, self._unknown))
+
+    def _advance(self, frontier: _Frontier, read: np.ndarray) -> _Frontier:
+        """Read one byte in each of the first lanes; the others have ended."""
+        count = len(read)
+        best, unfinished = frontier.best[:count], frontier.lane < count
+        from_root = np.arange(count), np.zeros(count, np.int32), best, frontier.last[:count]
+        lane, node, paid, before = (
+            np.concatenate((old[unfinished], new)) for old, new in zip(frontier, from_root)
+        )
+        going, node = self._trie.step(node, read[lane])
+        lane, paid, before = lane[going], paid[going], before[going]
+
+        piece = self._trie.value_at[node]
+        arcs = np.flatnonzero(piece >= 0)
+        if self._merges:
+            arcs = arcs[self._merges.allows(before[arcs], piece[arcs])]
+        last = self._fallbacks[read]
+        best = best + self._weights[last]
+        total = paid[arcs] + self._weights[piece[arcs]]
+        np.minimum.at(best, lane[arcs], total)
+        # Of equally short paths, the one with the longest last piece is written last and stays.
+        winners = arcs[total == best[lane[arcs]]][::-1]
+        last[lane[winners]] = piece[winners]
+        return _Frontier(lane, node, paid, before, best, last)

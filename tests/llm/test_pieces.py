@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from batchstar.llm import piece_model as kinds
 from batchstar.llm.piece_model import read_piece_model
+from batchstar.llm.piece_transducer import LONG_STRETCH_BYTES
 from batchstar.llm.pieces import decode_pieces, encode_pieces
 from batchstar.llm.queries import PIECE_MODEL_FILE, piece_encoding
 from tests.llm.corpus import ODD_TEXTS, by_id, column, numbered, prose
@@ -85,6 +86,14 @@ def test_odd_long_and_random_texts(spark, model_path):
     assert_like_the_library(spark, model_path, texts)
 
 
+def test_long_runs_without_a_break(spark, model_path, tmp_path):
+    draw, size = random.Random(6), 3 * LONG_STRETCH_BYTES + 1
+    texts = ["a" * size, f"x{' ' * size}y and {'=' * size}", "ha" * size, "short ones too"]
+    texts += ["".join(draw.choices(letters, k=size)) for letters in ("acgt", "ab")]
+    assert_like_the_library(spark, model_path, texts)
+    assert_like_the_library(spark, write_model(tmp_path / "made_up.model", kinds.UNIGRAM), texts)
+
+
 @pytest.mark.parametrize("kind", [kinds.BPE, kinds.UNIGRAM])
 @pytest.mark.parametrize("prefix, squeeze", [(1, 0), (1, 1), (0, 0), (0, 1)])
 def test_other_models_with_tied_scores(spark, tmp_path, kind, prefix, squeeze):
