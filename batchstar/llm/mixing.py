@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchstar.llm.columns import packed, uniform_draw, unpacked, word_count
 from batchstar.operators.numbering import number_rows
 from batchstar.operators.skew import join_by_size
-from batchstar.runtime import materialise_counted
+from batchstar.runtime import materialise_counted, stored
 
 # Adds a non-negative `weight` to a table with one row for each `source`.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -60,10 +60,10 @@ def mix_sources(
     document that is not taken comes once, as copy 0.
 
     A null or empty text has size 0. Null is a source like any other; one without tokens has rate 0.
-    Null and repeated ids are allowed. Repeated rows all count, and are all taken equally often.
-    An empty table gives an empty mix.
+    Null and repeated ids are allowed. Repeated rows all count, and each has a draw of its own, so
+    that targets are met however many there are. An empty table gives an empty mix.
 
-    Documents are shuffled, in a salted join, only if the sources are too many to broadcast.
+    Only repeated rows are shuffled, unless they or the sources are too many to broadcast.
     """
     if budget < 0 or max_rate <= 0:
         raise ValueError("budget must not be negative, and max_rate must be positive")
@@ -86,10 +86,25 @@ def mix_sources(
     copies = (whole + (F.col("draw") < F.col("rate") - whole).cast("int")).cast("int")
     unused = F.lit([0] if keep_unused else []).cast("array<int>")
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies)).otherwise(unused)
-    mixed = join_by_size(sized, rates, totals.size, ["key"]).withColumn("copy", F.explode(numbers))
+    drawn = _with_own_draws(sized, seed)
+    mixed = join_by_size(drawn, rates, totals.size, ["key"]).withColumn("copy", F.explode(numbers))
     return unpacked(mixed, "size", "source_size", "target", "rate", "copy")
 
 
+def _with_own_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Draw anew for rows that share a `draw`, which would otherwise be taken all or not at all.
+
+    They are numbered in parallel. Equal rows get the same set of numbers however they are stored.
+    """
+    shared = materialise_counted(rows.groupBy("draw").count().where("count > 1"))
+    if not shared.size:
+        return rows
+    marked, is_repeat = join_by_size(rows, *shared, ["draw"], "left"), F.col("count").isNotNull()
+    numbered = number_rows(stored(marked.where(is_repeat)), ["draw", "key", "size"], "number").rows
+    redrawn = numbered.withColumn("draw", uniform_draw(seed, "draw", "number"))
+    return marked.where(~is_repeat).select(*rows.columns).union(redrawn.select(*rows.columns))
+
+
 def _with_targets(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
     """Raise the tokens per unit of weight until the sources that are not full take all the rest."""
     weight, room = F.col("weight"), F.col("source_size") * float(max_rate)

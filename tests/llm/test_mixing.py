@@ -62,6 +62,15 @@ def test_repeated_rows_all_count_and_nulls_have_no_size(spark):
     assert rows_of(mix, "doc_id", "size", "source_size", "copy") == expected
 
 
+def test_a_source_of_one_repeated_row_meets_its_target(spark, like_a_cluster):
+    docs = documents(spark, 2000 * [(None, "one two", "a"), (None, "one two", "b")])
+    weighting = weights_by_name({"a": 3, "b": 17})
+    mix = rows_of(mix_sources(docs, weighting), "source", "copy")
+    taken = Counter(source for source, _ in mix)
+    assert taken == pytest.approx({"a": 600, "b": 3400}, abs=80)
+    assert mix == rows_of(mix_sources(docs.repartition(7), weighting), "source", "copy")
+
+
 def test_sizes_may_be_token_counts_of_the_caller(spark):
     docs = sized(spark, a=1, b=1).withColumn("tokens", 10 + 20 * F.col("doc_id"))
     assert targets(docs, weights_in_turn([1]), size=F.col("tokens")) == {"a": 20, "b": 20}
