@@ -69,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and passages seen before, and where those stood."""
+    """Each document without the lines and passages seen before, and where those stood."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     longest = F.coalesce(F.array_max("removed.words"), F.lit(0)).alias("longest_removed_words")
     return cut.select("doc_id", "text", "removed", "removed_words", longest)

@@ -50,17 +50,17 @@ def remove_repeats(
     docs: DataFrame,
     *,
     unit: Literal["line", "paragraph"] = "line",
-    min_unit_words: int = 20,
+    min_unit_words: int = 1,
     passage_words: int | None = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Every row, with the units that occurred earlier cut out of its text.
 
-    Units are equal if their words are, with A to Z lower-cased. Lines or paragraphs of fewer than
-    `min_unit_words` words repeat by chance or custom and are left alone. `passage_words=None`
-    leaves passages inside lines alone too. Earlier means in a document of smaller integer id, or
-    wholly before it in the same document.
+    Units are equal if their words are, with A to Z lower-cased. Every line or paragraph counts,
+    however short, unless `min_unit_words` is raised to spare those of fewer words.
+    `passage_words=None` leaves passages inside lines alone. Earlier means in a document of smaller
+    integer id, or wholly before it in the same document.
 
     Adds `removed`, the cuts as half-open `start` and `end` in code points of the original text with
     the `words` in each, and their total `removed_words`. A cut takes one of the two gaps around it
@@ -152,7 +152,7 @@ def _stretches(batches: Iterable[pa.RecordBatch], passage_words: int) -> Iterato
 def _units(
     batches: Iterable[pa.RecordBatch], breaks: int, min_words: int, passage_words: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Each long line or paragraph, each run of a suspect stretch, and what is `copied` whole."""
+    """Each line or paragraph, each run of a suspect stretch, and what is `copied` whole."""
     copied = []
 
     def occurrences(docs: pa.RecordBatch, texts: Ragged, words: Spans) -> Iterator[pa.RecordBatch]:

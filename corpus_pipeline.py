@@ -35,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long lines and passages that occurred before; drop documents that lose every word."""
+    """Cut out lines and passages that occurred before; drop documents that lose every word."""
     cut = remove_repeats(_wrapped(docs, without_text=True))
     staying = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(WORD))
     restored = staying.select(F.col("document").withField("text", F.col("text")).alias("document"))

@@ -56,6 +56,15 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, tmp
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(encoded)
 
 
+def test_short_repeated_lines_are_cut_and_emptied_documents_dropped(spark, tmp_path):
+    footer = prose(0, 9)
+    texts = [f"a\n{footer}", f"b\n{footer}", footer]
+    folder = write_corpus(spark, tmp_path, [(i, text, None) for i, text in enumerate(texts)])
+    docs = read_corpus_table(spark, folder, "documents")
+    cut = corpus_pipeline.cut_repeated_text(spark, docs, folder)
+    assert rows_of(cut, "doc_id", "text") == [(0, texts[0]), (1, "b")]
+
+
 def test_odd_rows_and_columns_named_like_results_pass_through(spark, tmp_path):
     rows = [(i, text, None) for i, text in enumerate([*ODD_TEXTS, prose(1, 150_000)])]
     folder = write_corpus(spark, tmp_path, [*rows, *rows, (None, "no id", None)])

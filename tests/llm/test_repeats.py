@@ -5,7 +5,7 @@ import random
 import pytest
 
 from batchstar.llm import repeats
-from batchstar.llm.queries import repeat_removal
+from batchstar.llm.queries import read_corpus_table, repeat_removal
 from batchstar.llm.repeats import remove_repeats
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -64,6 +64,19 @@ def test_dense_repeats_are_cut_as_by_brute_force(spark, like_a_cluster, monkeypa
 
 def test_the_query_cuts_the_sample_as_by_brute_force(spark, sample_dir, sample_docs):
     rows = by_id(repeat_removal(spark, sample_dir))
+    assert_cut_as_by_brute_force(rows, [doc["text"] for doc in sample_docs], 1, 50)
+
+
+def test_a_repeated_line_goes_however_short_it_is(spark):
+    lines = [prose(size, size) for size in (1, 2, 4, 9, 19)]
+    texts = ["\n".join([f"a{i}", *lines, f"z{i}"]) for i in range(30)]
+    cut = remove_repeats(numbered(spark, texts))
+    assert column(cut, "text") == [texts[0], *(f"a{i}\nz{i}" for i in range(1, 30))]
+
+
+def test_short_lines_are_spared_on_request(spark, sample_dir, sample_docs):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    rows = by_id(remove_repeats(docs, min_unit_words=20))
     assert_cut_as_by_brute_force(rows, [doc["text"] for doc in sample_docs], 20, 50)
     assert 0.05 < sum(row["removed_words"] > 0 for row in rows) / len(rows) < 0.3
 
