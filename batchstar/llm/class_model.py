@@ -3,67 +3,61 @@
 A token's probability is that of its class after the class before it, times that of the token within
 its class. Tokens are the words with A to Z lower-cased, and one end per text.
 
-Frequent words are clustered one by one. Too little is known about any other word, so those move in
-bundles of words with like endings, which also gives unseen words a class. Every word keeps its own
-exact count, in a table that grows with the corpus. Words are known by a 64-bit hash.
+Words are clustered one by one, however many there are. Only hardly seen words, of which too little
+is known, move in bundles of words with like endings, which also gives unseen words a class. Word
+counts, bigram counts and classes are tables that grow with the corpus. Words are known by a 64-bit
+hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchstar.llm import texts as tx
 from batchstar.llm.texts import Ragged
-from batchstar.llm.word_classes import exchange_classes
+from batchstar.llm.word_classes import exchange_classes, first_classes, pack, unpack
+from batchstar.operators.numbering import assign_ids
 from batchstar.operators.skew import salted_join
-from batchstar.runtime import stored
+from batchstar.runtime import stored, stored_measured
 
-# The counts of at most so many words are sent to every task; the others are looked up by a join.
+# At most so many words are sent to every task. A join finds the others, with the same result.
 SHIPPED_WORDS = 2**18
 
 _END = 0
 # The last bits of a word's hash come from its last bytes, and name its bundle.
 _BUNDLES, _ENDING_BYTES = 512, 3
 # A task adds up this many tokens before they are shuffled.
-_COUNTED_TOGETHER = 2**22
+_COUNTED_TOGETHER = 2**21
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the most frequent words, in order of count, as tasks see them."""
+    """The end token and the most frequent words, with a count and a label each, for tasks."""
 
     words: pd.Index
     counts: np.ndarray
-    n_single: int
-
-    @property
-    def n_units(self) -> int:
-        """Units are what clustering moves: the first `n_single` tokens, then the bundles."""
-        return self.n_single + _BUNDLES
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the lexicon, or -1, and its unit."""
-        places = self.words.get_indexer(tokens)
-        is_single = (places >= 0) & (places < self.n_single)
-        return places, np.where(is_single, places, self.n_single + tokens % _BUNDLES)
+    labels: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """What `train_class_model` has learned. `vocabulary` has every `word` and its `count`."""
+    """What `train_class_model` has learned. `vocabulary` has every `word`, `count` and `class`."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
+    # Labelled with classes.
     lexicon: Lexicon
-    classes: np.ndarray
+    bundle_classes: np.ndarray
     # log10 P(next class | class), and log10 of the smoothed token count of each class.
     transitions: np.ndarray
     class_sizes: np.ndarray
@@ -73,52 +67,56 @@ def train_class_model(
     docs: DataFrame,
     *,
     n_classes: int = 64,
-    single_words: int = 2048,
+    min_count: int = 3,
     passes: int = 10,
     text_column: str = "text",
 ) -> ClassModel:
     """Count all tokens and bigrams of `docs`, and cluster the words in some `passes` over them.
 
-    The `single_words` most frequent words are clustered on their own, the others in bundles. Within
+    Every word seen `min_count` times or more is clustered on its own, the others in bundles. Within
     a class, each word counts once more than it was seen, and each bundle has one such count for its
     unseen words. Class transitions are smoothed towards the sizes of the classes.
 
-    A null text counts as empty and has just its end. Repeated rows all count. Words of equal count
-    are ranked by hash. An empty table gives a model that knows no token.
+    A null text counts as empty and has just its end. Repeated rows all count. An empty table gives
+    a model that knows no token.
     """
-    if n_classes < 2 or not 0 <= single_words <= SHIPPED_WORDS:
-        raise ValueError(f"give at least 2 classes and at most {SHIPPED_WORDS} single words")
+    if n_classes < 2 or min_count < 1:
+        raise ValueError("give at least 2 classes and a positive min_count")
     texts = docs.select(F.col(text_column).alias("text"))
-    vocabulary = stored(_count(texts, lambda tokens: tokens).withColumnRenamed("key", "word"))
-    census = _census(vocabulary)
-    lexicon = _lexicon(vocabulary, census.sum(0), single_words)
-    n_units = lexicon.n_units
-    n_classes = min(n_classes, n_units)
-
-    def unit_pairs(tokens: np.ndarray) -> np.ndarray:
-        units = lexicon.look_up(tokens)[1]
-        # The last token is an end, and so is what stands before the first word of a text.
-        return np.roll(units, 1) * n_units + units
-
-    bigrams = _count(texts, unit_pairs).select(
-        F.expr(f"int(key div {n_units})").alias("first"),
-        (F.col("key") % n_units).cast("int").alias("second"),
-        "count",
-    )
-    classes, table = exchange_classes(bigrams, n_units, n_classes, passes)
+    counted, totals = stored_measured(_count(texts), tokens=F.coalesce(F.sum("count"), F.lit(0)))
+    shipped_from = _shipped_from(counted)
 
-    singles = lexicon.words.to_numpy()[np.flatnonzero(lexicon.counts[: lexicon.n_single])]
-    bundled = census.sum(1) - np.bincount(singles % _BUNDLES, minlength=_BUNDLES)
-    added = np.bincount(classes, np.append(np.ones(lexicon.n_single), bundled + 1), n_classes)
-    sizes = table.sum(0) + added
+    # Units are what clustering moves: the end token, then the bundles, then the single words.
+    is_word = F.col("word") != _END
+    is_single = is_word & (F.col("count") >= min_count)
+    singles = stored(_with_units(counted.where(is_single), n_classes))
+    bundle = F.when(is_word, 1 + F.pmod("word", F.lit(_BUNDLES))).otherwise(0)
+    units = singles.unionByName(counted.where(~is_single).withColumn("unit", bundle))
+
+    lexicon = _lexicon(units, shipped_from, "unit")
+    lots, pairs_of = _count_pairs(texts, lexicon, singles), partial(_unit_pairs, lexicon.labels)
+    classes, table = exchange_classes(lots, pairs_of, totals["tokens"], n_classes, passes)
+    classes = classes.withColumnRenamed("word", "unit")
+    shared = first_classes(np.arange(1 + _BUNDLES), n_classes)
+    for unit, found in classes.where(F.col("unit") <= _BUNDLES).collect():
+        shared[unit] = found
+    others = counted.where(~is_single).withColumn("class", _literal(shared, "int")[bundle])
+    vocabulary = stored(singles.join(classes, "unit").drop("unit")).unionByName(others)
+
+    members = np.zeros(n_classes, np.int64)
+    for found, distinct in vocabulary.groupBy("class").count().collect():
+        members[found] = distinct
+    # The end token has its added count even if it was never seen.
+    sizes = table.sum(0) + np.append(0, members[1:]) + np.bincount(shared, minlength=n_classes)
 
     smoothed = table + n_classes * sizes / sizes.sum()
     # A class that clustering has emptied is never asked for.
     with np.errstate(divide="ignore"):
         transitions = np.log10(smoothed / smoothed.sum(1, keepdims=True))
-    class_sizes = np.log10(np.maximum(sizes, 1))
-    n_tokens, n_distinct = int(table.sum()), int(census.sum())
-    return ClassModel(vocabulary, n_tokens, n_distinct, lexicon, classes, transitions, class_sizes)
+    log_sizes = np.log10(np.maximum(sizes, 1))
+    n_tokens, n_distinct = int(table.sum()), int(members.sum())
+    lexicon = _lexicon(vocabulary, shipped_from, "class")
+    return ClassModel(vocabulary, n_tokens, n_distinct, lexicon, shared[1:], transitions, log_sizes)
 
 
 def score_texts(
@@ -133,48 +131,69 @@ def score_texts(
     A null text counts as empty and has one token. Null and repeated ids and repeated rows are
     allowed, as each row is scored on its own. An empty table gives no rows.
     """
-    lexicon, classes = model.lexicon, model.classes
-    steps = model.transitions - model.class_sizes
-    # The last entries serve the tokens that are not in the lexicon.
+    lexicon = model.lexicon
+    # The last entries serve the tokens that are not in the lexicon, whose steps are added later.
+    steps = np.pad(np.nan_to_num(model.transitions - model.class_sizes), (0, 1))
+    pending = len(steps) - 1
+    labels = np.append(lexicon.labels, pending).astype(np.int32)
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
 
     def add_up(texts: Ragged) -> pa.Array:
         tokens = _tokens(texts)
-        places, units = lexicon.look_up(tokens.values)
-        followed = steps[np.roll(classes[units], 1), classes[units]]
+        places = lexicon.words.get_indexer(tokens.values)
+        classes, is_rare = labels[places], places < 0
+        before, after = np.roll(classes, 1), np.roll(classes, -1)
         sums = {
             "tokens": tokens.sizes,
             "known": tokens.where(log_counts[places] > 0).sizes,
             "log_counts": Ragged(log_counts[places], tokens.offsets).reduce(dtype=float),
-            "steps": Ragged(followed, tokens.offsets).reduce(dtype=float),
-            "rare": tokens.where(places < 0).to_lists(),
+            "steps": Ragged(steps[before, classes], tokens.offsets).reduce(dtype=float),
+            "word": tokens.where(is_rare).to_lists(),
+            "before": Ragged(before, tokens.offsets).where(is_rare).to_lists(),
+            "after": Ragged(after, tokens.offsets).where(is_rare).to_lists(),
         }
         return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
-    fields = "tokens bigint, known bigint, log_counts double, steps double, rare array<bigint>"
+    fields = (
+        "tokens bigint, known bigint, log_counts double, steps double, "
+        "word array<bigint>, before array<int>, after array<int>"
+    )
     sums = tx.text_function(add_up, fields)(F.col(text_column))
     rows = stored(
         docs.select(F.col(id_column).alias("id"), sums.alias("sums")).select(
             F.monotonically_increasing_id().alias("row"), "id", "sums.*"
         )
     )
-    log_count = F.log10(F.col("count") + 1)
+    listed = F.posexplode(F.arrays_zip("word", "before", "after")).alias("place", "token")
+    rare_tokens = rows.select("row", listed).select("row", "place", "token.*")
+    of_bundle = _literal(model.bundle_classes, "int")[F.pmod("word", F.lit(_BUNDLES))]
+    # A step between two rare tokens is added with the second.
+    previous = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
+    before = F.when(F.col("before") == pending, previous).otherwise(F.col("before"))
+    step, width, own = _literal(steps.ravel(), "double"), len(steps), F.col("class")
     rare = (
-        salted_join(rows.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])
+        salted_join(rare_tokens, model.vocabulary, ["word"], "left")
+        .withColumn("class", F.coalesce(own, of_bundle))
+        .withColumn("both", step[before * width + own] + step[own * width + F.col("after")])
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_logs"))
+        .agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+            F.sum("both").alias("rare_steps"),
+        )
     )
 
     tokens = F.col("tokens")
     emitted = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
+    score = emitted + F.col("steps") + F.coalesce("rare_steps", F.lit(0.0))
     base_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
     return rows.join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (emitted - tokens * base_total).alias("base_score"),
-        (emitted + F.col("steps")).alias("score"),
-        F.pow(F.lit(10.0), -(emitted + F.col("steps")) / tokens).alias("perplexity"),
+        score.alias("score"),
+        F.pow(F.lit(10.0), -score / tokens).alias("perplexity"),
     )
 
 
@@ -188,40 +207,88 @@ def _tokens(texts: Ragged) -> Ragged:
     return Ragged(np.insert(words, spans.offsets[1:], _END), offsets)
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Each `key` that the tokens of the texts give, with its `count`."""
+def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of many whole texts at a time."""
+    parts = (
+        _tokens(tx.text_bytes(batch["text"][rows])).values
+        for batch in batches
+        for rows in tx.text_slices(batch["text"])
+    )
+    return map(np.concatenate, tx.gathered(parts, _COUNTED_TOGETHER))
+
+
+def _count(texts: DataFrame) -> DataFrame:
+    """Each token as `word`, with its `count`."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            keys_of(_tokens(tx.text_bytes(batch["text"][rows])).values)
-            for batch in batches
-            for rows in tx.text_slices(batch["text"])
-        )
-        for held in tx.gathered(parts, _COUNTED_TOGETHER):
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
+        for tokens in _lots(batches):
+            words, counts = np.unique(tokens, return_counts=True)
+            yield pa.record_batch({"word": words, "count": counts})
 
-    counted = texts.mapInArrow(count, "key bigint, count bigint")
-    return counted.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(count, "word bigint, count bigint")
+    return counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _census(vocabulary: DataFrame) -> np.ndarray:
-    """The number of distinct words by bundle and by the power of two that their count reaches."""
-    cell = F.pmod("word", F.lit(_BUNDLES)), F.length(F.bin("count")) - 1
-    census = np.zeros((_BUNDLES, 64), np.int64)
-    for bundle, power, distinct in vocabulary.groupBy(*cell).count().collect():
-        census[bundle, power] = distinct
-    return census
+def _with_units(words: DataFrame, n_classes: int) -> DataFrame:
+    """Number the words as `unit`: the most frequent in a row, so that they start apart."""
+    top = words.orderBy(F.desc("count"), "word").limit(n_classes - 1).collect()
+    rank = F.array_position(_literal(np.array([row.word for row in top]), "bigint"), F.col("word"))
+    numbered = assign_ids(words, ["word"], "unit", after=_BUNDLES + len(top))
+    return numbered.withColumn("unit", F.when(rank > 0, _BUNDLES + rank).otherwise(F.col("unit")))
 
 
-def _lexicon(vocabulary: DataFrame, words_by_power: np.ndarray, single_words: int) -> Lexicon:
-    """The words from the lowest count on that leaves few enough. No task has to rank the others."""
-    power = np.count_nonzero(np.cumsum(words_by_power[::-1]) > SHIPPED_WORDS)
-    is_word = F.col("word") != _END
-    frequent = vocabulary.where(~is_word | (F.col("count") >= 2 ** int(power)))
-    order = [("is_word", "ascending"), ("count", "descending"), ("word", "ascending")]
-    top = frequent.withColumn("is_word", is_word).toArrow().sort_by(order)
+def _count_pairs(texts: DataFrame, lexicon: Lexicon, singles: DataFrame) -> DataFrame:
+    """Per lot of texts, its counted word `pairs`, and the units of words outside the lexicon."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _lots(batches):
+            places = lexicon.words.get_indexer(tokens)
+            rare, among_rare = np.unique(tokens[places < 0], return_inverse=True)
+            places[places < 0] = len(lexicon.words) + among_rare
+            width = len(lexicon.words) + len(rare)
+            # The last token is an end, and so is what stands before the first word of a text.
+            cells, counts = np.unique(np.roll(places, 1) * width + places, return_counts=True)
+            rare = pa.array([rare], pa.list_(pa.int64()))
+            yield pa.record_batch({"rare": rare, "pairs": [pack(*np.divmod(cells, width), counts)]})
+
+    lots = texts.mapInArrow(count, "rare array<bigint>, pairs binary")
+    lots = stored(lots.withColumn("lot", F.monotonically_increasing_id()))
+    found = (
+        lots.select("lot", F.posexplode("rare").alias("place", "word"))
+        .join(singles, "word")
+        .groupBy("lot")
+        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+    )
+    bundles = F.transform("rare", lambda word: F.pmod(word, F.lit(_BUNDLES)).cast("smallint"))
+    lots = lots.select("lot", "pairs", bundles.alias("bundles"))
+    return lots.join(found.hint("merge"), "lot", "left")
+
+
+def _unit_pairs(shipped: np.ndarray, lot: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The units of the first and second words of a lot's pairs, and the counts."""
+    units = 1 + lot["bundles"].flatten().to_numpy().astype(np.int64)
+    found = lot["found"].flatten()
+    units[found.field("place").to_numpy()] = found.field("unit").to_numpy()
+    units = np.concatenate((shipped, units))
+    first, second, counts = unpack(lot["pairs"][0].as_py())
+    return units[first], units[second], counts
+
+
+def _shipped_from(vocabulary: DataFrame) -> int:
+    """The lowest power of two that few enough words reach. No task has to rank the others."""
+    words_by_power = np.zeros(64, np.int64)
+    for power, distinct in vocabulary.groupBy(F.length(F.bin("count")) - 1).count().collect():
+        words_by_power[power] = distinct
+    return 2 ** int(np.count_nonzero(np.cumsum(words_by_power[::-1]) > SHIPPED_WORDS))
+
+
+def _lexicon(vocabulary: DataFrame, shipped_from: int, label: str) -> Lexicon:
+    frequent = vocabulary.where((F.col("word") == _END) | (F.col("count") >= shipped_from))
+    top = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     if not top.num_rows:
-        top = pa.table({"word": [_END], "count": [0]})
-    n_single = min(single_words + 1, top.num_rows)
-    return Lexicon(pd.Index(top["word"].to_numpy()), top["count"].to_numpy(), n_single)
+        top = pa.table({"word": [_END], "count": [0], label: [0]})
+    return Lexicon(pd.Index(top["word"].to_numpy()), top["count"].to_numpy(), top[label].to_numpy())
+
+
+def _literal(values: np.ndarray, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{kind}>")

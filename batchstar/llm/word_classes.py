@@ -4,51 +4,85 @@ This is the distributed form of the exchange algorithm (Kneser and Ney, 1993; Us
 2008). In each pass, tasks hold the class bigram counts fixed and move some of their words to the
 class that raises the likelihood most. Then the counts are taken anew. Moves made side by side may
 harm one another, so a pass that lowers the likelihood is undone, and fewer words move in the next.
+
+Words are dealt into blocks, more of them the larger the corpus is. A block has all bigrams of its
+words and stays where it is stored. After a pass it sends each block the classes of those of its
+words that have a neighbour there, so no process needs all bigrams or the class of every word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+from batchstar.llm import texts as tx
+from batchstar.runtime import stored, stored_by
+
+PairReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-from batchstar.runtime import stored
+# A block has the words of about this many tokens.
+_BLOCK_TOKENS = 2**20
+# A task weighs this many pairs of a word and a class at once.
+_WEIGHED_TOGETHER = 2**18
+# A smaller gain is rounding. Words that move on a tie gain nothing and may harm one another.
+_TIE = 1e-6
+
+_BLOCKS = "block bigint, words binary, bigrams binary, readers binary"
+_NOTICES = "block bigint, sender bigint, classes binary"
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class, and how often each class follows each other.
+    lots: DataFrame, pairs_of: PairReader, n_tokens: int, n_classes: int, passes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each `word` with its `class`, and how often each class follows each other.
 
-    `bigrams` has the numbers of a `first` and a `second` word and their `count`, once per pair.
-    Word 0 marks the border of a text and stays alone in class 0.
+    `pairs_of` gives, for one row of `lots`, the numbers of first and second words and their counts.
+    Counts of one pair add up. Word 0 marks the border of a text and stays alone in class 0.
+    Words take turns, in sweeps. More than `passes` are made if some word has not yet had a turn.
     """
-    # Neighbours on the left are numbered after those on the right. A word has at most one of each.
-    sides = F.array(
-        F.struct(F.col("first").alias("word"), F.col("second").alias("neighbour")),
-        F.struct(F.col("second").alias("word"), (F.col("first") + n_words).alias("neighbour")),
-    )
-    by_word = bigrams.select(F.inline(sides), "count").repartition("word").groupBy("word")
-    lists = F.collect_list("neighbour").alias("neighbours"), F.collect_list("count").alias("counts")
-    words = stored(by_word.agg(*lists))
-
-    classes = np.append(0, 1 + np.arange(n_words - 1) % (n_classes - 1))
-    table = _class_bigrams(words, classes, n_classes)
-    one_in = 2
-    for turn in range(passes):
-        may_move = F.pmod(F.xxhash64("word", F.lit(turn // 2)), F.lit(one_in)) == turn % one_in
-        proposed = _best_classes(words.where(may_move & (F.col("word") > 0)), classes, table)
-        if np.array_equal(proposed, classes):
-            continue
-        outcome = _class_bigrams(words, proposed, n_classes)
-        if log_likelihood(outcome) > log_likelihood(table):
-            classes, table = proposed, outcome
+    n_blocks = n_tokens // _BLOCK_TOKENS + 1
+    blocks = stored_by(_blocks(lots, pairs_of, n_blocks), "block", n_blocks)
+
+    def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                classes = first_classes(*unpack(block["words"]), n_classes)
+                yield from _notices(block, classes, n_classes).to_batches()
+
+    notices = stored(blocks.drop("bigrams").mapInArrow(start, _NOTICES))
+    table = _class_bigrams(blocks, notices, n_classes)
+    turn, swept, share = 0, 0.0, 0.5
+    while turn < passes or swept < 1:
+        turn, until = turn + 1, min(swept + share, int(swept) + 1)
+        proposed = stored(_best_classes(blocks, notices, table, swept, until))
+        outcome = _class_bigrams(blocks, proposed, n_classes)
+        old, new = log_likelihood(table), log_likelihood(outcome)
+        if new > old:
+            notices, table = proposed, outcome
+        if new > old or math.isclose(new, old):
+            swept, share = until, min(2 * share, 0.5)
         else:
-            one_in += 1
-    return classes, table
+            share = (until - swept) / 2
+
+    def listed(block: pa.Table, received: pa.Table) -> pa.Table:
+        (words,) = unpack(block["words"][0].as_py())
+        return pa.table({"word": words, "class": _classes(received, n_classes)[0].astype(np.int32)})
+
+    informed = _informed(blocks.select("block", "words"), notices)
+    return stored(informed.applyInArrow(listed, "word bigint, class int")), table
+
+
+def first_classes(words: np.ndarray, n_classes: int) -> np.ndarray:
+    """Where words start, and where those without any bigram stay."""
+    return np.where(words > 0, 1 + words % (n_classes - 1), 0)
 
 
 def log_likelihood(table: np.ndarray) -> float:
@@ -56,70 +90,184 @@ def log_likelihood(table: np.ndarray) -> float:
     return _n_log_n(table).sum() - _n_log_n(table.sum(0)).sum() - _n_log_n(table.sum(1)).sum()
 
 
-def _class_bigrams(words: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((n_classes, n_classes))
-        for word, after, _, doubled in _surroundings(batches, classes, n_classes):
-            table[classes[word]] += after
-            table[classes[word], classes[word]] += doubled
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of numbers from 0 up as one value, far smaller than a row for each."""
+    narrow = {str(i): c.astype(np.min_scalar_type(c.max(initial=0))) for i, c in enumerate(columns)}
+    sink = pa.BufferOutputStream()
+    encoding = {"use_dictionary": False, "column_encoding": "BYTE_STREAM_SPLIT"}
+    pq.write_table(pa.table(narrow), sink, compression="zstd", write_statistics=False, **encoding)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    table = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
+    return [column.to_numpy().astype(np.int64) for column in table.columns]
+
+
+def _blocks(lots: DataFrame, pairs_of: PairReader, n_blocks: int) -> DataFrame:
+    """Per block its `words`, their summed `bigrams`, and the `readers` of each word's class."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            first, second, counts = pairs_of(lot)
+            # A side is twice a word's number for what follows it, plus one for what precedes it.
+            for side, (word, neighbour) in enumerate(((first, second), (second, first))):
+                owners = word % n_blocks
+                order = np.argsort(owners.astype(np.min_scalar_type(n_blocks)), kind="stable")
+                parts = [
+                    {"block": block, "part": pack(2 * word[at] + side, neighbour[at], counts[at])}
+                    for block, at in _by_key(owners[order], order)
+                ]
+                yield pa.RecordBatch.from_pylist(parts)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        block = parts["block"][0].as_py()
+        columns = zip(*(unpack(part.as_py()) for part in parts["part"]))
+        sides, neighbours, counts = map(np.concatenate, columns)
+        words, places = _numbered(sides // 2, n_blocks)
+        sides = 2 * places + sides % 2
+        known, neighbours = _numbered(np.concatenate((neighbours, words)), n_blocks)
+        cells = sides * len(known) + neighbours[: len(sides)]
+        del sides, neighbours, places
+        pa.default_memory_pool().release_unused()
+        cells, places = np.unique(cells, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+        sides, neighbours = np.divmod(cells, len(known))
+        # Each bigram lies in the blocks of both its words, so both know what the other one needs.
+        routes = (known % n_blocks)[neighbours] * len(words) + sides // 2
+        routes = pa.array(np.append(routes, block * len(words) + np.arange(len(words)))).unique()
+        readers = np.divmod(np.sort(routes.to_numpy()), len(words))
+        row = block, pack(words), pack(sides, neighbours, counts), pack(*readers)
+        return pa.table([[value] for value in row], ["block", "words", "bigrams", "readers"])
+
+    parts = lots.mapInArrow(deal, "block bigint, part binary")
+    return parts.repartition(n_blocks, "block").groupBy("block").applyInArrow(merge, _BLOCKS)
+
+
+def _numbered(words: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in order of block and number, and the place of each of `words` there."""
+    coded = pa.array(words).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = np.lexsort((distinct, distinct % n_blocks))
+    return distinct[order], np.argsort(order)[coded.indices.to_numpy()]
+
+
+def _by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the sorted `keys` once, with its values."""
+    borders = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+    return ((int(keys[start]), values[start:end]) for start, end in pairwise(borders))
+
+
+def _notices(block: dict, classes: np.ndarray, n_classes: int) -> pa.Table:
+    """For each block that reads this one, the `classes` that it needs."""
+    readers, places = unpack(block["readers"])
+    sent = _by_key(readers, classes.astype(np.min_scalar_type(n_classes))[places])
+    rows = [{"block": to, "sender": block["block"], "classes": part.tobytes()} for to, part in sent]
+    return pa.Table.from_pylist(rows)
+
+
+def _informed(blocks: DataFrame, notices: DataFrame) -> PandasCogroupedOps:
+    return blocks.groupBy("block").cogroup(notices.groupBy("block"))
+
+
+def _classes(received: pa.Table, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of a block's own words, and of all words that it knows."""
+    by_sender = {
+        row["sender"]: np.frombuffer(row["classes"], np.min_scalar_type(n_classes))
+        for row in received.sort_by("sender").to_pylist()
+    }
+    own = by_sender[received["block"][0].as_py()]
+    return own.astype(np.int64), np.concatenate(list(by_sender.values()))
+
+
+def _class_bigrams(blocks: DataFrame, notices: DataFrame, n_classes: int) -> np.ndarray:
+    def add_up(block: pa.Table, received: pa.Table) -> pa.Table:
+        own, known = _classes(received, n_classes)
+        sides, neighbours, counts = unpack(block["bigrams"][0].as_py())
+        rows = np.column_stack((own, own + n_classes)).ravel() * n_classes
+        table = np.bincount(rows[sides] + known[neighbours], counts)[: n_classes**2]
         cells = np.flatnonzero(table)
-        yield pa.record_batch({"cell": cells, "count": table.ravel()[cells]})
+        return pa.table({"cell": cells, "count": table[cells]})
 
-    parts = words.mapInArrow(add_up, "cell bigint, count double")
+    informed = _informed(blocks.select("block", "bigrams"), notices)
+    parts = informed.applyInArrow(add_up, "cell bigint, count double")
     table = np.zeros((n_classes, n_classes))
     for cell, count in parts.groupBy("cell").sum("count").collect():
         table.flat[cell] = count
     return table
 
 
-def _best_classes(words: DataFrame, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """`classes`, with each of `words` where it would do best if it were the only one to move."""
+def _best_classes(
+    blocks: DataFrame, notices: DataFrame, table: np.ndarray, swept: float, until: float
+) -> DataFrame:
+    """New notices, with each word in a part of a sweep where it would do best if it alone moved."""
+    n_classes, sweep = len(table), int(swept)
+
+    def choose(rows: pa.Table, received: pa.Table) -> pa.Table:
+        (block,) = rows.to_pylist()
+        (words,) = unpack(block["words"])
+        own, known = _classes(received, n_classes)
+        sides, neighbours, counts = unpack(block["bigrams"])
+        earlier = [row["classes"] for row in received.to_pylist() if row["sender"] < block["block"]]
+        own_from = sum(map(len, earlier)) // known.itemsize
+        draws = (tx.mix(tx.mix(words.view(np.uint64)) + sweep) >> 11) / 2.0**53
+        may_move = (draws >= swept - sweep) & (draws < until - sweep) & (words > 0)
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = [
-            (word, 1 + _gains(table, classes[word], *around)[1:].argmax())
-            for word, *around in _surroundings(batches, classes, len(table))
-        ]
-        columns = np.array(moves, np.int64).reshape(-1, 2).T
-        yield pa.record_batch(list(columns), names=["word", "class"])
+        for some in tx.slices(np.full(len(words), n_classes), _WEIGHED_TOGETHER):
+            at = slice(*np.searchsorted(sides, [2 * some.start, 2 * some.stop]))
+            # The last slot of a side counts how often the word stands beside itself.
+            is_itself = neighbours[at] == own_from + (sides[at] >> 1)
+            slots = np.where(is_itself, n_classes, known[neighbours[at]])
+            cells = (sides[at] - 2 * some.start) * (n_classes + 1) + slots
+            around = np.bincount(cells, counts[at], 2 * len(words[some]) * (n_classes + 1))
+            after, before = around.reshape(-1, 2, n_classes + 1)[may_move[some]].swapaxes(0, 1)
+            movers = some.start + np.flatnonzero(may_move[some])
+            gains = _gains(table, own[movers], after[:, :-1], before[:, :-1], after[:, -1])
+            gains[np.arange(len(movers)), own[movers]] += _TIE
+            own[movers] = 1 + gains[:, 1:].argmax(1)
+        return _notices(block, own, n_classes)
 
-    proposed = classes.copy()
-    for word, best in words.mapInArrow(choose, "word bigint, class bigint").collect():
-        proposed[word] = best
-    return proposed
+    return _informed(blocks, notices).applyInArrow(choose, _NOTICES)
 
 
 def _gains(
-    table: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, doubled: float
+    table: np.ndarray, home: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
 ) -> np.ndarray:
-    """What each class would add to the likelihood by taking a word that has left its `home`."""
-    rest = table.copy()
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= doubled
-
-    def growth(counts: np.ndarray, more: np.ndarray | float) -> np.ndarray:
-        return _n_log_n(counts + more) - _n_log_n(counts)
-
-    with_others = growth(rest, after) + growth(rest.T, before)
-    np.fill_diagonal(with_others, growth(rest.diagonal(), after + before + doubled))
-    as_first = growth(rest.sum(1) + before, after.sum() + doubled)
-    as_second = growth(rest.sum(0) + after, before.sum() + doubled)
-    return with_others.sum(1) - as_first - as_second
-
-
-def _surroundings(
-    batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    """Per word: how often other words of each class come after and before it, and it itself."""
-    slot_of = np.concatenate((classes, classes + n_classes))
-    for batch in batches:
-        for word, neighbours, counts in zip(batch["word"].to_pylist(), *batch.columns[1:]):
-            neighbours, counts = neighbours.values.to_numpy(), counts.values.to_numpy()
-            sides = np.bincount(slot_of[neighbours], counts, 2 * n_classes).reshape(2, -1)
-            doubled = counts[neighbours == word].sum()
-            sides[:, classes[word]] -= doubled
-            yield word, sides[0], sides[1], doubled
+    """Per word, what each class would add to the likelihood by taking it once it has left `home`.
+
+    The others say how often other words of each class come after and before it, and it itself.
+    """
+    each = np.arange(len(home))
+    gains, inside = np.zeros(after.shape), after + before + doubled[:, None]
+    word, other = np.nonzero(inside)
+    gains[word, other] = _growth(table[other, other], inside[word, other])
+    staying = -_growth(table[home, home], -inside[each, home])
+
+    for cells, near, opposite in ((table, after, before), (table.T, before, after)):
+        for other, amounts in enumerate(near.T.copy()):
+            word = np.flatnonzero((amounts > 0) & (home != other))
+            grown = _growth_by_each(cells[:, other], amounts[word])
+            grown[:, other] = 0
+            gains[word] += grown
+            staying[word] -= _growth(cells[home[word], other], -amounts[word])
+        # The cells shared with the home class have lost the word's own bigrams.
+        word = np.flatnonzero(near[each, home])
+        gains[word] += _growth(cells.T[home[word]] - opposite[word], near[word, home[word], None])
+        sizes, total = cells.sum(1), near.sum(1) + doubled
+        gains -= _growth_by_each(sizes, total)
+        staying += _growth(sizes[home], -total)
+    gains[each, home] = staying
+    return gains
+
+
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + more) - _n_log_n(counts)
+
+
+def _growth_by_each(counts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """A row of `_growth` per amount. Most words are rare, so few amounts differ."""
+    distinct, places = np.unique(amounts, return_inverse=True)
+    return _growth(counts, distinct[:, None])[places]
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

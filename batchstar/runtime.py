@@ -16,6 +16,8 @@ from batchstar.sources.folder import hadoop_path
 T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
+# Spark refuses tables with more buckets than this.
+_MAX_BUCKETS = 100_000
 
 
 class Counted(NamedTuple):
@@ -67,6 +69,18 @@ def stored(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stored`, but in buckets, so that a loop can group rows by `key` without a shuffle."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes; the files of a table with its own path stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise `rows` and work out some aggregates over all of them in the same pass."""
     return _measured(materialise, rows, aggregates)

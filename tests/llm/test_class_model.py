@@ -30,9 +30,10 @@ def sentences(seed, count):
     return " ".join(draw.choice(part) for _ in range(count) for part in PARTS_OF_SPEECH)
 
 
-def units_of(model, words):
-    hashes = class_model._tokens(text_bytes(pa.array([" ".join(words)]))).values
-    return dict(zip([*words, END], model.lexicon.look_up(hashes)[1]))
+def classes_of(model, words):
+    hashes = class_model._tokens(text_bytes(pa.array([" ".join(words)]))).values.tolist()
+    seen, bundles = dict(rows_of(model.vocabulary, "word", "class")), model.bundle_classes
+    return {w: seen.get(h, bundles[h % len(bundles)]) for w, h in zip([*words, END], hashes)}
 
 
 def test_the_query_counts_exactly_and_beats_word_frequencies(spark, sample_dir, sample_docs):
@@ -54,14 +55,13 @@ def test_scores_equal_a_plain_class_model_also_for_words_that_are_not_shipped(
 ):
     monkeypatch.setattr(class_model, "SHIPPED_WORDS", 30)
     seen = [*ODD_TEXTS, *(prose(seed % 9, 300) for seed in range(10))]
-    model = train_class_model(numbered(spark, seen), n_classes=5, single_words=10, passes=2)
+    model = train_class_model(numbered(spark, seen), n_classes=5, passes=2)
     texts = [*seen, prose(99, 50_000), "never seen"]
-    unit = units_of(model, sorted({word for text in texts for word in lower_words(text)}))
-    class_of = {token: model.classes[number] for token, number in unit.items()}
+    class_of = classes_of(model, sorted({word for text in texts for word in lower_words(text)}))
 
     counts = Counter(token for text in seen for token in tokens(text))
     pairs = Counter(p for text in seen for p in pairwise(map(class_of.get, [END, *tokens(text)])))
-    sizes = Counter(model.classes[model.lexicon.n_single :])
+    sizes = Counter(model.bundle_classes)
     for token, count in counts.items():
         sizes[class_of[token]] += count + 1
     leaving = {a: sum(pairs[a, b] for b in range(5)) for a in range(5)}
@@ -81,8 +81,8 @@ def test_scores_equal_a_plain_class_model_also_for_words_that_are_not_shipped(
 def test_clustering_finds_the_parts_of_speech(spark):
     docs = numbered(spark, [sentences(seed, 40) for seed in range(50)])
     model = train_class_model(docs, n_classes=7)
-    unit = units_of(model, sum(PARTS_OF_SPEECH, []))
-    used = [{model.classes[unit[word]] for word in part} for part in PARTS_OF_SPEECH]
+    class_of = classes_of(model, sum(PARTS_OF_SPEECH, []))
+    used = [{class_of[word] for word in part} for part in PARTS_OF_SPEECH]
     assert sum(map(len, used)) == len(set().union(*used))
     right = sentences(100, 40)
     scored = score_texts(numbered(spark, [right, " ".join(reversed(right.split()))]), model)
@@ -90,18 +90,40 @@ def test_clustering_finds_the_parts_of_speech(spark):
     assert in_order < 14 and backwards > 500
 
 
+def test_thousands_of_words_with_one_ending_are_placed_by_their_own_contexts(spark):
+    kinds = {kind: [f"{kind}{i}ing" for i in range(2000)] for kind in "ab"}
+    texts = [f"{kind}-left {word} {kind}-right" for kind in kinds for word in kinds[kind]]
+    model = train_class_model(numbered(spark, texts * 4), n_classes=16)
+    swapped = [f"{a}-left {word} {a}-right" for a, b in ("ba", "ab") for word in kinds[b]]
+    scores = column(score_texts(numbered(spark, texts + swapped), model), "score")
+    as_seen, in_other_context = np.reshape(scores, (2, -1))
+    assert (as_seen > in_other_context + 1).all()
+
+
+def test_classes_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    docs = numbered(spark, [prose(seed, 200) for seed in range(30)])
+    whole = train_class_model(docs, n_classes=5, passes=2)
+    monkeypatch.setattr(class_model, "SHIPPED_WORDS", 20)
+    monkeypatch.setattr(word_classes, "_BLOCK_TOKENS", 1000)
+    divided = train_class_model(docs.repartition(5), n_classes=5, passes=2)
+    assert rows_of(divided.vocabulary) == rows_of(whole.vocabulary)
+    assert np.array_equal(divided.transitions, whole.transitions)
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draw = np.random.default_rng(1)
     bigrams, classes = draw.integers(0, 9, (8, 8)).astype(float), np.arange(8) % 3
 
-    def table_with(word_class):
-        members = np.eye(3)[[word_class, *classes[1:]]]
+    def table_with(word, word_class):
+        members = np.eye(3)[np.where(np.arange(8) == word, word_class, classes)]
         return members.T @ bigrams @ members
 
-    after, before = (np.bincount(classes[1:], side[0, 1:]) for side in (bigrams, bigrams.T))
-    gains = word_classes._gains(table_with(0), 0, after, before, bigrams[0, 0])
-    outcomes = np.array([word_classes.log_likelihood(table_with(c)) for c in range(3)])
-    assert gains - gains[0] == pytest.approx(outcomes - outcomes[0])
+    doubled = bigrams.diagonal()
+    after, before = ((b - np.diag(doubled)) @ np.eye(3)[classes] for b in (bigrams, bigrams.T))
+    gains = word_classes._gains(table_with(0, 0), classes, after, before, doubled)
+    for word in range(8):
+        outcomes = np.array([word_classes.log_likelihood(table_with(word, c)) for c in range(3)])
+        assert gains[word] - gains[word, 0] == pytest.approx(outcomes - outcomes[0])
 
 
 def test_a_model_of_nothing_scores_null_and_repeated_rows(spark):
