@@ -7,20 +7,26 @@ coincidence. Each pair of candidates is then weighed by how far its names, ages
 
 A block is passed over only if it is so common that even a perfect pair in it would be unlikely.
 Large blocks that remain are split over tasks, and none is cut short.
+
+A listing has many signatures, and among many patients most of them share some block with a
+stranger. So listings are shuffled rather than signatures, and only those signatures that can be
+part of a match leave the task that made them.
 """
 
 from __future__ import annotations
 
+import operator
 import unicodedata
+from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchstar.operators.skew import join_summary, salted_join
+from batchstar.operators.skew import hot_keys, join_summary, salted_join
 from batchstar.reports.population import PLAUSIBLE_AGES
-from batchstar.runtime import materialise, materialise_counted
+from batchstar.runtime import materialise, materialise_counted, stored_counted
 
 
 class Rule(NamedTuple):
@@ -49,12 +55,29 @@ RULES = {
     "similar_name_and_discharge": Rule(("age_band", "gender"), _DISCHARGE, True),
 }
 
+# A rule is tried where listings meet on the first of these keys that its blocks agree on.
+_MEETING_KEYS = (
+    ("name", *_ADMISSION),
+    (*_ADMISSION, "disease_sk"),
+    _DISCHARGE,
+    ("hospital_sk", "disease_sk", "bill"),
+)
+_BLOCK = ("person", "stay", "rule")
+# What pairs are compared on.
+_MEMBER = ("patient_id", "words", "age", "stay_days")
+
+# A task sorts the signatures of about so many listings.
+TASK_LISTINGS = 100_000
+# In blocks up to this size, names are compared at once. Larger ones are first weighed as a whole.
+SCREENED_MEMBERS = 500
 # A task compares about so many members of a block with as many others.
 TILE_MEMBERS = 500
 # Names more edits apart than this have nothing in common. The limit keeps long names linear.
 _MAX_EDITS = 8
 # Gaps of this size, or any larger, make a coincidence twice as likely.
 _FAR_YEARS, _FAR_DAYS = 3, 7
+# The rows of the bitmap that tells every task which halves are worth counting.
+_BITMAP_ROWS = 2**18
 
 # Accented Latin letters, with the plain letters that they decompose into.
 _UNACCENTED = {
@@ -86,11 +109,11 @@ def probable_matches(
     by its master id, so every pair returned is news. `duplicate_rate` is the prior chance that a
     stay is also listed under a second id. `matched_patient_id` is the smaller id of a pair.
     """
-    listings = materialise(_listings(facts, patients, known))
-    signatures = _signatures(listings)
-    detailed = _candidates(signatures).join(_details(listings), "listing")
-    candidates, size = materialise_counted(detailed)
-    frequencies = materialise(_half_frequencies(signatures, candidates))
+    listings, listed = stored_counted(_listings(facts, patients, known))
+    found = [_candidates(listings, key, 1 + listed // TASK_LISTINGS) for key in _MEETING_KEYS]
+    candidates, size = materialise_counted(reduce(DataFrame.union, found).distinct())
+    candidates = candidates.withColumn("name", F.xxhash64(F.array_join("words", " ")))
+    frequencies = materialise(_half_frequencies(_signatures(listings, RULES), candidates))
     population = max(facts.agg(F.approx_count_distinct("patient_id")).first()[0], 1)
 
     def probability(by_chance: Column) -> Column:
@@ -98,7 +121,7 @@ def probable_matches(
 
     # How many other people would share both halves by chance, if the halves were independent.
     by_chance = (F.col("same_stay") - 1) / population * (F.col("same_person") - 1)
-    weighs_names = F.lit([rule.weighs_names for rule in RULES.values()])[F.col("rule")]
+    weighs_names = _weighs_names()
     name_share = F.when(weighs_names, F.least(F.col("same_name") / population, F.lit(1.0)))
     for half in ("person", "stay", "name"):
         counts = frequencies.toDF(half, f"same_{half}")
@@ -147,13 +170,21 @@ def name_likeness(words: Column, other_words: Column) -> Column:
     return F.zeroifnull(1 - F.try_divide(edits, F.greatest(F.length(name), F.length(other))))
 
 
+def _weighs_names() -> Column:
+    return F.lit([rule.weighs_names for rule in RULES.values()])[F.col("rule")]
+
+
+def _name_strength(one: Column, other: Column) -> Column:
+    return 2 * name_likeness(one["words"], other["words"]) - 1
+
+
 def _coincidence_factor(one: Column, other: Column, weighs_names: Column) -> Column:
     """How many times likelier strangers are to look like this pair than just to share its block.
 
     Equal names are as rare as the commoner of them; that evidence fades out at half likeness.
     Below it, a rule that rests on names gives null.
     """
-    strength = 2 * name_likeness(one["words"], other["words"]) - 1
+    strength = _name_strength(one, other)
     by_name = F.when(strength > 0, F.greatest(one["name_share"], other["name_share"]) ** strength)
 
     def by_gap(field: str, far: int) -> Column:
@@ -165,9 +196,11 @@ def _coincidence_factor(one: Column, other: Column, weighs_names: Column) -> Col
 
 def _listings(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct listing of a stay under its master id, with the person it was filed under."""
+    # One text is far smaller in a shuffle than an array of words.
+    name = F.array_join(name_words(F.col("patient_name")), " ")
     people = patients.select(
         "patient_sk",
-        name_words(F.col("patient_name")).alias("words"),
+        name.alias("name"),
         F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")).alias("age"),
         "gender",
     )
@@ -177,58 +210,106 @@ def _listings(facts: DataFrame, patients: DataFrame, known: DataFrame) -> DataFr
         .select(master, "patient_sk", *_WHOLE_STAY, "stay_days", "treatment_cost")
         .distinct()
     )
-    listings = salted_join(stays, people, ["patient_sk"], drawn_from=facts)
-    return listings.withColumn("listing", F.xxhash64("patient_sk", "stay_days")).drop("patient_sk")
-
-
-def _details(listings: DataFrame) -> DataFrame:
-    """What pairs are compared on. Signatures carry just the `listing`, to stay narrow."""
-    name = F.xxhash64("words").alias("name")
-    return listings.select("listing", name, "words", "age", "stay_days").distinct()
-
-
-def _signatures(listings: DataFrame) -> DataFrame:
-    """Every signature of every listing: its `rule`, and hashes of its `person` and `stay` half."""
-    age, cost = F.col("age"), F.col("treatment_cost")
-    derived = {
-        "name": F.when(F.size("words") > 0, F.col("words")),
-        "word": F.explode("words"),
-        "sound": F.explode(F.transform("words", lambda word: F.soundex(word))),
-        "age_band": F.explode(F.array(age, age + 1)),
-        "bill": F.when(cost > 0, cost),
-    }
-
-    def signatures_of(number: int, rule: Rule) -> DataFrame:
-        rows = listings.where(F.size("words") > 0) if rule.weighs_names else listings
-        for name in sorted(derived.keys() & {*rule.person, *rule.stay}):
-            rows = rows.withColumn(name, derived[name])
-        return rows.dropna(subset=[*rule.person, *rule.stay]).select(
-            "patient_id",
-            "listing",
-            F.lit(number).alias("rule"),
-            F.xxhash64(*rule.person).alias("person"),
-            F.xxhash64(*rule.stay).alias("stay"),
-        )
+    return salted_join(stays, people, ["patient_sk"], drawn_from=facts).select(
+        *["patient_id", "age", "gender", *_WHOLE_STAY, "stay_days"],
+        F.nullif("name", F.lit("")).alias("name"),
+        F.when(F.col("treatment_cost") > 0, F.col("treatment_cost")).alias("bill"),
+    )
+
+
+def _signatures(listings: DataFrame, rule_names: Collection[str]) -> DataFrame:
+    """Each listing once per signature: its `rule`, and hashes of its `person` and `stay` half."""
+    rules = {number: RULES[name] for number, name in enumerate(RULES) if name in rule_names}
+
+    def each(values: Column, *fields: str) -> Column:
+        users = [number for number, rule in rules.items() if {*fields} & {*rule.person}]
+        return F.explode_outer(F.when(F.col("rule").isin(users), values))
+
+    def applies(number: int, rule: Rule) -> Column:
+        needed = [*rule.person, *rule.stay, *(["name"] if rule.weighs_names else [])]
+        filled = [F.col(name).isNotNull() for name in needed]
+        return reduce(operator.and_, filled, F.col("rule") == number)
+
+    def hashed(half: str) -> Column:
+        hashes = {n: F.xxhash64(*getattr(rule, half)) for n, rule in rules.items()}
+        return F.coalesce(*[F.when(F.col("rule") == n, value) for n, value in hashes.items()])
+
+    return (
+        listings.withColumn("words", F.split("name", " "))
+        .withColumn("rule", F.explode(F.lit(list(rules))))
+        .withColumn("word", each(F.col("words"), "word", "sound"))
+        .withColumn("sound", F.soundex("word"))
+        .withColumn("age_band", each(F.array("age", F.col("age") + 1), "age_band"))
+        .where(reduce(operator.or_, [applies(*numbered) for numbered in rules.items()]))
+        .withColumns({half: hashed(half) for half in ("person", "stay")})
+    )
 
-    return reduce(DataFrame.union, [signatures_of(*rule) for rule in enumerate(RULES.values())])
 
+def _meeting_key(rule: Rule) -> tuple[str, ...]:
+    return next(key for key in _MEETING_KEYS if {*key} <= {*rule.person, *rule.stay})
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """The signatures that several ids share, once for each of those ids."""
+
+def _candidates(listings: DataFrame, key: tuple[str, ...], tasks: int) -> DataFrame:
+    """The block members that may have a match, under the rules that meet on `key`."""
+    rules = [name for name, rule in RULES.items() if _meeting_key(rule) == key]
+    listings = listings.dropna(subset=key)
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return _with_partner(_signatures(rows.repartition(tasks, *key), rules), key)
+
+    hot = hot_keys(listings, key)
+    if hot is None:
+        return screened(listings)
+    crowded = _shared(_signatures(listings.join(hot, list(key), "semi"), rules))
+    return screened(listings.join(hot, list(key), "anti")).union(crowded)
+
+
+def _with_partner(signatures: DataFrame, partitioned_by: tuple[str, ...]) -> DataFrame:
+    """The members whose block has another id, with a like name if the rule needs that.
+
+    Members of blocks that are too large to screen stay whatever their names. Nothing is shuffled.
+    """
+    block = Window.partitionBy(*_BLOCK, *partitioned_by)
+    one, other = F.struct(*_MEMBER), F.col("other")
+    is_shared = F.min("patient_id").over(block) < F.max("patient_id").over(block)
+    is_screened = _weighs_names() & (F.count("*").over(block) <= SCREENED_MEMBERS)
+    is_alike = (one["patient_id"] > other["patient_id"]) & (_name_strength(one, other) > 0)
+    return (
+        signatures.withColumns({"is_shared": is_shared, "is_screened": is_screened})
+        .where("is_shared")
+        .withColumn("others", F.collect_list(F.when(F.col("is_screened"), one)).over(block))
+        .withColumn("other", F.explode_outer("others"))
+        .where(~F.col("is_screened") | is_alike)
+        .select(*_BLOCK, F.inline(F.array(one, F.coalesce(other, one))))
+    )
+
+
+def _shared(signatures: DataFrame) -> DataFrame:
+    """The members whose block has another id, where a block may be too large for one task."""
     shared = (
-        signatures.groupBy("person", "stay")
+        signatures.groupBy(*_BLOCK)
         .agg((F.min("patient_id") < F.max("patient_id")).alias("is_shared"))
         .where("is_shared")
     )
-    return join_summary(signatures, shared, ["person", "stay"]).drop("is_shared").distinct()
+    return join_summary(signatures.select(*_BLOCK, *_MEMBER), shared, _BLOCK).drop("is_shared")
 
 
 def _half_frequencies(signatures: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each half of a candidate signature and for its name, the ids that have it anywhere."""
+    """For each half of a candidate signature and for its name, the ids that have it anywhere.
+
+    A bitmap of bounded size keeps most other halves out of the shuffle, and never a wanted one.
+    """
     halves = F.explode(F.array("person", "stay")).alias("half")
     wanted = candidates.select(F.explode(F.array("person", "stay", "name")).alias("half"))
+    slot = F.pmod("half", F.lit(_BITMAP_ROWS)).alias("slot")
+    bits = F.expr("shiftleft(1L, int(half >>> 58)) | shiftleft(1L, int((half >>> 52) & 63))")
+    bitmap = wanted.groupBy(slot).agg(F.bit_or(bits).alias("marked"))
     return (
-        join_summary(signatures.select("patient_id", halves), wanted.distinct(), ["half"])
+        signatures.select("patient_id", halves)
+        .select("*", slot)
+        .join(F.broadcast(bitmap), "slot")
+        .where(F.col("marked").bitwiseAND(bits) == bits)
         .groupBy("half")
         .agg(F.count_distinct("patient_id"))
+        .join(wanted.distinct(), "half")
     )

@@ -12,10 +12,20 @@ import pytest
 from batchstar.identity import matching, queries
 from batchstar.identity.matching import RULES, name_likeness, name_words
 from batchstar.identity.spellings import spelling_clusters
+from batchstar.runtime import materialise_counted
 from batchstar.schemas import DIM_PATIENT, FACT_TREATMENT, PATIENT_RAW
+from batchstar.sources.folder import read_tables
 from batchstar.sql_twins import twin
 from tests import plain
-from tests.support import frame, in_order, rows_of, run_sql, table_rows, write_tables
+from tests.support import (
+    as_on_a_cluster,
+    frame,
+    in_order,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 
 def test_patient_clusters(spark, data_dir):
@@ -101,6 +111,36 @@ def test_planted_duplicates_are_matched_and_strangers_are_not(spark, tmp_path, m
     assert len(found.difference(*planted)) <= 0.05 * len(found)
 
 
+def test_strangers_in_one_block_are_not_kept_and_no_match_is_lost(spark, tmp_path, monkeypatch):
+    """These made-up patients share each stay in tens. Only the last is an earlier one, mistyped."""
+    rng = random.Random(1)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(2000)]
+    versions, treatments = [], []
+    for key, name in enumerate([*names, f"x{names[0]}"]):
+        place = key % 200
+        person = {"patient_name": name, "age": place // 2, "gender": "FM"[place % 2]}
+        stay = {"hospital_sk": place, "admission_date_sk": 1, "discharge_date_sk": 2}
+        versions.append({"patient_sk": key, **person})
+        treatments.append({"patient_sk": key, "patient_id": key, "disease_sk": 3, **stay})
+    data_dir = write_tables(tmp_path, {DIM_PATIENT: versions, FACT_TREATMENT: treatments})
+    tables = read_tables(spark, data_dir, FACT_TREATMENT, DIM_PATIENT)
+    known = frame(spark, {"patient_id": "bigint", "master_patient_id": "bigint"}, [])
+    kept = []
+
+    def keep(rows):
+        kept.append(materialise_counted(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(matching, "materialise_counted", keep)
+    matches = rows_of(matching.probable_matches(*tables, known))
+    assert [match[:2] for match in matches] == [(2000, 0)]
+    assert set(rows_of(kept[0].rows, "patient_id")) == {(0,), (2000,)}
+    with as_on_a_cluster(spark):
+        assert rows_of(matching.probable_matches(*tables, known)) == matches
+    monkeypatch.setattr(matching, "SCREENED_MEMBERS", 3)
+    assert rows_of(matching.probable_matches(*tables, known)) == matches
+
+
 def test_name_likeness_ignores_order_case_and_notes(spark):
     pairs = [("Ann Lee", "LEE, Ánn (ward 3)"), ("Ann Lee", "Znn Lea"), ("Ann Lee", "Bo"), ("", "")]
     names = frame(spark, {"a": "string", "b": "string"}, pairs)
