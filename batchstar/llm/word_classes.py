@@ -35,7 +35,7 @@ _WEIGHED_TOGETHER = 2**18
 # A smaller gain is rounding. Words that move on a tie gain nothing and may harm one another.
 _TIE = 1e-6
 
-_BLOCKS = "block bigint, words binary, bigrams binary, readers binary"
+_BLOCKS = "block bigint, words binary, after binary, before binary, readers binary"
 _NOTICES = "block bigint, sender bigint, classes binary"
 
 
@@ -54,10 +54,10 @@ def exchange_classes(
     def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                classes = first_classes(*unpack(block["words"]), n_classes)
+                classes = first_classes(unpack(block["words"])[0], n_classes)
                 yield from _notices(block, classes, n_classes).to_batches()
 
-    notices = stored(blocks.drop("bigrams").mapInArrow(start, _NOTICES))
+    notices = stored(blocks.drop("after", "before").mapInArrow(start, _NOTICES))
     table = _class_bigrams(blocks, notices, n_classes)
     turn, swept, share = 0, 0.0, 0.5
     while turn < passes or swept < 1:
@@ -73,7 +73,7 @@ def exchange_classes(
             share = (until - swept) / 2
 
     def listed(block: pa.Table, received: pa.Table) -> pa.Table:
-        (words,) = unpack(block["words"][0].as_py())
+        words = unpack(block["words"][0].as_py())[0]
         return pa.table({"word": words, "class": _classes(received, n_classes)[0].astype(np.int32)})
 
     informed = _informed(blocks.select("block", "words"), notices)
@@ -100,12 +100,20 @@ def pack(*columns: np.ndarray) -> bytes:
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
+    return [column.astype(np.int64) for column in _unpack_narrow(packed)]
+
+
+def _unpack_narrow(packed: bytes | pa.Buffer) -> list[np.ndarray]:
+    """The columns in the small types that they were packed in, where arithmetic may overflow."""
     table = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
-    return [column.to_numpy().astype(np.int64) for column in table.columns]
+    return [column.to_numpy() for column in table.columns]
 
 
 def _blocks(lots: DataFrame, pairs_of: PairReader, n_blocks: int) -> DataFrame:
-    """Per block its `words`, their summed `bigrams`, and the `readers` of each word's class."""
+    """Per block its `words`, their summed bigrams, and the `readers` of each word's class.
+
+    `after` and `before` list neighbours and counts word by word; `words` says how many each has.
+    """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
@@ -122,23 +130,31 @@ def _blocks(lots: DataFrame, pairs_of: PairReader, n_blocks: int) -> DataFrame:
 
     def merge(parts: pa.Table) -> pa.Table:
         block = parts["block"][0].as_py()
-        columns = zip(*(unpack(part.as_py()) for part in parts["part"]))
-        sides, neighbours, counts = map(np.concatenate, columns)
-        words, places = _numbered(sides // 2, n_blocks)
-        sides = 2 * places + sides % 2
+        columns = zip(*(_unpack_narrow(part.as_buffer()) for part in parts["part"]))
+        sides, neighbours, counts = (np.concatenate(c, dtype=np.int64) for c in columns)
+        words, places = _numbered(sides >> 1, n_blocks)
+        sides = (sides & 1) * len(words) + places
         known, neighbours = _numbered(np.concatenate((neighbours, words)), n_blocks)
         cells = sides * len(known) + neighbours[: len(sides)]
-        del sides, neighbours, places
+        del columns, sides, neighbours, places
         pa.default_memory_pool().release_unused()
         cells, places = np.unique(cells, return_inverse=True)
         counts = np.bincount(places, counts).astype(np.int64)
         sides, neighbours = np.divmod(cells, len(known))
+        sizes = np.bincount(sides, minlength=2 * len(words)).reshape(2, -1)
+        after, before = slice(sizes[0].sum()), slice(sizes[0].sum(), None)
+        sides[before] -= len(words)
         # Each bigram lies in the blocks of both its words, so both know what the other one needs.
-        routes = (known % n_blocks)[neighbours] * len(words) + sides // 2
+        routes = (known % n_blocks)[neighbours] * len(words) + sides
         routes = pa.array(np.append(routes, block * len(words) + np.arange(len(words)))).unique()
-        readers = np.divmod(np.sort(routes.to_numpy()), len(words))
-        row = block, pack(words), pack(sides, neighbours, counts), pack(*readers)
-        return pa.table([[value] for value in row], ["block", "words", "bigrams", "readers"])
+        row = {
+            "block": block,
+            "words": pack(words, *sizes),
+            "after": pack(neighbours[after], counts[after]),
+            "before": pack(neighbours[before], counts[before]),
+            "readers": pack(*np.divmod(np.sort(routes.to_numpy()), len(words))),
+        }
+        return pa.Table.from_pylist([row])
 
     parts = lots.mapInArrow(deal, "block bigint, part binary")
     return parts.repartition(n_blocks, "block").groupBy("block").applyInArrow(merge, _BLOCKS)
@@ -183,13 +199,13 @@ def _classes(received: pa.Table, n_classes: int) -> tuple[np.ndarray, np.ndarray
 def _class_bigrams(blocks: DataFrame, notices: DataFrame, n_classes: int) -> np.ndarray:
     def add_up(block: pa.Table, received: pa.Table) -> pa.Table:
         own, known = _classes(received, n_classes)
-        sides, neighbours, counts = unpack(block["bigrams"][0].as_py())
-        rows = np.column_stack((own, own + n_classes)).ravel() * n_classes
-        table = np.bincount(rows[sides] + known[neighbours], counts)[: n_classes**2]
+        sizes = unpack(block["words"][0].as_py())[1]
+        neighbours, counts = _unpack_narrow(block["after"][0].as_buffer())
+        table = np.bincount(np.repeat(own * n_classes, sizes) + known.take(neighbours), counts)
         cells = np.flatnonzero(table)
-        return pa.table({"cell": cells, "count": table[cells]})
+        return pa.table({"cell": cells, "count": table[cells].astype(float)})
 
-    informed = _informed(blocks.select("block", "bigrams"), notices)
+    informed = _informed(blocks.select("block", "words", "after"), notices)
     parts = informed.applyInArrow(add_up, "cell bigint, count double")
     table = np.zeros((n_classes, n_classes))
     for cell, count in parts.groupBy("cell").sum("count").collect():
@@ -205,23 +221,30 @@ def _best_classes(
 
     def choose(rows: pa.Table, received: pa.Table) -> pa.Table:
         (block,) = rows.to_pylist()
-        (words,) = unpack(block["words"])
+        words, *sizes = unpack(block["words"])
         own, known = _classes(received, n_classes)
-        sides, neighbours, counts = unpack(block["bigrams"])
+        sides = [
+            (tx.offsets_of(size), *_unpack_narrow(block[side]))
+            for side, size in zip(("after", "before"), sizes)
+        ]
         earlier = [row["classes"] for row in received.to_pylist() if row["sender"] < block["block"]]
         own_from = sum(map(len, earlier)) // known.itemsize
         draws = (tx.mix(tx.mix(words.view(np.uint64)) + sweep) >> 11) / 2.0**53
-        may_move = (draws >= swept - sweep) & (draws < until - sweep) & (words > 0)
+        may_move = np.flatnonzero((draws >= swept - sweep) & (draws < until - sweep) & (words > 0))
 
-        for some in tx.slices(np.full(len(words), n_classes), _WEIGHED_TOGETHER):
-            at = slice(*np.searchsorted(sides, [2 * some.start, 2 * some.stop]))
+        def around(movers: np.ndarray, side: tuple[np.ndarray, ...]) -> np.ndarray:
+            offsets, neighbours, counts = side
+            at = tx.ranges(offsets[movers], offsets[movers + 1] - offsets[movers])
+            near, width = neighbours[at.values], n_classes + 1
             # The last slot of a side counts how often the word stands beside itself.
-            is_itself = neighbours[at] == own_from + (sides[at] >> 1)
-            slots = np.where(is_itself, n_classes, known[neighbours[at]])
-            cells = (sides[at] - 2 * some.start) * (n_classes + 1) + slots
-            around = np.bincount(cells, counts[at], 2 * len(words[some]) * (n_classes + 1))
-            after, before = around.reshape(-1, 2, n_classes + 1)[may_move[some]].swapaxes(0, 1)
-            movers = some.start + np.flatnonzero(may_move[some])
+            is_itself = near == np.repeat(own_from + movers, at.sizes)
+            slots = np.where(is_itself, n_classes, known.take(near))
+            cells = np.repeat(np.arange(len(movers)) * width, at.sizes) + slots
+            return np.bincount(cells, counts[at.values], len(movers) * width).reshape(-1, width)
+
+        for some in tx.slices(np.full(len(may_move), n_classes), _WEIGHED_TOGETHER):
+            movers = may_move[some]
+            after, before = (around(movers, side) for side in sides)
             gains = _gains(table, own[movers], after[:, :-1], before[:, :-1], after[:, -1])
             gains[np.arange(len(movers)), own[movers]] += _TIE
             own[movers] = 1 + gains[:, 1:].argmax(1)
@@ -239,17 +262,15 @@ def _gains(
     """
     each = np.arange(len(home))
     gains, inside = np.zeros(after.shape), after + before + doubled[:, None]
-    word, other = np.nonzero(inside)
+    word, other = _marked(inside > 0)
     gains[word, other] = _growth(table[other, other], inside[word, other])
     staying = -_growth(table[home, home], -inside[each, home])
 
     for cells, near, opposite in ((table, after, before), (table.T, before, after)):
-        for other, amounts in enumerate(near.T.copy()):
-            word = np.flatnonzero((amounts > 0) & (home != other))
-            grown = _growth_by_each(cells[:, other], amounts[word])
-            grown[:, other] = 0
-            gains[word] += grown
-            staying[word] -= _growth(cells[home[word], other], -amounts[word])
+        word, other = _marked((near > 0) & (home[:, None] != np.arange(len(table))))
+        amounts = near[word, other]
+        _add_rows(gains, word, *_growth_of_columns(cells, other, amounts))
+        np.subtract.at(staying, word, _growth(cells[home[word], other], -amounts))
         # The cells shared with the home class have lost the word's own bigrams.
         word = np.flatnonzero(near[each, home])
         gains[word] += _growth(cells.T[home[word]] - opposite[word], near[word, home[word], None])
@@ -260,6 +281,36 @@ def _gains(
     return gains
 
 
+def _marked(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of each mark, several times quicker than `np.nonzero`."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
+def _add_rows(totals: np.ndarray, owners: np.ndarray, rows: np.ndarray, places: np.ndarray) -> None:
+    """Add `rows[places]` to the `totals` of their sorted `owners`, in order.
+
+    Each step adds one row per owner. With the busiest owners first, it is a plain sum of slices.
+    """
+    sizes = np.bincount(owners, minlength=len(totals))
+    order = np.argsort(-sizes)
+    starts, sums = tx.offsets_of(sizes)[order], totals[order]
+    for step, left in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
+        sums[:left] += rows.take(places[starts[:left] + step], axis=0)
+    totals[order] = sums
+
+
+def _growth_of_columns(
+    cells: np.ndarray, columns: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row of `_growth` off the diagonal per distinct column and amount, and which is whose."""
+    coded = pa.array(amounts.astype(np.int64) * len(cells) + columns).dictionary_encode()
+    amounts, columns = np.divmod(coded.dictionary.to_numpy(), len(cells))
+    grown = _n_log_n(cells.T[columns] + amounts[:, None])
+    grown -= _n_log_n(cells.T)[columns]
+    grown[np.arange(len(columns)), columns] = 0
+    return grown, coded.indices.to_numpy()
+
+
 def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + more) - _n_log_n(counts)
 
@@ -271,4 +322,5 @@ def _growth_by_each(counts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    terms = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(terms, out=terms), out=terms)

@@ -126,6 +126,33 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         assert gains[word] - gains[word, 0] == pytest.approx(outcomes - outcomes[0])
 
 
+def test_sparse_contexts_are_weighed_exactly_in_as_many_steps_for_any_class_count(monkeypatch):
+    draw, n_log_n, steps = np.random.default_rng(2), word_classes._n_log_n, Counter()
+    bigrams = draw.integers(1, 300, (80, 80)) * (draw.random((80, 80)) < 0.05).astype(float)
+    doubled = bigrams.diagonal()
+    others = bigrams - np.diag(doubled)
+
+    def table_of(classes):
+        members = np.eye(n_classes)[classes]
+        return members.T @ bigrams @ members
+
+    def counted(counts):
+        steps[n_classes] += 1
+        return n_log_n(counts)
+
+    for n_classes in (4, 40):
+        classes = np.arange(80) % n_classes
+        after, before = (side @ np.eye(n_classes)[classes] for side in (others, others.T))
+        with monkeypatch.context() as patch:
+            patch.setattr(word_classes, "_n_log_n", counted)
+            gains = word_classes._gains(table_of(classes), classes, after, before, doubled)
+        for word in range(0, 80, 9):
+            moved = [np.where(np.arange(80) == word, c, classes) for c in range(n_classes)]
+            outcomes = np.array([word_classes.log_likelihood(table_of(m)) for m in moved])
+            assert gains[word] - gains[word, 0] == pytest.approx(outcomes - outcomes[0], abs=1e-7)
+    assert steps[40] == steps[4]
+
+
 def test_a_model_of_nothing_scores_null_and_repeated_rows(spark):
     model = train_class_model(documents(spark, []), passes=1)
     scored = score_texts(documents(spark, [(None, None), (1, "a b"), (1, "a b")]), model)
