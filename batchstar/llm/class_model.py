@@ -14,20 +14,20 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchstar.llm import texts as tx
+from batchstar.llm import word_lists as wl
+from batchstar.llm.packing import from_raw_rows, pack, raw_rows, unpack, unpack_narrow
 from batchstar.llm.texts import Ragged
-from batchstar.llm.word_classes import exchange_classes, first_classes, pack, unpack
+from batchstar.llm.word_classes import exchange_classes, first_classes
 from batchstar.operators.numbering import assign_ids
-from batchstar.operators.skew import salted_join
-from batchstar.runtime import stored, stored_measured
+from batchstar.runtime import stored, stored_by, stored_measured
 
 # At most so many words are sent to every task. A join finds the others, with the same result.
 SHIPPED_WORDS = 2**18
@@ -37,6 +37,8 @@ _END = 0
 _BUNDLES, _ENDING_BYTES = 512, 3
 # A task adds up this many tokens before they are shuffled.
 _COUNTED_TOGETHER = 2**21
+# A task looks up the words of this many tokens outside the lexicon in one list.
+_LOOKED_UP_TOGETHER = 2**20
 
 
 @dataclass(frozen=True)
@@ -82,20 +84,24 @@ def train_class_model(
     """
     if n_classes < 2 or min_count < 1:
         raise ValueError("give at least 2 classes and a positive min_count")
-    texts = docs.select(F.col(text_column).alias("text"))
-    counted, totals = stored_measured(_count(texts), tokens=F.coalesce(F.sum("count"), F.lit(0)))
+    lots = _lots(docs.select(F.col(text_column).alias("text")))
+    n_tokens, n_listed = (n or 0 for n in lots.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    counted = stored(wl.word_counts(lots, n_listed))
     shipped_from = _shipped_from(counted)
 
     # Units are what clustering moves: the end token, then the bundles, then the single words.
     is_word = F.col("word") != _END
     is_single = is_word & (F.col("count") >= min_count)
-    singles = stored(_with_units(counted.where(is_single), n_classes))
+    singles, units = stored_measured(
+        _with_units(counted.where(is_single), n_classes),
+        size=F.count("*"),
+        last=F.coalesce(F.max("unit"), F.lit(_BUNDLES)),
+    )
     bundle = F.when(is_word, 1 + F.pmod("word", F.lit(_BUNDLES))).otherwise(0)
-    units = singles.unionByName(counted.where(~is_single).withColumn("unit", bundle))
 
-    lexicon = _lexicon(units, shipped_from, "unit")
-    lots, pairs_of = _count_pairs(texts, lexicon, singles), partial(_unit_pairs, lexicon.labels)
-    classes, table = exchange_classes(lots, pairs_of, totals["tokens"], n_classes, passes)
+    lots = lots.select("lot", "words", "tokens")
+    lots = wl.with_entries(lots, singles.select("word", "unit"), n_listed + units["size"])
+    classes, table = exchange_classes(lots, _units, n_tokens, units["last"], n_classes, passes)
     classes = classes.withColumnRenamed("word", "unit")
     shared = first_classes(np.arange(1 + _BUNDLES), n_classes)
     for unit, found in classes.where(F.col("unit") <= _BUNDLES).collect():
@@ -114,7 +120,7 @@ def train_class_model(
     with np.errstate(divide="ignore"):
         transitions = np.log10(smoothed / smoothed.sum(1, keepdims=True))
     log_sizes = np.log10(np.maximum(sizes, 1))
-    n_tokens, n_distinct = int(table.sum()), int(members.sum())
+    n_distinct = int(members.sum())
     lexicon = _lexicon(vocabulary, shipped_from, "class")
     return ClassModel(vocabulary, n_tokens, n_distinct, lexicon, shared[1:], transitions, log_sizes)
 
@@ -135,28 +141,28 @@ def score_texts(
     # The last entries serve the tokens that are not in the lexicon, whose steps are added later.
     steps = np.pad(np.nan_to_num(model.transitions - model.class_sizes), (0, 1))
     pending = len(steps) - 1
-    labels = np.append(lexicon.labels, pending).astype(np.int32)
+    labels = np.append(lexicon.labels, pending).astype(np.min_scalar_type(pending))
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
 
     def add_up(texts: Ragged) -> pa.Array:
         tokens = _tokens(texts)
         places = lexicon.words.get_indexer(tokens.values)
-        classes, is_rare = labels[places], places < 0
-        before, after = np.roll(classes, 1), np.roll(classes, -1)
+        classes, logs, rare = labels[places], log_counts[places], np.flatnonzero(places < 0)
+        before, offsets = np.roll(classes, 1), np.searchsorted(rare, tokens.offsets)
         sums = {
             "tokens": tokens.sizes,
-            "known": tokens.where(log_counts[places] > 0).sizes,
-            "log_counts": Ragged(log_counts[places], tokens.offsets).reduce(dtype=float),
+            "known": Ragged(logs > 0, tokens.offsets).reduce(),
+            "log_counts": Ragged(logs, tokens.offsets).reduce(dtype=float),
             "steps": Ragged(steps[before, classes], tokens.offsets).reduce(dtype=float),
-            "word": tokens.where(is_rare).to_lists(),
-            "before": Ragged(before, tokens.offsets).where(is_rare).to_lists(),
-            "after": Ragged(after, tokens.offsets).where(is_rare).to_lists(),
+            "rare": raw_rows(Ragged(tokens.values[rare], offsets)),
+            "before": raw_rows(Ragged(before[rare], offsets)),
+            "after": raw_rows(Ragged(np.roll(classes, -1)[rare], offsets)),
         }
         return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
     fields = (
         "tokens bigint, known bigint, log_counts double, steps double, "
-        "word array<bigint>, before array<int>, after array<int>"
+        "rare binary, before binary, after binary"
     )
     sums = tx.text_function(add_up, fields)(F.col(text_column))
     rows = stored(
@@ -164,24 +170,7 @@ def score_texts(
             F.monotonically_increasing_id().alias("row"), "id", "sums.*"
         )
     )
-    listed = F.posexplode(F.arrays_zip("word", "before", "after")).alias("place", "token")
-    rare_tokens = rows.select("row", listed).select("row", "place", "token.*")
-    of_bundle = _literal(model.bundle_classes, "int")[F.pmod("word", F.lit(_BUNDLES))]
-    # A step between two rare tokens is added with the second.
-    previous = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
-    before = F.when(F.col("before") == pending, previous).otherwise(F.col("before"))
-    step, width, own = _literal(steps.ravel(), "double"), len(steps), F.col("class")
-    rare = (
-        salted_join(rare_tokens, model.vocabulary, ["word"], "left")
-        .withColumn("class", F.coalesce(own, of_bundle))
-        .withColumn("both", step[before * width + own] + step[own * width + F.col("after")])
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
-            F.sum("both").alias("rare_steps"),
-        )
-    )
+    rare = _rare_sums(rows, model, steps)
 
     tokens = F.col("tokens")
     emitted = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
@@ -207,26 +196,80 @@ def _tokens(texts: Ragged) -> Ragged:
     return Ragged(np.insert(words, spans.offsets[1:], _END), offsets)
 
 
-def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The tokens of many whole texts at a time."""
-    parts = (
-        _tokens(tx.text_bytes(batch["text"][rows])).values
-        for batch in batches
-        for rows in tx.text_slices(batch["text"])
-    )
-    return map(np.concatenate, tx.gathered(parts, _COUNTED_TOGETHER))
-
-
-def _count(texts: DataFrame) -> DataFrame:
-    """Each token as `word`, with its `count`."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _lots(batches):
-            words, counts = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"word": words, "count": counts})
-
-    counted = texts.mapInArrow(count, "word bigint, count bigint")
-    return counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+def _rare_sums(rows: DataFrame, model: ClassModel, steps: np.ndarray) -> DataFrame:
+    """Per `row`, what its `rare` tokens add, given the classes `before` and `after` each."""
+    pending, bundle_classes = len(steps) - 1, model.bundle_classes
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in tx.text_slices(batch["rare"], 8 * _LOOKED_UP_TOGETHER):
+                texts = batch[some]
+                rare, numbers = from_raw_rows(texts["rare"], np.int64), texts["row"].to_numpy()
+                words, places = wl.numbered(rare.values)
+                before, after = (
+                    from_raw_rows(texts[side], np.min_scalar_type(pending)).values
+                    for side in ("before", "after")
+                )
+                lot = {
+                    "lot": numbers[0],
+                    "n_words": len(words),
+                    "words": words.tobytes(),
+                    "rows": pack(numbers, rare.sizes),
+                    "tokens": pack(places, before, after),
+                }
+                yield pa.RecordBatch.from_pylist([lot])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in wl.each_row(batches):
+            numbers, sizes = unpack(lot["rows"][0])
+            places, before, after = unpack(lot["tokens"][0])
+            counts, offsets = wl.entries(lot, "count"), tx.offsets_of(sizes)
+            of_bundle = bundle_classes[wl.listed_words(lot) % _BUNDLES]
+            own = np.where(counts > 0, wl.entries(lot, "class"), of_bundle)[places]
+            # A step between two rare tokens is added with the second.
+            before = np.where(before == pending, np.roll(own, 1), before)
+            both = steps[before, own] + steps[own, after]
+            sums = {
+                "row": numbers,
+                "rare_known": Ragged(counts[places] > 0, offsets).reduce(),
+                "rare_logs": Ragged(np.log10(counts + 1)[places], offsets).reduce(dtype=float),
+                "rare_steps": Ragged(both, offsets).reduce(dtype=float),
+            }
+            yield pa.record_batch(sums)
+
+    waiting = rows.where(F.length("rare") > 0).select("row", "rare", "before", "after")
+    fields = "lot bigint, n_words bigint, words binary, rows binary, tokens binary"
+    n_listed = F.coalesce(F.sum("n_words"), F.lit(0))
+    lots, listed = stored_measured(waiting.mapInArrow(gather, fields), words=n_listed)
+    lots = wl.with_entries(lots, model.vocabulary, listed["words"] + model.n_distinct)
+    fields = "row bigint, rare_known bigint, rare_logs double, rare_steps double"
+    return lots.mapInArrow(add_up, fields)
+
+
+def _lots(texts: DataFrame) -> DataFrame:
+    """Per `lot` of whole texts, its `words`, their `counts`, and its `tokens` as places there."""
+
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            _tokens(tx.text_bytes(batch["text"][rows])).values
+            for batch in batches
+            for rows in tx.text_slices(batch["text"])
+        )
+        for some in tx.gathered(parts, _COUNTED_TOGETHER):
+            words, places = wl.numbered(np.concatenate(some))
+            lot = {
+                "n_tokens": len(places),
+                "n_words": len(words),
+                "words": words.tobytes(),
+                "counts": pack(np.bincount(places)),
+                "tokens": pack(places),
+            }
+            yield pa.RecordBatch.from_pylist([lot])
+
+    fields = "n_tokens bigint, n_words bigint, words binary, counts binary, tokens binary"
+    lots = texts.mapInArrow(list_words, fields).withColumn("lot", F.monotonically_increasing_id())
+    # In as many buckets as a join has tasks, so that the tokens are never shuffled.
+    return stored_by(lots, "lot", int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _with_units(words: DataFrame, n_classes: int) -> DataFrame:
@@ -237,41 +280,11 @@ def _with_units(words: DataFrame, n_classes: int) -> DataFrame:
     return numbered.withColumn("unit", F.when(rank > 0, _BUNDLES + rank).otherwise(F.col("unit")))
 
 
-def _count_pairs(texts: DataFrame, lexicon: Lexicon, singles: DataFrame) -> DataFrame:
-    """Per lot of texts, its counted word `pairs`, and the units of words outside the lexicon."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _lots(batches):
-            places = lexicon.words.get_indexer(tokens)
-            rare, among_rare = np.unique(tokens[places < 0], return_inverse=True)
-            places[places < 0] = len(lexicon.words) + among_rare
-            width = len(lexicon.words) + len(rare)
-            # The last token is an end, and so is what stands before the first word of a text.
-            cells, counts = np.unique(np.roll(places, 1) * width + places, return_counts=True)
-            rare = pa.array([rare], pa.list_(pa.int64()))
-            yield pa.record_batch({"rare": rare, "pairs": [pack(*np.divmod(cells, width), counts)]})
-
-    lots = texts.mapInArrow(count, "rare array<bigint>, pairs binary")
-    lots = stored(lots.withColumn("lot", F.monotonically_increasing_id()))
-    found = (
-        lots.select("lot", F.posexplode("rare").alias("place", "word"))
-        .join(singles, "word")
-        .groupBy("lot")
-        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
-    )
-    bundles = F.transform("rare", lambda word: F.pmod(word, F.lit(_BUNDLES)).cast("smallint"))
-    lots = lots.select("lot", "pairs", bundles.alias("bundles"))
-    return lots.join(found.hint("merge"), "lot", "left")
-
-
-def _unit_pairs(shipped: np.ndarray, lot: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The units of the first and second words of a lot's pairs, and the counts."""
-    units = 1 + lot["bundles"].flatten().to_numpy().astype(np.int64)
-    found = lot["found"].flatten()
-    units[found.field("place").to_numpy()] = found.field("unit").to_numpy()
-    units = np.concatenate((shipped, units))
-    first, second, counts = unpack(lot["pairs"][0].as_py())
-    return units[first], units[second], counts
+def _units(lot: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The unit of each word of a lot, and the lot's tokens as places among the words."""
+    words, singles = wl.listed_words(lot), wl.entries(lot, "unit")
+    bundles = np.where(words == _END, 0, 1 + words % _BUNDLES)
+    return np.where(singles > 0, singles, bundles), unpack_narrow(lot["tokens"][0])[0]
 
 
 def _shipped_from(vocabulary: DataFrame) -> int:

@@ -14,48 +14,56 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from batchstar.llm import packing
 from batchstar.llm import texts as tx
+from batchstar.llm.packing import pack, unpack, unpack_narrow
+from batchstar.llm.texts import Ragged
+from batchstar.llm.word_lists import each_row, numbered, runs
 from batchstar.runtime import stored, stored_by
 
-PairReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+TokenReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 # A block has the words of about this many tokens.
 _BLOCK_TOKENS = 2**20
+# A task of a pass takes about this many blocks in turn, as starting it costs as much as one block.
+_TASK_BLOCKS = 8
+# A task holds at least this many bigrams before it adds up the equal ones.
+_SUMMED_TOGETHER = 2**21
 # A task weighs this many pairs of a word and a class at once.
 _WEIGHED_TOGETHER = 2**18
 # A smaller gain is rounding. Words that move on a tie gain nothing and may harm one another.
 _TIE = 1e-6
 
-_BLOCKS = "block bigint, words binary, after binary, before binary, readers binary"
+_BLOCKS = "block bigint, words binary, after binary, before binary, readers binary, read binary"
 _NOTICES = "block bigint, sender bigint, classes binary"
 
 
 def exchange_classes(
-    lots: DataFrame, pairs_of: PairReader, n_tokens: int, n_classes: int, passes: int
+    lots: DataFrame, tokens_of: TokenReader, n_tokens: int, last: int, n_classes: int, passes: int
 ) -> tuple[DataFrame, np.ndarray]:
     """A table of each `word` with its `class`, and how often each class follows each other.
 
-    `pairs_of` gives, for one row of `lots`, the numbers of first and second words and their counts.
-    Counts of one pair add up. Word 0 marks the border of a text and stays alone in class 0.
+    `tokens_of` gives, for one row of `lots`, word numbers up to `last`, and its tokens as places
+    among them. Word 0 ends each text and stays alone in class 0.
     Words take turns, in sweeps. More than `passes` are made if some word has not yet had a turn.
     """
-    n_blocks = n_tokens // _BLOCK_TOKENS + 1
-    blocks = stored_by(_blocks(lots, pairs_of, n_blocks), "block", n_blocks)
+    needed = n_tokens // _BLOCK_TOKENS + 1
+    cores = lots.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(needed // _TASK_BLOCKS, min(needed, cores))
+    # With a multiple of the buckets, each task that builds blocks writes a single file.
+    n_blocks = math.ceil(needed / n_tasks) * n_tasks
+    blocks = stored_by(_blocks(lots, tokens_of, last, n_blocks), "block", n_tasks)
 
     def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                classes = first_classes(unpack(block["words"])[0], n_classes)
-                yield from _notices(block, classes, n_classes).to_batches()
+        for block in each_row(batches):
+            classes = first_classes(unpack(block["words"][0])[0], n_classes)
+            yield from _notices(block, classes, n_classes).to_batches()
 
     notices = stored(blocks.drop("after", "before").mapInArrow(start, _NOTICES))
     table = _class_bigrams(blocks, notices, n_classes)
@@ -73,8 +81,9 @@ def exchange_classes(
             share = (until - swept) / 2
 
     def listed(block: pa.Table, received: pa.Table) -> pa.Table:
-        words = unpack(block["words"][0].as_py())[0]
-        return pa.table({"word": words, "class": _classes(received, n_classes)[0].astype(np.int32)})
+        known, own = _classes(received, n_classes)
+        words = unpack(block["words"][0])[0]
+        return pa.table({"word": words, "class": known[own].astype(np.int32)})
 
     informed = _informed(blocks.select("block", "words"), notices)
     return stored(informed.applyInArrow(listed, "word bigint, class int")), table
@@ -90,118 +99,119 @@ def log_likelihood(table: np.ndarray) -> float:
     return _n_log_n(table).sum() - _n_log_n(table.sum(0)).sum() - _n_log_n(table.sum(1)).sum()
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of numbers from 0 up as one value, far smaller than a row for each."""
-    narrow = {str(i): c.astype(np.min_scalar_type(c.max(initial=0))) for i, c in enumerate(columns)}
-    sink = pa.BufferOutputStream()
-    encoding = {"use_dictionary": False, "column_encoding": "BYTE_STREAM_SPLIT"}
-    pq.write_table(pa.table(narrow), sink, compression="zstd", write_statistics=False, **encoding)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    return [column.astype(np.int64) for column in _unpack_narrow(packed)]
-
-
-def _unpack_narrow(packed: bytes | pa.Buffer) -> list[np.ndarray]:
-    """The columns in the small types that they were packed in, where arithmetic may overflow."""
-    table = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
-    return [column.to_numpy() for column in table.columns]
-
-
-def _blocks(lots: DataFrame, pairs_of: PairReader, n_blocks: int) -> DataFrame:
-    """Per block its `words`, their summed bigrams, and the `readers` of each word's class.
+def _blocks(lots: DataFrame, tokens_of: TokenReader, last: int, n_blocks: int) -> DataFrame:
+    """Per block its `words`, their summed bigrams, its `readers`, and the words that they `read`.
 
     `after` and `before` list neighbours and counts word by word; `words` says how many each has.
     """
+    # Seats number the words block by block. A cell is a side, a word of the block and a neighbour.
+    width = last // n_blocks + 1
+    n_seats = n_blocks * width
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            first, second, counts = pairs_of(lot)
-            # A side is twice a word's number for what follows it, plus one for what precedes it.
-            for side, (word, neighbour) in enumerate(((first, second), (second, first))):
-                owners = word % n_blocks
-                order = np.argsort(owners.astype(np.min_scalar_type(n_blocks)), kind="stable")
-                parts = [
-                    {"block": block, "part": pack(2 * word[at] + side, neighbour[at], counts[at])}
-                    for block, at in _by_key(owners[order], order)
-                ]
-                yield pa.RecordBatch.from_pylist(parts)
-
-    def merge(parts: pa.Table) -> pa.Table:
-        block = parts["block"][0].as_py()
-        columns = zip(*(_unpack_narrow(part.as_buffer()) for part in parts["part"]))
-        sides, neighbours, counts = (np.concatenate(c, dtype=np.int64) for c in columns)
-        words, places = _numbered(sides >> 1, n_blocks)
-        sides = (sides & 1) * len(words) + places
-        known, neighbours = _numbered(np.concatenate((neighbours, words)), n_blocks)
-        cells = sides * len(known) + neighbours[: len(sides)]
-        del columns, sides, neighbours, places
-        pa.default_memory_pool().release_unused()
-        cells, places = np.unique(cells, return_inverse=True)
-        counts = np.bincount(places, counts).astype(np.int64)
-        sides, neighbours = np.divmod(cells, len(known))
-        sizes = np.bincount(sides, minlength=2 * len(words)).reshape(2, -1)
-        after, before = slice(sizes[0].sum()), slice(sizes[0].sum(), None)
-        sides[before] -= len(words)
+        for lot in each_row(batches):
+            words, tokens = tokens_of(lot)
+            seats, places = numbered(words % n_blocks * width + words // n_blocks)
+            blocks, sizes = runs(seats // width)
+            tokens = places.take(tokens)
+            # The last token is an end, and so is what stands before the first word of a text.
+            for side, shift in enumerate((-1, 1)):
+                pairs, counts = _counted(tokens << 32 | np.roll(tokens, shift))
+                offsets = np.searchsorted(pairs, tx.offsets_of(sizes) << 32)
+                first_cells = (side * width + seats % width) * n_seats
+                for some in tx.slices(np.diff(offsets), tx.SLICE_BYTES // 8):
+                    cuts = offsets[some.start : some.stop + 1]
+                    at, cuts = slice(cuts[0], cuts[-1]), cuts - cuts[0]
+                    cells = first_cells[pairs[at] >> 32] + seats[pairs[at] & (2**32 - 1)]
+                    part = {
+                        "block": blocks[some],
+                        "cells": packing.pack_sorted_rows(Ragged(cells, cuts)),
+                        "counts": packing.pack_rows(Ragged(counts[at], cuts)),
+                    }
+                    yield pa.record_batch(part)
+
+    def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, cells, counts = _received(parts, _SUMMED_TOGETHER)
+        sides = cells // n_seats
+        cells -= sides * n_seats
+        sides, sizes = runs(sides)
+        own = sides[sides < width]
+        known, neighbours = numbered(np.append(cells, block * width + own))
+        after, before = slice(sizes[: len(own)].sum()), slice(sizes[: len(own)].sum(), len(cells))
         # Each bigram lies in the blocks of both its words, so both know what the other one needs.
-        routes = (known % n_blocks)[neighbours] * len(words) + sides
-        routes = pa.array(np.append(routes, block * len(words) + np.arange(len(words)))).unique()
+        each = np.arange(len(own))
+        routes = (known // width << 32)[neighbours]
+        routes |= np.append(np.repeat(np.tile(each, 2), sizes), each)
+        routes = _counted(runs(routes)[0])[0]
         row = {
             "block": block,
-            "words": pack(words, *sizes),
+            "words": pack(own * n_blocks + block, *sizes.reshape(2, -1)),
             "after": pack(neighbours[after], counts[after]),
             "before": pack(neighbours[before], counts[before]),
-            "readers": pack(*np.divmod(np.sort(routes.to_numpy()), len(words))),
+            "readers": pack(*runs(routes >> 32)),
+            "read": pack(routes & (2**32 - 1)),
         }
-        return pa.Table.from_pylist([row])
+        yield pa.RecordBatch.from_pylist([row])
 
-    parts = lots.mapInArrow(deal, "block bigint, part binary")
+    parts = lots.mapInArrow(deal, "block bigint, cells binary, counts binary")
     return parts.repartition(n_blocks, "block").groupBy("block").applyInArrow(merge, _BLOCKS)
 
 
-def _numbered(words: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words in order of block and number, and the place of each of `words` there."""
-    coded = pa.array(words).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    order = np.lexsort((distinct, distinct % n_blocks))
-    return distinct[order], np.argsort(order)[coded.indices.to_numpy()]
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and how often each occurs. `values` is sorted in place."""
+    values.sort()
+    return runs(values)
+
+
+def _received(parts: Iterable[pa.RecordBatch], held: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """A block's number, its distinct cells and their counts, added up as its parts arrive."""
+    cells, counts = [], []
+    for part in parts:
+        for rows in tx.text_slices(part["cells"]):
+            if cells and sum(map(len, cells)) > max(held, 2 * len(cells[0])):
+                cells, counts = ([column] for column in _summed(cells, counts))
+            cells.append(packing.unpack_sorted_rows(part["cells"][rows]).values)
+            counts.append(packing.unpack_rows(part["counts"][rows]).values)
+    return part["block"][0].as_py(), *_summed(cells, counts)
 
 
-def _by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of the sorted `keys` once, with its values."""
-    borders = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
-    return ((int(keys[start]), values[start:end]) for start, end in pairwise(borders))
+def _summed(cells: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and their summed counts. Only the few counts above one need a search."""
+    distinct, sums = _counted(np.concatenate(cells))
+    for some, amounts in zip(cells, counts):
+        more = np.flatnonzero(amounts > 1)
+        np.add.at(sums, np.searchsorted(distinct, some[more]), amounts[more] - 1)
+    return distinct, sums
 
 
-def _notices(block: dict, classes: np.ndarray, n_classes: int) -> pa.Table:
+def _notices(block: pa.Table | pa.RecordBatch, classes: np.ndarray, n_classes: int) -> pa.Table:
     """For each block that reads this one, the `classes` that it needs."""
-    readers, places = unpack(block["readers"])
-    sent = _by_key(readers, classes.astype(np.min_scalar_type(n_classes))[places])
-    rows = [{"block": to, "sender": block["block"], "classes": part.tobytes()} for to, part in sent]
-    return pa.Table.from_pylist(rows)
+    readers, sizes = unpack(block["readers"][0])
+    sent = classes.astype(np.min_scalar_type(n_classes)).take(unpack_narrow(block["read"][0])[0])
+    sender = np.full(len(readers), block["block"][0].as_py())
+    parts = packing.raw_rows(Ragged(sent, tx.offsets_of(sizes)))
+    return pa.table({"block": readers, "sender": sender, "classes": parts})
 
 
 def _informed(blocks: DataFrame, notices: DataFrame) -> PandasCogroupedOps:
     return blocks.groupBy("block").cogroup(notices.groupBy("block"))
 
 
-def _classes(received: pa.Table, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of a block's own words, and of all words that it knows."""
-    by_sender = {
-        row["sender"]: np.frombuffer(row["classes"], np.min_scalar_type(n_classes))
-        for row in received.sort_by("sender").to_pylist()
-    }
-    own = by_sender[received["block"][0].as_py()]
-    return own.astype(np.int64), np.concatenate(list(by_sender.values()))
+def _classes(received: pa.Table, n_classes: int) -> tuple[np.ndarray, slice]:
+    """The classes of all words that a block knows, and where its own words are among them."""
+    received = received.sort_by("sender")
+    known = packing.from_raw_rows(received["classes"], np.min_scalar_type(n_classes))
+    own = np.searchsorted(received["sender"].to_numpy(), received["block"][0].as_py())
+    return known.values, slice(*known.offsets[own : own + 2])
 
 
 def _class_bigrams(blocks: DataFrame, notices: DataFrame, n_classes: int) -> np.ndarray:
     def add_up(block: pa.Table, received: pa.Table) -> pa.Table:
-        own, known = _classes(received, n_classes)
-        sizes = unpack(block["words"][0].as_py())[1]
-        neighbours, counts = _unpack_narrow(block["after"][0].as_buffer())
-        table = np.bincount(np.repeat(own * n_classes, sizes) + known.take(neighbours), counts)
+        known, own = _classes(received, n_classes)
+        neighbours, counts = unpack_narrow(block["after"][0])
+        cells = np.repeat(known[own].astype(np.int64) * n_classes, unpack(block["words"][0])[1])
+        cells += known.take(neighbours)
+        table = np.bincount(cells, counts)
         cells = np.flatnonzero(table)
         return pa.table({"cell": cells, "count": table[cells].astype(float)})
 
@@ -219,16 +229,14 @@ def _best_classes(
     """New notices, with each word in a part of a sweep where it would do best if it alone moved."""
     n_classes, sweep = len(table), int(swept)
 
-    def choose(rows: pa.Table, received: pa.Table) -> pa.Table:
-        (block,) = rows.to_pylist()
-        words, *sizes = unpack(block["words"])
-        own, known = _classes(received, n_classes)
+    def choose(block: pa.Table, received: pa.Table) -> pa.Table:
+        words, *sizes = unpack(block["words"][0])
+        known, among_known = _classes(received, n_classes)
+        own, own_from = known[among_known].astype(np.int64), among_known.start
         sides = [
-            (tx.offsets_of(size), *_unpack_narrow(block[side]))
+            (tx.offsets_of(size), *unpack_narrow(block[side][0]))
             for side, size in zip(("after", "before"), sizes)
         ]
-        earlier = [row["classes"] for row in received.to_pylist() if row["sender"] < block["block"]]
-        own_from = sum(map(len, earlier)) // known.itemsize
         draws = (tx.mix(tx.mix(words.view(np.uint64)) + sweep) >> 11) / 2.0**53
         may_move = np.flatnonzero((draws >= swept - sweep) & (draws < until - sweep) & (words > 0))
 
@@ -261,20 +269,28 @@ def _gains(
     The others say how often other words of each class come after and before it, and it itself.
     """
     each = np.arange(len(home))
-    gains, inside = np.zeros(after.shape), after + before + doubled[:, None]
-    word, other = _marked(inside > 0)
-    gains[word, other] = _growth(table[other, other], inside[word, other])
-    staying = -_growth(table[home, home], -inside[each, home])
-
-    for cells, near, opposite in ((table, after, before), (table.T, before, after)):
-        word, other = _marked((near > 0) & (home[:, None] != np.arange(len(table))))
-        amounts = near[word, other]
-        _add_rows(gains, word, *_growth_of_columns(cells, other, amounts))
-        np.subtract.at(staying, word, _growth(cells[home[word], other], -amounts))
-        # The cells shared with the home class have lost the word's own bigrams.
-        word = np.flatnonzero(near[each, home])
-        gains[word] += _growth(cells.T[home[word]] - opposite[word], near[word, home[word], None])
-        sizes, total = cells.sum(1), near.sum(1) + doubled
+    gains, follows, precedes = np.zeros(after.shape), after > 0, before > 0
+    word, other = _marked(follows | precedes | (doubled > 0)[:, None])
+    inside = after[word, other] + before[word, other] + doubled[word]
+    gains[word, other] = _growth(table[other, other], inside)
+    staying = -_growth(table[home, home], -(after[each, home] + before[each, home] + doubled))
+
+    for cells, near, opposite, is_near, is_opposite in (
+        (table, after, before, follows, precedes),
+        (table.T, before, after, precedes, follows),
+    ):
+        word, other = _marked(is_near)
+        amounts, away = near[word, other], other != home[word]
+        sizes, total = cells.sum(1), np.bincount(word, amounts, len(home)) + doubled
+        rows, places = _growth_of_columns(cells, other, amounts)
+        _add_rows(gains, word[away], rows, places[away])
+        np.subtract.at(staying, word[away], _growth(cells[home[word], other], -amounts)[away])
+        # The cells shared with the home class have lost the word's own bigrams, where it has any.
+        word, amounts, rows = word[~away], amounts[~away], rows.take(places[~away], axis=0)
+        at, other = _marked(is_opposite[word])
+        left = cells[other, home[word[at]]] - opposite[word[at], other]
+        rows[at, other] = _growth(left, amounts[at])
+        gains[word] += rows
         gains -= _growth_by_each(sizes, total)
         staying += _growth(sizes[home], -total)
     gains[each, home] = staying
@@ -305,8 +321,9 @@ def _growth_of_columns(
     """A row of `_growth` off the diagonal per distinct column and amount, and which is whose."""
     coded = pa.array(amounts.astype(np.int64) * len(cells) + columns).dictionary_encode()
     amounts, columns = np.divmod(coded.dictionary.to_numpy(), len(cells))
-    grown = _n_log_n(cells.T[columns] + amounts[:, None])
-    grown -= _n_log_n(cells.T)[columns]
+    by_column = np.ascontiguousarray(cells.T)
+    grown = _n_log_n(by_column.take(columns, axis=0) + amounts.astype(float)[:, None])
+    grown -= _n_log_n(by_column).take(columns, axis=0)
     grown[np.arange(len(columns)), columns] = 0
     return grown, coded.indices.to_numpy()
 

@@ -9,8 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from batchstar.llm import class_model, word_classes
+from batchstar.llm import class_model, word_classes, word_lists
 from batchstar.llm.class_model import score_texts, train_class_model
 from batchstar.llm.queries import class_model_scores
 from batchstar.llm.texts import text_bytes
@@ -110,6 +111,65 @@ def test_classes_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
     assert np.array_equal(divided.transitions, whole.transitions)
 
 
+def test_scores_do_not_depend_on_lots_ranges_or_partial_sums(spark, monkeypatch):
+    seen = [prose(seed % 9, 200) for seed in range(30)]
+    docs, texts = numbered(spark, seen), numbered(spark, [*seen, *ODD_TEXTS, prose(99, 500)])
+    whole = by_id(score_texts(texts, train_class_model(docs, n_classes=5, passes=2)))
+    monkeypatch.setattr(class_model, "SHIPPED_WORDS", 20)
+    monkeypatch.setattr(class_model, "_LOOKED_UP_TOGETHER", 100)
+    monkeypatch.setattr(word_lists, "_RANGE_WORDS", 50)
+    monkeypatch.setattr(word_classes, "_BLOCK_TOKENS", 200)
+    monkeypatch.setattr(word_classes, "_SUMMED_TOGETHER", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        divided = by_id(score_texts(texts, train_class_model(docs, n_classes=5, passes=2)))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for name in ("n_tokens", "n_known", "base_score", "score"):
+        expected = pytest.approx([row[name] for row in whole], rel=1e-12)
+        assert [row[name] for row in divided] == expected
+
+
+def test_more_classes_than_a_byte_can_number(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "SHIPPED_WORDS", 20)
+    monkeypatch.setattr(word_classes, "_BLOCK_TOKENS", 300)
+    words = [f"w{i}" for i in range(299)]
+    docs = numbered(spark, [" ".join(words)] * 3)
+    model = train_class_model(docs, n_classes=300, passes=1)
+    path = [*map(classes_of(model, words).get, [END, *words, END])]
+    assert len(set(path)) == 300
+    steps = sum(model.transitions[a, b] - model.class_sizes[b] for a, b in pairwise(path))
+    expected = steps + 300 * math.log10(4)
+    assert column(score_texts(docs, model), "score") == pytest.approx([expected] * 3, rel=1e-10)
+    assert model.transitions.argmax(1)[path[:-1]].tolist() == path[1:]
+
+
+def test_training_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        reads.add(1)
+        return text
+
+    docs = numbered(spark, [sentences(seed, 5) for seed in range(12)])
+    model = train_class_model(docs.select(F.udf(noted)("text").alias("text")), passes=1)
+    assert (model.n_tokens, reads.value) == (12 * 16, 12)
+
+
+def test_words_beside_their_own_class_share_their_logarithms(monkeypatch):
+    n_words, n_classes, n_log_n, taken = 2000, 64, word_classes._n_log_n, []
+    home = np.arange(n_words) % n_classes
+    near = 3 * np.eye(n_classes)[home]
+
+    def counted(counts):
+        taken.append(counts.size)
+        return n_log_n(counts)
+
+    monkeypatch.setattr(word_classes, "_n_log_n", counted)
+    word_classes._gains(np.full((n_classes, n_classes), 500.0), home, near, near, np.zeros(n_words))
+    assert sum(taken) < n_words * n_classes / 2
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draw = np.random.default_rng(1)
     bigrams, classes = draw.integers(0, 9, (8, 8)).astype(float), np.arange(8) % 3
